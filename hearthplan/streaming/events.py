@@ -1,0 +1,115 @@
+"""Events worth acting on: a label that crosses a letting ban, and works confirmed by a new certificate."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import BooleanType, LongType, StringType, StructType
+
+from hearthplan.functions.dates import MICROS_PER_DAY
+from hearthplan.functions.scoring import is_poor
+from hearthplan.operators.ordered import accumulate, greatest_before
+from hearthplan.operators.skew import join_many
+from hearthplan.policy import LABELS
+from hearthplan.schema import FEED_SCHEMA, ID, LABEL, REPLACES, layout
+from hearthplan.sources.scratch import materialize
+from hearthplan.sources.warehouse import Warehouse
+from hearthplan.streaming.batches import LatestPerCertificate, each_batch, resumable
+
+_LABEL_STAMP = ["changed_at", "sent_at", "message_id"]
+_KNOWN_LABEL = StructType([FEED_SCHEMA[name] for name in (ID, *_LABEL_STAMP, LABEL)])
+
+# A finished work or a message that may confirm one: its own id, the certificate, and microseconds since 1970.
+_SIGHTING = layout({"is_work": BooleanType(), "key": LongType(), ID: StringType(), "at": LongType(), LABEL: StringType()})
+
+
+def raise_label_alerts(
+    feed: DataFrame, certificates: DataFrame, warehouse: Warehouse, every: str | None = None
+) -> StreamingQuery:
+    """Append an alert whenever a message moves a certificate into, out of or between F and G.
+
+    Messages must arrive in ``sent_at`` order. One that took effect before an accepted message is
+    stale and ignored. So the label known when a message arrives is that of the earlier message with
+    the greatest stamp, a running maximum that needs no message-by-message loop. The loaded
+    ``certificates`` give the starting labels.
+    """
+    known = LatestPerCertificate(warehouse.table("known_labels", _KNOWN_LABEL), _LABEL_STAMP)
+    alerts = warehouse.table("label_alerts")
+    labelled = F.col(ID).isNotNull() & F.col(LABEL).isin(*LABELS)
+
+    def handle(batch: DataFrame, tag: str) -> None:
+        messages = materialize(batch.where(labelled & ~F.col("withdrawn")).select(*_KNOWN_LABEL.names).distinct())
+        ids = messages.select(ID).distinct()
+        loaded = certificates.where(labelled).select(ID, LABEL).join(ids, ID, "semi")
+        past = known.of(ids).unionByName(loaded, allowMissingColumns=True).withColumn("new", F.lit(False))
+        entry = F.struct(*_LABEL_STAMP, LABEL)
+        in_turn = accumulate(
+            materialize(past).unionByName(messages.withColumn("new", F.lit(True))),
+            [ID],
+            ["new", "sent_at", "message_id"],
+            before=greatest_before(entry),
+        )
+        moves = in_turn.where(F.col("new") & (entry > F.col("before"))).selectExpr(
+            "message_id", ID, "changed_at", f"before.{LABEL} AS label_before", f"{LABEL} AS label_after"
+        )
+        alerts.append(moves.where("label_before != label_after").where(is_poor("label_before") | is_poor("label_after")), tag)
+        known.record(messages, tag)
+
+    return each_batch(resumable(feed, warehouse, "label_alerts", every), "label_alerts", handle)
+
+
+def label_alerts(warehouse: Warehouse) -> DataFrame:
+    return warehouse.table("label_alerts").read()
+
+
+def confirm_works(
+    works: DataFrame, feed: DataFrame, warehouse: Warehouse, within_days: int = 180, every: str | None = None
+) -> StreamingQuery:
+    """Append a match whenever a message replaces a certificate within ``within_days`` of works on it.
+
+    Either side may come first, and any time later. Both are therefore remembered in a table, of
+    which a batch reads only the stretch of time that its own rows can match.
+    """
+    window = within_days * MICROS_PER_DAY
+    seen = warehouse.table("works_and_followers", _SIGHTING)
+    matches = warehouse.table("confirmations")
+    finished = works.selectExpr("true", "work_id", ID, "unix_micros(completed_at)", "string(NULL)")
+    following = feed.where("NOT withdrawn").selectExpr("false", "message_id", REPLACES, "unix_micros(changed_at)", LABEL)
+    sightings = finished.union(following).toDF(*_SIGHTING.names).dropna(subset=[ID, "at"])
+
+    def handle(batch: DataFrame, tag: str) -> None:
+        start, end = batch.agg(F.min("at") - window, F.max("at") + window).first()
+        earlier = seen.read().where(F.col("at").between(start, end))
+        new = materialize(batch.distinct().join(earlier, ["is_work", "key"], "anti"))
+        from_new_works = _matches(new, earlier.unionByName(new), window)
+        matches.append(from_new_works.union(_matches(earlier, new, window)), tag)
+        seen.append(new, tag)
+
+    return each_batch(resumable(sightings, warehouse, "confirmations", every), "confirmations", handle)
+
+
+def _matches(works_among: DataFrame, messages_among: DataFrame, window: int) -> DataFrame:
+    """Join on certificate and stretch of time, so that a work meets only the messages near it."""
+
+    def stretch(at: str) -> str:
+        return f"({at}) - pmod({at}, {window + 1})"
+
+    works = works_among.where("is_work").selectExpr(
+        ID,
+        "key AS work_id",
+        "at AS completed",
+        f"explode(array_distinct(array({stretch('at')}, {stretch(f'at + {window}')}))) AS stretch",
+    )
+    messages = messages_among.where("NOT is_work").selectExpr(ID, "key AS message_id", "at", LABEL, f"{stretch('at')} AS stretch")
+    return (
+        join_many(works, messages, [ID, "stretch"])
+        .where(f"at - completed BETWEEN 0 AND {window}")
+        .selectExpr("work_id", "message_id", f"{LABEL} AS new_label", f"int((at - completed) div {MICROS_PER_DAY}) AS wait_days")
+    )
+
+
+def confirmations(warehouse: Warehouse) -> DataFrame:
+    """Every work seen, once per confirming message, or once with nulls while it has none."""
+    works = warehouse.table("works_and_followers", _SIGHTING).read().where("is_work").selectExpr("key AS work_id")
+    matches = warehouse.table("confirmations").read()
+    waiting = works.join(matches.select("work_id").distinct(), "work_id", "anti")
+    return matches.unionByName(waiting, allowMissingColumns=True)
