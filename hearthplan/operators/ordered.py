@@ -107,7 +107,7 @@ def _accumulate_sliced(
     return (
         join_groups(within_slice, F.broadcast(summaries), slice_keys)
         .withColumns({name: it.merge(F.col(name), F.col(carried[name])) for name, it in figures.items()})
-        .drop(*carried.values())
+        .drop("_slice", *carried.values())
     )
 
 

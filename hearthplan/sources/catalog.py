@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hearthplan.functions.scoring import SCORABLE, formulas
 from hearthplan.policy import STANDARD, Assumptions
 from hearthplan.schema import FIGURE_COLUMNS, REPORTING_COLUMNS, TYPED_SCHEMA
+from hearthplan.sources.tables import empty_table
 
 CERTIFICATES_VIEW = "loaded_certificates"
 PRIORITY_VIEW = "renovation_priorities"
@@ -16,7 +17,7 @@ def _quoted(name: str) -> str:
 
 def create_typed_table(spark: SparkSession, name: str, path: str) -> DataFrame:
     """Create the empty eleven-column table, stored at ``path``. Fails if the name or path is taken."""
-    spark.createDataFrame([], TYPED_SCHEMA).limit(0).write.parquet(path)
+    empty_table(spark, TYPED_SCHEMA).write.parquet(path)
     return spark.catalog.createTable(_quoted(name), path=path, source="parquet", schema=TYPED_SCHEMA)
 
 

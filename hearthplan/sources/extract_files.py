@@ -8,7 +8,6 @@ read as splittable text and taken apart with built-in expressions.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthplan.functions.text import folder_key, from_folder_key
 from hearthplan.operators.skew import lookup_small
 from hearthplan.schema import BILL, CERTIFICATE_COLUMNS
 from hearthplan.sources.scratch import scratch_folder
@@ -22,77 +21,59 @@ _FIELD = '"(?:[^"]++|"")*+"|[^";]*+'
 _RECORD = rf"\A(?:{_FIELD})(?:;(?:{_FIELD}))*+\z"
 
 
-def _fields(line: Column) -> Column:
-    """The line's values without their quoting; null if the quoting is broken."""
-
-    def unquoted(field: Column) -> Column:
-        inner = F.substr(field, F.lit(2), F.length(field) - 2)
-        return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
-
-    quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(";")), F.lit(f"({_FIELD});"))
-    return F.when(~line.contains('"'), F.split(line, ";")).when(
-        line.rlike(_RECORD), F.transform(quoted_fields, unquoted)
-    )
-
-
 def read_extracts(spark: SparkSession, path: str) -> DataFrame:
     """Every record of the files at ``path`` as ``file_name`` and the eleven columns, all text.
 
     Headers, repeated headers and empty lines are skipped. A line that cannot be read comes with a
     ``reason`` and its ``line_text``; both are null for a good record.
     """
-    return _records(spark.read.text(path), F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))))
+    text = spark.read.text(path)
+    encoded_name = F.replace(F.substring_index("path", "/", -1), F.lit("+"), F.lit("%2B"))
+    return _records(text, _headers(text).withColumn("file_name", F.url_decode(encoded_name)))
 
 
-def read_archived_extracts(lines: DataFrame, lines_per_file: int = 500_000) -> DataFrame:
+def read_archived_extracts(lines: DataFrame, lines_per_file: int = 200_000) -> DataFrame:
     """:func:`read_extracts` for files archived as rows of ``file_name``, ``line_no`` and ``line_text``.
 
-    The files are restored to scratch space first. A long one is restored as several parts, each with
-    the header, so that no task has to write it alone.
+    The files are restored to scratch space first, under a digest of their name, which need not be
+    a valid path. A long one is restored as several parts, each with the header, so that no task
+    has to write it alone.
     """
     spark = lines.sparkSession
-    body = lines.where("line_no != 1").withColumn("part", F.expr(f"line_no div {lines_per_file}"))
-    headers = (
-        body.select("file_name", "part")
+    lines = lines.withColumn("digest", F.sha2("file_name", 256))
+    body = lines.where("line_no != 1").withColumn("part", F.floor(F.col("line_no") / lines_per_file))
+    first_lines = (
+        body.select("digest", "part")
         .distinct()
-        .join(lines.where("line_no = 1"), "file_name", "left")
+        .join(lines.where("line_no = 1"), "digest", "left")
         .fillna({"line_no": 1, "line_text": ""})
     )
     folder = scratch_folder(spark, "extracts")
     (
-        headers.unionByName(body)
-        .withColumn("delivery", folder_key(F.col("file_name")))
-        .repartition("delivery", "part")
-        .sortWithinPartitions("delivery", "part", F.col("line_no") != 1, "line_no")
-        .select("line_text", "delivery", "part")
+        first_lines.unionByName(body)
+        .repartition("digest", "part")
+        .sortWithinPartitions("digest", "part", F.col("line_no") != 1, "line_no")
+        .select("line_text", "digest", "part")
         .write.option("maxRecordsPerFile", 0)
-        .partitionBy("delivery", "part")
+        .partitionBy("digest", "part")
         .text(folder, lineSep="\n")
     )
-    restored = spark.read.schema("value string, delivery string, part long").text(folder, lineSep="\n")
-    return _records(restored, from_folder_key(F.col("delivery")))
 
+    text = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
+    headers = _headers(text).withColumn("digest", F.regexp_extract("path", r".*/digest=(\w+)/", 1))
+    return _records(text, headers.join(lines.select("digest", "file_name").distinct(), "digest"))
 
-def _records(text: DataFrame, file_name: Column) -> DataFrame:
-    lines = text.select(
-        F.col("_metadata.file_path").alias("path"), file_name.alias("file_name"), F.col("value").alias("line")
-    )
-    records = (
-        lookup_small(lines.where("line != ''"), _headers(text), ["path"])
-        .where("line != header")
-        .withColumn("fields", _fields(F.col("line")))
-        .withColumn(
-            "reason",
-            F.when(F.col("width").isNull(), "unreadable_header")
-            .when(F.col("fields").isNull(), "broken_quoting")
-            .when(F.array_size("fields") != F.col("width"), "wrong_field_count"),
-        )
-    )
-    values = [
-        f"if(reason IS NULL, nullif(get(fields, places[{index}]), ''), NULL) AS {name}"
-        for index, name in enumerate(CERTIFICATE_COLUMNS)
-    ]
-    return records.selectExpr("file_name", *values, "reason", "if(reason IS NULL, NULL, line) AS line_text")
+
+def _fields(line: Column) -> Column:
+    """The line's values without their quoting; null if the quoting is broken."""
+
+    def unquoted(field: Column) -> Column:
+        inner = F.substr(field, F.lit(2), F.length(field) - 2)
+        return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+
+    quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(";")), F.lit(f"({_FIELD});"))
+    plain = F.when(~line.contains('"'), F.split(line, ";"))
+    return plain.when(line.rlike(_RECORD), F.transform(quoted_fields, unquoted))
 
 
 def _headers(text: DataFrame) -> DataFrame:
@@ -112,3 +93,23 @@ def _headers(text: DataFrame) -> DataFrame:
     return first_lines.withColumn("names", names).select(
         "path", "header", F.array_size("names").alias("width"), F.array(*places).alias("places")
     )
+
+
+def _records(text: DataFrame, headers: DataFrame) -> DataFrame:
+    lines = text.select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("line")).where("line != ''")
+    reason = (
+        F.when(F.col("width").isNull(), "unreadable_header")
+        .when(F.col("fields").isNull(), "broken_quoting")
+        .when(F.array_size("fields") != F.col("width"), "wrong_field_count")
+    )
+    values = [
+        F.expr(f"if(reason IS NULL, nullif(get(fields, places[{index}]), ''), NULL)").alias(name)
+        for index, name in enumerate(CERTIFICATE_COLUMNS)
+    ]
+    return (
+        lookup_small(lines, headers, ["path"])
+        .where("line != header")
+        .withColumn("fields", _fields(F.col("line")))
+        .withColumn("reason", reason)
+        .select("file_name", *values, "reason", F.when(F.col("reason").isNotNull(), F.col("line")).alias("line_text"))
+    )

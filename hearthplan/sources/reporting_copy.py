@@ -2,16 +2,24 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearthplan.functions.text import folder_key
 from hearthplan.schema import DEPARTMENT, SCORED_SCHEMA, with_text_column
 from hearthplan.sources.warehouse import Warehouse
 
 _FOLDER = "department"
 
 
+def _folder_name(code: Column) -> Column:
+    """A different valid name for every code. Spark would file null and empty text together and read '02' as 2."""
+    return (
+        F.when(code.isNull(), "none")
+        .when(code.rlike(r"\A[0-9A-Z]*\z"), F.concat(F.lit("is-"), code))
+        .otherwise(F.concat(F.lit("hex-"), F.hex(code)))
+    )
+
+
 class ReportingCopy:
     def __init__(self, warehouse: Warehouse):
         self._table = warehouse.table("reporting_copy", with_text_column(SCORED_SCHEMA, _FOLDER))
@@ -20,14 +28,18 @@ class ReportingCopy:
         return self._table.exists()
 
     def replace(self, scored: DataFrame) -> None:
-        """Write a new copy. Rows are not shuffled, so a large department is written by many tasks."""
-        filed = scored.select(*SCORED_SCHEMA.names, folder_key(F.col(DEPARTMENT)).alias(_FOLDER))
-        self._table.replace(filed, partition_by=[_FOLDER])
+        """Write a new copy.
+
+        Rebalancing spreads a large department over many tasks and gathers a small one into one, so
+        the number of files follows the size of the data and not tasks times departments.
+        """
+        balanced = scored.select(*SCORED_SCHEMA.names).hint("rebalance", DEPARTMENT)
+        self._table.replace(balanced.withColumn(_FOLDER, _folder_name(F.col(DEPARTMENT))), partition_by=[_FOLDER])
 
     def read(self, departments: Sequence[str | None] = ()) -> DataFrame:
         """The view's rows and columns. Given departments, only their files are opened."""
         rows = self._table.read()
         if departments:
-            folders = [folder_key(F.lit(code).cast("string")) for code in departments]
+            folders = [_folder_name(F.lit(code).cast("string")) for code in departments]
             rows = rows.where(F.col(_FOLDER).isin(folders))
         return rows.drop(_FOLDER)

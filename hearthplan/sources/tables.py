@@ -1,12 +1,31 @@
-"""The input tables."""
+"""The input tables. Each is ``<data_dir>/<name>.parquet``, which may be one file or a folder of them."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from hearthplan.session import shuffle_partitions
+
+_BATCH_BYTES_PER_PARTITION = 128 * 1024 * 1024
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Scan ``<data_dir>/<name>.parquet``, which may be one file or a folder of them."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, data_dir, name) for name in names]
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str, schema: StructType) -> DataFrame:
+    """Stream the table's files, present and future, in batches sized to the cluster and in no set order."""
+    batch_bytes = shuffle_partitions(spark) * _BATCH_BYTES_PER_PARTITION
+    # A stream takes a plain path for a folder. In braces it is a pattern, which matches a file too.
+    pattern = f"{data_dir}/{{{name}}}.parquet"
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(pattern)
+
+
+def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
+    """No rows, in a form that the optimizer knows to be empty, so that joins with it cost nothing."""
+    blanks = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+    return spark.range(1).select(*blanks).limit(0)

@@ -3,15 +3,18 @@
 import re
 import uuid
 from collections.abc import Sequence
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hearthplan.schema import TYPED_SCHEMA
 from hearthplan.sources import filesystem
 from hearthplan.sources.scratch import scratch_folder
+from hearthplan.sources.tables import empty_table
+
+_TAG = r"[A-Za-z0-9_-]*"
+_SUBFOLDER = re.compile(rf"(\d+)\.(replace|append)\.({_TAG})\.(\w+)")
 
 
 class _Write(NamedTuple):
@@ -45,20 +48,17 @@ class TableFolder:
     def has(self, tag: str) -> bool:
         return any(write.tag == tag for write in self._writes())
 
-    def pieces(self) -> int:
-        """How many writes make up the table now."""
-        return len(self._current_writes())
+    def folders(self) -> list[str]:
+        """The plain Parquet folders that make up the table now, for tools that read files."""
+        return [self._folder(write) for write in self._recent_writes()]
 
     def read(self, schema: StructType | None = None) -> DataFrame:
         """The table as it is now; empty if its columns are declared and nothing is written yet."""
-        schema = schema or self.schema
-        folders = [self._folder(write) for write in self._current_writes()]
-        if folders:
-            return (self.spark.read.schema(schema) if schema else self.spark.read).parquet(*folders)
-        if schema is None:
-            raise FileNotFoundError(f"No table has been written to {self.path}")
-        blank = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-        return self.spark.range(1).select(*blank).limit(0)
+        return self._scan(self._recent_writes(), schema or self.schema)
+
+    def read_tagged(self, prefix: str) -> DataFrame:
+        """The rows of the writes whose tag starts with ``prefix``."""
+        return self._scan([write for write in self._writes() if write.tag.startswith(prefix)], self.schema)
 
     def replace(self, rows: DataFrame, tag: str = "", partition_by: Sequence[str] = ()) -> None:
         self._write(rows, "replace", tag, partition_by)
@@ -67,20 +67,31 @@ class TableFolder:
         self._write(rows, "append", tag, ())
 
     def register(self, view: str) -> None:
-        """Make the table known to SQL as ``view``, and keep that name current as it is written to."""
+        """Make the table known to SQL as ``view``, and keep that name current as this object writes."""
         self._view = view
         self.read().createOrReplaceTempView(view)
 
-    def drop_own_writes(self, keep_current: bool = False) -> None:
-        """Delete what was written through this object. Whatever was there before is left alone."""
-        kept = self._current_writes() if keep_current else []
+    def prune(self, keep: int = 1) -> None:
+        """Delete what this object wrote before the table's last ``keep`` replacements.
+
+        What another run wrote is never deleted.
+        """
+        kept = self._recent_writes(keep) if keep else []
         for write in self._own_writes:
             if write not in kept:
                 filesystem.remove(self.spark, self._folder(write))
         self._own_writes = [write for write in self._own_writes if write in kept]
 
+    def drop(self) -> None:
+        """Leave the table without rows. Those of a stopped run are superseded rather than deleted."""
+        if set(self._writes()) <= set(self._own_writes):
+            self.prune(keep=0)
+        else:
+            self.replace(self.read().limit(0))
+            self.prune()
+
     def _write(self, rows: DataFrame, kind: str, tag: str, partition_by: Sequence[str]) -> None:
-        if not re.fullmatch(r"[\w-]*", tag, re.ASCII):
+        if not re.fullmatch(_TAG, tag):
             raise ValueError(f"A tag holds only letters, digits, '_' and '-': {tag!r}")
         self.schema = self.schema or rows.schema
         earlier = self._writes()
@@ -94,13 +105,22 @@ class TableFolder:
         if self._view:
             self.register(self._view)
 
+    def _scan(self, writes: list[_Write], schema: StructType | None) -> DataFrame:
+        if writes:
+            reader = self.spark.read.schema(schema) if schema else self.spark.read
+            return reader.parquet(*map(self._folder, writes))
+        if schema is None:
+            raise FileNotFoundError(f"No table has been written to {self.path}")
+        return empty_table(self.spark, schema)
+
     def _writes(self) -> list[_Write]:
-        return [_Write(*name.split(".")) for name in filesystem.finished_folders(self.spark, self.path)]
+        names = filesystem.finished_folders(self.spark, self.path)
+        return [_Write(*match.groups()) for match in map(_SUBFOLDER.fullmatch, names) if match]
 
-    def _current_writes(self) -> list[_Write]:
+    def _recent_writes(self, replacements: int = 1) -> list[_Write]:
         writes = self._writes()
-        start = max((place for place, write in enumerate(writes) if write.kind == "replace"), default=0)
-        return writes[start:]
+        starts = [place for place, write in enumerate(writes) if write.kind == "replace"]
+        return writes[starts[-replacements] :] if len(starts) >= replacements else writes
 
     def _folder(self, write: _Write) -> str:
         return f"{self.path}/{'.'.join(write)}"
@@ -115,7 +135,7 @@ class Warehouse:
         self.certificates = self.table("certificates", TYPED_SCHEMA)
 
     @classmethod
-    def starting_from(cls, certificates: DataFrame, folder: str | None = None) -> "Warehouse":
+    def starting_from(cls, certificates: DataFrame, folder: str | None = None) -> Self:
         """A warehouse whose typed table begins as a copy of ``certificates``, unless it has one already."""
         warehouse = cls(certificates.sparkSession, folder)
         if not warehouse.certificates.exists():

@@ -55,7 +55,7 @@ class LatestPerCertificate:
 
     def record(self, rows: DataFrame, tag: str) -> None:
         rows = rows.select(*self._table.schema.names)
-        if self._table.pieces() < self._max_pieces:
+        if len(self._table.folders()) < self._max_pieces:
             self._table.append(self._newest(rows), tag)
         else:
             self._table.replace(self._newest(self._table.read().union(rows)), tag)

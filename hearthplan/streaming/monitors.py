@@ -89,7 +89,7 @@ def _ledger_entries(moves: DataFrame, assumptions: Assumptions) -> DataFrame:
         DEPARTMENT,
         LABEL,
         f"sign AS {DWELLINGS}",
-        *[f"cast(sign * {name} AS decimal(38,8)) AS exact_{name}" for name in FIGURE_COLUMNS],
+        *[f"cast(sign * {name} AS decimal(38,6)) AS exact_{name}" for name in FIGURE_COLUMNS],
     )
 
 
