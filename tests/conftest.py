@@ -1,19 +1,23 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from hearthplan import session
+from hearthplan.jobs import all_jobs
+from hearthplan.session import build_session
 from hearthplan.sources.scratch import temporary_scratch
-from tests.support import settings
+from tests.support import AS_IF_HUGE, new_session
+from tests.tables import OddTables, write_tables
 
 
 @pytest.fixture(scope="session")
 def shared_spark(tmp_path_factory):
-    spark = session.build_session(
+    spark = build_session(
         {
             "spark.master": "local[*]",
-            "spark.driver.memory": "6g",
+            "spark.driver.memory": "8g",
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.leafNodeDefaultParallelism": "2",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.ui.showConsoleProgress": "false",
         }
@@ -30,22 +34,8 @@ def spark(shared_spark):
 
 @pytest.fixture
 def strained(spark):
-    """A session that treats a few rows as very many, so that small inputs take the paths meant for huge ones.
-
-    Its time zone is far from UTC, which must make no difference.
-    """
-    as_if_huge = {
-        session.HOT_KEY_ROWS: "12",
-        session.TASK_EDGES: "6",
-        session.BROADCAST_BYTES: "0",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.shuffle.partitions": "4",
-        "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
-        "spark.sql.session.timeZone": "Pacific/Auckland",
-    }
-    with settings(spark, as_if_huge):
-        yield spark
+    """A session in which small inputs take the paths meant for huge ones."""
+    return new_session(spark, AS_IF_HUGE)
 
 
 @pytest.fixture(params=["spark", "strained"])
@@ -54,10 +44,39 @@ def either_spark(request):
 
 
 @pytest.fixture(scope="session")
-def small_data():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+def folders(tmp_path_factory):
+    """The input tables on which whole jobs are run, by name."""
+    return {
+        "supplied": os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"),
+        "odd": write_tables(tmp_path_factory.mktemp("odd"), **OddTables(seed=1).all()),
+        "empty": write_tables(tmp_path_factory.mktemp("empty")),
+    }
 
 
 @pytest.fixture(scope="session")
-def medium_data():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def job_runs(request, shared_spark, folders):
+    """Runs each job that the selected tests name, once per set of tables. The odd tables get a strained session.
+
+    Small jobs mostly wait for planning, so several are run at a time.
+    """
+
+    def run(job, tables):
+        spark = new_session(shared_spark, AS_IF_HUGE if tables == "odd" else None)
+        with temporary_scratch(spark):
+            return all_jobs()[job](spark, folders[tables]).toArrow()
+
+    cases = [item.callspec.params for item in request.session.items if "result" in item.fixturenames]
+    wanted = dict.fromkeys((case["job"], case["tables"]) for case in cases)
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        return {case: pool.submit(run, *case) for case in wanted}
+
+
+@pytest.fixture
+def result(job_runs, job, tables):
+    """What the test's ``job`` returns on its ``tables``, as an Arrow table."""
+    return job_runs[job, tables].result()
+
+
+@pytest.fixture
+def data_dir(folders, tables):
+    return folders[tables]

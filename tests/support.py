@@ -1,28 +1,40 @@
-"""Running SQL in DuckDB and comparing tables."""
+"""Running SQL in DuckDB, comparing tables, and making writes fail on purpose."""
 
 import importlib
+import io
 import math
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame
 
+from hearthplan import session
+from hearthplan.sources.warehouse import TableFolder
+
+# Under these settings a dozen rows count as very many, so that small inputs take the paths meant for
+# huge ones. The time zone is far from UTC, which must make no difference.
+AS_IF_HUGE = {
+    session.HOT_KEY_ROWS: "12",
+    session.TASK_EDGES: "6",
+    session.BROADCAST_BYTES: "0",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": "4",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
+    "spark.sql.session.timeZone": "Pacific/Auckland",
+}
 
-@contextmanager
-def settings(spark, values):
-    before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+
+def new_session(spark, settings=None):
+    """A session with views and settings of its own."""
+    fresh = spark.newSession()
+    for name, value in (settings or {}).items():
+        fresh.conf.set(name, value)
+    return fresh
 
 
 def statement_of(job):
@@ -30,11 +42,14 @@ def statement_of(job):
     return getattr(importlib.import_module(f"{job.__module__}_sql"), job.__name__.upper(), None)
 
 
-def run_sql(statement, data_dir):
+def run_sql(statement, data_dir, **tables):
+    """Run DuckDB SQL over the tables in ``data_dir`` and the Arrow ``tables`` given by name."""
     with duckdb.connect() as connection:
         for table in Path(data_dir).glob("*.parquet"):
             files = f"{table}/*.parquet" if table.is_dir() else table
             connection.execute(f"CREATE VIEW {table.stem} AS SELECT * FROM '{files}'")
+        for name, table in tables.items():
+            connection.register(name, table)
         return connection.sql(statement).to_arrow_table()
 
 
@@ -67,5 +82,29 @@ def assert_same_rows(actual, expected):
         assert got == wanted or all(map(_close, got.values(), wanted.values())), f"{got}\n!=\n{wanted}"
 
 
+def values(frame, *columns):
+    """The sorted values of one column, or the sorted tuples of several. Nulls come first."""
+    rows = sorted(frame.select(*columns).collect(), key=lambda row: [(value is not None, value) for value in row])
+    return [row[0] if len(columns) == 1 else tuple(row) for row in rows]
+
+
 def physical_plan(frame):
-    return frame._jdf.queryExecution().executedPlan().toString()
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
+@contextmanager
+def stopped_before_writing(table, after=0):
+    """Expect the block to stop where it would write to the named table, ``after`` so many writes to it."""
+    write, passed = TableFolder._write, []
+
+    def failing(self, *arguments):
+        if self.path.endswith(f"/{table}"):
+            if len(passed) == after:
+                raise OSError("stopped on purpose")
+            passed.append(self.path)
+        write(self, *arguments)
+
+    with mock.patch.object(TableFolder, "_write", failing), pytest.raises(Exception, match="stopped on purpose"):
+        yield
