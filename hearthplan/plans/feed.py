@@ -1,8 +1,9 @@
 """Jobs on arriving data.
 
-The ``stream_`` jobs backfill from the archived tables: they feed them to a streaming query in a
-few ``deliveries`` and return what it has written by the end. For live use, start the queries of
-:mod:`hearthplan.streaming` on a stream of your own.
+A ``stream_`` job runs a streaming query until it has caught up, and returns what it has written.
+Run again with the same ``output_dir``, it carries on with the rows added since. The two jobs that
+need their rows in order replay the table in a few ``deliveries``; the others stream its files where
+they lie. For a query that keeps running, start those of :mod:`hearthplan.streaming` yourself.
 """
 
 from functools import partial
@@ -13,19 +14,16 @@ from pyspark.sql import functions as F
 from hearthplan.analysis import priorities
 from hearthplan.loading import changes
 from hearthplan.policy import PARIS_REGION, STANDARD, Assumptions, Scope
-from hearthplan.schema import FEED_SCHEMA, FINISHED_WORKS_SCHEMA, ID, STAGING_SCHEMA
-from hearthplan.sources.arrivals import Archive, replay
+from hearthplan.schema import FEED_SCHEMA, FINISHED_WORKS_SCHEMA, STAGING_SCHEMA
+from hearthplan.sources.arrivals import replay_in_order
 from hearthplan.sources.reporting_copy import ReportingCopy
-from hearthplan.sources.tables import read_table, read_tables
+from hearthplan.sources.tables import read_table, read_tables, stream_table
 from hearthplan.sources.warehouse import Warehouse
-from hearthplan.streaming import events, loads, monitors
+from hearthplan.streaming import alerts, confirmations, figures, loads, monitors
 
-DELIVERIES = 3
 
-
-def _feed(warehouse: Warehouse, data_dir: str) -> Archive:
-    messages = read_table(warehouse.spark, data_dir, "dpe_feed")
-    return Archive(messages, F.unix_micros("sent_at"), warehouse.table("inbox/feed", FEED_SCHEMA))
+def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stream_table(spark, data_dir, "dpe_feed", FEED_SCHEMA)
 
 
 def certificate_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -45,22 +43,21 @@ def snapshot_delta_refresh(
 
 
 def stream_load_first_seen(
-    spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, deliveries: int = 2, output_dir: str | None = None
 ) -> DataFrame:
     """Load imports as they arrive, keeping each id's first row. Returns the rows appended."""
-    staging, loaded = read_tables(spark, data_dir, "dpe_staging", "dpe_final")
+    imports, loaded = read_tables(spark, data_dir, "dpe_staging", "dpe_final")
     warehouse = Warehouse.starting_from(loaded, output_dir)
-    imports = Archive(staging, F.col("import_row"), warehouse.table("inbox/imports", STAGING_SCHEMA))
-    replay(partial(loads.load_first_seen, warehouse=warehouse), imports, deliveries=deliveries)
-    return warehouse.certificates.read().join(loaded, ID, "anti")
+    inbox = warehouse.table("inbox/imports", STAGING_SCHEMA)
+    start = partial(loads.load_first_seen, warehouse=warehouse)
+    replay_in_order(imports, F.col("import_row"), inbox, start, deliveries)
+    return loads.first_seen_rows(warehouse)
 
 
-def stream_upsert_certificates(
-    spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES, output_dir: str | None = None
-) -> DataFrame:
+def stream_upsert_certificates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the typed table current from new, corrected and withdrawn certificates. Returns the table."""
     warehouse = Warehouse.starting_from(read_table(spark, data_dir, "dpe_final"), output_dir)
-    replay(partial(loads.record_changes, warehouse=warehouse), _feed(warehouse, data_dir), deliveries=deliveries)
+    loads.record_changes(_feed(spark, data_dir), warehouse).awaitTermination()
     return loads.rewrite_certificates(warehouse)
 
 
@@ -69,66 +66,49 @@ def stream_score_messages(
     data_dir: str,
     scope: Scope = PARIS_REGION,
     assumptions: Assumptions = STANDARD,
-    deliveries: int = DELIVERIES,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Score the certificates in scope as their messages arrive."""
     warehouse = Warehouse(spark, output_dir)
-    start = partial(monitors.score_messages, warehouse=warehouse, scope=scope, assumptions=assumptions)
-    replay(start, _feed(warehouse, data_dir), deliveries=deliveries)
-    return monitors.scored_messages(warehouse)
+    monitors.score_messages(_feed(spark, data_dir), warehouse, scope, assumptions).awaitTermination()
+    return monitors.scored_messages(warehouse).read()
 
 
 def stream_dashboard_kpis(
-    spark: SparkSession,
-    data_dir: str,
-    assumptions: Assumptions = STANDARD,
-    deliveries: int = DELIVERIES,
-    output_dir: str | None = None,
+    spark: SparkSession, data_dir: str, assumptions: Assumptions = STANDARD, output_dir: str | None = None
 ) -> DataFrame:
     """Keep live key figures of the feed's certificates through corrections and withdrawals."""
     warehouse = Warehouse(spark, output_dir)
-    start = partial(monitors.track_key_figures, warehouse=warehouse, assumptions=assumptions)
-    replay(start, _feed(warehouse, data_dir), deliveries=deliveries)
-    return monitors.live_figures(warehouse)
+    figures.track_key_figures(_feed(spark, data_dir), warehouse, assumptions).awaitTermination()
+    return figures.live_figures(warehouse)
 
 
 def stream_weekly_intake(
-    spark: SparkSession,
-    data_dir: str,
-    late_after_days: float = 7,
-    deliveries: int = DELIVERIES,
-    output_dir: str | None = None,
+    spark: SparkSession, data_dir: str, late_after_days: float = 7, output_dir: str | None = None
 ) -> DataFrame:
     """Count the feed's messages per week and department: on time, F or G, and late."""
     warehouse = Warehouse(spark, output_dir)
-    start = partial(monitors.count_weekly_intake, warehouse=warehouse, late_after_days=late_after_days)
-    replay(start, _feed(warehouse, data_dir), deliveries=deliveries)
-    return monitors.weekly_intake(warehouse)
+    monitors.count_weekly_intake(_feed(spark, data_dir), warehouse, late_after_days).awaitTermination()
+    return monitors.weekly_intake(warehouse).read()
 
 
 def stream_label_alerts(
-    spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, deliveries: int = 2, output_dir: str | None = None
 ) -> DataFrame:
     """Alert when a correction moves a certificate into, out of or between the banned labels."""
+    feed, loaded = read_tables(spark, data_dir, "dpe_feed", "dpe_final")
     warehouse = Warehouse(spark, output_dir)
-    loaded = read_table(spark, data_dir, "dpe_final")
-    start = partial(events.raise_label_alerts, certificates=loaded, warehouse=warehouse)
-    replay(start, _feed(warehouse, data_dir), deliveries=deliveries)
-    return events.label_alerts(warehouse)
+    inbox = warehouse.table("inbox/feed", FEED_SCHEMA)
+    start = partial(alerts.raise_label_alerts, certificates=loaded, warehouse=warehouse)
+    replay_in_order(feed, F.unix_micros("sent_at"), inbox, start, deliveries)
+    return alerts.label_alerts(warehouse).read()
 
 
 def stream_works_confirmation(
-    spark: SparkSession,
-    data_dir: str,
-    within_days: int = 180,
-    deliveries: int = DELIVERIES,
-    output_dir: str | None = None,
+    spark: SparkSession, data_dir: str, within_days: int = 180, output_dir: str | None = None
 ) -> DataFrame:
     """Match finished works with the new certificate that follows them, and show those still without one."""
     warehouse = Warehouse(spark, output_dir)
-    finished = read_table(spark, data_dir, "renovations")
-    works = Archive(finished, F.unix_micros("completed_at"), warehouse.table("inbox/works", FINISHED_WORKS_SCHEMA))
-    start = partial(events.confirm_works, warehouse=warehouse, within_days=within_days)
-    replay(start, works, _feed(warehouse, data_dir), deliveries=deliveries)
-    return events.confirmations(warehouse)
+    works = stream_table(spark, data_dir, "renovations", FINISHED_WORKS_SCHEMA)
+    confirmations.confirm_works(works, _feed(spark, data_dir), warehouse, within_days).awaitTermination()
+    return confirmations.confirmations(warehouse)

@@ -82,8 +82,7 @@ TEXT_TYPES = dict.fromkeys(CERTIFICATE_COLUMNS, StringType())
 TYPED_SCHEMA = layout(CERTIFICATE_TYPES)
 STAGING_SCHEMA = layout(TEXT_TYPES | {"source_file": StringType(), "import_row": LongType()})
 SCORED_SCHEMA = layout(
-    {name: CERTIFICATE_TYPES[name] for name in REPORTING_COLUMNS}
-    | dict.fromkeys(FIGURE_COLUMNS, DoubleType())
+    {name: CERTIFICATE_TYPES[name] for name in REPORTING_COLUMNS} | dict.fromkeys(FIGURE_COLUMNS, DoubleType())
 )
 FEED_SCHEMA = layout(
     {
@@ -98,6 +97,11 @@ FEED_SCHEMA = layout(
 FINISHED_WORKS_SCHEMA = layout({"work_id": LongType(), ID: StringType(), "completed_at": TimestampType()})
 
 
+def feed_columns(*names: str) -> dict[str, DataType]:
+    """Some of the feed's columns with their types, for laying out a table derived from it."""
+    return {name: FEED_SCHEMA[name].dataType for name in names}
+
+
 def with_text_column(schema: StructType, name: str) -> StructType:
     """A copy of ``schema`` with one more text column at the end."""
     return StructType([*schema.fields, StructField(name, StringType())])

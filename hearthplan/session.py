@@ -2,7 +2,7 @@
 
 from pyspark.sql import SparkSession
 
-# A key with at least this many rows is spread over several tasks.
+# A key with fewer rows than this is never spread over several tasks.
 HOT_KEY_ROWS = "spark.hearthplan.hotKeyRows"
 # A graph is contracted across the cluster until it has no more edges than this.
 TASK_EDGES = "spark.hearthplan.taskEdges"
@@ -16,7 +16,7 @@ _RECOMMENDED = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # Message ids are remembered without a time limit, so stream state belongs on disk.
+    # Streams remember message ids for months, so their state belongs on disk.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),

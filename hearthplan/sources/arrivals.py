@@ -1,5 +1,6 @@
-"""Streams of arriving Parquet files, and replaying an archived table as such a stream."""
+"""Streams of files that arrive in order, and replaying an archived table as such a stream."""
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,38 +12,34 @@ from hearthplan.sources.warehouse import TableFolder
 
 
 def read_arrivals(spark: SparkSession, inbox: str, schema: StructType) -> DataFrame:
-    """Stream the files that appear in the subfolders of ``inbox``, one subfolder per delivery."""
-    return spark.readStream.schema(schema).parquet(f"{inbox}/*")
-
-
-class Archive:
-    """A table that can be delivered to an inbox piece by piece, in the order in which its rows arrived."""
-
-    def __init__(self, rows: DataFrame, arrival: Column, inbox: TableFolder):
-        """``arrival`` is a whole number that grows with time. Rows without one come first."""
-        self._rows = rows
-        self._arrival = arrival
-        self._inbox = inbox
-        self._first, self._last = (bound or 0 for bound in rows.agg(F.min(arrival), F.max(arrival)).first())
+    """Stream the Parquet files that appear in the subfolders of ``inbox``, one subfolder per delivery.
 
-    def deliver(self, piece: int, pieces: int) -> None:
-        """Put one of ``pieces`` equal spans of arrival in the inbox, unless it is there already."""
-        start, end = (self._first + (self._last + 1 - self._first) * step // pieces for step in (piece, piece + 1))
-        due = self._arrival.between(start, end - 1)
-        rows = self._rows.where(due | self._arrival.isNull() if piece == 0 else due)
-        self._inbox.append(rows.select(*self._inbox.schema.names), tag=f"delivery-{piece + 1}-of-{pieces}")
-
-    def stream(self) -> DataFrame:
-        return read_arrivals(self._inbox.spark, self._inbox.path, self._inbox.schema)
+    A batch takes all the files that are there, so it never splits a delivery out of order.
+    """
+    return spark.readStream.schema(schema).parquet(f"{inbox}/*")
 
 
-def replay(start: Callable[..., StreamingQuery], *archives: Archive, deliveries: int) -> None:
-    """Backfill a streaming job, which ``start`` launches on one stream per archive.
+def replay_in_order(
+    archive: DataFrame,
+    arrival: Column,
+    inbox: TableFolder,
+    start: Callable[[DataFrame], StreamingQuery],
+    deliveries: int,
+) -> None:
+    """Backfill a streaming job that needs its rows in order from a table whose files are in none.
 
-    After each delivery the job resumes from its checkpoint, catches up and stops, as it would under
-    a scheduler.
+    The rows that the inbox lacks are cut by ``arrival``, a whole number that grows with time, into
+    ``deliveries`` of about equal size. After each one, ``start`` resumes the job from its checkpoint
+    and the job catches up.
     """
-    for piece in range(deliveries):
-        for archive in archives:
-            archive.deliver(piece, deliveries)
-        start(*[archive.stream() for archive in archives]).awaitTermination()
+    pending = archive.withColumn("_arrival", arrival)
+    delivered = inbox.read().agg(F.max(arrival)).first()[0] if inbox.exists() else None
+    if delivered is not None:
+        pending = pending.where(F.col("_arrival") > delivered)
+
+    fractions = [step / deliveries for step in range(1, deliveries)]
+    cuts = pending.approxQuantile("_arrival", fractions, 0.01) if fractions else []
+    for cut in [*cuts, math.inf]:
+        inbox.append(pending.where(F.col("_arrival") <= cut).select(*inbox.schema.names))
+        start(read_arrivals(inbox.spark, inbox.path, inbox.schema)).awaitTermination()
+        pending = pending.where(F.col("_arrival") > cut)

@@ -4,7 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from hearthplan.operators.ordered import first_row
 from hearthplan.schema import ID
@@ -12,33 +12,50 @@ from hearthplan.sources.scratch import temporary_scratch
 from hearthplan.sources.warehouse import TableFolder, Warehouse
 
 
-def resumable(stream: DataFrame, warehouse: Warehouse, job: str, every: str | None) -> DataStreamWriter:
-    """A writer whose checkpoint lives in the warehouse.
-
-    With ``every``, such as '1 minute', it keeps running. Without, it catches up and stops.
-    """
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    return stream.writeStream.option("checkpointLocation", warehouse.path(f"checkpoints/{job}")).trigger(**trigger)
-
-
-def each_batch(writer: DataStreamWriter, job: str, handle: Callable[[DataFrame, str], None]) -> StreamingQuery:
+def each_batch(
+    stream: DataFrame,
+    handle: Callable[[DataFrame, str], None],
+    warehouse: Warehouse,
+    job: str,
+    every: str | None,
+    output_mode: str = "append",
+) -> StreamingQuery:
     """Start calling ``handle`` with every batch and a tag that is the same when the batch is replayed.
 
     A handler tags all its writes and records its state last. After a stop at any point, the replay
-    then sees the state as it was and skips the writes already made.
+    then sees the state as it was and skips the writes already made. The checkpoint lives in the
+    warehouse. With ``every``, such as '1 minute', the query keeps running; without, it catches up
+    and stops.
     """
 
     def run(batch: DataFrame, number: int) -> None:
         with temporary_scratch(batch.sparkSession):
             handle(batch, f"{job}-{number}")
 
-    return writer.foreachBatch(run).start()
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    return (
+        stream.writeStream.option("checkpointLocation", warehouse.path(f"checkpoints/{job}"))
+        .outputMode(output_mode)
+        .trigger(**trigger)
+        .foreachBatch(run)
+        .start()
+    )
+
+
+def named_in(table: DataFrame, batch: DataFrame) -> DataFrame:
+    """The table's rows whose id occurs in the batch.
+
+    Spark knows a batch's size from its files, so for a small one the table is filtered without a shuffle.
+    """
+    return table.join(batch.select(ID).distinct(), ID, "semi")
 
 
 class LatestPerCertificate:
     """The newest row of each certificate, by the ``stamp`` columns, kept in a table.
 
-    A batch appends only its own rows. Every ``max_pieces`` batches the superseded ones are cleared out.
+    A correction may come years later, so this state never expires and is too large for a state
+    store. A batch appends only its own rows, already reduced to one per id. Every ``max_pieces``
+    batches the superseded rows are cleared out.
     """
 
     def __init__(self, table: TableFolder, stamp: list[str], max_pieces: int = 50):
@@ -49,9 +66,9 @@ class LatestPerCertificate:
     def all(self) -> DataFrame:
         return self._newest(self._table.read())
 
-    def of(self, ids: DataFrame) -> DataFrame:
-        """The rows of the given distinct ids only."""
-        return self._newest(self._table.read().join(ids.select(ID), ID, "semi"))
+    def of(self, batch: DataFrame) -> DataFrame:
+        """The rows of the batch's certificates only."""
+        return self._newest(named_in(self._table.read(), batch))
 
     def record(self, rows: DataFrame, tag: str) -> None:
         rows = rows.select(*self._table.schema.names)
@@ -59,6 +76,7 @@ class LatestPerCertificate:
             self._table.append(self._newest(rows), tag)
         else:
             self._table.replace(self._newest(self._table.read().union(rows)), tag)
+            self._table.prune(keep=2)
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         return first_row(rows, [ID], self._newest_first)

@@ -1,15 +1,19 @@
 """Keeping the typed table current from arriving imports and from the change feed."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hearthplan.loading.changes import apply_messages
+from hearthplan.loading.cleaning import first_occurrences
 from hearthplan.loading.constraints import accepted, rejected, with_rejection_reason
-from hearthplan.loading.loads import judge_first_occurrences, typed_rows
+from hearthplan.loading.loads import typed_rows
 from hearthplan.schema import FEED_SCHEMA, ID, STAGING_SCHEMA, with_text_column
 from hearthplan.sources.scratch import materialize
 from hearthplan.sources.warehouse import Warehouse
-from hearthplan.streaming.batches import LatestPerCertificate, each_batch, resumable
+from hearthplan.streaming.batches import LatestPerCertificate, each_batch, named_in
+
+_FIRST_SEEN = "first_seen"
 
 
 def load_first_seen(imports: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
@@ -20,16 +24,21 @@ def load_first_seen(imports: DataFrame, warehouse: Warehouse, every: str | None
     """
     table = warehouse.certificates
     quarantine = warehouse.table("rejected_arrivals", with_text_column(STAGING_SCHEMA, "reason"))
+    has_id = F.col(ID).isNotNull()
 
     def handle(batch: DataFrame, tag: str) -> None:
-        judged = materialize(judge_first_occurrences(batch, "import_row"))
-        identified, nameless = judged.where(f"{ID} IS NOT NULL"), judged.where(f"{ID} IS NULL")
-        seen = table.read().select(ID).union(quarantine.read().select(ID)).join(identified.select(ID), ID, "semi")
-        new = materialize(identified.join(seen, ID, "anti"))
-        quarantine.append(rejected(new).unionByName(nameless), tag)
-        table.append(typed_rows(new), tag)
+        seen = named_in(table.read().select(ID).union(quarantine.read().select(ID)), batch)
+        unseen = first_occurrences(batch.where(has_id), "import_row").join(seen, ID, "anti")
+        judged = materialize(with_rejection_reason(unseen.unionByName(batch.where(~has_id))))
+        quarantine.append(rejected(judged), tag)
+        table.append(typed_rows(judged), tag)
+
+    return each_batch(imports, handle, warehouse, _FIRST_SEEN, every)
+
 
-    return each_batch(resumable(imports, warehouse, "first_seen", every), "first_seen", handle)
+def first_seen_rows(warehouse: Warehouse) -> DataFrame:
+    """The rows that :func:`load_first_seen` has appended."""
+    return warehouse.certificates.read_tagged(_FIRST_SEEN)
 
 
 def _accepted_changes(warehouse: Warehouse) -> LatestPerCertificate:
@@ -51,7 +60,7 @@ def record_changes(feed: DataFrame, warehouse: Warehouse, every: str | None = No
         quarantine.append(rejected(judged), tag)
         changes.record(accepted(judged), tag)
 
-    return each_batch(resumable(feed, warehouse, "changes", every), "changes", handle)
+    return each_batch(feed, handle, warehouse, "changes", every)
 
 
 def current_certificates(warehouse: Warehouse) -> DataFrame:

@@ -1,40 +1,30 @@
-"""Live views of the change feed: scored messages, key figures and weekly intake."""
+"""Watching the change feed message by message: each one scored, and all of them counted by week."""
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, DoubleType, LongType, StringType
 
 from hearthplan.analysis.priorities import scorable, with_figures
 from hearthplan.functions.dates import MICROS_PER_DAY, micros_between, utc_date
-from hearthplan.functions.figures import TOTALS
 from hearthplan.functions.scoring import is_poor
-from hearthplan.loading.changes import latest_messages
 from hearthplan.loading.cleaning import keep_scope
 from hearthplan.policy import PARIS_REGION, STANDARD, Assumptions, Scope
-from hearthplan.schema import (
-    AREA,
-    CONSUMPTION,
-    DEPARTMENT,
-    DWELLINGS,
-    FEED_SCHEMA,
-    FIGURE_COLUMNS,
-    ID,
-    LABEL,
-    MEAN_SCORE,
-    SCORE,
-    SCORED_SCHEMA,
-)
-from hearthplan.sources.scratch import materialize
-from hearthplan.sources.warehouse import Warehouse
-from hearthplan.streaming.batches import LatestPerCertificate, each_batch, resumable
+from hearthplan.schema import DEPARTMENT, FIGURE_COLUMNS, ID, LABEL, feed_columns, layout
+from hearthplan.sources.warehouse import TableFolder, Warehouse
+from hearthplan.streaming.batches import each_batch
 
-_SCORED_MESSAGE = StructType(
-    [FEED_SCHEMA[name] for name in ("message_id", ID, "changed_at", DEPARTMENT, LABEL)]
-    + [SCORED_SCHEMA[name] for name in FIGURE_COLUMNS]
+_SCORED_MESSAGE = layout(
+    feed_columns("message_id", ID, "changed_at", DEPARTMENT, LABEL) | dict.fromkeys(FIGURE_COLUMNS, DoubleType())
+)
+_WEEK = layout(
+    {"week_start": DateType(), DEPARTMENT: StringType()} | dict.fromkeys(["n_on_time", "n_poor", "n_late"], LongType())
 )
-_STAMP = ["changed_at", "message_id"]
-_COUNTED_STATE = StructType([FEED_SCHEMA[name] for name in (*_STAMP, ID, "withdrawn", DEPARTMENT, LABEL, AREA, CONSUMPTION)])
+
+
+def scored_messages(warehouse: Warehouse) -> TableFolder:
+    return warehouse.table("scored_messages", _SCORED_MESSAGE)
 
 
 def score_messages(
@@ -44,98 +34,78 @@ def score_messages(
     assumptions: Assumptions = STANDARD,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Score each message in scope once, and append it to the warehouse's ``scored_messages`` folder.
+    """Score each message in scope once, and append it to :func:`scored_messages`.
 
-    There is no watermark, because no message is too late to count.
+    A second delivery may come at any time, so the output itself is the record of what was scored.
+    A batch reads only the part of it that lies in the batch's own range of message ids.
     """
-    wanted = scorable(keep_scope(feed, scope)).where(f"NOT withdrawn AND {ID} IS NOT NULL")
-    scored = with_figures(wanted, assumptions).select(*_SCORED_MESSAGE.names).dropDuplicates(["message_id"])
-    return resumable(scored, warehouse, "scored_messages", every).start(warehouse.path("scored_messages"), "parquet")
-
-
-def scored_messages(warehouse: Warehouse) -> DataFrame:
-    return warehouse.spark.read.schema(_SCORED_MESSAGE).parquet(warehouse.path("scored_messages"))
-
-
-def track_key_figures(
-    feed: DataFrame, warehouse: Warehouse, assumptions: Assumptions = STANDARD, every: str | None = None
-) -> StreamingQuery:
-    """Keep the key figures of the feed's certificates per department and label, updated after every batch.
-
-    A message that supersedes another adds its own amounts and takes back the other's. The running
-    totals are decimals, so taking an amount back leaves no rounding residue.
-    """
-    states = LatestPerCertificate(warehouse.table("counted_states", _COUNTED_STATE), _STAMP)
-    figures = warehouse.table("live_figures")
+    output = scored_messages(warehouse)
+    wanted = scorable(keep_scope(feed, scope)).where(~F.col("withdrawn") & F.col(ID).isNotNull())
+    scored = with_figures(wanted, assumptions).select(*_SCORED_MESSAGE.names)
 
     def handle(batch: DataFrame, tag: str) -> None:
-        state = F.struct(*_COUNTED_STATE.names)
-        incoming = materialize(latest_messages(batch.where(F.col(ID).isNotNull())).select(ID, state.alias("new")))
-        moves = materialize(
-            incoming.join(states.of(incoming).select(ID, state.alias("old")), ID, "left").where("old IS NULL OR new > old")
-        )
-        entries = _ledger_entries(moves, assumptions)
-        if figures.exists():
-            entries = entries.unionByName(figures.read().select(*entries.columns))
-        figures.replace(_balances(entries), tag)
-        states.record(moves.select("new.*"), tag)
-
-    return each_batch(resumable(feed, warehouse, "live_figures", every), "live_figures", handle)
-
-
-def _ledger_entries(moves: DataFrame, assumptions: Assumptions) -> DataFrame:
-    signed = moves.selectExpr("stack(2, 1, new, -1, old) AS (sign, state)").select("sign", "state.*")
-    return with_figures(scorable(signed.where("NOT withdrawn")), assumptions).selectExpr(
-        DEPARTMENT,
-        LABEL,
-        f"sign AS {DWELLINGS}",
-        *[f"cast(sign * {name} AS decimal(38,6)) AS exact_{name}" for name in FIGURE_COLUMNS],
-    )
+        least, greatest = batch.agg(F.min("message_id"), F.max("message_id")).first()
+        earlier = output.read().where(F.col("message_id").between(least, greatest))
+        output.append(batch.distinct().join(earlier, "message_id", "anti"), tag)
 
+    return each_batch(scored, handle, warehouse, "scored_messages", every)
 
-def _balances(entries: DataFrame) -> DataFrame:
-    sums = [F.sum(name).alias(name) for name in entries.columns if name not in (DEPARTMENT, LABEL)]
-    shown = {name: F.col(f"exact_{amount}").cast("double") for amount, name in TOTALS.items()}
-    return (
-        entries.groupBy(DEPARTMENT, LABEL)
-        .agg(*sums)
-        .where(F.col(DWELLINGS) > 0)
-        .withColumns({**shown, MEAN_SCORE: F.expr(f"double(exact_{SCORE}) / {DWELLINGS}")})
-    )
 
-
-def live_figures(warehouse: Warehouse) -> DataFrame:
-    return warehouse.table("live_figures").read().select(DEPARTMENT, LABEL, DWELLINGS, *TOTALS.values(), MEAN_SCORE)
+def weekly_intake(warehouse: Warehouse) -> TableFolder:
+    return warehouse.table("weekly_intake", _WEEK)
 
 
 def count_weekly_intake(
-    feed: DataFrame, warehouse: Warehouse, late_after_days: float = 7, every: str | None = None
+    feed: DataFrame,
+    warehouse: Warehouse,
+    late_after_days: float = 7,
+    remember: str = "90 days",
+    every: str | None = None,
 ) -> StreamingQuery:
-    """Keep, per department and UTC week of the change, the messages on time, their F and G, and the late ones.
+    """Keep :func:`weekly_intake`: per department and UTC week, the messages on time, their F and G, and the late ones.
 
-    A late message is counted as late, not dropped, so no week is ever closed by a watermark.
+    A late message is counted as late, not dropped, so no week is ever closed. The state is one row
+    per week and department, plus the message ids read in the last ``remember``.
     """
     late = micros_between("changed_at", "sent_at") > round(late_after_days * MICROS_PER_DAY)
+    week_start = F.trunc(utc_date("changed_at"), "week")
+    messages = feed.where("NOT withdrawn").select(
+        "message_id", week_start.alias("week_start"), DEPARTMENT, is_poor().alias("poor"), late.alias("late")
+    )
     counts = (
-        feed.where("NOT withdrawn")
-        .select("message_id", F.trunc(utc_date("changed_at"), "week").alias("week_start"), DEPARTMENT, LABEL, late.alias("late"))
-        .dropDuplicates(["message_id"])
+        _once_each(messages, remember)
         .groupBy("week_start", DEPARTMENT)
         .agg(
             F.count_if(~F.col("late")).alias("n_on_time"),
-            F.count_if(~F.col("late") & is_poor()).alias("n_poor"),
+            F.count_if(~F.col("late") & F.col("poor")).alias("n_poor"),
             F.count_if("late").alias("n_late"),
         )
     )
-    table = warehouse.table("weekly_intake")
+    table = weekly_intake(warehouse)
 
     # Every batch holds all the counts, so writing it twice is harmless. It must not be skipped by
     # its tag: Spark commits the state only as the batch is read.
     def handle(batch: DataFrame, tag: str) -> None:
         table.replace(batch)
+        table.prune(keep=2)
 
-    return each_batch(resumable(counts, warehouse, "weekly_intake", every).outputMode("complete"), "weekly_intake", handle)
+    return each_batch(counts, handle, warehouse, "weekly_intake", every, output_mode="complete")
 
 
-def weekly_intake(warehouse: Warehouse) -> DataFrame:
-    return warehouse.table("weekly_intake").read()
+def _once_each(messages: DataFrame, remember: str) -> DataFrame:
+    """Drop repeated deliveries. The watermark follows the time of reading, so it never discards a late message.
+
+    Spark would send all copies of a message to one task, so they are thinned out before the shuffle.
+    """
+
+    def thin(batches):
+        for batch in batches:
+            _, first_copies = np.unique(batch["message_id"].to_numpy(), return_index=True)
+            yield batch.take(first_copies)
+
+    return (
+        messages.mapInArrow(thin, messages.schema)
+        .withColumn("read_at", F.current_timestamp())
+        .withWatermark("read_at", remember)
+        .dropDuplicatesWithinWatermark(["message_id"])
+    )
