@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearthplan.functions.figures import key_figures, key_figures_of_subtotals, subtotals
+from hearthplan.functions.figures import TOTALS, key_figures, key_figures_of_subtotals, subtotals
 from hearthplan.functions.numbers import fraction_key, rounded
 from hearthplan.operators.ordered import with_rank
 from hearthplan.schema import (
@@ -101,11 +101,18 @@ def visuals(scored: DataFrame) -> DataFrame:
 
 
 def refresh(scored: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Write one folder per visual and return their rows. They are published in one write, so they agree."""
+    """Write one Parquet table per visual and return their rows. They are published in one write, so they agree."""
     figures = visuals(scored)
-    table = warehouse.table("dashboard")
-    table.replace(figures, partition_by=["visual"])
-    return table.read().select(*figures.columns)
+    tables = warehouse.table("dashboard")
+    tables.replace(figures, partition_by=["visual"])
+    return tables.read().select(*figures.columns)
+
+
+def read_visual(warehouse: Warehouse, visual: str) -> DataFrame:
+    """The table that the last :func:`refresh` wrote for 'cards', 'bars', 'table' or 'map'."""
+    keys = [] if visual == "cards" else VISUALS[visual]
+    rows = warehouse.table("dashboard").read().where(F.col("visual") == visual)
+    return rows.select(*keys, DWELLINGS, *TOTALS.values(), MEAN_SCORE)
 
 
 def slicer_cube(scored: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Certificates against the register of municipalities: positions, misfiled rows, shares and zones."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthplan.analysis.dashboard import dwellings_by
@@ -64,12 +64,16 @@ def resolve_names(certificates: DataFrame, communes: DataFrame, max_edits: int =
         .agg(F.collect_list(F.struct("name", "code_insee")).alias("holders"))
     )
     spellings = materialize(certificates.groupBy(COMMUNE, POSTCODE).agg(F.count("*").alias(DWELLINGS)))
-    distances = f"transform(holders, h -> struct(levenshtein(spelt, h.name, {max_edits}) AS edits, h.code_insee AS code))"
+
+    def match(holder: Column) -> Column:
+        edits = F.levenshtein("spelt", holder["name"], max_edits)
+        return F.when(edits >= 0, F.struct(edits.alias("edit_distance"), holder["code_insee"].alias("code_insee")))
+
     return (
         lookup_small(spellings, register, [POSTCODE], "left")
         .withColumn("spelt", folded(COMMUNE))
-        .withColumn("nearest", F.expr(f"array_min(filter({distances}, match -> match.edits >= 0))"))
-        .selectExpr(COMMUNE, POSTCODE, DWELLINGS, "nearest.code AS code_insee", "nearest.edits AS edit_distance")
+        .withColumn("nearest", F.array_min(F.transform("holders", match)))
+        .select(COMMUNE, POSTCODE, DWELLINGS, "nearest.code_insee", "nearest.edit_distance")
     )
 
 

@@ -15,25 +15,20 @@ from hearthplan.schema import COMMUNE_CODE, CONSUMPTION, DOOR, ID, ISSUED, LABEL
 from hearthplan.sources.scratch import materialize
 
 
-def _full_address() -> Column:
-    """Municipality, street and door as one key; null unless all three are given."""
+def _place() -> Column:
+    """A key for municipality, street and door. A certificate that lacks one of them is a place of its own."""
     parts = (COMMUNE_CODE, STREET, DOOR)
     complete = F.expr(" AND ".join(f"trim({part}) != ''" for part in parts))
-    return F.when(complete, F.struct(*[tidied(part).alias(part) for part in parts])).alias("address")
-
-
-def _replacement_links(certificates: DataFrame) -> DataFrame:
-    """(certificate, the other certificate that it replaces), leaving out links that lead nowhere."""
-    claims = certificates.select(ID, REPLACES).where(F.col(ID) != F.col(REPLACES))
-    return lookup(claims, certificates.select(F.col(ID).alias(REPLACES)), [REPLACES], "semi").select(ID, REPLACES)
+    # Escaping the separator keeps different addresses from running together into one key.
+    escaped = [F.replace(tidied(part), F.lit("|"), F.lit("|-")) for part in parts]
+    return F.when(complete, F.concat_ws("|+", *escaped)).otherwise(F.concat(F.lit("|#"), ID)).alias("place")
 
 
 def current_certificates(portal: DataFrame) -> DataFrame:
     """Each home's latest certificate. One without a full address is a home of its own."""
     return (
         portal_certificates(portal)
-        .select(ID, ISSUED, LABEL, "portal_row", _full_address())
-        .groupBy("address", F.when(F.col("address").isNull(), F.col(ID)))
+        .groupBy(_place())
         .agg(
             F.max(F.struct(ISSUED, "portal_row", ID, LABEL)).alias("latest"),
             F.count("*").alias("n_certificates"),
@@ -63,7 +58,9 @@ def label_transitions(portal: DataFrame) -> DataFrame:
 def replacement_chains(portal: DataFrame) -> DataFrame:
     """Each certificate's original, its distance from it, and whether it is superseded or caught in a loop."""
     certificates = materialize(portal_certificates(portal).select(ID, REPLACES))
-    links = materialize(_replacement_links(certificates))
+    claims = certificates.where(F.col(ID) != F.col(REPLACES))
+    known = certificates.select(F.col(ID).alias(REPLACES))
+    links = materialize(lookup(claims, known, [REPLACES]).select(ID, REPLACES))
     traced = trace_to_origin(links).select(F.col("node").alias(ID), F.struct("origin", "depth").alias("trace"))
     superseded = links.select(F.col(REPLACES).alias(ID)).distinct().withColumn("superseded", F.lit(True))
     return (
@@ -82,21 +79,16 @@ def replacement_chains(portal: DataFrame) -> DataFrame:
 def home_clusters(portal: DataFrame) -> DataFrame:
     """A common ``home_id`` for the certificates that replacement links and equal addresses connect.
 
-    The certificates at one address are each linked to the least of them, not to one another.
+    All the certificates at one address are a single node, however many they are. Only the few
+    replacements that lead from one address to another are left as edges.
     """
-    certificates = materialize(portal_certificates(portal).select(ID, REPLACES, _full_address()))
-    addressed = certificates.where("address IS NOT NULL")
-    anchors = addressed.groupBy("address").agg(F.min(ID).alias("anchor"), F.count("*").alias("sharing"))
-    neighbours = lookup(addressed, anchors.where("sharing > 1"), ["address"]).select(ID, "anchor")
-    homes = with_group_figures(
-        connected_components(_replacement_links(certificates).union(neighbours)).withColumnRenamed("node", ID),
-        ["component"],
-        F.min(ID).alias("home_id"),
-        F.count("*").alias("n_certificates"),
-    )
-    return certificates.join(homes, ID, "left").selectExpr(
-        ID, f"coalesce(home_id, {ID}) AS home_id", "coalesce(n_certificates, 1) AS n_certificates"
-    )
+    certificates = materialize(portal_certificates(portal).select(ID, REPLACES, _place()))
+    replaced = certificates.select(ID, "place").toDF(REPLACES, "earlier_place")
+    moves = lookup(certificates, replaced, [REPLACES]).select("place", "earlier_place")
+    joined = lookup(certificates, connected_components(moves).toDF("place", "component"), ["place"], "left")
+    homes = materialize(joined.select(ID, F.coalesce("component", "place").alias("home")))
+    figures = F.min(ID).alias("home_id"), F.count("*").alias("n_certificates")
+    return with_group_figures(homes, ["home"], *figures).drop("home")
 
 
 def worksites(portal: DataFrame, reach_m: float = 150.0) -> DataFrame:

@@ -56,11 +56,11 @@ def building_priorities(
 
 def occupancy(leases: DataFrame, day: date) -> DataFrame:
     """For each dwelling let on ``day``: ``let_since``, and ``vacated_on``, which is null if no end is set."""
-    all_end = F.count("end_date") == F.count("*")
+    vacated_on = F.when(F.count("end_date") == F.count("*"), F.date_add(F.max("end_date"), 1))
     return (
         leases.where(lease_runs_on(day))
         .groupBy("dwelling_id")
-        .agg(F.max("start_date").alias("let_since"), F.when(all_end, F.date_add(F.max("end_date"), 1)).alias("vacated_on"))
+        .agg(F.max("start_date").alias("let_since"), vacated_on.alias("vacated_on"))
     )
 
 

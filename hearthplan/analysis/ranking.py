@@ -41,7 +41,8 @@ def rank_dwellings(scored: DataFrame) -> DataFrame:
 
 def shortlists(certificates: DataFrame, size: int = 10, assumptions: Assumptions = STANDARD) -> DataFrame:
     """The ``size`` best-scoring candidates of each municipality. Namesakes in other departments stay apart."""
-    best = first_rows(candidates(certificates, assumptions), [DEPARTMENT, COMMUNE], [F.desc(SCORE), ID], size, "pick_no")
+    stock = candidates(certificates, assumptions)
+    best = first_rows(stock, [DEPARTMENT, COMMUNE], [F.desc(SCORE), ID], size, "pick_no")
     return best.select(DEPARTMENT, COMMUNE, F.col("pick_no").cast("int"), ID, SCORE, COST)
 
 

@@ -43,7 +43,8 @@ def distinct_counts(portal: DataFrame) -> DataFrame:
         "approx_addresses": F.when(addressed, F.xxhash64(COMMUNE_CODE, tidied(STREET))),
     }
     sketches = portal.groupBy(DEPARTMENT).agg(
-        F.count("*").alias("n_rows"), *[F.hll_sketch_agg(key, _SKETCH_BITS).alias(name) for name, key in counted.items()]
+        F.count("*").alias("n_rows"),
+        *[F.hll_sketch_agg(key, _SKETCH_BITS).alias(name) for name, key in counted.items()],
     )
     overall = sketches.agg(
         F.coalesce(F.sum("n_rows"), F.lit(0)).alias("n_rows"), *[F.hll_union_agg(name).alias(name) for name in counted]

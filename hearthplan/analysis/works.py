@@ -12,7 +12,19 @@ from hearthplan.operators.ordered import first_row
 from hearthplan.operators.quantiles import distribution, median, total_weight
 from hearthplan.operators.skew import join_groups
 from hearthplan.policy import PLANNING_DATE, STANDARD, Assumptions
-from hearthplan.schema import AREA, BUILDING_TYPE, CONSUMPTION, COST, DEPARTMENT, DWELLINGS, ID, LABEL, POSTCODE, RENT, SAVING
+from hearthplan.schema import (
+    AREA,
+    BUILDING_TYPE,
+    CONSUMPTION,
+    COST,
+    DEPARTMENT,
+    DWELLINGS,
+    ID,
+    LABEL,
+    POSTCODE,
+    RENT,
+    SAVING,
+)
 
 
 def first_completions(renovations: DataFrame) -> DataFrame:

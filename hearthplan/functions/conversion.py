@@ -11,15 +11,15 @@ from pyspark.sql import functions as F
 
 from hearthplan.schema import AREA, BILL, CONSUMPTION, EXPIRY, YEAR_BUILT
 
-_DAY_MONTH_YEAR = r"\A *(\d{1,2})/(\d{1,2})/(?!0000)(\d{4}) *\z"
+_DAY_MONTH_YEAR = r"\A *\d{1,2}/\d{1,2}/(?!0000)\d{4} *\z"
 _WHOLE_NUMBER = r"\A *[+-]?\d++ *\z"
 _DECIMAL_NUMBER = r"\A *[+-]?(?:\d++(?:[.,]\d*+)?|[.,]\d++)(?:[eE][+-]?\d++)? *\z"
 
 
 def parse_date(text: Column) -> Column:
     """A real calendar day written day/month/year, the year in four digits."""
-    year_first = F.regexp_replace(text, _DAY_MONTH_YEAR, "$3-$2-$1")
-    return F.when(text.rlike(_DAY_MONTH_YEAR), year_first.try_cast("date"))
+    day, month, year = (F.substring_index(F.substring_index(F.trim(text), "/", part), "/", -1) for part in (1, 2, 3))
+    return F.when(text.rlike(_DAY_MONTH_YEAR), F.concat_ws("-", year, month, day).try_cast("date"))
 
 
 def parse_year(text: Column) -> Column:

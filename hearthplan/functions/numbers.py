@@ -63,6 +63,6 @@ def fraction_key(numerator: str, denominator: str) -> Column:
     )
 
 
-def clamp(value: Column, low: Column | float, high: Column | float) -> Column:
-    """``value`` held between two limits. Null stays null."""
-    return F.when(value < low, low).when(value > high, high).otherwise(value)
+def clamp(value: Column, low: float, high: float) -> Column:
+    """``value`` held between two limits. Null becomes the lower one."""
+    return F.least(F.greatest(value, F.lit(low)), F.lit(high))

@@ -32,7 +32,11 @@ def rejected(judged: DataFrame) -> DataFrame:
 def key_violations(rows: DataFrame, loaded: DataFrame) -> DataFrame:
     """How many rows and ids have a null key, a repeated key or one already in ``loaded``."""
     ids = rows.groupBy(ID).count().join(loaded.select(ID, F.lit(True).alias("loaded")), ID, "left")
-    violations = {"null_key": f"{ID} IS NULL", "repeated_key": f"{ID} IS NOT NULL AND count > 1", "already_loaded": "loaded"}
+    violations = {
+        "null_key": f"{ID} IS NULL",
+        "repeated_key": f"{ID} IS NOT NULL AND count > 1",
+        "already_loaded": "loaded",
+    }
     findings = [
         F.expr(
             f"struct('{name}' AS violation, coalesce(sum(count) FILTER (WHERE {test}), 0) AS n_rows,"

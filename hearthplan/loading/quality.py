@@ -9,7 +9,7 @@ from hearthplan.functions.scoring import is_scorable, label_for, renovation_cost
 from hearthplan.loading.cleaning import convert, first_occurrences, in_scope
 from hearthplan.loading.constraints import too_long
 from hearthplan.operators.quantiles import distribution, median, quantile
-from hearthplan.operators.skew import lookup_small
+from hearthplan.operators.skew import lookup, lookup_small
 from hearthplan.policy import PARIS_REGION, STANDARD, Assumptions, Scope
 from hearthplan.schema import (
     AREA,
@@ -47,8 +47,12 @@ def conversion_failures(staging: DataFrame) -> DataFrame:
 
 
 def conflicting_duplicates(staging: DataFrame, assumptions: Assumptions = STANDARD) -> DataFrame:
-    """The ids whose rows disagree, in which columns, and the range of works costs they imply."""
-    versions = staging.where(F.col(ID).isNotNull()).groupBy(*CERTIFICATE_COLUMNS).count()
+    """The ids whose rows disagree, in which columns, and the range of works costs they imply.
+
+    Most ids occur once. They are found by counting, and their rows are never compared.
+    """
+    repeated = materialize(staging.groupBy(ID).count().where("count > 1").select(ID))
+    versions = lookup(staging, repeated, [ID], "semi").groupBy(*CERTIFICATE_COLUMNS).count()
     costed = convert(versions.withColumn("text", F.struct(*DETAIL_COLUMNS))).select(
         ID, "text", "count", F.when(is_scorable(), renovation_cost(assumptions)).alias("cost")
     )

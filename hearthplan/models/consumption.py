@@ -1,20 +1,27 @@
-"""What consumption goes with, what it should be where it is missing, and what a kWh costs."""
+"""What consumption should be where it is missing, and what a kWh costs."""
 
-from pyspark.ml import Pipeline
-from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthplan.loading.cleaning import convert, portal_certificates
-from hearthplan.models.features import PLAUSIBLE_AREAS, building_features, plausible, ramps, scaled_by
+from hearthplan.models.features import (
+    PLAUSIBLE_AREAS,
+    corrected,
+    in_steps,
+    log_ratio,
+    plausible,
+    ramps,
+    smallness,
+    with_building,
+)
 from hearthplan.operators.median_line import fit_median_lines
-from hearthplan.operators.regression import cross_fit, feature_array, fold_of
-from hearthplan.policy import LABEL_CEILINGS
-from hearthplan.schema import AREA, BILL, BUILDING_TYPE, CONSUMPTION, HEATING, ID, INSULATION, LABEL
+from hearthplan.operators.regression import cross_predict_merged, fold_of
+from hearthplan.policy import LABEL_CEILINGS, LABELS, POOR_LABELS
+from hearthplan.schema import AREA, BILL, CONSUMPTION, HEATING, ID, LABEL
 from hearthplan.sources.scratch import materialize
 
-FACTORS = [BUILDING_TYPE, HEATING, INSULATION]
+# The quantiles of the bill per m² at which its curve may bend.
+_BENDS = [0.005, 0.02, 0.1, 0.3, 0.5, 0.7, 0.85, 0.95, 0.995]
 
 
 def impute(certificates: DataFrame) -> DataFrame:
@@ -24,79 +31,40 @@ def impute(certificates: DataFrame) -> DataFrame:
     bill gets a curve of its own for F, for G and for the other labels. No row's estimate comes from
     a model that saw its consumption.
     """
-    area = plausible(AREA, PLAUSIBLE_AREAS)
-    rows = certificates.withColumns({"intensity": F.log(F.col(BILL) / area), "letter": F.upper(F.trim(LABEL))})
-    knots = rows.approxQuantile("intensity", [0.005, 0.1, 0.3, 0.5, 0.7, 0.85, 0.95, 0.995], 0.001) or [0.0]
-    intensity = plausible("intensity", (knots[0] - 0.5, knots[-1] + 0.5))
-    bill_curve = [intensity.isNull(), F.when(intensity.isNotNull(), 20 / area), *ramps(intensity, knots)]
+    rows = with_building(certificates).withColumn("intensity", F.log(F.col(BILL) / plausible(AREA, PLAUSIBLE_AREAS)))
+    rows = rows.withColumn("intensity", in_steps(F.col("intensity"), 0.02))
+    histogram = rows.groupBy("intensity").count()
+    knots = histogram.agg(F.percentile("intensity", _BENDS, F.col("count"))).first()[0] or [0.0]
 
-    letter = F.col("letter")
-    classes = [letter == "F", letter == "G", letter.isNull() | ~letter.isin("F", "G")]
+    rough = F.lit(float(LABEL_CEILINGS["F"]))
+    spelt = F.upper(F.trim(LABEL))
+    examples = rows.withColumns(
+        {
+            "intensity": plausible("intensity", (knots[0] - 0.5, knots[-1] + 0.5)),
+            "letter": F.when(spelt.isin(*LABELS), spelt),
+            "target": log_ratio(CONSUMPTION, rough),
+            "fold": fold_of(ID),
+        }
+    )
+
+    letter, size, intensity = F.col("letter"), F.col("size"), F.col("intensity")
+    bill_curve = [intensity.isNull(), F.when(intensity.isNotNull(), smallness()), *ramps(intensity, knots)]
+    classes = [letter == "F", letter == "G", letter.isNull() | ~letter.isin(*POOR_LABELS)]
     features = [
-        *building_features(AREA),
-        *[letter == label for label in "ABCDEFG"],
+        size,
+        *[letter == label for label in LABELS],
         *[F.when(member, part) for member in classes for part in bill_curve],
     ]
-    rough = F.lit(float(LABEL_CEILINGS["F"]))
-    target = (F.log(CONSUMPTION) - F.log(rough)).alias("target")
-    examples = materialize(rows.select(ID, CONSUMPTION, feature_array(features), target, fold_of(ID)))
-    predicted = scaled_by(rough, cross_fit(examples, len(features)).held_out_prediction())
-    return examples.select(ID, CONSUMPTION, predicted.alias("predicted_conso")).withColumn(
-        "filled_conso", F.coalesce(CONSUMPTION, "predicted_conso")
+    return (
+        cross_predict_merged(examples, ["letter", "size", "intensity"], features)
+        .select(ID, CONSUMPTION, corrected(rough).alias("predicted_conso"))
+        .withColumn("filled_conso", F.coalesce(CONSUMPTION, "predicted_conso"))
     )
 
 
 def energy_prices(portal: DataFrame) -> DataFrame:
     """Per heating energy, the fixed charge and price per kWh that explain the bills with least absolute error."""
-    points = (
-        convert(portal_certificates(portal))
-        .selectExpr(f"{HEATING} AS group", f"if({AREA} > 0, {AREA}, NULL) * {CONSUMPTION} AS x", f"{BILL} AS y")
-    )
+    yearly_kwh = F.when(F.col(AREA) > 0, F.col(AREA) * F.col(CONSUMPTION))
+    points = convert(portal_certificates(portal)).select(HEATING, yearly_kwh, BILL).toDF("group", "x", "y")
     lines = fit_median_lines(materialize(points).where("x > 0 AND y > 0"))
     return lines.toDF(HEATING, "n_rows", "fixed_charge", "price_per_kwh", "mean_abs_error")
-
-
-def effects(portal: DataFrame, penalty: float = 0.001) -> DataFrame:
-    """Ridge coefficients of ln(consumption) on ln(area) and on each building type, energy and insulation.
-
-    They minimise the mean squared error plus ``penalty`` times their sum of squares, the intercept
-    aside. Every value has a coefficient, null included.
-    """
-    levels = [F.coalesce(F.concat(F.lit("="), name), F.lit("null")).alias(name) for name in FACTORS]
-    logs = [F.log(AREA).alias("ln_area"), F.log(CONSUMPTION).alias("ln_consumption")]
-    rows = materialize(convert(portal_certificates(portal)).select(*logs, *levels)).dropna()
-    counts = rows.unpivot([], FACTORS, "factor", "level").groupBy("factor", "level").count().collect()
-    counts = {(factor, level): n_rows for factor, level, n_rows in sorted(counts)}
-    everyone = sum(counts.values()) // len(FACTORS)
-    terms = {("intercept", "null"): everyone, ("ln_area", "null"): everyone, **counts} if counts else {}
-    coefficients = _ridge(rows, [term for term in counts if counts[term] < everyone], penalty) if counts else {}
-    return portal.sparkSession.createDataFrame(
-        [
-            (factor, None if level == "null" else level[1:], n_rows, coefficients.get((factor, level), 0.0))
-            for (factor, level), n_rows in terms.items()
-        ],
-        "factor string, factor_value string, n_rows long, coefficient double",
-    )
-
-
-def _ridge(rows: DataFrame, varying: list[tuple[str, str]], penalty: float) -> dict[tuple[str, str], float]:
-    """Coefficients by factor and level. A term that is the same on all rows is left out: its best value is 0."""
-    mean, spread, area_varies = rows.selectExpr(
-        "avg(ln_consumption)", "stddev_pop(ln_consumption)", "min(ln_area) < max(ln_area)"
-    ).first()
-    terms = varying + [("ln_area", "null")] * area_varies
-    if not terms or spread < 1e-9:
-        return {("intercept", "null"): mean}
-
-    stages, inputs = [], []
-    for factor in dict(varying):
-        labels = [level for name, level in varying if name == factor]
-        stages.append(StringIndexerModel.from_labels(labels, factor, f"{factor}_index"))
-        stages.append(OneHotEncoder(inputCol=f"{factor}_index", outputCol=f"{factor}_flags", dropLast=False))
-        inputs.append(f"{factor}_flags")
-    stages.append(VectorAssembler(inputCols=inputs + ["ln_area"] * area_varies, outputCol="features"))
-    stages.append(LinearRegression(regParam=penalty, standardization=False, tol=1e-12, maxIter=1000))
-    # Spark divides the penalty by the spread of the label, so it is given a label whose spread is 1.
-    model = Pipeline(stages=stages).fit(rows.withColumn("label", (F.col("ln_consumption") - mean) / spread)).stages[-1]
-    slopes = {term: float(value) * spread for term, value in zip(terms, model.coefficients.toArray(), strict=True)}
-    return {("intercept", "null"): mean + model.intercept * spread, **slopes}

@@ -1,12 +1,17 @@
 """Finding a dwelling's certificate from its address and description, without using its id.
 
-Records are filed in several blocks, each of which survives a different kind of mistake. Within a
-block a dwelling is never paired with every certificate: the block is sorted by area, and the
-dwelling meets the certificates next to it and the block's earliest. The work is therefore linear
-even for an estate with a third of all homes at one address. Each pair is then weighed field by
-field, in the manner of Fellegi and Sunter (1969).
+A rule is a set of fields that must agree, and each rule survives a different kind of mistake. Among
+all the certificates that agree with a dwelling under a rule, sorting by area finds exactly the
+nearest smaller, the nearest larger and the earliest one, without forming pairs. So the work stays
+linear even for an estate with a third of all homes at one address. What the rules find is then
+weighed field by field, in the manner of Fellegi and Sunter (1969).
 """
 
+import math
+import operator
+from datetime import date
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -42,8 +47,8 @@ ABBREVIATIONS = {
     "ste": "sainte",
 }
 
-# The fields that the records of a block share. One typing error spares one of the street's two ends.
-_BLOCKS = [
+# The fields that must agree under each rule. One typing error spares one of the street's two ends.
+_RULES = [
     ("postcode", "number", "street", "door"),
     ("postcode", "number", "street"),
     ("postcode", "number", "door", "street_start"),
@@ -62,12 +67,40 @@ _EVIDENCE = {
     "kind": (0.5, -4.0),
     "year": (3.0, -5.0),
 }
+# Evidence by the number of edits between two street names, where -1 stands for more than two.
+_STREET_EVIDENCE = {0: 6.0, 1: 5.0, 2: 2.0, -1: -7.0}
+# Evidence when two areas are within the tolerance, within twice that, and further apart.
+_AREA_EVIDENCE = (3.0, -1.0, -4.5)
 # Log odds that two records describe one home before anything is compared.
 _PRIOR = -13.0
+# A certificate this many times less likely than the best one is not taken for the same home.
+_FAR_BEHIND = 1000
 # Two measures of one home's area differ by no more than this ratio.
 _AREA_TOLERANCE = 0.04
 
 
+def link_dwellings(dwellings: DataFrame, portal: DataFrame) -> DataFrame:
+    """For each dwelling, the earliest certificate judged to describe it and the confidence in that.
+
+    ``known_dpe`` is the certificate that the dwelling names, if it exists. It is there for checking
+    and plays no part in the match.
+    """
+    assessed = _with_home(convert(portal_certificates(portal)), STREET, DOOR, POSTCODE, AREA)
+    issued = F.coalesce(ISSUED, F.lit(date.max)).alias("issued")
+    certificates = materialize(assessed.select(ID, "portal_row", issued, "home"))
+    owned = _with_home(dwellings, "adresse", "complement", "code_postal", "surface")
+    homes = materialize(owned.select("dwelling_id", "home"))
+
+    weighed = (
+        lookup(materialize(_found_by_rules(homes, certificates)), certificates, ["portal_row"])
+        .join(homes.withColumnRenamed("home", "own"), "dwelling_id")
+        .withColumn("odds", F.exp(_log_odds(F.col("own"), F.col("home"))))
+    )
+    matches = _best_matches(weighed.where("odds > 1"))
+    named = lookup(dwellings, certificates.select(ID, F.col(ID).alias("known_dpe")), [ID], "left")
+    return named.join(matches, "dwelling_id", "left").select("dwelling_id", "matched_dpe", "confidence", "known_dpe")
+
+
 def _address_words(text: str) -> Column:
     long_forms = F.create_map(*[F.lit(word) for pair in ABBREVIATIONS.items() for word in pair])
     words = F.split(F.replace(folded(text), F.lit("œ"), F.lit("oe")), " ")
@@ -77,12 +110,15 @@ def _address_words(text: str) -> Column:
 def _with_home(records: DataFrame, street: str, door: str, postcode: str, area: str) -> DataFrame:
     """Add ``home``: the comparable form of what a record says about its home."""
     spelt_out = records.withColumns({"address_words": _address_words(street), "door_words": _address_words(door)})
+    texts = {
+        "postcode": F.regexp_replace(postcode, "[^0-9]", ""),
+        "number": F.regexp_extract("address_words", "^[0-9]*", 0),
+        "street": F.regexp_replace("address_words", "^[0-9]+| ", ""),
+        "door": F.col("door_words"),
+        "kind": tidied(BUILDING_TYPE),
+    }
     home = F.struct(
-        F.expr(f"nullif(regexp_replace({postcode}, '[^0-9]', ''), '') AS postcode"),
-        F.expr("nullif(regexp_extract(address_words, '^([0-9]*)'), '') AS number"),
-        F.expr("nullif(regexp_replace(address_words, '^[0-9]+| ', ''), '') AS street"),
-        F.expr("nullif(door_words, '') AS door"),
-        F.nullif(tidied(BUILDING_TYPE), F.lit("")).alias("kind"),
+        *[F.nullif(text, F.lit("")).alias(name) for name, text in texts.items()],
         plausible(YEAR_BUILT, PLAUSIBLE_YEARS).alias("year"),
         F.log(area).alias("size"),
     )
@@ -90,22 +126,23 @@ def _with_home(records: DataFrame, street: str, door: str, postcode: str, area:
 
 
 def _each_block() -> Column:
-    fields = {
-        "number": "if(home.street IS NULL, NULL, coalesce(home.number, ''))",
-        "street_start": "left(home.street, 6)",
-        "street_end": "right(home.street, 6)",
+    """One row per rule, with a key that records agreeing under it share; null if a field is missing."""
+    home = F.col("home")
+    derived = {
+        "number": F.when(home["street"].isNotNull(), F.coalesce(home["number"], F.lit(""))),
+        "street_start": F.left(home["street"], F.lit(6)),
+        "street_end": F.right(home["street"], F.lit(6)),
     }
-
-    def key(number: int, block: tuple[str, ...]) -> str:
-        parts = [fields.get(name, f"home.{name}") for name in block]
-        known = " AND ".join(f"{part} IS NOT NULL" for part in parts)
-        return f"if({known}, xxhash64({number}, {', '.join(parts)}), NULL)"
-
-    return F.expr(f"explode(array({', '.join(key(*numbered) for numbered in enumerate(_BLOCKS))})) AS block")
+    keys = []
+    for number, rule in enumerate(_RULES):
+        parts = [derived.get(name, home[name]) for name in rule]
+        known = reduce(operator.and_, [part.isNotNull() for part in parts])
+        keys.append(F.when(known, F.xxhash64(F.lit(number), *parts)))
+    return F.explode(F.array(*keys)).alias("block")
 
 
-def _candidate_pairs(homes: DataFrame, certificates: DataFrame) -> DataFrame:
-    """Each dwelling with the next smaller, the next larger and the earliest certificate of each of its blocks."""
+def _found_by_rules(homes: DataFrame, certificates: DataFrame) -> DataFrame:
+    """Each dwelling with the next smaller, the next larger and the earliest certificate under each rule."""
     filed = (
         certificates.unionByName(homes, allowMissingColumns=True)
         .select("dwelling_id", "issued", "portal_row", "home.size", _each_block())
@@ -116,69 +153,49 @@ def _candidate_pairs(homes: DataFrame, certificates: DataFrame) -> DataFrame:
         return F.when(F.col("portal_row").isNotNull(), F.struct(*first_by, "issued", "portal_row"))
 
     # Unknown sizes sort first and must lose to any known one. Certificates precede dwellings of their size.
-    size, worst = F.col("size"), F.lit(float("inf"))
+    size, worst = F.col("size"), F.lit(math.inf)
     ties = ["dwelling_id", "portal_row"]
-    upwards = accumulate(
-        filed,
-        ["block"],
-        ["size", *ties],
-        smaller=least_before(certificate(F.coalesce(-size, worst))),
-        earliest=group_least(certificate()),
-    )
-    downwards = accumulate(
-        filed, ["block"], [F.desc_nulls_first("size"), *ties], larger=least_before(certificate(F.coalesce(size, worst)))
-    )
-    met = upwards.selectExpr("dwelling_id", "explode(array(smaller.portal_row, earliest.portal_row)) AS portal_row")
-    return met.union(downwards.select("dwelling_id", "larger.portal_row")).dropna().distinct()
+    smaller, larger = (least_before(certificate(F.coalesce(nearness, worst))) for nearness in (-size, size))
+    upwards = accumulate(filed, ["block"], ["size", *ties], smaller=smaller, earliest=group_least(certificate()))
+    downwards = accumulate(filed, ["block"], [F.desc_nulls_first("size"), *ties], larger=larger)
+    found = upwards.selectExpr("dwelling_id", "explode(array(smaller.portal_row, earliest.portal_row)) AS portal_row")
+    return found.union(downwards.select("dwelling_id", "larger.portal_row")).dropna().distinct()
 
 
-def _log_odds(one: str, other: str) -> Column:
+def _log_odds(one: Column, other: Column) -> Column:
     """How strongly two ``home`` columns speak for being the same home."""
-    gap = f"abs({one}.size - {other}.size)"
-    edits = f"levenshtein({one}.street, {other}.street, 2)"
+    edits = F.levenshtein(one["street"], other["street"], max(_STREET_EVIDENCE))
+    gap = F.abs(one["size"] - other["size"]) / _AREA_TOLERANCE
+    close, loose, apart = _AREA_EVIDENCE
     evidence = [
-        *[f"CASE {one}.{name} = {other}.{name} WHEN true THEN {pro}D WHEN false THEN {con}D END" for name, (pro, con) in _EVIDENCE.items()],
-        f"CASE {edits} WHEN 0 THEN 6D WHEN 1 THEN 5D WHEN 2 THEN 2D WHEN -1 THEN -7D END",
-        f"CASE WHEN {gap} <= {_AREA_TOLERANCE} THEN 3D WHEN {gap} <= {2 * _AREA_TOLERANCE} THEN -1D WHEN {gap} > 0 THEN -4.5D END",
+        F.when(gap <= 1, close).when(gap <= 2, loose).when(gap > 2, apart),
+        F.create_map(*[F.lit(part) for pair in _STREET_EVIDENCE.items() for part in pair])[edits],
     ]
-    return F.expr(" + ".join(f"coalesce({term}, 0)" for term in evidence)) + _PRIOR
+    for name, (agreeing, differing) in _EVIDENCE.items():
+        evidence.append(F.when(one[name] == other[name], agreeing).when(one[name] != other[name], differing))
+    return sum(map(F.zeroifnull, evidence), F.lit(_PRIOR))
 
 
-def link_dwellings(dwellings: DataFrame, portal: DataFrame) -> DataFrame:
-    """For each dwelling, the earliest certificate judged to describe it and the confidence in that.
+def _best_matches(weighed: DataFrame) -> DataFrame:
+    """The earliest certificate of each dwelling's likeliest home. The likeliest other home lowers the confidence."""
+    best = F.col("best")
 
-    ``known_dpe`` is the certificate that the dwelling names, if it exists. It is there for checking
-    and plays no part in the match.
-    """
-    certificates = materialize(
-        _with_home(convert(portal_certificates(portal)), STREET, DOOR, POSTCODE, AREA).selectExpr(
-            ID, "portal_row", f"coalesce({ISSUED}, DATE '9999-12-31') AS issued", "home"
-        )
-    )
-    homes = materialize(
-        _with_home(dwellings, "adresse", "complement", "code_postal", "surface").select("dwelling_id", "home")
-    )
-    weighed = (
-        lookup(materialize(_candidate_pairs(homes, certificates)), certificates, ["portal_row"])
-        .join(homes.withColumnRenamed("home", "own"), "dwelling_id")
-        .withColumn("odds", F.exp(_log_odds("own", "home")))
-        .where("odds > 1")
-    )
-    # A dwelling has at most three candidates per block. Those that contradict the best one are other homes.
-    same_home = (
-        "coalesce(it.home.door = best.home.door, true) AND it.odds >= best.odds / 1000"
-        f" AND (it.home.door = best.home.door OR abs(it.home.size - best.home.size) <= {_AREA_TOLERANCE})"
-    )
-    matches = (
+    def same_home(other: Column) -> Column:
+        same_door = other["home"]["door"] == best["home"]["door"]
+        same_size = F.abs(other["home"]["size"] - best["home"]["size"]) <= _AREA_TOLERANCE
+        alike = F.coalesce(same_door, same_size) & (other["odds"] * _FAR_BEHIND >= best["odds"])
+        return alike | (other["portal_row"] == best["portal_row"])
+
+    rival_odds = F.zeroifnull(F.array_max(F.array_except("found", "alike")["odds"]))
+    # A dwelling's list holds the answers of its rules, so it is short whatever the data.
+    return (
         weighed.groupBy("dwelling_id")
         .agg(F.sort_array(F.collect_list(F.struct("issued", "portal_row", ID, "odds", "home"))).alias("found"))
         .withColumn("best", F.expr("found[array_position(found.odds, array_max(found.odds)) - 1]"))
-        .withColumn("alike", F.expr(f"filter(found, it -> it.portal_row = best.portal_row OR {same_home})"))
-        .selectExpr(
+        .withColumn("alike", F.filter("found", same_home))
+        .select(
             "dwelling_id",
-            f"alike[0].{ID} AS matched_dpe",
-            "best.odds / (1 + best.odds + coalesce(array_max(array_except(found, alike).odds), 0)) AS confidence",
+            F.col("alike")[0][ID].alias("matched_dpe"),
+            (best["odds"] / (1 + best["odds"] + rival_odds)).alias("confidence"),
         )
     )
-    named = lookup(dwellings, certificates.select(ID, F.col(ID).alias("known_dpe")), [ID], "left")
-    return named.join(matches, "dwelling_id", "left").select("dwelling_id", "matched_dpe", "confidence", "known_dpe")

@@ -1,134 +1,50 @@
-"""Finding the F and G dwellings that no certificate shows: unassessed ones and flattered ones."""
-
-import math
+"""How likely a dwelling is to be F or G, for deciding which unassessed ones to assess first."""
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthplan.functions.numbers import rounded
-from hearthplan.functions.scoring import is_poor, label_for
+from hearthplan.functions.scoring import is_poor
 from hearthplan.loading.cleaning import convert, portal_certificates
-from hearthplan.models.features import PLAUSIBLE_CONSUMPTIONS, building_features, scaled_by
-from hearthplan.operators.ordered import with_rank
-from hearthplan.operators.regression import cross_fit, feature_array, fold_of
-from hearthplan.operators.skew import lookup, lookup_small
-from hearthplan.policy import LABEL_CEILINGS, LABELS
-from hearthplan.schema import AREA, BUILDING_TYPE, CONSUMPTION, HEATING, ID, INSULATION, LABEL, POSTCODE, YEAR_BUILT
+from hearthplan.models.features import BUILDING, building_features, with_building
+from hearthplan.operators.skew import lookup
+from hearthplan.policy import LABELS
+from hearthplan.schema import ID, LABEL, POSTCODE
 from hearthplan.sources.scratch import materialize
 
-# Share of truly poor dwellings presumed to have been given a better result.
-_FLATTERED_SHARE = 0.05
-# A result this many kWh or fewer under a class bound may have been nudged there.
-_NUDGE_WIDTH = 5
-# A suspicion below this is not worth a stated reason.
-_NOTABLE = 0.1
-# The most frequent heating energies and insulation grades get a coefficient each; the rest share one.
-_NAMED_VALUES = 24
+# Hashing keeps the model this size however many postcodes, real or mistyped, there are.
+_HASHED_FEATURES = 2**15
 
 
-def _hashed_features(homes: DataFrame) -> DataFrame:
-    numbers = {f"x{at}": F.coalesce(value.cast("double"), F.lit(0.0)) for at, value in enumerate(building_features(AREA))}
-    described = homes.withColumns({**numbers, "postal_area": F.left(POSTCODE, F.lit(2))})
-    return FeatureHasher(inputCols=[*numbers, POSTCODE, "postal_area"], outputCol="features", numFeatures=2**15).transform(described)
+def _with_features(homes: DataFrame) -> DataFrame:
+    numbers = {f"x{at}": F.zeroifnull(value.cast("double")) for at, value in enumerate(building_features())}
+    hasher = FeatureHasher(inputCols=[*numbers, POSTCODE, "region"], outputCol="features", numFeatures=_HASHED_FEATURES)
+    return hasher.transform(homes.withColumns({**numbers, "region": F.left(POSTCODE, F.lit(2))}))
 
 
 def poor_label_risk(portal: DataFrame, dwellings: DataFrame) -> DataFrame:
     """Each dwelling's probability of being F or G, from its type, age, size and postcode.
 
     The model learns only from certificates that no dwelling names, so ``known_poor`` is a fair test.
+    Certificates that look alike to it are merged first, so its many passes run over a small table.
     """
     labelled = materialize(
-        convert(portal_certificates(portal))
+        with_building(convert(portal_certificates(portal)))
         .where(F.col(LABEL).isin(*LABELS))
-        .select(ID, BUILDING_TYPE, YEAR_BUILT, AREA, POSTCODE, is_poor().alias("known_poor"))
+        .select(ID, *BUILDING, POSTCODE, is_poor().alias("known_poor"))
     )
-    training = materialize(labelled.join(dwellings.select(ID).distinct(), ID, "anti"))
-    examples, poor = training.agg(F.count("*"), F.count_if("known_poor")).first()
+    unowned = labelled.join(dwellings.select(ID).distinct(), ID, "anti")
+    training = materialize(unowned.groupBy(*BUILDING, POSTCODE, F.expr("double(known_poor) AS label")).count())
+    examples, poor = training.selectExpr("zeroifnull(sum(count))", "zeroifnull(sum(count * label))").first()
+
     homes = lookup(dwellings, labelled.select(ID, "known_poor"), [ID], "left")
     if poor in (0, examples):
         return homes.select("dwelling_id", F.lit((poor + 1) / (examples + 2)).alias("poor_probability"), "known_poor")
 
     # The penalty weighs as much as a few rows, so a postcode stands out only once it has enough of its own.
-    learner = LogisticRegression(regParam=2 / examples, standardization=False, maxIter=25, tol=1e-4)
-    model = learner.fit(_hashed_features(training).withColumn("label", F.col("known_poor").cast("double")))
-    judged = model.transform(_hashed_features(homes.withColumnsRenamed({"surface": AREA, "code_postal": POSTCODE})))
+    learner = LogisticRegression(weightCol="count", regParam=2 / examples, standardization=False, maxIter=25, tol=1e-4)
+    model = learner.fit(_with_features(training))
+    judged = model.transform(_with_features(with_building(homes, "surface").withColumnRenamed("code_postal", POSTCODE)))
     return judged.select("dwelling_id", vector_to_array("probability")[1].alias("poor_probability"), "known_poor")
-
-
-def suspect_certificates(portal: DataFrame) -> DataFrame:
-    """Certificates labelled A to F, ranked by the chance that they hide an F or G.
-
-    Three signs are combined as independent chances, and ``reason`` names the strongest:
-
-    - ``too_good``: consumption far below what such a building uses, where that would be F or G;
-    - ``under_bound``: consumption in the unnatural pile-up just under the bound of F or of G;
-    - ``mislabelled``: the stated consumption itself earns an F or G that the label does not show.
-    """
-    assessed = materialize(_with_expected_consumption(portal))
-    consumption, label = F.col(CONSUMPTION), F.col(LABEL)
-    earned = label_for(consumption)
-    spread, piled_up = _spread_and_pile_ups(assessed)
-    signs = {
-        "too_good": _chance_flattered(spread),
-        "under_bound": F.coalesce(*[F.when(_just_under(name) & (label <= name), share) for name, share in piled_up.items()], F.lit(0.0)),
-        "mislabelled": (earned.isin("F", "G") & (earned > label)).cast("double"),
-    }
-    strongest = F.greatest(*[F.struct(F.col(name).alias("chance"), F.lit(name).alias("name")) for name in signs])
-    judged = (
-        assessed.where(label.isin(*LABELS[:-1]))
-        .withColumns(signs)
-        .withColumn("suspicion", rounded("1 - " + " * ".join(f"(1 - {name})" for name in signs), 4))
-        .withColumn("reason", F.when(F.col("suspicion") >= _NOTABLE, strongest["name"]))
-    )
-    levels = materialize(judged.groupBy("suspicion").count())
-    ranks = with_rank(levels, [], F.col("suspicion"), "suspicion_rank", weight=F.col("count"))
-    return lookup_small(judged, ranks, ["suspicion"]).select(
-        ID, LABEL, CONSUMPTION, "expected_conso", *signs, "suspicion", "reason", "suspicion_rank"
-    )
-
-
-def _with_expected_consumption(portal: DataFrame) -> DataFrame:
-    """Each certificate with what other buildings of its age, size, heating and insulation consume."""
-    columns = [ID, LABEL, CONSUMPTION, BUILDING_TYPE, YEAR_BUILT, AREA, HEATING, INSULATION]
-    certificates = materialize(convert(portal_certificates(portal).select(*columns))).where(F.col(CONSUMPTION) > 0)
-    values = certificates.unpivot([], [HEATING, INSULATION], "factor", "value").dropna().groupBy("factor", "value").count()
-    common = values.orderBy(F.desc("count"), "factor", "value").take(_NAMED_VALUES)
-    features = [*building_features(AREA), *[F.col(row.factor) == row.value for row in common]]
-    rough = F.lit(float(LABEL_CEILINGS["D"]))
-    target = (F.log(CONSUMPTION) - F.log(rough)).alias("target")
-    examples = certificates.select(ID, LABEL, CONSUMPTION, feature_array(features), target, fold_of(ID))
-    expected = scaled_by(rough, cross_fit(examples, len(features)).held_out_prediction())
-    return examples.select(ID, LABEL, CONSUMPTION, expected.alias("expected_conso"))
-
-
-def _just_under(label: str, steps_back: int = 0) -> Column:
-    """True for a consumption in the last few kWh of ``label``, or in an earlier stretch as wide."""
-    shortfall = LABEL_CEILINGS[label] - F.col(CONSUMPTION) - steps_back * _NUDGE_WIDTH
-    return (shortfall > 0) & (shortfall <= _NUDGE_WIDTH)
-
-
-def _spread_and_pile_ups(assessed: DataFrame) -> tuple[float, dict[str, float]]:
-    """The usual log error of the expectation, and the share of results at the end of E and of F that are surplus."""
-    miss = F.abs(F.log(CONSUMPTION) - F.log("expected_conso"))
-    counts = [F.array(*[F.count_if(_just_under(label, step)) for step in range(3)]) for label in "EF"]
-    median_miss, *stretches = assessed.agg(F.percentile_approx(miss, 0.5), *counts).first()
-    surplus = {
-        label: max(0.0, last - (before + earlier) / 2 - math.sqrt(last)) / max(last, 1)
-        for label, (last, before, earlier) in zip("EF", stretches)
-    }
-    return max(1.4826 * (median_miss or 0), 0.1), surplus
-
-
-def _chance_flattered(spread: float) -> Column:
-    """Bayes' rule between an honest result, log-normal around the expected one, and a made-up better one."""
-    bound = F.when(F.col(LABEL) == "F", LABEL_CEILINGS["F"]).otherwise(LABEL_CEILINGS["E"])
-    expected = F.log("expected_conso")
-    # A logistic curve with this slope stands in for the normal distribution function.
-    truly_worse = 1 / (1 + F.exp(1.702 * (F.log(bound) - expected) / spread))
-    made_up = _FLATTERED_SHARE * truly_worse / F.log(bound / PLAUSIBLE_CONSUMPTIONS[0])
-    shortfall = F.greatest((expected - F.log(CONSUMPTION)) / spread, F.lit(0.0))
-    honest = F.exp(-shortfall * shortfall / 2) / (spread * math.sqrt(2 * math.pi))
-    return made_up / (made_up + honest)

@@ -1,85 +1,30 @@
 """Types of dwellings to renovate, by size, consumption and age."""
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthplan.functions.scoring import is_poor
 from hearthplan.models.features import PLAUSIBLE_YEARS
+from hearthplan.operators.kmeans import with_cluster
 from hearthplan.schema import AREA, CONSUMPTION, ID, YEAR_BUILT
-from hearthplan.sources.scratch import materialize
 
 _AXES = ["size", "consumption", "age"]
-# Segments are settled once no more than this share of the dwellings is nearer to another centre.
-_RESTLESS_SHARE = 0.01
-
-Point = list[float]
 
 
 def segment_dwellings(certificates: DataFrame, segments: int = 6, seed: int = 0) -> DataFrame:
     """The k-means segment of each well-described F or G dwelling, and its distance from the segment's mean."""
-    points = materialize(_standardised(certificates))
-    if points.isEmpty():
-        return points.select(ID, F.lit(1).alias("segment"), F.lit(0.0).alias("centre_distance"))
-    seeds = [[0.0] * len(_AXES)]
-    if segments > 1:
-        vectors = VectorAssembler(inputCols=_AXES, outputCol="features").transform(points)
-        seeds = [centre.tolist() for centre in KMeans(k=segments, seed=seed, tol=0.01).fit(vectors).clusterCenters()]
-    seeds, means = _settle(points, seeds, segments)
-    distance = F.sqrt(F.element_at(_squared_distances(means), F.col("segment")))
-    return points.withColumn("segment", _nearest(seeds)).select(ID, "segment", distance.alias("centre_distance"))
-
-
-def _standardised(certificates: DataFrame) -> DataFrame:
     described = (F.col(AREA) > 0) & (F.col(CONSUMPTION) > 0) & F.col(YEAR_BUILT).between(*PLAUSIBLE_YEARS)
-    raw = certificates.where(is_poor() & described).select(ID, F.log(AREA), F.log(CONSUMPTION), YEAR_BUILT).toDF(ID, *_AXES)
-    moments = raw.agg(*[F.array(F.avg(axis), F.stddev_pop(axis)) for axis in _AXES]).first()
-    return raw.withColumns(
-        {axis: (F.col(axis) - mean) / spread if spread else F.lit(0.0) for axis, (mean, spread) in zip(_AXES, moments)}
+    measures = certificates.where(is_poor() & described).select(ID, F.log(AREA), F.log(CONSUMPTION), YEAR_BUILT)
+    clustered = with_cluster(_standardised(measures.toDF(ID, *_AXES)), _AXES, segments, seed)
+    return clustered.selectExpr(ID, "cluster AS segment", "distance AS centre_distance")
+
+
+def _standardised(points: DataFrame) -> DataFrame:
+    """Each axis brought to mean 0 and standard deviation 1, or to 0 if it is constant."""
+    moments = [F.struct(F.avg(axis), F.stddev_pop(axis), F.min(axis) < F.max(axis)) for axis in _AXES]
+    return points.withColumns(
+        {
+            axis: (F.col(axis) - mean) / spread if varies else F.lit(0.0)
+            for axis, (mean, spread, varies) in zip(_AXES, points.agg(*moments).first())
+        }
     )
-
-
-def _squared_distances(centres: list[Point]) -> Column:
-    def squared(centre: Point) -> str:
-        return " + ".join(f"({axis} - ({at!r}D)) * ({axis} - ({at!r}D))" for axis, at in zip(_AXES, centre))
-
-    return F.expr(f"array({', '.join(map(squared, centres))})")
-
-
-def _nearest(centres: list[Point]) -> Column:
-    distances = _squared_distances(centres)
-    return F.array_position(distances, F.array_min(distances)).cast("int")
-
-
-def _settle(points: DataFrame, seeds: list[Point], segments: int) -> tuple[list[Point], list[Point]]:
-    """Carry on from Spark's centres until no segment is empty and nearly every point is in its best one.
-
-    Returns the centres that define the segments, and the means of those segments.
-    """
-    earlier: list[Point] = []
-    while True:
-        moved = F.col("segment") != _nearest(earlier) if earlier else F.lit(True)
-        point = F.array(*_AXES)
-        found = (
-            points.withColumn("segment", _nearest(seeds))
-            .groupBy("segment")
-            .agg(
-                F.count("*").alias("members"),
-                F.count_if(moved).alias("moved"),
-                F.array(*map(F.avg, _AXES)).alias("mean"),
-                F.greatest(*[F.max(axis) - F.min(axis) for axis in _AXES]).alias("extent"),
-            )
-            .collect()
-        )
-        found.sort()
-        if sum(row.moved for row in found) <= _RESTLESS_SHARE * sum(row.members for row in found):
-            return earlier, seeds
-        widest = max(found, key=lambda row: row.extent)
-        if len(found) < segments and widest.extent > 0:
-            ends = points.where(_nearest(seeds) == widest.segment).agg(F.min(point), F.max(point)).first()
-            earlier, seeds = [], [row.mean for row in found if row is not widest] + list(ends)
-        elif len(found) < len(seeds):
-            earlier, seeds = [], [row.mean for row in found]
-        else:
-            earlier, seeds = seeds, [row.mean for row in found]

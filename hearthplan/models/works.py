@@ -1,13 +1,21 @@
 """What works really cost and achieve, learnt from finished ones."""
 
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthplan.functions.scoring import is_g, is_poor, renovation_cost
-from hearthplan.models.features import PLAUSIBLE_CONSUMPTIONS, building_features, plausible, scaled_by
-from hearthplan.operators.regression import cross_fit, feature_array, fold_of, linear_prediction
+from hearthplan.models.features import (
+    PLAUSIBLE_CONSUMPTIONS,
+    building_features,
+    corrected,
+    log_ratio,
+    plausible,
+    with_building,
+)
+from hearthplan.operators.regression import cross_fit, fold_of, predict
 from hearthplan.operators.skew import lookup
 from hearthplan.policy import LABEL_CEILINGS, STANDARD
 from hearthplan.schema import AREA, BUILDING_TYPE, CONSUMPTION, ID, LABEL, YEAR_BUILT
@@ -28,16 +36,20 @@ def _common_trades(works: DataFrame) -> list[str]:
     return sorted(row.trade for row in counts.orderBy(F.desc("count"), "trade").take(_NAMED_TRADES))
 
 
-def _trade_features(trades: list[str]) -> list[Column]:
-    """How many trades there are, which ones, and what part of the job each is."""
-    count = F.array_size(_distinct_trades())
+def _described(works: DataFrame, area: str) -> DataFrame:
+    return with_building(works, area).withColumn("n_trades", F.array_size(_distinct_trades()))
+
+
+def _features(trades: list[str]) -> list[Column]:
+    """The building, how many trades there are, which ones, and what part of the job each is."""
+    count = F.col("n_trades")
     done = [F.array_contains("trades", trade).cast("int") for trade in trades]
     steps = [count > fewer for fewer in range(_COUNTED_TRADES)]
-    return [count.isNull(), *steps, *done, *[flag / (count + 1) for flag in done]]
+    return [*building_features(), count.isNull(), *steps, *done, *[flag / (count + 1) for flag in done]]
 
 
 def _cost_features(trades: list[str]) -> list[Column]:
-    return [F.col("etiquette_avant") == "G", *building_features("surface"), *_trade_features(trades)]
+    return [F.col("etiquette_avant") == "G", *_features(trades)]
 
 
 def _flat_cost() -> Column:
@@ -52,18 +64,19 @@ class CostModel:
     coefficients: list[float]
 
     def save(self, warehouse: Warehouse) -> None:
-        values = [F.lit(self.trades).cast("array<string>").alias("trades"), F.lit(self.coefficients).alias("coefficients")]
-        warehouse.table("cost_model").replace(warehouse.spark.range(1, numPartitions=1).select(*values))
+        one_row = warehouse.spark.range(1, numPartitions=1).select(
+            F.lit(self.trades).cast("array<string>").alias("trades"), F.lit(self.coefficients).alias("coefficients")
+        )
+        warehouse.table("cost_model").replace(one_row)
 
     @classmethod
-    def load(cls, warehouse: Warehouse) -> "CostModel":
+    def load(cls, warehouse: Warehouse) -> Self:
         return cls(**warehouse.table("cost_model").read().first().asDict())
 
     def price(self, planned: DataFrame) -> DataFrame:
         """Add ``predicted_cost`` to planned works on F and G dwellings, laid out like finished ones."""
-        described = planned.withColumn("features", feature_array(_cost_features(self.trades)))
-        cost = scaled_by(_flat_cost(), linear_prediction(self.coefficients))
-        return described.withColumn("predicted_cost", cost).drop("features")
+        priced = predict(_described(planned, "surface"), _cost_features(self.trades), self.coefficients)
+        return priced.select(*planned.columns, corrected(_flat_cost()).alias("predicted_cost"))
 
 
 def learn_costs(renovations: DataFrame) -> tuple[CostModel, DataFrame]:
@@ -74,14 +87,10 @@ def learn_costs(renovations: DataFrame) -> tuple[CostModel, DataFrame]:
         .distinct()
     )
     trades = _common_trades(works)
-    features = _cost_features(trades)
-    target = (F.log("invoiced_eur") - F.log(_flat_cost())).alias("target")
-    examples = materialize(
-        works.select("work_id", _flat_cost(), "invoiced_eur", feature_array(features), target, fold_of("work_id"))
-    )
-    fit = cross_fit(examples, len(features))
-    predicted = scaled_by(F.col("flat_cost"), fit.held_out_prediction()).alias("predicted_cost")
-    return CostModel(trades, fit.overall), examples.select("work_id", "flat_cost", "invoiced_eur", predicted)
+    examples = works.withColumns({"target": log_ratio("invoiced_eur", _flat_cost()), "fold": fold_of("work_id")})
+    fit = cross_fit(_described(examples, "surface"), _cost_features(trades))
+    predicted = corrected(_flat_cost()).alias("predicted_cost")
+    return CostModel(trades, fit.coefficients), fit.held_out.select("work_id", _flat_cost(), "invoiced_eur", predicted)
 
 
 def consumption_after(renovations: DataFrame, certificates: DataFrame) -> DataFrame:
@@ -89,15 +98,9 @@ def consumption_after(renovations: DataFrame, certificates: DataFrame) -> DataFr
     before = certificates.where(F.col(CONSUMPTION) > 0).select(ID, LABEL, BUILDING_TYPE, YEAR_BUILT, AREA, CONSUMPTION)
     works = materialize(lookup(renovations.select("work_id", ID, "trades", "conso_apres"), before, [ID]).distinct())
     start = plausible(CONSUMPTION, PLAUSIBLE_CONSUMPTIONS)
-    features = [
-        F.log(start / LABEL_CEILINGS["F"]),
-        start.isNull(),
-        is_g(),
-        *building_features(AREA),
-        *_trade_features(_common_trades(works)),
-    ]
+    features = [F.log(start / LABEL_CEILINGS["F"]), start.isNull(), is_g(), *_features(_common_trades(works))]
     assumed = F.lit(STANDARD.target_conso)
-    target = (F.log("conso_apres") - F.log(assumed)).alias("target")
-    examples = materialize(works.select("work_id", CONSUMPTION, "conso_apres", feature_array(features), target, fold_of(ID)))
-    predicted = scaled_by(assumed, cross_fit(examples, len(features)).held_out_prediction())
-    return examples.select("work_id", F.col(CONSUMPTION).alias("conso_before"), "conso_apres", predicted.alias("predicted_after"))
+    examples = works.withColumns({"target": log_ratio("conso_apres", assumed), "fold": fold_of(ID)})
+    return cross_fit(_described(examples, AREA), features).held_out.select(
+        "work_id", F.col(CONSUMPTION).alias("conso_before"), "conso_apres", corrected(assumed).alias("predicted_after")
+    )

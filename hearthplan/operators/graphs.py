@@ -76,29 +76,50 @@ def _resolve_remainder(edges: DataFrame) -> DataFrame:
 
 
 def trace_to_origin(links: DataFrame) -> DataFrame:
-    """(node, origin, depth) for two-column ``links`` that give each node its one parent.
+    """(node, origin, depth) for two-column ``links``, scanned more than once, that give each node its one parent.
 
     The origin is the first ancestor without a parent. Origin and depth are null for a node that
     lies on a loop or leads into one. Every step doubles how far the unfinished nodes have looked,
-    so when a step finishes none, only such nodes are left.
+    so when a step finishes none, only such nodes are left. Once the counted unfinished nodes fit
+    ``spark.hearthplan.taskEdges``, one small task does their remaining steps at once.
     """
-    walking = materialize(
-        links.toDF("node", "origin").withColumns({"depth": F.lit(1).cast("long"), "done": F.lit(False)})
-    )
+    limit = tuning(links.sparkSession, TASK_EDGES)
+    walking = links.toDF("node", "origin").withColumns({"depth": F.lit(1).cast("long"), "done": F.lit(False)})
     finished: list[DataFrame] = []
     left, left_before = walking.count(), None
-    while left and left != left_before:
-        ahead = reduce(DataFrame.union, finished, walking).toDF("origin", "further", "extra", "ends")
-        jumped = materialize(
-            lookup(walking, ahead, ["origin"], "left").selectExpr(
-                "node",
-                "coalesce(further, origin) AS origin",
-                "depth + coalesce(extra, 0) AS depth",
-                "coalesce(ends, true) AS done",
-            )
-        )
+    while left > limit and left != left_before:
+        jumped = materialize(_jump(walking, finished))
         finished.append(jumped.where("done"))
         walking = jumped.where("NOT done")
         left, left_before = walking.count(), left
-    endless = walking.withColumns({name: F.when(F.col("done"), F.col(name)) for name in ("origin", "depth")})
-    return reduce(DataFrame.union, finished, endless).drop("done")
+    if 0 < left <= limit:
+        walking = _jump(materialize(_jump_among_themselves(walking)), finished)
+    last = walking.withColumns({name: F.when(F.col("done"), F.col(name)) for name in ("origin", "depth")})
+    return reduce(DataFrame.union, finished, last).drop("done")
+
+
+def _jump(walking: DataFrame, finished: list[DataFrame]) -> DataFrame:
+    """Move each node's sight on to whatever the node it now sees can see."""
+    ahead = reduce(DataFrame.union, finished, walking).toDF("origin", "further", "extra", "ends")
+    return lookup(walking, ahead, ["origin"], "left").selectExpr(
+        "node",
+        "coalesce(further, origin) AS origin",
+        "depth + coalesce(extra, 0) AS depth",
+        "coalesce(ends, true) AS done",
+    )
+
+
+def _jump_among_themselves(walking: DataFrame) -> DataFrame:
+    """Move each node's sight on until it leaves these nodes, unless it never does."""
+
+    def jump(batches):
+        nodes = pd.concat(batches, ignore_index=True)
+        origin, depth = nodes["origin"].to_numpy(copy=True), nodes["depth"].to_numpy(copy=True)
+        ahead = pd.Index(nodes["node"]).get_indexer(origin)
+        for _ in range(len(nodes).bit_length()):
+            moving = np.flatnonzero(ahead >= 0)
+            seen = ahead[moving]
+            origin[moving], depth[moving], ahead[moving] = origin[seen], depth[moving] + depth[seen], ahead[seen]
+        yield nodes.assign(origin=origin, depth=depth)
+
+    return walking.repartition(1).mapInPandas(jump, walking.schema)

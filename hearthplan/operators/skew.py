@@ -16,27 +16,35 @@ _ROW_OVERHEAD = 32
 
 
 def hot_key_filter(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A condition that is true for the heaviest values of ``keys``, or None if none is heavy.
+    """A condition that is true for the hot values of ``keys``, or None if there are none.
 
-    It names at most one key per shuffle partition. That bounds what is collected here and what
-    callers broadcast, and any key left out holds no more than one task's fair share of the rows.
-    The keys come from a sample, which decides how a row is routed and never what the result is.
+    A key is hot if it has at least ``spark.hearthplan.hotKeyRows`` rows and half of one task's fair
+    share of them. So there are at most two per shuffle partition, which bounds what is collected
+    here and what callers broadcast. Without ``keys``, all rows are one key.
+
+    The keys are found in a sample, which decides how a row is routed and never what the result is.
     Sampling scans ``rows``, so materialize them first if they are costly to compute.
     """
-    spark = rows.sparkSession
-    hot_rows = tuning(spark, HOT_KEY_ROWS)
+    hot_rows = tuning(rows.sparkSession, HOT_KEY_ROWS)
+    if rows.select().offset(hot_rows - 1).isEmpty():
+        return None
+    if not keys:
+        return F.lit(True)
+
+    most_keys = 2 * shuffle_partitions(rows.sparkSession)
     fraction = min(1.0, _SAMPLED_WHEN_HOT / hot_rows)
-    digest = F.xxhash64(*keys) if keys else F.lit(0)
-    heaviest = (
+    digest = F.xxhash64(*keys)
+    sampled = dict(
         rows.select(digest.alias("digest"))
         .sample(fraction, seed=1)
-        .groupBy("digest")
+        .rollup("digest")
         .count()
-        .where(F.col("count") >= hot_rows * fraction)
         .orderBy(F.desc("count"))
-        .take(shuffle_partitions(spark))
+        .take(most_keys + 1)
     )
-    return digest.isin([key.digest for key in heaviest]) if heaviest else None
+    threshold = max(hot_rows * fraction, sampled.pop(None, 0) / most_keys)
+    hot = [key for key, count in sampled.items() if count >= threshold]
+    return digest.isin(hot) if hot else None
 
 
 def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -114,6 +114,22 @@ UNION ALL
 SELECT 'staging', 0
 """
 
+APPEND_IMPORT_BATCHES = f"""
+WITH kept AS (
+    SELECT *, count(*) OVER (PARTITION BY source_file) AS rows_read FROM dpe_staging
+    QUALIFY row_number() OVER (PARTITION BY source_file, numero_dpe ORDER BY import_row) = 1
+), verdicts AS (
+    SELECT source_file, rows_read, count(*) AS rows_kept, count(*) - count(numero_dpe) AS null_keys,
+        count(*) FILTER (numero_dpe IN (SELECT numero_dpe FROM dpe_final)) AS known_keys,
+        count(*) FILTER {TOO_LONG} AS too_long, null_keys + known_keys + too_long = 0 AS accepted
+    FROM kept GROUP BY source_file, rows_read
+), inserted AS (
+    SELECT arg_min(source_file, import_row) AS source_file, numero_dpe
+    FROM kept JOIN verdicts USING (source_file) WHERE accepted GROUP BY numero_dpe
+)
+SELECT verdicts.*, count(numero_dpe) AS rows_inserted FROM verdicts LEFT JOIN inserted USING (source_file) GROUP BY ALL
+"""
+
 MERGE_STAGING_INTO_FINAL = f"""
 WITH incoming AS {IMPORTED}
 SELECT incoming.*, CASE

@@ -1,7 +1,8 @@
 """Business rules, each stated once: model assumptions, scope, label grid and letting bans."""
 
+import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from datetime import date
 
 LABELS = ("A", "B", "C", "D", "E", "F", "G")
@@ -28,6 +29,12 @@ class Assumptions:
     price: float = 0.25  # € per kWh
     bonus_g: float = 1.5  # urgency weight of G, which is already banned
 
+    def __post_init__(self) -> None:
+        if not all(map(math.isfinite, astuple(self))):
+            raise ValueError(f"Assumptions must be finite numbers: {self}")
+        if self.cost_g <= 0 or self.cost_f <= 0:
+            raise ValueError(f"Works must have a cost, since the score divides by it: {self}")
+
 
 @dataclass(frozen=True)
 class Scope:
