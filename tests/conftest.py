@@ -6,6 +6,7 @@ import pytest
 from hearthplan.jobs import all_jobs
 from hearthplan.session import build_session
 from hearthplan.sources.scratch import temporary_scratch
+from hearthplan.sources.warehouse import Warehouse
 from tests.support import AS_IF_HUGE, new_session
 from tests.tables import OddTables, write_tables
 
@@ -43,6 +44,11 @@ def either_spark(request):
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture
+def warehouse(spark, tmp_path):
+    return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
 @pytest.fixture(scope="session")
 def folders(tmp_path_factory):
     """The input tables on which whole jobs are run, by name."""

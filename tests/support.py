@@ -2,6 +2,7 @@
 
 import importlib
 import io
+import itertools
 import math
 from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
@@ -95,16 +96,19 @@ def physical_plan(frame):
 
 
 @contextmanager
-def stopped_before_writing(table, after=0):
-    """Expect the block to stop where it would write to the named table, ``after`` so many writes to it."""
-    write, passed = TableFolder._write, []
+def stopped_at(table, skip=0, written=False):
+    """Expect the block to stop at a write to the named table, after letting ``skip`` such writes pass.
+
+    It stops just before that write or, if ``written``, just after it.
+    """
+    write, writes = TableFolder._write, itertools.count()
 
     def failing(self, *arguments):
-        if self.path.endswith(f"/{table}"):
-            if len(passed) == after:
-                raise OSError("stopped on purpose")
-            passed.append(self.path)
-        write(self, *arguments)
+        stopping = self.path.endswith(f"/{table}") and next(writes) == skip
+        if written or not stopping:
+            write(self, *arguments)
+        if stopping:
+            raise OSError("stopped on purpose")
 
     with mock.patch.object(TableFolder, "_write", failing), pytest.raises(Exception, match="stopped on purpose"):
         yield

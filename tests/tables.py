@@ -157,7 +157,7 @@ class OddTables:
     NAMES = ["Évry-le-Bœuf", "Aubelle", "Aubelle", "Saint-Ouël", "Aubelles"]
     POSTCODES = ["75011", "75011", "75011", "92130", "02100", "2100", "99999", "75011 ", "", None]
     DEPARTMENTS = ["75", "75", "75", "75", "92", "93", "02", "2", "2A", "75 ", "a/b=c%", "", None]
-    STREETS = ["1 rue Haute", "1 rue Haute", " 1 RUE HAUTE", "2 allée Brève", "2 ALLÉE BRÈVE", "2 allee Breve", " ", None]
+    STREETS = ["1 rue Haute"] * 2 + [" 1 RUE HAUTE", "2 allée Brève", "2 ALLÉE BRÈVE", "2 allee Breve", " ", None]
     BAD_DATES = ["31/02/2031", "2031-12-31", "31/12/31", "31/12/2031 00:00", "1/1/0000", "١/١/٢٠٣١", "1/2/2031\n"]
     BAD_NUMBERS = ["1 234,5", "1.234,5", "45 m²", "NaN", "inf", "1e999", "12d", "0x10", "\t5", ",", "-", "", " "]
 
@@ -257,8 +257,8 @@ class OddTables:
         names = list(CERTIFICATE)
         headers = {
             "plain.csv": ";".join(names),
-            "_with a mark+%20é.csv": "﻿" + ";".join(reversed(names)),
-            "two marks.csv": "﻿﻿" + ";".join(names),
+            "_with a mark+%20é.csv": "\ufeff" + ";".join(reversed(names)),
+            "two marks.csv": "\ufeff\ufeff" + ";".join(names),
             "2025/quoted.csv": ";".join(f'"{name}"' for name in [*names[:-1], "spare", "cout_annuel"]),
             "repeats.csv": "numero_dpe;cout_annuel;numero_dpe;cout_total_5_usages",
             "é" * 150: "numero_dpe",
@@ -266,14 +266,14 @@ class OddTables:
             "blank header.csv": "",
             "no header.csv": None,
         }
-        fields = ["D001", "45,5", " F ", "", "", '""', '"a;b"', '"dit ""le Clos"""', "Évry", "﻿x", "a\\", "#"]
+        fields = ["D001", "45,5", " F ", "", "", '""', '"a;b"', '"dit ""le Clos"""', "Évry", "\ufeffx", "a\\", "#"]
         rows = []
         for file_name, header in headers.items():
             width = (header or "").count(";") + 1
             lines = [";".join(self._random.choices(fields, k=width)) for _ in range(15)]
             rest = ";" * (width - 1)
             lines += [lines[0], "", " ", lines[1] + ";extra", 'a"b' + rest, '"open' + rest, '"a"b' + rest]
-            lines += ["a\rb" + rest, '"' + "long;" * 5000 + '"' + rest, header or "", (header or "").lstrip("﻿")]
+            lines += ["a\rb" + rest, '"' + "long;" * 5000 + '"' + rest, header or "", (header or "").lstrip("\ufeff")]
             rows += [
                 {"file_name": file_name, "line_no": line_no, "line_text": line}
                 for line_no, line in enumerate([header, *lines], 1)
