@@ -1,30 +1,15 @@
-"""The model's estimates against what happened: invoices, real rents, outcomes and the shrinking backlog."""
+"""Finished works against the model's estimates, and the backlog that they leave."""
 
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthplan.analysis.priorities import candidates, scored
-from hearthplan.functions.dates import each_month, lease_runs_on, utc_date
+from hearthplan.analysis.priorities import candidates
+from hearthplan.functions.dates import each_month, utc_date
 from hearthplan.functions.numbers import total, total_or_zero
-from hearthplan.operators.ordered import first_row
-from hearthplan.operators.quantiles import distribution, median, total_weight
-from hearthplan.operators.skew import join_groups
-from hearthplan.policy import PLANNING_DATE, STANDARD, Assumptions
-from hearthplan.schema import (
-    AREA,
-    BUILDING_TYPE,
-    CONSUMPTION,
-    COST,
-    DEPARTMENT,
-    DWELLINGS,
-    ID,
-    LABEL,
-    POSTCODE,
-    RENT,
-    SAVING,
-)
+from hearthplan.policy import STANDARD, Assumptions
+from hearthplan.schema import AREA, CONSUMPTION, COST, DEPARTMENT, ID, SAVING
 
 
 def first_completions(renovations: DataFrame) -> DataFrame:
@@ -33,59 +18,6 @@ def first_completions(renovations: DataFrame) -> DataFrame:
     return finished.groupBy(ID).agg(F.min(utc_date("completed_at")).alias("renovated_on"))
 
 
-def calibrate_cost(renovations: DataFrame, certificates: DataFrame, assumptions: Assumptions = STANDARD) -> DataFrame:
-    """Per label and building type, the works budget at the assumed rate and at the median invoiced rate."""
-    keys = [LABEL, BUILDING_TYPE]
-    invoices = (
-        renovations.where("surface > 0 AND invoiced_eur > 0")
-        .selectExpr("work_id", f"etiquette_avant AS {LABEL}", BUILDING_TYPE, "invoiced_eur / surface AS rate")
-        .distinct()
-    )
-    rates = distribution(invoices, keys, "rate").agg(total_weight().alias("n_works"), median().alias("median_rate"))
-    stock = (
-        candidates(certificates, assumptions)
-        .groupBy(*keys)
-        .agg(F.count("*").alias(DWELLINGS), total(AREA).alias(AREA), total(COST).alias("budget_assumed"))
-    )
-    return join_groups(stock, rates, keys, "left").selectExpr(
-        *keys,
-        DWELLINGS,
-        "coalesce(n_works, 0) AS n_works",
-        "median_rate",
-        "budget_assumed",
-        f"coalesce({AREA} * median_rate, budget_assumed) AS budget_revised",
-    )
-
-
-def calibrate_rent(
-    leases: DataFrame,
-    dwellings: DataFrame,
-    certificates: DataFrame,
-    day: date = PLANNING_DATE,
-    assumptions: Assumptions = STANDARD,
-) -> DataFrame:
-    """Per postcode, the preserved rent at the assumed rate and at the rate of the leases running on ``day``."""
-    paying = leases.where(lease_runs_on(day)).where("monthly_rent > 0")
-    local = (
-        first_row(paying, ["dwelling_id"], [F.desc("start_date"), F.desc("lease_id")])
-        .join(dwellings.where("surface > 0"), "dwelling_id")
-        .groupBy(F.col("code_postal").alias(POSTCODE))
-        .agg(F.count("*").alias("n_leases"), (F.sum("monthly_rent") / F.sum("surface")).alias("local_rent"))
-    )
-    stock = (
-        scored(certificates, assumptions)
-        .groupBy(POSTCODE)
-        .agg(total(AREA).alias(AREA), total(RENT).alias("gain_assumed"))
-    )
-    return stock.join(local, POSTCODE, "left").selectExpr(
-        POSTCODE,
-        "coalesce(n_leases, 0) AS n_leases",
-        "local_rent",
-        "gain_assumed",
-        f"coalesce({AREA} * local_rent * 12, gain_assumed) AS gain_revised",
-    )
-
-
 def outcomes(renovations: DataFrame, certificates: DataFrame, assumptions: Assumptions = STANDARD) -> DataFrame:
     """For each renovated candidate: estimated and invoiced cost, expected and achieved saving."""
     after = F.col("conso_apres")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from hearthplan.analysis.priorities import with_figures
 from hearthplan.functions.scoring import is_scorable
 from hearthplan.loading.constraints import accepted, with_rejection_reason
-from hearthplan.operators.ordered import accumulate, first_row, least_before
+from hearthplan.operators.ordered import accumulate, first_row, next_value
 from hearthplan.operators.skew import lookup
 from hearthplan.policy import STANDARD, Assumptions
 from hearthplan.schema import AREA, CERTIFICATE_COLUMNS, CONSUMPTION, ID, LABEL, SCORE, SCORED_SCHEMA
@@ -72,7 +72,6 @@ def record_history(feed: DataFrame, warehouse: Warehouse) -> DataFrame:
 
 def _with_periods(states: DataFrame) -> DataFrame:
     """End each state where the next begins. A repeated or overruled message gets no time and drops out."""
-    newest_first = [F.desc("valid_from"), F.desc("message_id"), "copy"]
     numbered = states.withColumn("copy", F.monotonically_increasing_id())
-    ended = accumulate(numbered, [ID], newest_first, valid_to=least_before("valid_from"))
+    ended = accumulate(numbered, [ID], ["valid_from", "message_id", "copy"], valid_to=next_value("valid_from"))
     return ended.where("NOT valid_to <=> valid_from").drop("copy")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthplan.functions.conversion import PARSERS, typed
-from hearthplan.operators.ordered import accumulate, first_row, group_total, least_before, position
+from hearthplan.operators.ordered import accumulate, first_row, group_least, group_total, position
 from hearthplan.policy import PARIS_REGION, Scope
 from hearthplan.schema import CERTIFICATE_COLUMNS, DEPARTMENT, DETAIL_COLUMNS, ID, LABEL
 
@@ -63,7 +63,7 @@ def number_duplicates(staging: DataFrame) -> DataFrame:
         ["import_row", "copy"],
         numero_ligne=position(),
         n_copies=group_total(F.lit(1)),
-        first=least_before(F.struct("import_row", "details")),
+        first=group_least(F.struct("import_row", "details")),
     )
-    differs = F.expr("numero_ligne > 1 AND NOT details <=> first.details").alias("differs_from_first")
+    differs = F.expr("NOT details <=> first.details").alias("differs_from_first")
     return numbered.select(ID, "numero_ligne", "import_row", "source_file", "n_copies", differs)

@@ -1,4 +1,4 @@
-"""The typed table's primary key and text lengths. Parquet enforces neither, so loads check first."""
+"""Primary key, text lengths and links between tables. Parquet enforces none of them, so jobs check."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -66,3 +66,20 @@ def enforce(rows: DataFrame, loaded: DataFrame) -> None:
     broken = keys.union(lengths).where("n_rows > 0").collect()
     if broken:
         raise ConstraintViolation(", ".join(f"{violation}: {count} rows" for violation, count in broken))
+
+
+def link_faults(rows: DataFrame, column: str, targets: DataFrame, key: str) -> DataFrame:
+    """One row that counts how often ``column`` is null, and how often it names no ``key`` of ``targets``."""
+    named = rows.groupBy(F.col(column).alias("key")).count()
+    known = targets.select(F.col(key).alias("key"), F.lit(True).alias("known")).distinct()
+    dangling = F.col("key").isNotNull() & F.col("known").isNull()
+
+    def rows_where(condition: Column) -> Column:
+        return F.coalesce(F.sum(F.when(condition, F.col("count"))), F.lit(0))
+
+    return named.join(known, "key", "left").agg(
+        rows_where(F.lit(True)).alias("n_rows"),
+        rows_where(F.col("key").isNull()).alias("n_null"),
+        rows_where(dangling).alias("n_dangling"),
+        F.count_if(dangling).alias("n_unknown_keys"),
+    )

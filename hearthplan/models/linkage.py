@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from hearthplan.functions.text import folded, tidied
 from hearthplan.loading.cleaning import convert, portal_certificates
 from hearthplan.models.features import PLAUSIBLE_YEARS, plausible
-from hearthplan.operators.ordered import accumulate, group_least, least_before
+from hearthplan.operators.ordered import accumulate, group_least, least_before, next_value
 from hearthplan.operators.skew import lookup
 from hearthplan.schema import AREA, BUILDING_TYPE, DOOR, ID, ISSUED, POSTCODE, STREET, YEAR_BUILT
 from hearthplan.sources.scratch import materialize
@@ -143,23 +143,28 @@ def _each_block() -> Column:
 
 def _found_by_rules(homes: DataFrame, certificates: DataFrame) -> DataFrame:
     """Each dwelling with the next smaller, the next larger and the earliest certificate under each rule."""
+
+    def certificate(*first_by: Column) -> Column:
+        return F.when(F.col("portal_row").isNotNull(), F.struct(*first_by, "issued", "portal_row"))
+
     filed = (
         certificates.unionByName(homes, allowMissingColumns=True)
         .select("dwelling_id", "issued", "portal_row", "home.size", _each_block())
         .where("block IS NOT NULL")
+        .withColumn("by_size", certificate(F.col("size")))
     )
-
-    def certificate(*first_by: Column) -> Column:
-        return F.when(F.col("portal_row").isNotNull(), F.struct(*first_by, "issued", "portal_row"))
-
-    # Unknown sizes sort first and must lose to any known one. Certificates precede dwellings of their size.
-    size, worst = F.col("size"), F.lit(math.inf)
-    ties = ["dwelling_id", "portal_row"]
-    smaller, larger = (least_before(certificate(F.coalesce(nearness, worst))) for nearness in (-size, size))
-    upwards = accumulate(filed, ["block"], ["size", *ties], smaller=smaller, earliest=group_least(certificate()))
-    downwards = accumulate(filed, ["block"], [F.desc_nulls_first("size"), *ties], larger=larger)
-    found = upwards.selectExpr("dwelling_id", "explode(array(smaller.portal_row, earliest.portal_row)) AS portal_row")
-    return found.union(downwards.select("dwelling_id", "larger.portal_row")).dropna().distinct()
+    # Nulls sort first: unknown sizes before known ones, and certificates before the dwellings of their size.
+    neighbours = accumulate(
+        filed,
+        ["block"],
+        ["size", "dwelling_id", "issued", "portal_row"],
+        smaller=least_before(certificate(F.coalesce(-F.col("size"), F.lit(math.inf)))),
+        larger=next_value("by_size"),
+        earliest=group_least(certificate()),
+    )
+    found = F.array_distinct(F.array("smaller.portal_row", "larger.portal_row", "earliest.portal_row"))
+    searching = neighbours.where("dwelling_id IS NOT NULL")
+    return searching.select("dwelling_id", F.explode(found).alias("portal_row")).dropna().distinct()
 
 
 def _log_odds(one: Column, other: Column) -> Column:

@@ -8,7 +8,7 @@ one-row summary of the other slices.
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from hearthplan.operators.skew import hot_key_filter, join_groups, lookup
@@ -19,23 +19,38 @@ Order = Sequence[Column | str]
 
 _BEFORE = (Window.unboundedPreceding, -1)
 _THROUGH = (Window.unboundedPreceding, Window.currentRow)
+_AFTER = (1, Window.unboundedFollowing)
 _WHOLE = (Window.unboundedPreceding, Window.unboundedFollowing)
 
 
 @dataclass(frozen=True)
 class Running:
-    """An aggregate over a frame of rows that can be put together from slices."""
-
-    aggregate: Callable[[Column | str], Column]
-    value: Column | str
-    rows: tuple[int, int]  # which rows of its own slice a row sees
-    slices: tuple[int, int]  # which slices of its group it sees
-    merge: Callable[[Column, Column], Column]  # joins those two
+    """A window function that can be put together from slices of its group."""
+
+    within: Callable[[WindowSpec], Column]  # the figure as far as a row's own slice shows it
+    summary: Column  # an aggregate that tells other slices what they need to know of one
+    across: Callable[[str, WindowSpec], Column]  # what the summaries, in order, carry into a slice
+    merge: Callable[[Column, Column], Column]  # the figure, from its own part and the carried one
+
+
+def _framed(
+    aggregate: Callable[[Column | str], Column],
+    value: Column | str,
+    rows: tuple[int, int],
+    merge: Callable[[Column, Column], Column],
+) -> Running:
+    slices = _WHOLE if rows == _WHOLE else _BEFORE
+    return Running(
+        within=lambda window: aggregate(value).over(window.rowsBetween(*rows)),
+        summary=aggregate(value),
+        across=lambda summary, window: aggregate(summary).over(window.rowsBetween(*slices)),
+        merge=merge,
+    )
 
 
 def running_total(value: Column | str) -> Running:
     """Sum of a non-null value from the start of the group through the row."""
-    return Running(F.sum, value, _THROUGH, _BEFORE, lambda own, earlier: own + F.coalesce(earlier, F.lit(0)))
+    return _framed(F.sum, value, _THROUGH, lambda own, earlier: own + F.coalesce(earlier, F.lit(0)))
 
 
 def position() -> Running:
@@ -44,27 +59,37 @@ def position() -> Running:
 
 
 def group_total(value: Column | str) -> Running:
-    return Running(F.sum, value, _WHOLE, _WHOLE, lambda own, whole: whole)
+    return _framed(F.sum, value, _WHOLE, lambda own, whole: whole)
 
 
 def group_least(value: Column | str) -> Running:
-    return Running(F.min, value, _WHOLE, _WHOLE, lambda own, whole: whole)
+    return _framed(F.min, value, _WHOLE, lambda own, whole: whole)
 
 
 def greatest_before(value: Column | str) -> Running:
     """Greatest value among the earlier rows of the group; null for its first row."""
-    return Running(F.max, value, _BEFORE, _BEFORE, F.greatest)
+    return _framed(F.max, value, _BEFORE, F.greatest)
 
 
 def least_before(value: Column | str) -> Running:
     """Least value among the earlier rows of the group; null for its first row."""
-    return Running(F.min, value, _BEFORE, _BEFORE, F.least)
+    return _framed(F.min, value, _BEFORE, F.least)
+
+
+def next_value(column: str) -> Running:
+    """The next non-null value in the group of a column that never falls along the order; null if there is none."""
+    return Running(
+        within=F.expr(f"lead({column}) IGNORE NULLS").over,
+        summary=F.min(column),
+        across=lambda summary, window: F.min(summary).over(window.rowsBetween(*_AFTER)),
+        merge=F.coalesce,
+    )
 
 
 def accumulate(rows: DataFrame, by: Sequence[str], order: Order, **figures: Running) -> DataFrame:
     """Add running ``figures`` within each group. With no ``by``, all rows are one group.
 
-    ``order`` must not tie within a group. ``rows`` are scanned more than once.
+    Rows that tie in ``order`` stay in one task. ``rows`` are scanned more than once.
     """
     if not by:
         return _accumulate_sliced(rows.withColumn("_all", F.lit(0)), ["_all"], order, figures).drop("_all")
@@ -77,36 +102,27 @@ def accumulate(rows: DataFrame, by: Sequence[str], order: Order, **figures: Runn
 
 def _accumulate_whole(rows: DataFrame, by: Sequence[str], order: Order, figures: dict[str, Running]) -> DataFrame:
     group = Window.partitionBy(*by).orderBy(*order)
-    return rows.withColumns(
-        {name: it.aggregate(it.value).over(group.rowsBetween(*it.rows)) for name, it in figures.items()}
-    )
+    return rows.withColumns({name: figure.within(group) for name, figure in figures.items()})
 
 
-def _accumulate_sliced(
-    rows: DataFrame, by: Sequence[str], order: Order, figures: dict[str, Running]
-) -> DataFrame:
+def _accumulate_sliced(rows: DataFrame, by: Sequence[str], order: Order, figures: dict[str, Running]) -> DataFrame:
     # Range bounds are sampled, so the slice numbers are written down before they are used twice.
     sliced = materialize(rows.repartitionByRange(*by, *order).withColumn("_slice", F.spark_partition_id()))
     slice_keys = ["_slice", *by]
-    group = Window.partitionBy(*by).orderBy("_slice")
+    slices_in_order = Window.partitionBy(*by).orderBy("_slice")
     carried = {name: f"_carried_{name}" for name in figures}
 
-    # At most one row per slice plus one per hot group: twice the number of shuffle partitions.
+    # At most one row per slice plus one per hot group: three times the number of shuffle partitions.
     summaries = (
         sliced.groupBy(*slice_keys)
-        .agg(*[it.aggregate(it.value).alias(carried[name]) for name, it in figures.items()])
-        .withColumns(
-            {
-                carried[name]: it.aggregate(carried[name]).over(group.rowsBetween(*it.slices))
-                for name, it in figures.items()
-            }
-        )
+        .agg(*[figure.summary.alias(carried[name]) for name, figure in figures.items()])
+        .withColumns({carried[name]: figure.across(carried[name], slices_in_order) for name, figure in figures.items()})
     )
     one_slice_each = sliced.repartitionById(shuffle_partitions(rows.sparkSession), "_slice")
     within_slice = _accumulate_whole(one_slice_each, slice_keys, order, figures)
     return (
         join_groups(within_slice, F.broadcast(summaries), slice_keys)
-        .withColumns({name: it.merge(F.col(name), F.col(carried[name])) for name, it in figures.items()})
+        .withColumns({name: figure.merge(F.col(name), F.col(carried[name])) for name, figure in figures.items()})
         .drop("_slice", *carried.values())
     )
 
@@ -129,29 +145,25 @@ def first_row(rows: DataFrame, by: Sequence[str], order: Order) -> DataFrame:
     return first_rows(rows, by, order, 1, "_place").drop("_place")
 
 
-def with_weight_above(rows: DataFrame, by: Sequence[str], value: Column, weight: Column, name: str) -> DataFrame:
-    """Add the summed ``weight`` of the group's rows whose ``value`` is strictly greater.
+def with_rank(rows: DataFrame, by: Sequence[str], value: Column, name: str, weight: Column | None = None) -> DataFrame:
+    """Add the rank by descending ``value``. Ties share a rank; a row may stand for ``weight`` rows.
 
     A hot group is reduced to its distinct values first, so that a mass of ties is never sorted.
+    With no ``by``, the rows share one window only if they are counted to be too few to be hot.
     """
-    rows = rows.withColumns({"_value": value, "_weight": weight})
-    hot = hot_key_filter(rows, by)
+    rows = rows.withColumns({"_value": value, "_weight": F.lit(1) if weight is None else weight})
     descending = Window.partitionBy(*by).orderBy(F.desc("_value"))
-    from_top, tied = descending.rangeBetween(*_THROUGH), Window.partitionBy(*by, "_value")
-    above = F.sum("_weight").over(from_top) - F.sum("_weight").over(tied)
+    if weight is None:
+        rank = F.rank().over(descending).cast("long")
+    else:
+        tied = Window.partitionBy(*by, "_value")
+        rank = F.sum("_weight").over(descending.rangeBetween(*_THROUGH)) - F.sum("_weight").over(tied) + 1
+    hot = hot_key_filter(rows, by)
     if hot is None:
-        return rows.withColumn(name, above).drop("_value", "_weight")
+        return rows.withColumn(name, rank).drop("_value", "_weight")
 
-    levels = rows.where(hot).groupBy(*by, "_value").agg(F.sum("_weight").alias("_weight"))
-    ladder = accumulate(materialize(levels), by, [F.desc("_value")], _through=running_total("_weight"))
-    ladder = materialize(ladder.select(*by, "_value", (F.col("_through") - F.col("_weight")).alias(name)))
+    levels = materialize(rows.where(hot).groupBy(*by, "_value").agg(F.sum("_weight").alias("_weight")))
+    ladder = accumulate(levels, by, [F.desc("_value")], _through=running_total("_weight"))
+    ladder = materialize(ladder.select(*by, "_value", (F.col("_through") - F.col("_weight") + 1).alias(name)))
     heavy = lookup(rows.where(hot), ladder, [*by, "_value"], nulls_match=True)
-    return rows.where(~hot).withColumn(name, above).unionByName(heavy).drop("_value", "_weight")
-
-
-def with_rank(
-    rows: DataFrame, by: Sequence[str], value: Column, name: str, weight: Column | None = None
-) -> DataFrame:
-    """Add the rank by descending ``value``. Ties share a rank; a row may stand for ``weight`` rows."""
-    above = with_weight_above(rows, by, value, F.lit(1) if weight is None else weight, name)
-    return above.withColumn(name, F.col(name) + 1)
+    return rows.where(~hot).withColumn(name, rank).unionByName(heavy).drop("_value", "_weight")

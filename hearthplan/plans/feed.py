@@ -6,12 +6,13 @@ need their rows in order replay the table in a few ``deliveries``; the others st
 they lie. For a query that keeps running, start those of :mod:`hearthplan.streaming` yourself.
 """
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthplan.analysis import priorities
+from hearthplan.analysis import priorities, trends
 from hearthplan.loading import changes
 from hearthplan.policy import PARIS_REGION, STANDARD, Assumptions, Scope
 from hearthplan.schema import FEED_SCHEMA, FINISHED_WORKS_SCHEMA, STAGING_SCHEMA
@@ -31,6 +32,18 @@ def certificate_history(spark: SparkSession, data_dir: str, output_dir: str | No
     return changes.record_history(read_table(spark, data_dir, "dpe_feed"), Warehouse(spark, output_dir))
 
 
+def key_figures_by_month(
+    spark: SparkSession,
+    data_dir: str,
+    first_month: date = date(2024, 1, 1),
+    months: int = 24,
+    assumptions: Assumptions = STANDARD,
+) -> DataFrame:
+    """The five key figures per department as they stood at the end of each past month."""
+    tables = read_tables(spark, data_dir, "dpe_final", "dpe_feed")
+    return trends.figures_by_month(*tables, first_month, months, assumptions)
+
+
 def snapshot_delta_refresh(
     spark: SparkSession, data_dir: str, assumptions: Assumptions = STANDARD, output_dir: str | None = None
 ) -> DataFrame:

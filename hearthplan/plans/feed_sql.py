@@ -36,6 +36,20 @@ SELECT numero_dpe, make_timestamp(epoch_us(changed_at)) AS valid_from,
 FROM counting QUALIFY NOT withdrawn
 """
 
+KEY_FIGURES_BY_MONTH = f"""
+WITH months AS (
+    SELECT (DATE '2024-01-01' + to_months(n::INT))::DATE AS month_start FROM range(24) numbers(n)
+), states AS (
+    SELECT * FROM dpe_feed WHERE numero_dpe IS NOT NULL AND NOT {TOO_LONG} UNION ALL BY NAME SELECT * FROM dpe_final
+), standing AS (
+    SELECT * FROM months, states
+    WHERE changed_at IS NULL OR make_timestamp(epoch_us(changed_at))::DATE <= last_day(month_start)
+    QUALIFY row_number() OVER (PARTITION BY month_start, numero_dpe ORDER BY {_NEWEST_FIRST}) = 1
+)
+SELECT code_departement_ban, month_start, {KEY_FIGURES}
+FROM {scored("standing")} WHERE withdrawn IS NOT TRUE GROUP BY ALL
+"""
+
 SNAPSHOT_DELTA_REFRESH = f"""
 WITH earlier AS (SELECT numero_dpe, row({REPORTED}) AS was, score_priorite AS score_before FROM {SCORED}),
 later AS (

@@ -4,9 +4,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hearthplan.analysis import landlords, works
+from hearthplan.analysis import calibration, landlords, works
 from hearthplan.policy import LETTING_BANS, PLANNING_DATE, STANDARD, Assumptions
-from hearthplan.sources.tables import read_tables
+from hearthplan.sources.tables import read_table, read_tables
 
 
 def landlord_portfolio_kpis(spark: SparkSession, data_dir: str, assumptions: Assumptions = STANDARD) -> DataFrame:
@@ -42,14 +42,24 @@ def leases_started_under_ban(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def calibrate_works_cost(spark: SparkSession, data_dir: str, assumptions: Assumptions = STANDARD) -> DataFrame:
     """The works budget restated at the rates found on real invoices."""
-    return works.calibrate_cost(*read_tables(spark, data_dir, "renovations", "dpe_final"), assumptions)
+    return calibration.restated_budget(*read_tables(spark, data_dir, "renovations", "dpe_final"), assumptions)
 
 
 def calibrate_rent(
     spark: SparkSession, data_dir: str, day: date = PLANNING_DATE, assumptions: Assumptions = STANDARD
 ) -> DataFrame:
     """The preserved rent restated at each postcode's actual rents."""
-    return works.calibrate_rent(*read_tables(spark, data_dir, "leases", "dwellings", "dpe_final"), day, assumptions)
+    tables = read_tables(spark, data_dir, "leases", "dwellings", "dpe_final")
+    return calibration.restated_rent(*tables, day, assumptions)
+
+
+def calibrated_priorities(
+    spark: SparkSession, data_dir: str, day: date = PLANNING_DATE, assumptions: Assumptions = STANDARD
+) -> DataFrame:
+    """Each F and G dwelling scored with real invoice rates and local rents, beside its assumed score."""
+    rates = calibration.invoiced_rates(read_table(spark, data_dir, "renovations"))
+    rents = calibration.local_rents(*read_tables(spark, data_dir, "leases", "dwellings"), day)
+    return calibration.restated_priorities(read_table(spark, data_dir, "dpe_final"), rates, rents, assumptions)
 
 
 def renovation_outcomes(spark: SparkSession, data_dir: str, assumptions: Assumptions = STANDARD) -> DataFrame:

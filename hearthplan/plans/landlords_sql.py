@@ -1,6 +1,6 @@
 """What the jobs on landlords' records return, in DuckDB SQL."""
 
-from hearthplan.plans.common_sql import CANDIDATES, KEY_FIGURES, SCORED, four_places, total
+from hearthplan.plans.common_sql import CANDIDATES, KEY_FIGURES, SCORED, four_places, scored, total
 
 _RUNNING = """(SELECT * FROM leases
     WHERE start_date <= DATE '2026-01-01' AND (end_date IS NULL OR end_date >= DATE '2026-01-01'))"""
@@ -89,6 +89,20 @@ FROM {SCORED} LEFT JOIN rents ON code_postal = code_postal_ban
 GROUP BY code_postal_ban, lettings, local_rent
 """
 
+_WITH_REAL_RATES = f"""(
+    SELECT stock.*, median_rate, local_rent FROM dpe_final stock
+    JOIN ({CALIBRATE_WORKS_COST}) rates
+        ON rates.etiquette_dpe = stock.etiquette_dpe AND rates.type_batiment IS NOT DISTINCT FROM stock.type_batiment
+    LEFT JOIN ({CALIBRATE_RENT}) USING (code_postal_ban))"""
+_RESCORED = scored(
+    _WITH_REAL_RATES, "coalesce(median_rate, 800)", "coalesce(median_rate, 500)", "coalesce(local_rent, 18)"
+)
+
+CALIBRATED_PRIORITIES = f"""
+SELECT numero_dpe, median_rate, local_rent, cout_travaux, gain_financier, score_priorite, score_assumed
+FROM {_RESCORED} JOIN (SELECT numero_dpe, score_priorite AS score_assumed FROM {SCORED}) USING (numero_dpe)
+"""
+
 RENOVATION_OUTCOMES = f"""
 WITH done AS (
     SELECT numero_dpe, count(*) AS n_works, {total("invoiced_eur")} AS invoiced_total,

@@ -12,7 +12,7 @@ from hearthplan.loading import cleaning, constraints, loads
 from hearthplan.policy import PARIS_REGION, STANDARD, Assumptions, Scope
 from hearthplan.schema import AREA, BILL, CONSUMPTION, EXPIRY, ID, STAGING_SCHEMA, YEAR_BUILT
 from hearthplan.sources import catalog
-from hearthplan.sources.extract_files import read_archived_extracts
+from hearthplan.sources.extract_files import read_archived_extracts, read_extracts
 from hearthplan.sources.reporting_copy import ReportingCopy
 from hearthplan.sources.tables import read_table, read_tables
 from hearthplan.sources.warehouse import Warehouse
@@ -56,10 +56,32 @@ def prepare_scoped_extract(
     return loads.write_scoped_extract(read_table(spark, data_dir, "dpe_portal"), Warehouse(spark, output_dir), scope)
 
 
-def load_staging_text(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Read the delivered extract files into an all-text staging table, setting damaged lines aside."""
-    records = read_archived_extracts(read_table(spark, data_dir, "dpe_file_lines"))
-    return loads.stage_records(records, Warehouse(spark, output_dir))
+def _delivered_records(spark: SparkSession, data_dir: str, files: str | None) -> DataFrame:
+    if files:
+        return read_extracts(spark, files)
+    return read_archived_extracts(read_table(spark, data_dir, "dpe_file_lines"))
+
+
+def load_staging_text(
+    spark: SparkSession, data_dir: str, files: str | None = None, output_dir: str | None = None
+) -> DataFrame:
+    """Read the delivered extract files into an all-text staging table, setting damaged lines aside.
+
+    ``files`` is a folder or pattern of semicolon-separated files. Without it, the archived ones are read.
+    """
+    return loads.stage_records(_delivered_records(spark, data_dir, files), Warehouse(spark, output_dir))
+
+
+def load_delivered_files(
+    spark: SparkSession, data_dir: str, files: str | None = None, output_dir: str | None = None
+) -> DataFrame:
+    """Take the delivered extract files all the way to a new typed table.
+
+    ``files`` is as for :func:`load_staging_text`. An id's first line counts, going by file name.
+    """
+    warehouse = Warehouse(spark, output_dir)
+    records = loads.readable_records(_delivered_records(spark, data_dir, files), warehouse)
+    return loads.load_table(records, "arrival", warehouse)
 
 
 def number_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

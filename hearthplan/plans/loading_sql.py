@@ -33,7 +33,7 @@ PRUNE_EXTRACT_COLUMNS = f"SELECT {COLUMNS} FROM dpe_portal"
 PREPARE_SCOPED_EXTRACT = f"SELECT {COLUMNS} FROM {_SCOPED}"
 
 _FIELD = '("(?:[^"]|"")*"|[^";]*)'
-LOAD_STAGING_TEXT = f"""
+_RECORDS = f"""(
 WITH lines AS (
     SELECT file_name, line_no,
         if(line_no = 1 AND starts_with(line_text, chr(65279)), line_text[2:], line_text) AS line
@@ -47,10 +47,16 @@ WITH lines AS (
         [if(name = 'cout_annuel', 'cout_total_5_usages', name) FOR name IN fields] AS names
     FROM split WHERE line_no = 1
 )
-SELECT file_name,
+SELECT file_name, line_no,
     {", ".join(f"nullif(fields[list_position(names, '{name}')], '') AS {name}" for name in COLUMN_NAMES)}
 FROM split JOIN headers USING (file_name)
 WHERE line <> header AND len(fields) = len(names)
+)"""
+
+LOAD_STAGING_TEXT = f"SELECT file_name, {COLUMNS} FROM {_RECORDS}"
+
+LOAD_DELIVERED_FILES = f"""
+SELECT {COLUMNS} FROM {converted(first_per_id(_RECORDS, "file_name, line_no"))} WHERE NOT {TOO_LONG}
 """
 
 NUMBER_DUPLICATES = f"""

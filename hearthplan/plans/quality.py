@@ -1,10 +1,14 @@
 """Jobs that report on the quality of downloads, imports and the typed table."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hearthplan.analysis import geography
-from hearthplan.loading import quality
+from hearthplan.loading import constraints, quality
 from hearthplan.policy import PARIS_REGION, STANDARD, Assumptions, Scope
+from hearthplan.schema import LINKS
 from hearthplan.sources.tables import read_table, read_tables
 
 
@@ -46,3 +50,13 @@ def location_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def resolve_commune_names(spark: SparkSession, data_dir: str, max_edits: int = 2) -> DataFrame:
     """Map every spelling of a municipality to its code in the register."""
     return geography.resolve_names(*read_tables(spark, data_dir, "dpe_final", "communes"), max_edits)
+
+
+def dangling_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each link between tables, the rows that lead nowhere and so drop out of every report that follows it."""
+    reports = []
+    for table, column, target, key in LINKS:
+        rows, targets = read_tables(spark, data_dir, table, target)
+        faults = constraints.link_faults(rows, column, targets, key)
+        reports.append(faults.select(F.lit(f"{table}.{column}").alias("link"), F.lit(target).alias("target"), "*"))
+    return reduce(DataFrame.union, reports)

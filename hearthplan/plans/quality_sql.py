@@ -139,3 +139,18 @@ WITH spellings AS (
 )
 SELECT * FROM spellings LEFT JOIN nearest USING (nom_commune_ban, code_postal_ban)
 """
+
+DANGLING_LINKS = " UNION ALL ".join(
+    f"""
+SELECT '{table}.{column}' AS link, '{target}' AS target, count(*) AS n_rows, count(*) - count(named) AS n_null,
+    count(named) FILTER (NOT known) AS n_dangling, count(DISTINCT named) FILTER (NOT known) AS n_unknown_keys
+FROM (SELECT {column} AS named, EXISTS (FROM {target} other WHERE other.{key} = own.{column}) AS known FROM {table} own)
+"""
+    for table, column, target, key in [
+        ("dwellings", "numero_dpe", "dpe_final", "numero_dpe"),
+        ("leases", "dwelling_id", "dwellings", "dwelling_id"),
+        ("renovations", "numero_dpe", "dpe_final", "numero_dpe"),
+        ("dpe_portal", "numero_dpe_remplace", "dpe_portal", "numero_dpe"),
+        ("dpe_portal", "code_insee_ban", "communes", "code_insee"),
+    ]
+)

@@ -10,7 +10,7 @@ from hearthplan.policy import STANDARD, Assumptions
 from hearthplan.schema import AREA, CONSUMPTION, DEPARTMENT, ID, LABEL
 from hearthplan.sources import catalog
 from hearthplan.sources.reporting_copy import ReportingCopy
-from hearthplan.sources.tables import read_table, read_tables
+from hearthplan.sources.tables import read_table, read_tables, table_path
 from hearthplan.sources.warehouse import Warehouse
 
 # A what-if: cheaper but deeper works, higher rents, cheaper energy and more urgency for G.
@@ -56,8 +56,7 @@ def publish_priority_view(
     spark: SparkSession, data_dir: str, assumptions: Assumptions = STANDARD, view: str = catalog.PRIORITY_VIEW
 ) -> DataFrame:
     """Publish the named view of each dwelling's cost, preserved rent, energy saving and score."""
-    read_table(spark, data_dir, "dpe_final").createOrReplaceTempView(catalog.CERTIFICATES_VIEW)
-    return catalog.publish_priority_view(spark, catalog.CERTIFICATES_VIEW, view, assumptions)
+    return catalog.publish_priority_view(spark, ("parquet", table_path(data_dir, "dpe_final")), view, assumptions)
 
 
 def rescore_with_assumptions(

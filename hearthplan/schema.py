@@ -48,6 +48,15 @@ COMMUNE_CODE = "code_insee_ban"
 HEATING = "energie_chauffage"
 INSULATION = "isolation_murs"
 
+# The links between input tables: table, column, target table and its key.
+LINKS = [
+    ("dwellings", ID, "dpe_final", ID),
+    ("leases", "dwelling_id", "dwellings", "dwelling_id"),
+    ("renovations", ID, "dpe_final", ID),
+    ("dpe_portal", REPLACES, "dpe_portal", ID),
+    ("dpe_portal", COMMUNE_CODE, "communes", "code_insee"),
+]
+
 
 def layout(columns: dict[str, DataType]) -> StructType:
     """A schema of nullable columns, in the order given."""

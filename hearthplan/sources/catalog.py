@@ -10,9 +10,13 @@ from hearthplan.sources.tables import empty_table
 CERTIFICATES_VIEW = "loaded_certificates"
 PRIORITY_VIEW = "renovation_priorities"
 
+# A dotted name, or its parts. ("parquet", path) names the files at a path.
+TableName = str | tuple[str, ...]
 
-def _quoted(name: str) -> str:
-    return ".".join("`" + part.replace("`", "``") + "`" for part in name.split("."))
+
+def _quoted(name: TableName) -> str:
+    parts = name.split(".") if isinstance(name, str) else name
+    return ".".join("`" + part.replace("`", "``") + "`" for part in parts)
 
 
 def create_typed_table(spark: SparkSession, name: str, path: str) -> DataFrame:
@@ -23,7 +27,7 @@ def create_typed_table(spark: SparkSession, name: str, path: str) -> DataFrame:
 
 def publish_priority_view(
     spark: SparkSession,
-    table: str,
+    table: TableName,
     view: str = PRIORITY_VIEW,
     assumptions: Assumptions = STANDARD,
     permanent: bool = False,

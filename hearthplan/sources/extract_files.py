@@ -25,11 +25,12 @@ def read_extracts(spark: SparkSession, path: str) -> DataFrame:
     """Every record of the files at ``path`` as ``file_name`` and the eleven columns, all text.
 
     Headers, repeated headers and empty lines are skipped. A line that cannot be read comes with a
-    ``reason`` and its ``line_text``; both are null for a good record.
+    ``reason`` and its ``line_text``; both are null for a good record. ``arrival`` sorts the
+    records by file name and then by their place in the file.
     """
     text = spark.read.text(path)
     encoded_name = F.replace(F.substring_index("path", "/", -1), F.lit("+"), F.lit("%2B"))
-    return _records(text, _headers(text).withColumn("file_name", F.url_decode(encoded_name)))
+    return _records(_located(text), _headers(text).withColumn("file_name", F.url_decode(encoded_name)))
 
 
 def read_archived_extracts(lines: DataFrame, lines_per_file: int = 200_000) -> DataFrame:
@@ -41,7 +42,8 @@ def read_archived_extracts(lines: DataFrame, lines_per_file: int = 200_000) -> D
     """
     spark = lines.sparkSession
     lines = lines.withColumn("digest", F.sha2("file_name", 256))
-    body = lines.where("line_no != 1").withColumn("part", F.floor(F.col("line_no") / lines_per_file))
+    part = F.format_string("%012d", F.floor(F.col("line_no") / lines_per_file))
+    body = lines.where("line_no != 1").withColumn("part", part)
     first_lines = (
         body.select("digest", "part")
         .distinct()
@@ -61,7 +63,17 @@ def read_archived_extracts(lines: DataFrame, lines_per_file: int = 200_000) -> D
 
     text = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
     headers = _headers(text).withColumn("digest", F.regexp_extract("path", r".*/digest=(\w+)/", 1))
-    return _records(text, headers.join(lines.select("digest", "file_name").distinct(), "digest"))
+    return _records(_located(text), headers.join(lines.select("digest", "file_name").distinct(), "digest"))
+
+
+def _located(text: DataFrame) -> DataFrame:
+    """Each line with its file, the split of the file that it lies in, and its order within that split."""
+    return text.select(
+        F.col("value").alias("line"),
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("at"),
+    )
 
 
 def _fields(line: Column) -> Column:
@@ -81,12 +93,8 @@ def _headers(text: DataFrame) -> DataFrame:
 
     Spark's text reader has already dropped a leading byte-order mark.
     """
-    first_lines = (
-        text.where("_metadata.file_block_start = 0")
-        .select(F.col("_metadata.file_path").alias("path"), "value", F.monotonically_increasing_id().alias("at"))
-        .groupBy("path")
-        .agg(F.min_by("value", "at").alias("header"))
-    )
+    first_splits = _located(text.where("_metadata.file_block_start = 0"))
+    first_lines = first_splits.groupBy("path").agg(F.min_by("line", "at").alias("header"))
     aliases = F.create_map(*[F.lit(name) for pair in HEADER_ALIASES.items() for name in pair])
     names = F.transform(_fields(F.nullif("header", F.lit(""))), lambda name: F.coalesce(aliases[name], name))
     places = [(F.array_position("names", name) - 1).cast("int") for name in CERTIFICATE_COLUMNS]
@@ -95,8 +103,7 @@ def _headers(text: DataFrame) -> DataFrame:
     )
 
 
-def _records(text: DataFrame, headers: DataFrame) -> DataFrame:
-    lines = text.select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("line")).where("line != ''")
+def _records(lines: DataFrame, headers: DataFrame) -> DataFrame:
     reason = (
         F.when(F.col("width").isNull(), "unreadable_header")
         .when(F.col("fields").isNull(), "broken_quoting")
@@ -108,8 +115,14 @@ def _records(text: DataFrame, headers: DataFrame) -> DataFrame:
     ]
     return (
         lookup_small(lines, headers, ["path"])
-        .where("line != header")
+        .where("line != header AND line != ''")
         .withColumn("fields", _fields(F.col("line")))
         .withColumn("reason", reason)
-        .select("file_name", *values, "reason", F.when(F.col("reason").isNotNull(), F.col("line")).alias("line_text"))
+        .select(
+            "file_name",
+            *values,
+            F.struct("file_name", "path", "split", "at").alias("arrival"),
+            "reason",
+            F.when(F.col("reason").isNotNull(), F.col("line")).alias("line_text"),
+        )
     )

@@ -9,8 +9,12 @@ from hearthplan.session import shuffle_partitions
 _BATCH_BYTES_PER_PARTITION = 128 * 1024 * 1024
 
 
+def table_path(data_dir: str, name: str) -> str:
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.parquet(table_path(data_dir, name))
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -21,7 +25,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, schema: StructTy
     """Stream the table's files, present and future, in batches sized to the cluster and in no set order."""
     batch_bytes = shuffle_partitions(spark) * _BATCH_BYTES_PER_PARTITION
     # A stream takes a plain path for a folder. In braces it is a pattern, which matches a file too.
-    pattern = f"{data_dir}/{{{name}}}.parquet"
+    pattern = table_path(data_dir, "{" + name + "}")
     return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(pattern)
 
 

@@ -7,8 +7,6 @@ import pytest
 
 from hearthplan import Assumptions, Scope, cli
 from hearthplan.jobs import all_jobs
-from tests.support import values
-from tests.tables import certificate, write_tables
 
 
 def test_every_job_is_listed_with_its_purpose(capsys):
@@ -48,7 +46,10 @@ def test_a_bad_setting_is_explained_before_spark_starts(setting, capsys):
     assert "error:" in capsys.readouterr().err
 
 
-def test_a_result_is_saved(spark, tmp_path):
-    data_dir = write_tables(tmp_path, dpe_final=[certificate("a"), certificate("b", label="F")])
-    cli.main(["run", "kpi_total_budget", "labels=F", "--data", data_dir, "--save", str(tmp_path / "result")])
-    assert values(spark.read.parquet(str(tmp_path / "result")), "budget_total") == [25_000]
+def test_from_a_delivered_file_to_a_dashboard_card(spark, tmp_path, capsys):
+    header = "numero_dpe;etiquette_dpe;surface_habitable_logement;conso_5_usages_par_m2_ep"
+    (tmp_path / "extract.csv").write_text(f"{header}\na;F;45,5;400\na;F;99;400\nb;G;50;450\n")
+    data, typed_table = ["--data", str(tmp_path)], f"{tmp_path}/dpe_final.parquet"
+    cli.main(["run", "load_delivered_files", f"files={tmp_path}/*.csv", *data, "--save", typed_table])
+    cli.main(["run", "kpi_total_budget", "labels=F", *data])
+    assert "|22750.0" in capsys.readouterr().out

@@ -63,11 +63,25 @@ def test_running_figures(either_spark, by):
     assert values(found, "key", *figures) == sorted(expected)
 
 
-def test_ranks_are_shared_by_ties(either_spark):
+def test_the_next_value_is_found_across_slices_that_have_none(either_spark):
+    rows = skewed_rows(11)
+    sparse = skewed_frame(either_spark, rows).withColumn("mark", F.expr("if(key % 29 = 0, key, NULL)"))
+    found = ordered.accumulate(sparse, ["group"], ["key"], ahead=ordered.next_value("mark"))
+    marks = {group: [row[1] for row in members if row[1] % 29 == 0] for group, members in by_group(rows).items()}
+    expected = [(key, next((mark for mark in marks[group] if mark > key), None)) for group, key, _ in rows]
+    assert values(found, "key", "ahead") == expected
+
+
+@pytest.mark.parametrize("weighted", [False, True])
+def test_ranks_are_shared_by_ties(either_spark, weighted):
     rows = skewed_rows(3)
-    ranked = ordered.with_rank(skewed_frame(either_spark, rows), ["group"], F.col("amount"), "rank")
+    weight = F.col("key") if weighted else None
+    ranked = ordered.with_rank(skewed_frame(either_spark, rows), ["group"], F.col("amount"), "rank", weight)
     peers = by_group(rows)
-    expected = [(key, 1 + sum(other[2] > amount for other in peers[group])) for group, key, amount in rows]
+    expected = [
+        (key, 1 + sum(other[1] if weighted else 1 for other in peers[group] if other[2] > amount))
+        for group, key, amount in rows
+    ]
     assert values(ranked, "key", "rank") == expected
 
 

@@ -4,12 +4,14 @@ import gzip
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from hearthplan import Assumptions
 from hearthplan.analysis import dashboard, priorities
 from hearthplan.loading import loads
+from hearthplan.plans.scoring import publish_priority_view
 from hearthplan.schema import DEPARTMENT, ID, LABEL, RENT, SCORED_SCHEMA, TYPED_SCHEMA
 from hearthplan.sources import catalog
 from hearthplan.sources.extract_files import read_archived_extracts, read_extracts
@@ -17,7 +19,7 @@ from hearthplan.sources.reporting_copy import ReportingCopy
 from hearthplan.sources.scratch import materialize, scratch_folder, temporary_scratch
 from hearthplan.sources.warehouse import Warehouse
 from tests.support import assert_same_rows, new_session, physical_plan, values
-from tests.tables import certificate, frame
+from tests.tables import arrow_table, certificate, frame, write_tables
 
 
 def test_a_table_is_its_last_replacement_and_the_appends_since(spark, warehouse):
@@ -90,6 +92,12 @@ def test_the_view_follows_a_warehouse_table(spark):
     assert values(spark.table("growing_scored"), ID) == ["a", "b"]
 
 
+def test_the_view_follows_files_added_to_an_input_table(spark, tmp_path):
+    publish_priority_view(spark, write_tables(tmp_path, dpe_final=[certificate("a")]), view="over_files")
+    pq.write_table(arrow_table("dpe_final", [certificate("b")]), tmp_path / "dpe_final.parquet" / "later.parquet")
+    assert values(spark.table("over_files"), ID) == ["a", "b"]
+
+
 def test_extract_files_are_read_by_their_own_headers_across_splits(spark, tmp_path):
     # Made-up files with deliberately damaged lines.
     many = [f"G;{number:04}" for number in range(500)]
@@ -99,7 +107,7 @@ def test_extract_files_are_read_by_their_own_headers_across_splits(spark, tmp_pa
     (tmp_path / "headless.csv").write_text('"numero_dpe\nlost\n')
 
     records = read_extracts(new_session(spark, {"spark.sql.files.maxPartitionBytes": "700"}), str(tmp_path))
-    assert values(records.where("reason IS NULL"), "file_name", ID, LABEL) == [
+    assert records.where("reason IS NULL").orderBy("arrival").select("file_name", ID, LABEL).collect() == [
         *[("long +é.csv", f"{number:04}", "G") for number in range(500)],
         ("long +é.csv", 'a;"b"', "F"),
         ("packed.csv.gz", " z ", None),
