@@ -58,6 +58,15 @@ def _join_equal(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
     return left.join(right, list(keys), how)
 
 
+def _with_same_key_types(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Widen the keys as a join would, since equal numbers of different types hash differently."""
+    if all(left.schema[key].dataType == right.schema[key].dataType for key in keys):
+        return left, right
+    common = left.select(*keys).union(right.select(*keys)).schema
+    widened = {key: F.col(key).cast(common[key].dataType) for key in keys}
+    return left.withColumns(widened), right.withColumns(widened)
+
+
 def lookup(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", nulls_match: bool = False
 ) -> DataFrame:
@@ -67,6 +76,7 @@ def lookup(
     take an ordinary join. ``how`` is 'inner', 'left', 'semi' or 'anti'.
     """
     join = join_groups if nulls_match else _join_equal
+    rows, table = _with_same_key_types(rows, table, keys)
     if not nulls_match and how in ("inner", "semi"):
         rows = rows.dropna(subset=list(keys))
     hot = hot_key_filter(rows, keys)
@@ -93,6 +103,7 @@ def join_many(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFra
     A hot key is salted over a square grid of tasks: each left row goes to one row of the grid and
     each right row to one column, so every pair meets exactly once.
     """
+    left, right = _with_same_key_types(left, right, keys)
     hot = hot_key_filter(left.select(*keys).union(right.select(*keys)), keys)
     if hot is None:
         return left.join(right, list(keys))

@@ -1,5 +1,7 @@
 """The few file operations Spark's own API lacks, on whichever file system a path names."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -18,3 +20,12 @@ def remove(spark: SparkSession, folder: str) -> None:
     """Delete a folder. Only for folders that this process has named and made itself."""
     files, located = _locate(spark, folder)
     files.delete(located, True)
+
+
+def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
+    """Make a folder with a new name in ``parent``. It is deleted when the application exits."""
+    folder = f"{parent}/{prefix}{uuid.uuid4().hex}"
+    files, located = _locate(spark, folder)
+    files.mkdirs(located)
+    files.deleteOnExit(located)
+    return folder

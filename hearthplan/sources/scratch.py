@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hearthplan.sources import filesystem
 
+# The folder that this process has made for itself in each shared folder.
+_own_folders: dict[str, str] = {}
 _enclosing_folder: ContextVar[str | None] = ContextVar("enclosing_folder", default=None)
 
 
@@ -25,8 +27,13 @@ def _shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, unused path under ``spark.checkpoint.dir``."""
-    parent = _enclosing_folder.get() or f"{_shared_folder(spark)}/hearthplan-{spark.sparkContext.applicationId}"
+    """A new, unused path under ``spark.checkpoint.dir``. What is written there lasts until the application exits."""
+    parent = _enclosing_folder.get()
+    if parent is None:
+        shared = _shared_folder(spark)
+        if shared not in _own_folders:
+            _own_folders[shared] = filesystem.make_temporary_folder(spark, shared, "hearthplan-")
+        parent = _own_folders[shared]
     return f"{parent}/{purpose}-{uuid.uuid4().hex}"
 
 

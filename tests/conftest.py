@@ -17,6 +17,9 @@ def shared_spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "8g",
+            # Thousands of tiny queries never repay the optimizing compiler.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC",
+            "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.leafNodeDefaultParallelism": "2",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),

@@ -114,6 +114,11 @@ def test_lookup_equals_a_plain_join(strained, how, nulls_match):
     assert values(found, *expected.columns) == values(expected, *expected.columns)
 
 
+def test_a_hot_key_meets_its_partner_of_another_number_type(strained):
+    rows = strained.range(40).selectExpr("int(7) AS id")
+    assert skew.lookup(rows, strained.range(10), ["id"]).count() == 40
+
+
 def test_a_lookup_table_is_broadcast_only_if_measured_small(spark, strained):
     def plan(session):
         return physical_plan(skew.lookup_small(session.range(50), session.range(20), ["id"]))
