@@ -1,6 +1,7 @@
 """The data behind the dashboard's cards, bar chart, priority table and map. Inputs are scored dwellings."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +13,6 @@ from hearthplan.schema import (
     COMMUNE,
     DEPARTMENT,
     DWELLINGS,
-    ID,
     LABEL,
     MEAN_SCORE,
     POSTCODE,
@@ -29,11 +29,21 @@ VISUALS = {"bars": [DEPARTMENT, LABEL], "table": TABLE_KEYS, "map": [POSTCODE, L
 _TABLE_COLUMNS = [*TABLE_KEYS, MEAN_SCORE, TOTAL_COST, TOTAL_RENT]
 
 
-def sliced(scored: DataFrame, labels: Sequence[str] = (), departments: Sequence[str] = ()) -> DataFrame:
-    """Apply the dashboard's two filters. An empty selection filters nothing."""
-    for column, selection in ((LABEL, labels), (DEPARTMENT, departments)):
-        if selection:
-            scored = scored.where(F.col(column).isin(*selection))
+@dataclass(frozen=True)
+class Selection:
+    """What is chosen in the dashboard's two filters. A filter with no choice lets everything through."""
+
+    labels: Sequence[str] = ()
+    departments: Sequence[str] = ()
+
+
+EVERYTHING = Selection()
+
+
+def sliced(scored: DataFrame, selection: Selection) -> DataFrame:
+    for column, chosen in ((LABEL, selection.labels), (DEPARTMENT, selection.departments)):
+        if chosen:
+            scored = scored.where(F.col(column).isin(*chosen))
     return scored
 
 
@@ -43,8 +53,8 @@ def figures_by(scored: DataFrame, *keys: str) -> DataFrame:
 
 
 def dwellings_by(certificates: DataFrame, *keys: str) -> DataFrame:
-    """The number of certificate ids in each group."""
-    return certificates.groupBy(*keys).agg(F.count(ID).alias(DWELLINGS))
+    """The number of certificates in each group. Every row has an id, so that wide column is not read."""
+    return certificates.groupBy(*keys).agg(F.count("*").alias(DWELLINGS))
 
 
 def priority_table(scored: DataFrame) -> DataFrame:

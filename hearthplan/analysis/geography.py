@@ -63,7 +63,7 @@ def resolve_names(certificates: DataFrame, communes: DataFrame, max_edits: int =
         .groupBy(POSTCODE)
         .agg(F.collect_list(F.struct("name", "code_insee")).alias("holders"))
     )
-    spellings = materialize(certificates.groupBy(COMMUNE, POSTCODE).agg(F.count("*").alias(DWELLINGS)))
+    spellings = materialize(dwellings_by(certificates, COMMUNE, POSTCODE))
 
     def match(holder: Column) -> Column:
         edits = F.levenshtein("spelt", holder["name"], max_edits)

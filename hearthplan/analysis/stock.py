@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hearthplan.analysis.dashboard import dwellings_by
 from hearthplan.functions.numbers import total_or_zero
 from hearthplan.functions.scoring import ban_start, is_g, is_scorable, rental_gain
 from hearthplan.operators.ordered import with_rank
@@ -20,19 +21,15 @@ DEADLINES = tuple(LETTING_BANS.values())
 
 def communes_by_count(certificates: DataFrame) -> DataFrame:
     """Municipality names from most to fewest dwellings. Namesakes in different departments merge."""
-    return _commune_counts(certificates).orderBy(F.desc(DWELLINGS), F.asc_nulls_last(COMMUNE))
+    return dwellings_by(certificates, COMMUNE).orderBy(F.desc(DWELLINGS), F.asc_nulls_last(COMMUNE))
 
 
 def ranked_communes(certificates: DataFrame) -> DataFrame:
     """:func:`communes_by_count` with a rank that equal counts share."""
-    ranked = with_rank(materialize(_commune_counts(certificates)), [], F.col(DWELLINGS), "count_rank")
+    ranked = with_rank(materialize(dwellings_by(certificates, COMMUNE)), [], F.col(DWELLINGS), "count_rank")
     return ranked.orderBy("count_rank", F.asc_nulls_last(COMMUNE))
 
 
-def _commune_counts(certificates: DataFrame) -> DataFrame:
-    return certificates.groupBy(COMMUNE).agg(F.count("*").alias(DWELLINGS))
-
-
 def ban_exposure(
     certificates: DataFrame, days: Sequence[date] = DEADLINES, assumptions: Assumptions = STANDARD
 ) -> DataFrame:

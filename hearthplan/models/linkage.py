@@ -47,16 +47,14 @@ ABBREVIATIONS = {
     "ste": "sainte",
 }
 
-# The fields that must agree under each rule. One typing error spares one of the street's two ends.
+# The fields that must agree under each rule, and the mistake or gap that it survives.
 _RULES = [
-    ("postcode", "number", "street", "door"),
-    ("postcode", "number", "street"),
-    ("postcode", "number", "door", "street_start"),
-    ("postcode", "number", "door", "street_end"),
-    ("postcode", "number", "year"),
-    ("postcode", "number"),
-    ("number", "street", "door"),
-    ("postcode", "year", "door"),
+    ("postcode", "number", "street", "door"),  # year or area
+    ("postcode", "number", "street"),  # door
+    ("postcode", "number", "door"),  # street name
+    ("postcode", "number", "year"),  # street name and door
+    ("number", "street", "door"),  # postcode
+    ("postcode", "year", "door"),  # the whole street address
 ]
 
 # Evidence, as log odds, when a field agrees and when it differs. A missing field gives none.
@@ -128,16 +126,13 @@ def _with_home(records: DataFrame, street: str, door: str, postcode: str, area:
 def _each_block() -> Column:
     """One row per rule, with a key that records agreeing under it share; null if a field is missing."""
     home = F.col("home")
-    derived = {
-        "number": F.when(home["street"].isNotNull(), F.coalesce(home["number"], F.lit(""))),
-        "street_start": F.left(home["street"], F.lit(6)),
-        "street_end": F.right(home["street"], F.lit(6)),
-    }
+    # In a known street, having no number is a way to agree too.
+    number = F.when(home["street"].isNotNull(), F.coalesce(home["number"], F.lit("")))
     keys = []
-    for number, rule in enumerate(_RULES):
-        parts = [derived.get(name, home[name]) for name in rule]
+    for place, rule in enumerate(_RULES):
+        parts = [number if name == "number" else home[name] for name in rule]
         known = reduce(operator.and_, [part.isNotNull() for part in parts])
-        keys.append(F.when(known, F.xxhash64(F.lit(number), *parts)))
+        keys.append(F.when(known, F.xxhash64(F.lit(place), *parts)))
     return F.explode(F.array(*keys)).alias("block")
 
 

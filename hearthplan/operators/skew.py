@@ -31,20 +31,12 @@ def hot_key_filter(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     if not keys:
         return F.lit(True)
 
-    most_keys = 2 * shuffle_partitions(rows.sparkSession)
     fraction = min(1.0, _SAMPLED_WHEN_HOT / hot_rows)
     digest = F.xxhash64(*keys)
-    sampled = dict(
-        rows.select(digest.alias("digest"))
-        .sample(fraction, seed=1)
-        .rollup("digest")
-        .count()
-        .orderBy(F.desc("count"))
-        .take(most_keys + 1)
-    )
-    threshold = max(hot_rows * fraction, sampled.pop(None, 0) / most_keys)
-    hot = [key for key, count in sampled.items() if count >= threshold]
-    return digest.isin(hot) if hot else None
+    counts = rows.select(digest.alias("digest")).sample(fraction, seed=1).groupBy("digest").count()
+    half_a_share = counts.agg(F.sum("count") / shuffle_partitions(rows.sparkSession) / 2).scalar()
+    hot = counts.where(F.col("count") >= F.greatest(half_a_share, F.lit(hot_rows * fraction))).collect()
+    return digest.isin([key.digest for key in hot]) if hot else None
 
 
 def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -1,24 +1,22 @@
-"""Jobs that feed the dashboard. ``labels`` and ``departments`` are its filters; empty means all."""
-
-from collections.abc import Sequence
+"""Jobs that feed the dashboard, each under a ``selection`` in its two filters."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthplan.analysis import dashboard, geography, priorities
+from hearthplan.analysis.dashboard import EVERYTHING, Selection
 from hearthplan.plans import scoring
 from hearthplan.policy import STANDARD, Assumptions
 from hearthplan.schema import DEPARTMENT, DWELLINGS, LABEL, MEAN_SCORE, POSTCODE, TOTAL_COST, TOTAL_RENT, TOTAL_SAVING
 from hearthplan.sources.tables import read_table
 from hearthplan.sources.warehouse import Warehouse
 
-Selection = Sequence[str]
-
-_BANNED_NOW = ("G",)
-_INNER_DEPARTMENTS = ("75", "92", "93")
+BANNED_NOW = Selection(labels=("G",))
+INNER_DEPARTMENTS = Selection(departments=("75", "92", "93"))
+BANNED_IN_INNER_DEPARTMENTS = Selection(BANNED_NOW.labels, INNER_DEPARTMENTS.departments)
 
 
-def _selected(spark: SparkSession, data_dir: str, labels: Selection = (), departments: Selection = ()) -> DataFrame:
-    return dashboard.sliced(priorities.scored(read_table(spark, data_dir, "dpe_final")), labels, departments)
+def _selected(spark: SparkSession, data_dir: str, selection: Selection, assumptions: Assumptions) -> DataFrame:
+    return dashboard.sliced(priorities.scored(read_table(spark, data_dir, "dpe_final"), assumptions), selection)
 
 
 def refresh_dashboard(
@@ -28,99 +26,98 @@ def refresh_dashboard(
     return dashboard.refresh(scoring.publish_priority_view(spark, data_dir, assumptions), Warehouse(spark, output_dir))
 
 
-def slice_by_label(spark: SparkSession, data_dir: str, labels: Selection = _BANNED_NOW) -> DataFrame:
-    """The scored dwellings with one of the selected labels."""
-    return _selected(spark, data_dir, labels=labels)
+def slice_by_label(
+    spark: SparkSession, data_dir: str, selection: Selection = BANNED_NOW, assumptions: Assumptions = STANDARD
+) -> DataFrame:
+    """The scored dwellings that the label filter lets through."""
+    return _selected(spark, data_dir, selection, assumptions)
 
 
-def slice_by_department(spark: SparkSession, data_dir: str, departments: Selection = _INNER_DEPARTMENTS) -> DataFrame:
-    """The scored dwellings in one of the selected departments."""
-    return _selected(spark, data_dir, departments=departments)
+def slice_by_department(
+    spark: SparkSession, data_dir: str, selection: Selection = INNER_DEPARTMENTS, assumptions: Assumptions = STANDARD
+) -> DataFrame:
+    """The scored dwellings that the department filter lets through."""
+    return _selected(spark, data_dir, selection, assumptions)
 
 
-def kpi_dwelling_count(
-    spark: SparkSession, data_dir: str, labels: Selection = (), departments: Selection = ()
-) -> DataFrame:
+def kpi_dwelling_count(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
     """The card with the number of dwellings to renovate."""
-    return dashboard.figures_by(_selected(spark, data_dir, labels, departments)).select(DWELLINGS)
+    return dashboard.figures_by(_selected(spark, data_dir, selection, STANDARD)).select(DWELLINGS)
 
 
 def kpi_total_budget(
-    spark: SparkSession, data_dir: str, labels: Selection = (), departments: Selection = ()
+    spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING, assumptions: Assumptions = STANDARD
 ) -> DataFrame:
     """The card with the estimated cost of all the works."""
-    return dashboard.figures_by(_selected(spark, data_dir, labels, departments)).select(TOTAL_COST)
+    return dashboard.figures_by(_selected(spark, data_dir, selection, assumptions)).select(TOTAL_COST)
 
 
 def kpi_rental_gain(
-    spark: SparkSession, data_dir: str, labels: Selection = (), departments: Selection = ()
+    spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING, assumptions: Assumptions = STANDARD
 ) -> DataFrame:
     """The card with the yearly rent that the works preserve."""
-    return dashboard.figures_by(_selected(spark, data_dir, labels, departments)).select(TOTAL_RENT)
+    return dashboard.figures_by(_selected(spark, data_dir, selection, assumptions)).select(TOTAL_RENT)
 
 
 def kpi_energy_gain(
-    spark: SparkSession, data_dir: str, labels: Selection = (), departments: Selection = ()
+    spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING, assumptions: Assumptions = STANDARD
 ) -> DataFrame:
     """The card with the yearly value of the energy saved."""
-    return dashboard.figures_by(_selected(spark, data_dir, labels, departments)).select(TOTAL_SAVING)
+    return dashboard.figures_by(_selected(spark, data_dir, selection, assumptions)).select(TOTAL_SAVING)
 
 
 def kpi_mean_score(
-    spark: SparkSession, data_dir: str, labels: Selection = (), departments: Selection = ()
+    spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING, assumptions: Assumptions = STANDARD
 ) -> DataFrame:
     """The card with the mean priority score."""
-    return dashboard.figures_by(_selected(spark, data_dir, labels, departments)).select(MEAN_SCORE)
+    return dashboard.figures_by(_selected(spark, data_dir, selection, assumptions)).select(MEAN_SCORE)
 
 
-def slicer_kpi_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+def slicer_kpi_cube(spark: SparkSession, data_dir: str, assumptions: Assumptions = STANDARD) -> DataFrame:
     """All five cards, worked out ahead for every single choice, or none, in the two filters."""
-    return dashboard.slicer_cube(_selected(spark, data_dir))
+    return dashboard.slicer_cube(_selected(spark, data_dir, EVERYTHING, assumptions))
 
 
-def count_by_department_label(
-    spark: SparkSession, data_dir: str, labels: Selection = (), departments: Selection = ()
-) -> DataFrame:
+def count_by_department_label(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
     """The bar chart: scored dwellings per department and label."""
-    return dashboard.dwellings_by(_selected(spark, data_dir, labels, departments), DEPARTMENT, LABEL)
+    return dashboard.dwellings_by(_selected(spark, data_dir, selection, STANDARD), DEPARTMENT, LABEL)
 
 
-def count_by_postcode_label(
-    spark: SparkSession, data_dir: str, labels: Selection = (), departments: Selection = ()
-) -> DataFrame:
+def count_by_postcode_label(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
     """The sizes of the map's bubbles: scored dwellings per postcode and label."""
-    return dashboard.dwellings_by(_selected(spark, data_dir, labels, departments), POSTCODE, LABEL)
+    return dashboard.dwellings_by(_selected(spark, data_dir, selection, STANDARD), POSTCODE, LABEL)
 
 
-def postcode_map_bubbles(
-    spark: SparkSession, data_dir: str, labels: Selection = (), departments: Selection = ()
-) -> DataFrame:
+def postcode_map_bubbles(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
     """The map's bubbles with their positions, taken from the register of municipalities."""
     communes = read_table(spark, data_dir, "communes")
-    return geography.map_bubbles(_selected(spark, data_dir, labels, departments), communes)
+    return geography.map_bubbles(_selected(spark, data_dir, selection, STANDARD), communes)
 
 
 def priority_table(
-    spark: SparkSession, data_dir: str, labels: Selection = (), departments: Selection = ()
+    spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING, assumptions: Assumptions = STANDARD
 ) -> DataFrame:
     """Mean score, budget and preserved rent per municipality, postcode and label, in no order."""
-    return dashboard.priority_table(_selected(spark, data_dir, labels, departments))
+    return dashboard.priority_table(_selected(spark, data_dir, selection, assumptions))
 
 
-def priority_table_by_gain(spark: SparkSession, data_dir: str) -> DataFrame:
+def priority_table_by_gain(spark: SparkSession, data_dir: str, assumptions: Assumptions = STANDARD) -> DataFrame:
     """The whole priority table, most preserved rent first."""
-    return dashboard.priority_table_by_gain(_selected(spark, data_dir))
+    return sliced_priority_table(spark, data_dir, EVERYTHING, assumptions)
 
 
 def sliced_priority_table(
-    spark: SparkSession, data_dir: str, labels: Selection = _BANNED_NOW, departments: Selection = _INNER_DEPARTMENTS
+    spark: SparkSession,
+    data_dir: str,
+    selection: Selection = BANNED_IN_INNER_DEPARTMENTS,
+    assumptions: Assumptions = STANDARD,
 ) -> DataFrame:
     """The priority table under a selection, most preserved rent first."""
-    return dashboard.priority_table_by_gain(_selected(spark, data_dir, labels, departments))
+    return dashboard.priority_table_by_gain(_selected(spark, data_dir, selection, assumptions))
 
 
 def priority_table_by_score(
-    spark: SparkSession, data_dir: str, labels: Selection = (), departments: Selection = ()
+    spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING, assumptions: Assumptions = STANDARD
 ) -> DataFrame:
     """The priority table, best mean score first, beside each row's rank by preserved rent."""
-    return dashboard.priority_table_by_score(_selected(spark, data_dir, labels, departments))
+    return dashboard.priority_table_by_score(_selected(spark, data_dir, selection, assumptions))

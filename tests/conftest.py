@@ -66,7 +66,7 @@ def folders(tmp_path_factory):
 def job_runs(request, shared_spark, folders):
     """Runs each job that the selected tests name, once per set of tables. The odd tables get a strained session.
 
-    Small jobs mostly wait for planning, so several are run at a time.
+    Small jobs mostly wait for planning, so several are run at a time, alongside the other tests.
     """
 
     def run(job, tables):
@@ -76,8 +76,9 @@ def job_runs(request, shared_spark, folders):
 
     cases = [item.callspec.params for item in request.session.items if "result" in item.fixturenames]
     wanted = dict.fromkeys((case["job"], case["tables"]) for case in cases)
-    with ThreadPoolExecutor(max_workers=6) as pool:
-        return {case: pool.submit(run, *case) for case in wanted}
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {case: pool.submit(run, *case) for case in wanted}
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.fixture

@@ -97,14 +97,14 @@ def physical_plan(frame):
 
 @contextmanager
 def stopped_at(table, skip=0, written=False):
-    """Expect the block to stop at a write to the named table, after letting ``skip`` such writes pass.
+    """Expect the block to stop at a write to the table at that path, after letting ``skip`` such writes pass.
 
     It stops just before that write or, if ``written``, just after it.
     """
     write, writes = TableFolder._write, itertools.count()
 
     def failing(self, *arguments):
-        stopping = self.path.endswith(f"/{table}") and next(writes) == skip
+        stopping = self.path == table and next(writes) == skip
         if written or not stopping:
             write(self, *arguments)
         if stopping:

@@ -6,6 +6,7 @@ from datetime import date
 import pytest
 
 from hearthplan import Assumptions, Scope, cli
+from hearthplan.analysis.dashboard import Selection
 from hearthplan.jobs import all_jobs
 
 
@@ -31,7 +32,7 @@ def test_every_job_needs_only_a_session_and_a_folder():
         ),
         ("load_typed_table", ["output_dir=out"], {"output_dir": "out"}),
         ("letting_ban_exposure", ["days=2030-06-01"], {"days": (date(2030, 6, 1),)}),
-        ("sliced_priority_table", ["labels="], {"labels": ()}),
+        ("sliced_priority_table", ["selection.departments="], {"selection": Selection(labels=("G",))}),
         ("prune_extract_columns", ["renames=classe:etiquette_dpe"], {"renames": {"classe": "etiquette_dpe"}}),
     ],
 )
@@ -51,5 +52,5 @@ def test_from_a_delivered_file_to_a_dashboard_card(spark, tmp_path, capsys):
     (tmp_path / "extract.csv").write_text(f"{header}\na;F;45,5;400\na;F;99;400\nb;G;50;450\n")
     data, typed_table = ["--data", str(tmp_path)], f"{tmp_path}/dpe_final.parquet"
     cli.main(["run", "load_delivered_files", f"files={tmp_path}/*.csv", *data, "--save", typed_table])
-    cli.main(["run", "kpi_total_budget", "labels=F", *data])
+    cli.main(["run", "kpi_total_budget", "selection.labels=F", *data])
     assert "|22750.0" in capsys.readouterr().out

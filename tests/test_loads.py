@@ -34,7 +34,7 @@ def test_the_whole_chain_gives_the_same_tables_after_a_stop(spark, warehouse, tm
     data_dir = write_tables(tmp_path, dpe_portal=[row | {"portal_row": at} for at, row in enumerate(download)])
     staging = warehouse.table("staging", STAGING_SCHEMA)
 
-    with stopped_at(table):
+    with stopped_at(warehouse.path(table)):
         extract_to_priority_table(spark, data_dir, output_dir=warehouse.folder)
     assert staging.read().count() == (5 if table in ("rejected_rows", "certificates") else 0)
 
@@ -73,7 +73,9 @@ def test_an_insert_that_breaks_a_constraint_writes_nothing(spark, tmp_path):
     assert values(spark.table("guarded"), ID) == ["loaded"]
 
 
-@pytest.mark.parametrize(("table", "skip"), [("report", 0), ("certificates", 0), ("staging", 1)])
+@pytest.mark.parametrize(
+    ("table", "skip"), [("imports/monday/report", 0), ("certificates", 0), ("imports/monday/staging", 1)]
+)
 def test_batches_are_appended_once_however_often_the_job_restarts(spark, warehouse, table, skip):
     warehouse.certificates.replace(frame(spark, "dpe_final", [certificate("loaded")]))
     batches = imports(
@@ -82,7 +84,7 @@ def test_batches_are_appended_once_however_often_the_job_restarts(spark, warehou
         first=[text_certificate("shared", area="2")],
         second=[text_certificate("shared", area="3"), text_certificate("own")],
     )
-    with stopped_at(table, skip):
+    with stopped_at(warehouse.path(table), skip):
         loads.append_batches(batches, Warehouse(spark, warehouse.folder), "monday")
 
     for _ in range(2):
@@ -95,7 +97,7 @@ def test_batches_are_appended_once_however_often_the_job_restarts(spark, warehou
 def test_a_merge_is_all_or_nothing_and_can_be_repeated(spark, warehouse):
     warehouse.certificates.replace(frame(spark, "dpe_final", [certificate("old"), certificate("redone")]))
     incoming = imports(spark, only=[text_certificate("redone", area="n.c."), text_certificate("x" * 51)])
-    with stopped_at("certificates"):
+    with stopped_at(warehouse.certificates.path):
         loads.merge_import(incoming, warehouse)
     assert values(warehouse.certificates.read(), AREA) == [50, 50]
 

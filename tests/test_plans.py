@@ -54,6 +54,6 @@ def test_filters_reach_the_scan(plan, pushed):
     assert pushed in re.search("PushedFilters: .*", plan).group()
 
 
-@pytest.mark.parametrize(("job", "columns"), [("count_by_label", 2), ("kpi_rental_gain", 2), ("priority_table", 5)])
+@pytest.mark.parametrize(("job", "columns"), [("count_by_label", 1), ("kpi_rental_gain", 2), ("priority_table", 5)])
 def test_only_the_needed_columns_are_read(plan, columns):
     assert re.search("ReadSchema: struct<(.*)>", plan).group(1).count(":") == columns

@@ -62,7 +62,7 @@ def test_each_dwellings_figures(scored):
 
 def test_key_figures_of_everything_and_of_nothing(scored):
     assert tuple(dashboard.figures_by(scored).first()) == (8, 198750, 74628, 21392.3875, 0.537775)
-    nothing = dashboard.sliced(scored, labels=["G"], departments=["02"])
+    nothing = dashboard.sliced(scored, dashboard.Selection(labels=["G"], departments=["02"]))
     assert tuple(dashboard.figures_by(nothing).first()) == (0, None, None, None, None)
 
 

@@ -44,7 +44,7 @@ def test_batch_boundaries_and_stops_do_not_change_the_result(spark, warehouse, t
         for name, rows in arrivals.items():
             pq.write_table(arrow_table(name, rows[step]), tmp_path / f"{name}.parquet" / f"arrival-{step}.parquet")
         if step > 0:
-            with stopped_at(last_table, written=step == 2):
+            with stopped_at(warehouse.path(last_table), written=step == 2):
                 catch_up()
         result = catch_up()
     assert_same_rows(result, run_sql(statement_of(job), data_dir))
