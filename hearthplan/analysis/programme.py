@@ -53,7 +53,7 @@ def works_programme(
     to leave; its money stays set aside, so no budget is exceeded. This is a heuristic: the exact
     problem is a knapsack for every year.
     """
-    lots = _lots(dwellings, certificates, leases, terms, assumptions)
+    lots = lots_with_losses(dwellings, certificates, leases, terms, assumptions)
     lots = materialize(lots.withColumn("funded_in", F.lit(None).cast("int")))
     for year in range(terms.years):
         funded = _fund(lots, year, terms).select("first_dwelling_id", F.lit(year).alias("now"))
@@ -75,8 +75,12 @@ def works_programme(
     )
 
 
-def _lots(
-    dwellings: DataFrame, certificates: DataFrame, leases: DataFrame, terms: ProgrammeTerms, assumptions: Assumptions
+def lots_with_losses(
+    dwellings: DataFrame,
+    certificates: DataFrame,
+    leases: DataFrame,
+    terms: ProgrammeTerms = FIVE_YEAR_PLAN,
+    assumptions: Assumptions = STANDARD,
 ) -> DataFrame:
     """Each lot with ``losses``: the rent it loses if renovated in each plan year and, last, if never."""
     start, term = F.lit(terms.start), terms.lease_years * 12

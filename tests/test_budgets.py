@@ -6,12 +6,14 @@ from collections import defaultdict
 from datetime import date
 from decimal import Decimal
 
+import numpy as np
 import pytest
 
 from hearthplan.analysis import budgets
-from hearthplan.analysis.programme import ProgrammeTerms, works_programme
+from hearthplan.analysis.programme import ProgrammeTerms, lots_with_losses, works_programme
 from hearthplan.operators.knapsack import best_within_budget
 from hearthplan.plans.common_sql import CANDIDATES
+from hearthplan.sources.tables import read_tables
 from tests.support import assert_same_rows, run_sql, values
 from tests.tables import certificate, frame
 
@@ -92,6 +94,26 @@ def test_the_programme_keeps_buildings_whole_and_within_each_years_money(result,
         assert spent <= sum(lot["lot_cost"] for lot in lots) * years / 10 + 1e-6
 
 
+@pytest.mark.parametrize("tables", ["supplied"])
+@pytest.mark.parametrize("job", ["constrained_works_programme"])
+def test_the_programme_saves_nearly_all_the_rent_that_any_plan_could(spark, result, data_dir):
+    lots = lots_with_losses(*read_tables(spark, data_dir, "dwellings", "dpe_final", "leases")).toPandas()
+    ceiling = 0
+    for _, portfolio in lots.groupby("landlord_id"):
+        losses, cost = np.stack(portfolio.losses), portfolio.lot_cost.to_numpy(float)
+        savings = losses[:, -1:] - losses[:, :-1]
+        # Any falling prices on the five years' money give a bound: its worth, plus each lot's best profit.
+        prices, bounds = np.ones(5), []
+        for step in range(1, 500):
+            profits = savings - np.outer(cost, prices)
+            bounds.append(prices.sum() * cost.sum() / 10 + profits.max(axis=1).clip(0).sum())
+            demand = np.bincount(profits.argmax(axis=1), cost * (profits.max(axis=1) > 0), minlength=5) / cost.sum()
+            prices = np.minimum.accumulate((prices + (demand - 0.1) * 3 / step).clip(0))
+        ceiling += min(bounds)
+    saved = sum(lot["rent_lost_without_works"] - lot["rent_lost"] for lot in result.to_pylist())
+    assert 0.9 * ceiling <= saved <= ceiling
+
+
 def test_the_programme_finds_the_best_order_of_a_small_portfolio(spark):
     # Four equal flats, and money for one a year. Each brings 10,800 a year and can be done on 1 January.
     free_from = [date(2029, 1, 1), date(2026, 1, 1), date(2028, 1, 1), date(2027, 1, 1)]

@@ -249,6 +249,7 @@ def test_planted_results_head_the_suspects_for_the_right_reason(spark):
     rows = [assessed(f"honest {at}", year, usual[year] * chance.lognormvariate(0, 0.12)) for at, year in years]
     rows += [assessed(f"under_bound {at}", 1980, 329.0) for at in range(80)]
     rows += [assessed("too_good", 1930, 120.0), assessed("mislabelled", 1930, 470.0, label="D")]
+    rows += [assessed("honest, typed tenfold", 2015, 900.0, label="B"), assessed("honest, new and frugal", 2015, 20.0)]
     portal = frame(spark, "dpe_portal", [row | {"portal_row": at} for at, row in enumerate(rows)])
     found = suspects.suspect_certificates(portal).collect()
 
@@ -256,3 +257,4 @@ def test_planted_results_head_the_suspects_for_the_right_reason(spark):
     assert len(planted) == 82
     assert all(row.reason == row.numero_dpe.split()[0] and row.suspicion > 0.5 for row in planted)
     assert sum(row.suspicion > 0.5 for row in found) < len(planted) + 30
+    assert [row.reason for row in found if row.numero_dpe.startswith("honest,")] == [None, None]
