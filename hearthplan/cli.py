@@ -1,4 +1,4 @@
-"""Command line: list the jobs, or run one and show or save its result."""
+"""Command line: list the jobs, describe one, or run one and show or save its result."""
 
 import argparse
 import dataclasses
@@ -27,9 +27,14 @@ def _parse(text: str, kind: Any) -> Any:
     return date.fromisoformat(text) if kind is date else kind(text)
 
 
+def _parameters(job: Callable) -> dict[str, inspect.Parameter]:
+    """The job's parameters after the session and the data folder."""
+    return dict(list(inspect.signature(job).parameters.items())[2:])
+
+
 def job_arguments(job: Callable, settings: Sequence[str]) -> dict[str, Any]:
     """Keyword arguments from settings such as ``share=0.2`` or ``assumptions.rent=20``."""
-    parameters = dict(list(inspect.signature(job).parameters.items())[2:])
+    parameters = _parameters(job)
     arguments: dict[str, Any] = {}
     for setting in settings:
         path, _, text = setting.partition("=")
@@ -51,6 +56,8 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="hearthplan", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="name every job and say what it does")
+    describe = commands.add_parser("describe", help="explain one job and show its parameters")
+    describe.add_argument("job", choices=all_jobs(), metavar="JOB")
     run = commands.add_parser("run", help="run one job")
     run.add_argument("job", choices=all_jobs(), metavar="JOB")
     run.add_argument("settings", nargs="*", metavar="NAME=VALUE", help="a parameter of the job")
@@ -68,6 +75,10 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
 
     job = all_jobs()[options.job]
+    if options.command == "describe":
+        print(inspect.getdoc(job), "", *[f"{name}={it.default}" for name, it in _parameters(job).items()], sep="\n")
+        return
+
     try:
         arguments = job_arguments(job, options.settings)
     except ValueError as problem:

@@ -22,7 +22,11 @@ def _selected(spark: SparkSession, data_dir: str, selection: Selection, assumpti
 def refresh_dashboard(
     spark: SparkSession, data_dir: str, assumptions: Assumptions = STANDARD, output_dir: str | None = None
 ) -> DataFrame:
-    """Write the data of the cards, the bar chart, the priority table and the map in one run."""
+    """Write the data of the cards, the bar chart, the priority table and the map from one scan.
+
+    ``visual`` tells the rows apart. Each has all five key figures, and null in the grouping columns that
+    its visual does not use.
+    """
     return dashboard.refresh(scoring.publish_priority_view(spark, data_dir, assumptions), Warehouse(spark, output_dir))
 
 
@@ -74,7 +78,11 @@ def kpi_mean_score(
 
 
 def slicer_kpi_cube(spark: SparkSession, data_dir: str, assumptions: Assumptions = STANDARD) -> DataFrame:
-    """All five cards, worked out ahead for every single choice, or none, in the two filters."""
+    """Work out the five cards ahead, so that a click on a filter needs no scan.
+
+    One row per label, per department, per pair of them, and overall. The two flags tell a filter that is
+    off from a label or department that is null.
+    """
     return dashboard.slicer_cube(_selected(spark, data_dir, EVERYTHING, assumptions))
 
 
@@ -89,7 +97,11 @@ def count_by_postcode_label(spark: SparkSession, data_dir: str, selection: Selec
 
 
 def postcode_map_bubbles(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
-    """The map's bubbles with their positions, taken from the register of municipalities."""
+    """The map's bubbles: scored dwellings per postcode and label, and where to draw them.
+
+    A postcode lies at the mean centre of its municipalities in the register. One that the register cannot
+    place keeps its row, without a position.
+    """
     communes = read_table(spark, data_dir, "communes")
     return geography.map_bubbles(_selected(spark, data_dir, selection, STANDARD), communes)
 
@@ -112,12 +124,19 @@ def sliced_priority_table(
     selection: Selection = BANNED_IN_INNER_DEPARTMENTS,
     assumptions: Assumptions = STANDARD,
 ) -> DataFrame:
-    """The priority table under a selection, most preserved rent first."""
+    """The priority table under a selection, most preserved rent first.
+
+    One row per municipality, postcode and label. Rents that agree to the cent share a rank.
+    """
     return dashboard.priority_table_by_gain(_selected(spark, data_dir, selection, assumptions))
 
 
 def priority_table_by_score(
     spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING, assumptions: Assumptions = STANDARD
 ) -> DataFrame:
-    """The priority table, best mean score first, beside each row's rank by preserved rent."""
+    """The priority table by return on the works, beside each row's rank by preserved rent.
+
+    The two orders answer different questions: where a euro does most, and where most rent is at stake. Mean
+    scores are compared exactly.
+    """
     return dashboard.priority_table_by_score(_selected(spark, data_dir, selection, assumptions))

@@ -28,7 +28,11 @@ def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def certificate_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Every state that each certificate has had, with the period in which it held."""
+    """Keep a record of what each certificate said and when, so that old reports can be explained.
+
+    One row per state, valid until the next change or withdrawal. Run again on the same ``output_dir``, it
+    fits late messages into the right period.
+    """
     return changes.record_history(read_table(spark, data_dir, "dpe_feed"), Warehouse(spark, output_dir))
 
 
@@ -47,7 +51,11 @@ def key_figures_by_month(
 def snapshot_delta_refresh(
     spark: SparkSession, data_dir: str, assumptions: Assumptions = STANDARD, output_dir: str | None = None
 ) -> DataFrame:
-    """Bring the reporting copy up to date with the feed, and list what changed for the dashboard."""
+    """Apply the change feed to the reporting copy without scoring the whole stock again.
+
+    Returns the dwellings that were added to the dashboard, removed from it or changed, with their scores
+    before and after.
+    """
     loaded, feed = read_tables(spark, data_dir, "dpe_final", "dpe_feed")
     copy = ReportingCopy(Warehouse(spark, output_dir))
     if not copy.exists():
@@ -58,7 +66,11 @@ def snapshot_delta_refresh(
 def stream_load_first_seen(
     spark: SparkSession, data_dir: str, deliveries: int = 2, output_dir: str | None = None
 ) -> DataFrame:
-    """Load imports as they arrive, keeping each id's first row. Returns the rows appended."""
+    """Append arriving imports to the typed table, each id only the first time it is seen.
+
+    Returns the rows appended. If an id's first row is unfit it goes to quarantine, and its later rows are
+    ignored too.
+    """
     imports, loaded = read_tables(spark, data_dir, "dpe_staging", "dpe_final")
     warehouse = Warehouse.starting_from(loaded, output_dir)
     inbox = warehouse.table("inbox/imports", STAGING_SCHEMA)
@@ -68,7 +80,11 @@ def stream_load_first_seen(
 
 
 def stream_upsert_certificates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Keep the typed table current from new, corrected and withdrawn certificates. Returns the table."""
+    """Apply the change feed to the typed table as it arrives, and return the table.
+
+    The change that took effect last wins, in whatever order messages come. Those without an id or with
+    overlong text go to quarantine.
+    """
     warehouse = Warehouse.starting_from(read_table(spark, data_dir, "dpe_final"), output_dir)
     loads.record_changes(_feed(spark, data_dir), warehouse).awaitTermination()
     return loads.rewrite_certificates(warehouse)
@@ -81,7 +97,10 @@ def stream_score_messages(
     assumptions: Assumptions = STANDARD,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Score the certificates in scope as their messages arrive."""
+    """Attach cost, gains and score to each arriving certificate in scope.
+
+    Every correction gets a row of its own, but a message delivered twice gets only one.
+    """
     warehouse = Warehouse(spark, output_dir)
     monitors.score_messages(_feed(spark, data_dir), warehouse, scope, assumptions).awaitTermination()
     return monitors.scored_messages(warehouse).read()
@@ -90,7 +109,11 @@ def stream_score_messages(
 def stream_dashboard_kpis(
     spark: SparkSession, data_dir: str, assumptions: Assumptions = STANDARD, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep live key figures of the feed's certificates through corrections and withdrawals."""
+    """Maintain the five key figures of the feed's certificates per department and label.
+
+    Only each certificate's latest state counts, so a correction moves its amounts and a withdrawal removes
+    them.
+    """
     warehouse = Warehouse(spark, output_dir)
     figures.track_key_figures(_feed(spark, data_dir), warehouse, assumptions).awaitTermination()
     return figures.live_figures(warehouse)
@@ -99,7 +122,11 @@ def stream_dashboard_kpis(
 def stream_weekly_intake(
     spark: SparkSession, data_dir: str, late_after_days: float = 7, output_dir: str | None = None
 ) -> DataFrame:
-    """Count the feed's messages per week and department: on time, F or G, and late."""
+    """Watch the feed's volume and punctuality.
+
+    Per department and week of the change: messages on time, the F and G among them, and those sent more
+    than ``late_after_days`` later. Withdrawals are left out.
+    """
     warehouse = Warehouse(spark, output_dir)
     monitors.count_weekly_intake(_feed(spark, data_dir), warehouse, late_after_days).awaitTermination()
     return monitors.weekly_intake(warehouse).read()
@@ -108,7 +135,11 @@ def stream_weekly_intake(
 def stream_label_alerts(
     spark: SparkSession, data_dir: str, deliveries: int = 2, output_dir: str | None = None
 ) -> DataFrame:
-    """Alert when a correction moves a certificate into, out of or between the banned labels."""
+    """Warn a landlord when a new label changes whether, or until when, a dwelling may be let.
+
+    One row per message that changes a known label from or to F or G. A message older than one already
+    accepted is ignored.
+    """
     feed, loaded = read_tables(spark, data_dir, "dpe_feed", "dpe_final")
     warehouse = Warehouse(spark, output_dir)
     inbox = warehouse.table("inbox/feed", FEED_SCHEMA)
@@ -120,7 +151,11 @@ def stream_label_alerts(
 def stream_works_confirmation(
     spark: SparkSession, data_dir: str, within_days: int = 180, output_dir: str | None = None
 ) -> DataFrame:
-    """Match finished works with the new certificate that follows them, and show those still without one."""
+    """Check that finished works were followed by a new certificate, without which the ban still holds.
+
+    One row per work and certificate that replaced its old one ``within_days``, or one row with nulls while
+    there is none.
+    """
     warehouse = Warehouse(spark, output_dir)
     works = stream_table(spark, data_dir, "renovations", FINISHED_WORKS_SCHEMA)
     confirmations.confirm_works(works, _feed(spark, data_dir), warehouse, within_days).awaitTermination()

@@ -10,19 +10,31 @@ from hearthplan.sources.tables import read_table, read_tables
 
 
 def landlord_portfolio_kpis(spark: SparkSession, data_dir: str, assumptions: Assumptions = STANDARD) -> DataFrame:
-    """The five key figures of each portfolio, and how much of it has a loaded certificate."""
+    """The dashboard's cards for each landlord's own dwellings.
+
+    ``n_matched`` against ``n_owned`` shows how much of the portfolio has a loaded certificate, and so how
+    far the figures can be trusted.
+    """
     return landlords.portfolio_figures(*read_tables(spark, data_dir, "dwellings", "dpe_final"), assumptions)
 
 
 def building_priorities(spark: SparkSession, data_dir: str, assumptions: Assumptions = STANDARD) -> DataFrame:
-    """Each landlord's buildings scored and ranked, since works are ordered by the building."""
+    """Rank each landlord's buildings, which is how works are really ordered.
+
+    A building's score is the weighted gains of its F and G dwellings over their cost. Buildings with
+    nothing to renovate are left out.
+    """
     return landlords.building_priorities(*read_tables(spark, data_dir, "dwellings", "dpe_final"), assumptions)
 
 
 def vacancy_roadmap(
     spark: SparkSession, data_dir: str, day: date = PLANNING_DATE, assumptions: Assumptions = STANDARD
 ) -> DataFrame:
-    """Each landlord's works in order of occupancy, empty G dwellings first."""
+    """Put first the works that disturb no tenant.
+
+    Each landlord's F and G dwellings are numbered by tier and then by score. The tiers are 1, G empty on
+    ``day``; 2, G free within six months; 3, F free before its ban; 4, all others.
+    """
     tables = read_tables(spark, data_dir, "dwellings", "dpe_final", "leases")
     return landlords.vacancy_roadmap(*tables, day, assumptions)
 
@@ -30,25 +42,40 @@ def vacancy_roadmap(
 def stranded_rent_by_month(
     spark: SparkSession, data_dir: str, year: int = LETTING_BANS["G"].year, assumptions: Assumptions = STANDARD
 ) -> DataFrame:
-    """The rent that each landlord lost, month by month, on G dwellings standing empty."""
+    """Show what unrenovated G dwellings already cost their landlords.
+
+    Per landlord and month of ``year``: those that no lease covered for a day or more, the empty days, and
+    the assumed rent for them.
+    """
     tables = read_tables(spark, data_dir, "dwellings", "dpe_final", "leases")
     return landlords.stranded_rent(*tables, year, assumptions)
 
 
 def leases_started_under_ban(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The leases that began on a banned dwelling before any works were finished."""
+    """Find the lettings that may be unlawful.
+
+    One row per lease that began once its dwelling was banned and before any works on it were finished, with
+    the day of any later works.
+    """
     return landlords.leases_under_ban(*read_tables(spark, data_dir, "leases", "dwellings", "dpe_final", "renovations"))
 
 
 def calibrate_works_cost(spark: SparkSession, data_dir: str, assumptions: Assumptions = STANDARD) -> DataFrame:
-    """The works budget restated at the rates found on real invoices."""
+    """Check the assumed cost of works against invoices.
+
+    Per label and building type: the median invoiced rate per m², and the budget at that rate and at the
+    assumed one.
+    """
     return calibration.restated_budget(*read_tables(spark, data_dir, "renovations", "dpe_final"), assumptions)
 
 
 def calibrate_rent(
     spark: SparkSession, data_dir: str, day: date = PLANNING_DATE, assumptions: Assumptions = STANDARD
 ) -> DataFrame:
-    """The preserved rent restated at each postcode's actual rents."""
+    """Check the assumed rent against the leases running on ``day``.
+
+    Per postcode: the rent per m² really paid, and the preserved rent at that rate and at the assumed one.
+    """
     tables = read_tables(spark, data_dir, "leases", "dwellings", "dpe_final")
     return calibration.restated_rent(*tables, day, assumptions)
 
@@ -63,7 +90,11 @@ def calibrated_priorities(
 
 
 def renovation_outcomes(spark: SparkSession, data_dir: str, assumptions: Assumptions = STANDARD) -> DataFrame:
-    """Finished works against the estimates: cost, saving and whether the target was reached."""
+    """Check the estimates against what finished works cost and achieved.
+
+    One row per renovated F or G certificate. Its invoices are added up, and the last consumption measured
+    gives the saving.
+    """
     return works.outcomes(*read_tables(spark, data_dir, "renovations", "dpe_final"), assumptions)
 
 
@@ -74,6 +105,10 @@ def backlog_by_month(
     last_month: date = date(2025, 12, 1),
     assumptions: Assumptions = STANDARD,
 ) -> DataFrame:
-    """Each department's remaining renovations and their budget, month by month."""
+    """Show whether works keep pace with the bans.
+
+    Per department and UTC month: the F and G dwellings renovated for the first time, those still to do, and
+    their cost.
+    """
     tables = read_tables(spark, data_dir, "dpe_final", "renovations")
     return works.backlog(*tables, first_month, last_month, assumptions)

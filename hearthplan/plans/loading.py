@@ -25,10 +25,11 @@ def extract_to_priority_table(
     assumptions: Assumptions = STANDARD,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Run the whole chain, from the raw download to the dashboard's ranked table.
+    """Go from the raw download to the ranked renovation table in one run.
 
-    On the way it writes the quarantine, the typed table and the reporting copy, and publishes the
-    scored view. Each write replaces its table whole, so after a stop the job is simply run again.
+    The rows in scope are staged, reduced to the first of each id, checked and converted. On the way the job
+    writes the quarantine, the typed table and the reporting copy, and publishes the scored view. Each write
+    replaces its table whole, so after a stop the job is simply run again.
     """
     warehouse = Warehouse(spark, output_dir)
     download = cleaning.prune_columns(read_table(spark, data_dir, "dpe_portal"), also=["portal_row"])
@@ -52,7 +53,10 @@ def prune_extract_columns(spark: SparkSession, data_dir: str, renames: Mapping[s
 def prepare_scoped_extract(
     spark: SparkSession, data_dir: str, scope: Scope = PARIS_REGION, output_dir: str | None = None
 ) -> DataFrame:
-    """Write the part of the download that is worth loading, still as text."""
+    """Write the part of the download that is worth loading, still as text.
+
+    Rows are neither merged nor tidied. A source that lacks one of the eleven columns is refused.
+    """
     return loads.write_scoped_extract(read_table(spark, data_dir, "dpe_portal"), Warehouse(spark, output_dir), scope)
 
 
@@ -65,9 +69,11 @@ def _delivered_records(spark: SparkSession, data_dir: str, files: str | None) ->
 def load_staging_text(
     spark: SparkSession, data_dir: str, files: str | None = None, output_dir: str | None = None
 ) -> DataFrame:
-    """Read the delivered extract files into an all-text staging table, setting damaged lines aside.
+    """Stage the delivered files as plain text, so that a bad value cannot stop an import.
 
-    ``files`` is a folder or pattern of semicolon-separated files. Without it, the archived ones are read.
+    Columns are found by their header, and empty fields become null. A line with broken quoting or the wrong
+    number of fields goes to quarantine. ``files`` is a folder or pattern of semicolon-separated files;
+    without it, the archived ones are read.
     """
     return loads.stage_records(_delivered_records(spark, data_dir, files), Warehouse(spark, output_dir))
 
@@ -85,7 +91,11 @@ def load_delivered_files(
 
 
 def number_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Number the staging rows of each id, and flag those that differ from the one a load keeps."""
+    """Show what deduplication would throw away, and whether it matters.
+
+    Every staging row gets its place among the rows of its id, in order of arrival, and a flag if its text
+    differs from the first one's. Rows without an id are numbered together.
+    """
     return cleaning.number_duplicates(read_table(spark, data_dir, "dpe_staging"))
 
 
@@ -95,7 +105,11 @@ def deduplicate_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def convert_to_typed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every staging row with its types, and how many of its values did not survive conversion."""
+    """Every staging row with its types, and how many of its values did not survive conversion.
+
+    Dates are day/month/year, and amounts take a decimal comma or point. Only the form is checked, not
+    whether the value is plausible.
+    """
     return cleaning.convert_counting_losses(read_table(spark, data_dir, "dpe_staging"))
 
 
@@ -120,12 +134,18 @@ def convert_decimal_comma(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_primary_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How staging would break the typed table's key: null, repeated and already loaded ids."""
+    """Count the null, repeated and already loaded ids in staging, as a dry run of a load.
+
+    There is always one row for each of the three faults, and a staging row may show two of them.
+    """
     return constraints.key_violations(*read_tables(spark, data_dir, "dpe_staging", "dpe_final"))
 
 
 def check_text_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much staging text would not fit the typed table's declared lengths."""
+    """Count the staged values that are too long for the typed table, as a dry run of a load.
+
+    One row per text column. Lengths are in code points, spaces included.
+    """
     return constraints.length_violations(read_table(spark, data_dir, "dpe_staging"))
 
 
@@ -156,7 +176,11 @@ def insert_clean_rows(
 
 
 def load_typed_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load the imports into a new typed table: one converted row per id."""
+    """Load the imports into a new typed table: one converted row per id.
+
+    The row that arrived first wins. If it has no id or overlong text it goes to quarantine, and no later
+    row takes its place. The staged copy is dropped once the table is written.
+    """
     return loads.load_table(read_table(spark, data_dir, "dpe_staging"), "import_row", Warehouse(spark, output_dir))
 
 
@@ -178,15 +202,21 @@ def drop_staging(spark: SparkSession, data_dir: str, output_dir: str | None = No
 def append_import_batches(
     spark: SparkSession, data_dir: str, run: str = "initial", output_dir: str | None = None
 ) -> DataFrame:
-    """Append each sound import batch to the typed table and refuse the others whole.
+    """Add each sound import file to the typed table, and hold back the others whole.
 
-    Give every new import its own ``run`` name. Repeating a name resumes that run.
+    One row per file gives the verdict and its grounds: a null id, an id already loaded or overlong text. An
+    id in several sound files is taken from where it came first. Give every new import its own ``run`` name;
+    repeating a name resumes that run.
     """
     imports, loaded = read_tables(spark, data_dir, "dpe_staging", "dpe_final")
     return loads.append_batches(imports, Warehouse.starting_from(loaded, output_dir), run)
 
 
 def merge_staging_into_final(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Upsert the imports into the typed table, so that a reloaded certificate replaces its old row."""
+    """Load the imports over the typed table, letting a certificate that comes again replace its old row.
+
+    Returns the whole new table. ``merge_action`` says whether a row was inserted, updated, imported
+    unchanged or left untouched. Nothing is deleted.
+    """
     imports, loaded = read_tables(spark, data_dir, "dpe_staging", "dpe_final")
     return loads.merge_import(imports, Warehouse.starting_from(loaded, output_dir))

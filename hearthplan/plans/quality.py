@@ -13,42 +13,72 @@ from hearthplan.sources.tables import read_table, read_tables
 
 
 def conversion_failure_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per import batch and column, how many values conversion silently turns into null."""
+    """Find the import files and columns in which conversion loses values.
+
+    Blank values count as missing, not as failed. The commonest failed text usually shows which format to
+    ask the supplier about.
+    """
     return quality.conversion_failures(read_table(spark, data_dir, "dpe_staging"))
 
 
 def conflicting_duplicates(spark: SparkSession, data_dir: str, assumptions: Assumptions = STANDARD) -> DataFrame:
-    """The ids whose staging rows disagree, and how much the choice between them moves the cost."""
+    """Find the ids for which it matters which staging row a load keeps.
+
+    One row per id whose rows differ as text, with the columns concerned and the lowest and highest works
+    cost that they imply.
+    """
     return quality.conflicting_duplicates(read_table(spark, data_dir, "dpe_staging"), assumptions)
 
 
 def load_reconciliation(spark: SparkSession, data_dir: str, scope: Scope = PARIS_REGION) -> DataFrame:
-    """Account for every downloaded row: scored, or lost at which step."""
+    """Explain the gap between the size of the download and the count on the dashboard.
+
+    Per department, each row is booked under the first step that loses it, or as scored. The counts add up
+    to the download.
+    """
     return quality.load_reconciliation(read_table(spark, data_dir, "dpe_portal"), scope)
 
 
 def profile_typed_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Missing values, distinct values and range of each column of the typed table."""
+    """Check a load at a glance: nulls, distinct values, least, median and greatest value of each column.
+
+    All figures are exact. Text is measured by its length, and dates in days since 1970.
+    """
     return quality.profile(read_table(spark, data_dir, "dpe_final"))
 
 
 def label_grid_check(spark: SparkSession, data_dir: str, assumptions: Assumptions = STANDARD) -> DataFrame:
-    """Stated labels against those that consumption earns, and the budget under each."""
+    """Measure how often label and consumption disagree, and what that means for the budget.
+
+    One row per stated label and label earned by the consumption, with the cost of works under each.
+    """
     return quality.label_grid(read_table(spark, data_dir, "dpe_final"), assumptions)
 
 
 def outlier_certificates(spark: SparkSession, data_dir: str, factor: float = 3.0) -> DataFrame:
-    """Areas, consumptions and bills that are extreme for their building type and label."""
+    """Find the amounts that are well-formed but too extreme to trust.
+
+    One row per area, consumption or bill that lies more than ``factor`` interquartile ranges outside the
+    quartiles of its building type and label.
+    """
     return quality.outliers(read_table(spark, data_dir, "dpe_final"), factor)
 
 
 def location_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Certificates that land in the wrong dashboard group because their location contradicts the register."""
+    """Find the certificates that the dashboard files under a wrong or unknown place.
+
+    Postcode, department and municipality are checked against the register in that order, and the first
+    fault is named.
+    """
     return geography.location_faults(*read_tables(spark, data_dir, "dpe_final", "communes"))
 
 
 def resolve_commune_names(spark: SparkSession, data_dir: str, max_edits: int = 2) -> DataFrame:
-    """Map every spelling of a municipality to its code in the register."""
+    """Give every spelling of a municipality its register code, so that reports can group by that.
+
+    One row per name and postcode found. Among the municipalities with that postcode, the one whose name is
+    fewest edits away wins, then the least code. Beyond ``max_edits`` there is no match.
+    """
     return geography.resolve_names(*read_tables(spark, data_dir, "dpe_final", "communes"), max_edits)
 
 

@@ -55,7 +55,11 @@ def priority_score(spark: SparkSession, data_dir: str, assumptions: Assumptions
 def publish_priority_view(
     spark: SparkSession, data_dir: str, assumptions: Assumptions = STANDARD, view: str = catalog.PRIORITY_VIEW
 ) -> DataFrame:
-    """Publish the named view of each dwelling's cost, preserved rent, energy saving and score."""
+    """Give SQL users a named view of what each renovation costs and brings, and of its score.
+
+    It holds the certificates with a positive area and a known consumption, and reads the table anew each
+    time it is queried.
+    """
     return catalog.publish_priority_view(spark, ("parquet", table_path(data_dir, "dpe_final")), view, assumptions)
 
 
@@ -69,36 +73,57 @@ def rescore_with_assumptions(
 def snapshot_priority_view(
     spark: SparkSession, data_dir: str, assumptions: Assumptions = STANDARD, output_dir: str | None = None
 ) -> DataFrame:
-    """Write the reporting copy of the view, and give control totals per department read back from it."""
+    """Write the view to files that a dashboard can import one department at a time.
+
+    Returns each department's key figures as read back from those files, for checking the import against.
+    """
     copy = ReportingCopy(Warehouse(spark, output_dir))
     copy.replace(publish_priority_view(spark, data_dir, assumptions))
     return dashboard.figures_by(copy.read(), DEPARTMENT)
 
 
 def rank_dwellings(spark: SparkSession, data_dir: str, assumptions: Assumptions = STANDARD) -> DataFrame:
-    """Every dwelling's rank by score, in the whole stock and in its department."""
+    """Tell each scored dwelling where it stands, overall and in its department.
+
+    Equal scores share a rank. ``share_below`` is the part of the stock that scores strictly less.
+    """
     return ranking.rank_dwellings(priorities.scored(read_table(spark, data_dir, "dpe_final"), assumptions))
 
 
 def top_dwellings_per_commune(
     spark: SparkSession, data_dir: str, size: int = 10, assumptions: Assumptions = STANDARD
 ) -> DataFrame:
-    """A shortlist of the most urgent dwellings of each municipality."""
+    """A shortlist for each municipality: its ``size`` best-scoring F and G dwellings.
+
+    Equal scores go by id. Namesakes in different departments have separate lists.
+    """
     return ranking.shortlists(read_table(spark, data_dir, "dpe_final"), size, assumptions)
 
 
 def urgency_bonus_inversions(
     spark: SparkSession, data_dir: str, bonuses_pct: Sequence[int] = (100, 150, 200)
 ) -> DataFrame:
-    """How often an F still outranks an already banned G, for several sizes of the urgency bonus."""
+    """Show whether a given urgency bonus is enough to put G before F.
+
+    Per bonus and department: the pairs of an F and a G in which the F scores strictly more, and the G
+    dwellings to which that happens.
+    """
     return ranking.bonus_inversions(read_table(spark, data_dir, "dpe_final"), bonuses_pct)
 
 
 def scenario_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five key figures per department under every stored set of assumptions."""
+    """Show how much the dashboard depends on its assumptions.
+
+    The five key figures per department under every stored scenario. A value that a scenario leaves open
+    takes its default, and works that cost nothing have no score.
+    """
     return scenarios.scenario_figures(*read_tables(spark, data_dir, "dpe_final", "assumption_sets"))
 
 
 def scenario_rank_stability(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each dwelling's rank moves across the stored sets of assumptions."""
+    """Tell the safe priorities from those that owe their place to one set of assumptions.
+
+    Each F and G dwelling gets its best and worst rank over the stored scenarios, and the number in which it
+    makes the top tenth.
+    """
     return scenarios.rank_stability(*read_tables(spark, data_dir, "dpe_final", "assumption_sets"))

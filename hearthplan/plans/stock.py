@@ -22,57 +22,99 @@ def communes_by_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def count_by_commune(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Loaded dwellings per municipality, with its rank, in rank order."""
+    """Loaded dwellings per municipality name, with its rank, in rank order.
+
+    Every certificate counts, scorable or not. Equal counts share a rank.
+    """
     return stock.ranked_communes(read_table(spark, data_dir, "dpe_final"))
 
 
 def letting_ban_exposure(
     spark: SparkSession, data_dir: str, days: Sequence[date] = stock.DEADLINES, assumptions: Assumptions = STANDARD
 ) -> DataFrame:
-    """The dwellings that may not be let at each legal deadline, and the rent at stake."""
+    """Show what the letting bans would cost if nothing were renovated.
+
+    Per department and day: the banned dwellings, those of them whose certificate has also expired, and
+    their yearly rent.
+    """
     return stock.ban_exposure(read_table(spark, data_dir, "dpe_final"), days, assumptions)
 
 
 def certificate_expiry_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
-    """When each department's certificates expire, to plan reassessments."""
+    """Show when reassessments fall due.
+
+    One row per department and month with expiries, with the running count and share. Certificates without
+    an expiry form a month of their own and stay out of both.
+    """
     return stock.expiry_calendar(read_table(spark, data_dir, "dpe_final"))
 
 
 def stock_by_decade_and_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Share of G, consumption and bills by building type and decade of construction."""
+    """Show which kinds of building the problem lies in.
+
+    Per building type and decade built: the share of G, exact median consumption and bill, and consumption
+    weighted by area.
+    """
     return stock.by_decade_and_type(read_table(spark, data_dir, "dpe_final"))
 
 
 def poor_share_by_commune(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of F and G among all certificates, in and around each municipality."""
+    """Find where F and G are common, and not merely where there are many homes.
+
+    One row per municipality of the register, with the share among its own certificates and among those of
+    its neighbourhood. It reads the download, since the typed table lacks the better labels.
+    """
     return geography.poor_shares(*read_tables(spark, data_dir, "dpe_portal", "communes"))
 
 
 def renovation_zones(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Zones of bordering municipalities with more than their share of F and G."""
+    """Outline areas for joint renovation programmes.
+
+    A zone is a connected set of bordering municipalities that each have more than the overall share of F
+    and G. One row per such municipality; the zone is named after its least code.
+    """
     return geography.renovation_zones(*read_tables(spark, data_dir, "dpe_portal", "communes"))
 
 
 def current_certificate_per_home(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each home's latest certificate, so that a home assessed twice is budgeted once."""
+    """Avoid budgeting a home twice because it was assessed twice.
+
+    One row per municipality, street and door, with the certificate issued last. Case and outer spaces are
+    ignored, and an incomplete address counts as a home of its own.
+    """
     return homes.current_certificates(read_table(spark, data_dir, "dpe_portal"))
 
 
 def label_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How labels and consumption move when one certificate replaces another."""
+    """Show what reassessment does to a home's result.
+
+    One row per label before and after a replacement, with the mean time between the two certificates and
+    the mean change in consumption.
+    """
     return homes.label_transitions(read_table(spark, data_dir, "dpe_portal"))
 
 
 def replacement_chains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each certificate traced back through those it replaces to the original."""
+    """Find each certificate's original, and whether it has itself been replaced.
+
+    Links to unknown ids or to oneself are ignored. A certificate whose links end in a loop has no original.
+    """
     return homes.replacement_chains(read_table(spark, data_dir, "dpe_portal"))
 
 
 def same_home_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One identifier for all the certificates of a home."""
+    """Supply the home identifier that the open data lacks.
+
+    Certificates belong together if a chain of replacements and equal addresses connects them. Each gets the
+    least id of its home and the home's number of certificates.
+    """
     return homes.home_clusters(read_table(spark, data_dir, "dpe_portal"))
 
 
 def worksite_clusters(spark: SparkSession, data_dir: str, reach_m: float = 150.0) -> DataFrame:
-    """F and G dwellings that lie close enough together to be tendered as one site."""
+    """Find the F and G dwellings that one contractor could take on as a single site.
+
+    Located certificates belong together if steps of at most ``reach_m`` metres connect them. Each gets the
+    least id of its site, the site's size and its number of G.
+    """
     return homes.worksites(read_table(spark, data_dir, "dpe_portal"), reach_m)

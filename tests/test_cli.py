@@ -17,6 +17,11 @@ def test_every_job_is_listed_with_its_purpose(capsys):
     assert all(purpose.endswith(".") for purpose in listed.values())
 
 
+def test_a_job_is_described_with_its_defaults(capsys):
+    cli.main(["describe", "worksite_clusters"])
+    assert capsys.readouterr().out.endswith("\nreach_m=150.0\n")
+
+
 def test_every_job_needs_only_a_session_and_a_folder():
     for job in all_jobs().values():
         assert list(inspect.signature(job).bind("session", "folder").arguments) == ["spark", "data_dir"]
