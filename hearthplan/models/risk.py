@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from hearthplan.functions.scoring import is_poor
 from hearthplan.loading.cleaning import convert, portal_certificates
 from hearthplan.models.features import BUILDING, building_features, with_building
-from hearthplan.operators.skew import lookup
+from hearthplan.operators.skew import lookup, lookup_small
 from hearthplan.policy import LABELS
 from hearthplan.schema import ID, LABEL, POSTCODE
 from hearthplan.sources.scratch import materialize
 
+_INPUTS = [*BUILDING, POSTCODE]
 # Hashing keeps the model this size however many postcodes, real or mistyped, there are.
 _HASHED_FEATURES = 2**15
 
@@ -28,23 +29,25 @@ def poor_label_risk(portal: DataFrame, dwellings: DataFrame) -> DataFrame:
     """Each dwelling's probability of being F or G, from its type, age, size and postcode.
 
     The model learns only from certificates that no dwelling names, so ``known_poor`` is a fair test.
-    Certificates that look alike to it are merged first, so its many passes run over a small table.
+    Rows that look alike to it are merged first, so that it learns and predicts on small tables.
     """
     labelled = materialize(
         with_building(convert(portal_certificates(portal)))
         .where(F.col(LABEL).isin(*LABELS))
-        .select(ID, *BUILDING, POSTCODE, is_poor().alias("known_poor"))
+        .select(ID, *_INPUTS, is_poor().alias("known_poor"))
     )
     unowned = labelled.join(dwellings.select(ID).distinct(), ID, "anti")
-    training = materialize(unowned.groupBy(*BUILDING, POSTCODE, F.expr("double(known_poor) AS label")).count())
+    training = materialize(unowned.groupBy(*_INPUTS, F.expr("double(known_poor) AS label")).count())
     examples, poor = training.selectExpr("zeroifnull(sum(count))", "zeroifnull(sum(count * label))").first()
 
-    homes = lookup(dwellings, labelled.select(ID, "known_poor"), [ID], "left")
+    described = with_building(dwellings, "surface").withColumnRenamed("code_postal", POSTCODE)
+    homes = lookup(described, labelled.select(ID, "known_poor"), [ID], "left")
     if poor in (0, examples):
         return homes.select("dwelling_id", F.lit((poor + 1) / (examples + 2)).alias("poor_probability"), "known_poor")
 
     # The penalty weighs as much as a few rows, so a postcode stands out only once it has enough of its own.
     learner = LogisticRegression(weightCol="count", regParam=2 / examples, standardization=False, maxIter=25, tol=1e-4)
     model = learner.fit(_with_features(training))
-    judged = model.transform(_with_features(with_building(homes, "surface").withColumnRenamed("code_postal", POSTCODE)))
-    return judged.select("dwelling_id", vector_to_array("probability")[1].alias("poor_probability"), "known_poor")
+    judged = model.transform(_with_features(described.select(*_INPUTS).distinct()))
+    risks = judged.select(*_INPUTS, vector_to_array("probability")[1].alias("poor_probability"))
+    return lookup_small(homes, risks, _INPUTS, nulls_match=True).select("dwelling_id", "poor_probability", "known_poor")

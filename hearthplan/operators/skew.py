@@ -26,7 +26,7 @@ def hot_key_filter(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     Sampling scans ``rows``, so materialize them first if they are costly to compute.
     """
     hot_rows = tuning(rows.sparkSession, HOT_KEY_ROWS)
-    if rows.select().offset(hot_rows - 1).isEmpty():
+    if not _has_rows(rows, hot_rows):
         return None
     if not keys:
         return F.lit(True)
@@ -39,6 +39,11 @@ def hot_key_filter(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     return digest.isin([key.digest for key in hot]) if hot else None
 
 
+def _has_rows(rows: DataFrame, count: int) -> bool:
+    """Whether there are ``count`` rows. Unlike ``isEmpty``, ``take`` reads only as many partitions as it needs."""
+    return bool(rows.select(F.lit(True)).offset(count - 1).take(1))
+
+
 def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on grouping columns, where null is a value like any other. The left keys are kept."""
     renamed = {key: f"_right_{key}" for key in keys}

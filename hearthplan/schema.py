@@ -90,6 +90,7 @@ TEXT_TYPES = dict.fromkeys(CERTIFICATE_COLUMNS, StringType())
 
 TYPED_SCHEMA = layout(CERTIFICATE_TYPES)
 STAGING_SCHEMA = layout(TEXT_TYPES | {"source_file": StringType(), "import_row": LongType()})
+FILE_STAGING_SCHEMA = layout({"file_name": StringType()} | TEXT_TYPES)
 SCORED_SCHEMA = layout(
     {name: CERTIFICATE_TYPES[name] for name in REPORTING_COLUMNS} | dict.fromkeys(FIGURE_COLUMNS, DoubleType())
 )

@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hearthplan.functions.scoring import SCORABLE, formulas
 from hearthplan.policy import STANDARD, Assumptions
-from hearthplan.schema import FIGURE_COLUMNS, REPORTING_COLUMNS, TYPED_SCHEMA
+from hearthplan.schema import FIGURE_COLUMNS, ID, REPORTING_COLUMNS, TYPED_SCHEMA
+from hearthplan.session import shuffle_partitions
+from hearthplan.sources import filesystem
 from hearthplan.sources.tables import empty_table
 
 CERTIFICATES_VIEW = "loaded_certificates"
@@ -19,10 +21,29 @@ def _quoted(name: TableName) -> str:
     return ".".join("`" + part.replace("`", "``") + "`" for part in parts)
 
 
-def create_typed_table(spark: SparkSession, name: str, path: str) -> DataFrame:
-    """Create the empty eleven-column table, stored at ``path``. Fails if the name or path is taken."""
-    empty_table(spark, TYPED_SCHEMA).write.parquet(path)
-    return spark.catalog.createTable(_quoted(name), path=path, source="parquet", schema=TYPED_SCHEMA)
+def create_typed_table(spark: SparkSession, name: str, path: str, buckets: int | None = None) -> DataFrame:
+    """Create the empty eleven-column table, stored at ``path``. Fails if the name or the path is taken.
+
+    It is bucketed by id, by default into as many buckets as there are shuffle partitions. That stands
+    in for a key index: checking new ids against the table does not shuffle it.
+    """
+    if filesystem.exists(spark, path):
+        raise FileExistsError(path)
+    spark.sql(
+        f"CREATE TABLE {_quoted(name)} ({TYPED_SCHEMA.toDDL()}) USING parquet"
+        f" CLUSTERED BY ({ID}) INTO {buckets or shuffle_partitions(spark)} BUCKETS LOCATION {{path}}",
+        path=path,
+    )
+    empty_table(spark, TYPED_SCHEMA).write.insertInto(_quoted(name))
+    return spark.table(_quoted(name))
+
+
+def append_to_table(rows: DataFrame, name: str) -> None:
+    """Append typed rows. For a bucketed table they are first gathered by bucket, so that each gains one file."""
+    details = rows.sparkSession.sql(f"DESCRIBE EXTENDED {_quoted(name)}").collect()
+    buckets = {detail.col_name: detail.data_type for detail in details}.get("Num Buckets")
+    gathered = rows.repartition(int(buckets), ID) if buckets else rows
+    gathered.write.insertInto(_quoted(name))
 
 
 def publish_priority_view(

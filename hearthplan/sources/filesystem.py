@@ -10,6 +10,11 @@ def _locate(spark: SparkSession, path: str):
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    files, located = _locate(spark, path)
+    return files.exists(located)
+
+
 def finished_folders(spark: SparkSession, parent: str) -> list[str]:
     """Sorted names of the subfolders in which a Spark write has completed."""
     files, markers = _locate(spark, f"{parent}/*/_SUCCESS")

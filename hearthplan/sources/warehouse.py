@@ -94,6 +94,9 @@ class TableFolder:
         if not re.fullmatch(_TAG, tag):
             raise ValueError(f"A tag holds only letters, digits, '_' and '-': {tag!r}")
         self.schema = self.schema or rows.schema
+        unfit = [field.name for field in self.schema if (field.name, field.dataType.simpleString()) not in rows.dtypes]
+        if unfit:
+            raise ValueError(f"These columns of {self.path} are missing or of another type: {', '.join(unfit)}")
         earlier = self._writes()
         if tag and any(write.tag == tag for write in earlier):
             return

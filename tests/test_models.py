@@ -189,6 +189,7 @@ def test_a_saved_cost_model_prices_planned_works_despite_wild_invoices(spark, tm
     ]
     for work in finished[::11]:
         work["invoiced_eur"] *= 10
+    finished[1]["surface"] = 1e308
     model, estimates = works.learn_costs(frame(spark, "renovations", finished))
     assert estimates.where("work_id = 0").first().predicted_cost == pytest.approx(10_000, rel=0.03)
 

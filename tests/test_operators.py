@@ -33,6 +33,11 @@ def test_only_keys_with_a_large_share_are_hot(strained):
     assert skew.hot_key_filter(rows, ["key"]) is None
 
 
+def test_a_large_input_is_recognised_from_its_first_partition(strained):
+    unreadable_later = strained.range(4000, numPartitions=40).where("assert_true(id < 100) IS NULL")
+    assert skew.hot_key_filter(unreadable_later, []) is not None
+
+
 def test_a_hot_group_is_spread_over_tasks(strained):
     rows = strained.range(600).selectExpr("if(id % 3 = 0, -1, id) AS group", "id")
     numbered = ordered.accumulate(rows, ["group"], ["id"], place=ordered.position())

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from hearthplan import Assumptions
 from hearthplan.analysis import dashboard, priorities
 from hearthplan.loading import loads
+from hearthplan.loading.constraints import key_violations
 from hearthplan.plans.scoring import publish_priority_view
 from hearthplan.schema import DEPARTMENT, ID, LABEL, RENT, SCORED_SCHEMA, TYPED_SCHEMA
 from hearthplan.sources import catalog
@@ -31,6 +32,11 @@ def test_a_table_is_its_last_replacement_and_the_appends_since(spark, warehouse)
     assert values(warehouse.table("numbers").read(), "id") == [2, 3, 4]
 
 
+def test_rows_that_do_not_fit_the_declared_columns_are_refused(spark, warehouse):
+    with pytest.raises(ValueError, match="annee_construction"):
+        warehouse.certificates.append(frame(spark, "dpe_staging", []))
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, warehouse):
     table = warehouse.table("numbers")
     table.replace(spark.range(2))
@@ -84,6 +90,17 @@ def test_the_view_follows_its_table_and_takes_new_assumptions(spark, tmp_path, p
     assert spark.table(view).columns == SCORED_SCHEMA.names and spark.table(table).inputFiles() == files
 
 
+def test_new_ids_are_checked_without_shuffling_the_catalog_table(strained, tmp_path):
+    catalog.create_typed_table(strained, "bucketed", str(tmp_path / "it's bucketed"))
+    loads.insert_rows(frame(strained, "dpe_final", [certificate(str(at)) for at in range(50)]), "bucketed")
+    assert len(strained.table("bucketed").inputFiles()) == 4
+    check = key_violations(frame(strained, "dpe_final", [certificate("7")]), strained.table("bucketed"))
+    assert physical_plan(check).count("hashpartitioning") == 1
+    assert values(check.where("n_rows > 0"), "violation") == ["already_loaded"]
+    with pytest.raises(FileExistsError):
+        catalog.create_typed_table(strained, "same_place", str(tmp_path / "it's bucketed"), buckets=3)
+
+
 def test_the_view_follows_a_warehouse_table(spark):
     warehouse = Warehouse.starting_from(frame(spark, "dpe_final", [certificate("a")]))
     warehouse.certificates.register("growing")
