@@ -21,7 +21,7 @@ from hearthplan.analysis.priorities import budget_candidates
 from hearthplan.functions.numbers import MONEY, share_of, total
 from hearthplan.functions.scoring import ban_start, is_g
 from hearthplan.operators.greedy import fill_budgets
-from hearthplan.operators.skew import lookup, with_group_figures
+from hearthplan.operators.skew import lookup
 from hearthplan.policy import PLANNING_DATE, STANDARD, Assumptions
 from hearthplan.schema import COST, ID, LABEL, RENT
 from hearthplan.sources.scratch import materialize
@@ -115,17 +115,14 @@ def lots_with_losses(
 def _fund(lots: DataFrame, year: int, terms: ProgrammeTerms) -> DataFrame:
     """The lots that get their money in plan year ``year``, counted from 0."""
     granted = share_of(F.sum("lot_cost") * (year + 1), terms.yearly_share)
-    committed = F.expr("sum(if(funded_in IS NULL, 0, lot_cost))")
-    growth = [f"(losses[{later}] - losses[{year}]) / {later - year}" for later in range(year + 1, terms.years + 1)]
-    waiting = (
-        with_group_figures(lots, ["landlord_id"], (granted - committed).cast(MONEY).alias("budget"))
-        .where(f"funded_in IS NULL AND array_min(slice(losses, {year + 1}, {terms.years})) < losses[{terms.years}]")
-        .selectExpr(
-            "landlord_id",
-            "first_dwelling_id",
-            "lot_cost",
-            "budget",
-            f"array_max(array({', '.join(growth)})) / greatest(double(lot_cost), 0.01D) AS urgency",
-        )
+    committed = F.sum(F.when(F.col("funded_in").isNull(), 0).otherwise(F.col("lot_cost")))
+    budgets = lots.groupBy("landlord_id").agg((granted - committed).cast(MONEY).alias("budget"))
+
+    losses = F.col("losses")
+    worthwhile = F.array_min(F.slice(losses, year + 1, terms.years)) < losses[terms.years]
+    growth = [(losses[later] - losses[year]) / (later - year) for later in range(year + 1, terms.years + 1)]
+    urgency = F.array_max(F.array(*growth)) / F.greatest(F.col("lot_cost").cast("double"), F.lit(0.01))
+    waiting = lots.where(F.col("funded_in").isNull() & worthwhile).select(
+        "landlord_id", "first_dwelling_id", "lot_cost", urgency.alias("urgency")
     )
-    return fill_budgets(waiting, "landlord_id", [F.desc("urgency"), "first_dwelling_id"], "lot_cost", "budget")
+    return fill_budgets(waiting, budgets, "landlord_id", [F.desc("urgency"), "first_dwelling_id"], "lot_cost")

@@ -11,60 +11,70 @@ from hearthplan.operators.skew import hot_key_filter, join_groups
 from hearthplan.sources.scratch import materialize
 
 
-def fill_budgets(items: DataFrame, by: str, order: Order, cost: str, budget: str) -> DataFrame:
+def fill_budgets(items: DataFrame, budgets: DataFrame, by: str, order: Order, cost: str) -> DataFrame:
     """The items each group takes when it goes through them in ``order`` and buys whatever still fits.
 
-    ``cost`` is a non-negative exact amount and ``budget`` repeats the group's budget on each of its
-    rows. The walk is sequential by nature. Ordinary groups stream through a task; a hot group is
-    first worked down across the cluster, in passes that each at least halve what it has left.
+    ``items`` have a non-negative exact ``cost`` and are scanned more than once. ``budgets`` has each
+    group's ``budget``. The walk is sequential by nature. Ordinary groups stream through a task; a
+    hot group is first worked down across the cluster, in passes that each at least halve what it has left.
     """
+    budgets = budgets.select(F.col(by).cast(items.schema[by].dataType), "budget")
     chosen = []
-    items = items.where(F.col(cost) <= F.col(budget))
     while (hot := hot_key_filter(items, [by])) is not None:
-        chosen.append(_walk(items.where(~hot), by, order, cost, budget))
-        taken, items = _spend_half(items.where(hot), by, order, cost, budget)
+        chosen.append(_walk(items.where(~hot), budgets, by, order, cost))
+        taken, items, budgets = _spend_half(items.where(hot), budgets.where(hot), by, order, cost)
         chosen.append(taken)
-    return reduce(DataFrame.unionByName, chosen, _walk(items, by, order, cost, budget)).drop(budget)
+    return reduce(DataFrame.unionByName, chosen, _walk(items, budgets, by, order, cost))
 
 
-def _walk(items: DataFrame, by: str, order: Order, cost: str, budget: str) -> DataFrame:
+def _affordable(items: DataFrame, budgets: DataFrame, by: str, cost: str) -> DataFrame:
+    return join_groups(items, budgets, [by]).where(F.col(cost) <= F.col("budget"))
+
+
+def _walk(items: DataFrame, budgets: DataFrame, by: str, order: Order, cost: str) -> DataFrame:
     def walk(batches):
         current, left = object(), 0
         for batch in batches:
-            groups, budgets, taken = batch[by].to_pylist(), batch[budget], []
-            for row, price in enumerate(batch[cost].to_pylist()):
-                if groups[row] != current:
-                    current, left = groups[row], budgets[row].as_py()
+            taken = []
+            for row, (group, price) in enumerate(zip(batch[by].to_pylist(), batch[cost].to_pylist())):
+                if group != current:
+                    current, left = group, batch["budget"][row].as_py()
                 taken.append(price <= left)
                 if taken[-1]:
                     left -= price
             yield batch.filter(pa.array(taken, pa.bool_()))
 
-    return items.repartition(by).sortWithinPartitions(by, *order).mapInArrow(walk, items.schema)
+    queued = _affordable(items, budgets, by, cost).repartition(by).sortWithinPartitions(by, *order)
+    return queued.mapInArrow(walk, queued.schema).drop("budget")
 
 
-def _spend_half(items: DataFrame, by: str, order: Order, cost: str, budget: str) -> tuple[DataFrame, DataFrame]:
-    """Decide each group's items up to its turning point. Returns those taken and those still open.
+def _spend_half(
+    items: DataFrame, budgets: DataFrame, by: str, order: Order, cost: str
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Decide each hot group's items up to its turning point. Returns those taken, those still open, and the money left.
 
     An item is cheap if it costs at most half the budget. Until a cheap item fails to fit or a dear
     one does fit, exactly the cheap ones are bought, so a running total tells what is left at every
     item. Either event is the turning point, and leaves less than half the budget.
+
+    Both broadcasts hold one row per hot group, of which there are at most two per shuffle partition.
     """
-    price, available, spent = F.col(cost), F.col(budget), F.col("_spent")
+    price, available, spent = F.col(cost), F.col("budget"), F.col("_spent")
     cheap = price * 2 <= available
     cheap_total = running_total(F.when(cheap, price).otherwise(0))
-    scanned = materialize(accumulate(items, [by], order, _place=position(), _spent=cheap_total))
+    affordable = _affordable(items, F.broadcast(budgets), by, cost)
+    scanned = materialize(accumulate(affordable, [by], order, _place=position(), _spent=cheap_total))
 
     turns = scanned.where(F.when(cheap, spent > available).otherwise(spent + price <= available))
     left_after = available - spent + F.when(cheap, price).otherwise(-price)
-    # One row per hot group, of which there are no more than shuffle partitions.
     first_turns = turns.groupBy(by).agg(
         F.min("_place").alias("_turn"),
-        F.min_by(left_after, "_place").cast(items.schema[budget].dataType).alias("_left"),
+        F.min_by(left_after, "_place").cast(budgets.schema["budget"].dataType).alias("_left"),
     )
     judged = join_groups(scanned, F.broadcast(first_turns), [by], "left")
 
     place, turn = F.col("_place"), F.col("_turn")
     taken = judged.where(F.when(cheap, turn.isNull() | (place < turn)).otherwise(place == turn))
-    still_open = judged.where((place > turn) & (price <= F.col("_left"))).withColumn(budget, F.col("_left"))
-    return taken.select(*items.columns), still_open.select(*items.columns)
+    still_open = judged.where((place > turn) & (price <= F.col("_left")))
+    money_left = first_turns.select(by, F.col("_left").alias("budget"))
+    return taken.select(*items.columns), still_open.select(*items.columns), money_left

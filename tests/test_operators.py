@@ -142,7 +142,8 @@ def test_salted_join_meets_every_pair_once(strained):
 
 def test_budgets_pass_over_what_no_longer_fits(either_spark):
     rows = skewed_rows(9, count=300)
-    items = skewed_frame(either_spark, rows).withColumn("budget", F.lit(113).cast("long"))
+    items = skewed_frame(either_spark, rows)
+    budgets = items.select("group", F.lit(113).alias("budget")).distinct()
     expected = []
     for members in by_group(rows).values():
         left = 113
@@ -150,7 +151,7 @@ def test_budgets_pass_over_what_no_longer_fits(either_spark):
             if cost <= left:
                 left -= cost
                 expected.append(key)
-    assert values(greedy.fill_budgets(items, "group", ["key"], "amount", "budget"), "key") == sorted(expected)
+    assert values(greedy.fill_budgets(items, budgets, "group", ["key"], "amount"), "key") == sorted(expected)
 
 
 def merged_sets(nodes, links):
