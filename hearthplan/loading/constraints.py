@@ -21,12 +21,12 @@ def with_rejection_reason(rows: DataFrame) -> DataFrame:
     return rows.withColumn("reason", F.when(F.col(ID).isNull(), "null_id").when(too_long(), "too_long"))
 
 
-def accepted(judged: DataFrame) -> DataFrame:
-    return judged.where("reason IS NULL").drop("reason")
+def accepted(checked: DataFrame) -> DataFrame:
+    return checked.where("reason IS NULL").drop("reason")
 
 
-def rejected(judged: DataFrame) -> DataFrame:
-    return judged.where("reason IS NOT NULL")
+def rejected(checked: DataFrame) -> DataFrame:
+    return checked.where("reason IS NOT NULL")
 
 
 def key_violations(rows: DataFrame, loaded: DataFrame) -> DataFrame:

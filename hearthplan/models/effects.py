@@ -19,15 +19,18 @@ _INTERCEPT = ("intercept", "null")
 _LN_AREA = ("ln_area", "null")
 
 
-def effects(portal: DataFrame, penalty: float = 0.001) -> DataFrame:
+def effects(portal: DataFrame, penalty: float = 0.001, max_levels: int = 1_000_000) -> DataFrame:
     """Ridge coefficients of ln(consumption) on ln(area) and on each building type, energy and insulation.
 
     They minimise the mean squared error plus ``penalty`` times their sum of squares, the intercept
     aside. Every value has a coefficient, null included. Only the model itself, one row per
-    coefficient, leaves the executors.
+    coefficient, leaves the executors. Factors with more than ``max_levels`` values are free text
+    rather than categories, and are refused.
     """
     examples = materialize(_stand_ins(portal))
     levels = examples.unpivot("weight", FACTORS, "factor", "level").groupBy("factor", "level").sum("weight")
+    if levels.count() > max_levels:
+        raise ValueError(f"{', '.join(FACTORS)} have more than {max_levels} different values")
     counts = {(factor, level): round(weight) for factor, level, weight in sorted(levels.collect())}
 
     rows = []

@@ -48,6 +48,6 @@ def poor_label_risk(portal: DataFrame, dwellings: DataFrame) -> DataFrame:
     # The penalty weighs as much as a few rows, so a postcode stands out only once it has enough of its own.
     learner = LogisticRegression(weightCol="count", regParam=2 / examples, standardization=False, maxIter=25, tol=1e-4)
     model = learner.fit(_with_features(training))
-    judged = model.transform(_with_features(described.select(*_INPUTS).distinct()))
-    risks = judged.select(*_INPUTS, vector_to_array("probability")[1].alias("poor_probability"))
+    rated = model.transform(_with_features(described.select(*_INPUTS).distinct()))
+    risks = rated.select(*_INPUTS, vector_to_array("probability")[1].alias("poor_probability"))
     return lookup_small(homes, risks, _INPUTS, nulls_match=True).select("dwelling_id", "poor_probability", "known_poor")

@@ -71,10 +71,10 @@ def _spend_half(
         F.min("_place").alias("_turn"),
         F.min_by(left_after, "_place").cast(budgets.schema["budget"].dataType).alias("_left"),
     )
-    judged = join_groups(scanned, F.broadcast(first_turns), [by], "left")
+    decided = join_groups(scanned, F.broadcast(first_turns), [by], "left")
 
     place, turn = F.col("_place"), F.col("_turn")
-    taken = judged.where(F.when(cheap, turn.isNull() | (place < turn)).otherwise(place == turn))
-    still_open = judged.where((place > turn) & (price <= F.col("_left")))
+    taken = decided.where(F.when(cheap, turn.isNull() | (place < turn)).otherwise(place == turn))
+    still_open = decided.where((place > turn) & (price <= F.col("_left")))
     money_left = first_turns.select(by, F.col("_left").alias("budget"))
     return taken.select(*items.columns), still_open.select(*items.columns), money_left

@@ -170,8 +170,8 @@ def insert_clean_rows(
     table = table or _unused_table_name()
     if not spark.catalog.tableExists(table):
         create_typed_table(spark, data_dir, table, output_dir)
-    judged = loads.judge_first_occurrences(read_table(spark, data_dir, "dpe_staging"), "import_row")
-    loads.insert_rows(loads.typed_rows(judged).join(spark.table(table), ID, "anti"), table)
+    checked = loads.check_first_occurrences(read_table(spark, data_dir, "dpe_staging"), "import_row")
+    loads.insert_rows(loads.typed_rows(checked).join(spark.table(table), ID, "anti"), table)
     return spark.table(table)
 
 

@@ -32,14 +32,19 @@ def replay_in_order(
     ``deliveries`` of about equal size. After each one, ``start`` resumes the job from its checkpoint
     and the job catches up.
     """
-    pending = archive.withColumn("_arrival", arrival)
-    delivered = inbox.read().agg(F.max(arrival)).first()[0] if inbox.exists() else None
-    if delivered is not None:
-        pending = pending.where(F.col("_arrival") > delivered)
-
+    pending = _undelivered(archive.select(*inbox.schema.names), arrival, inbox).withColumn("_arrival", arrival)
     fractions = [step / deliveries for step in range(1, deliveries)]
     cuts = pending.approxQuantile("_arrival", fractions, 0.01) if fractions else []
     for cut in [*cuts, math.inf]:
-        inbox.append(pending.where(F.col("_arrival") <= cut).select(*inbox.schema.names))
+        inbox.append(pending.where(F.col("_arrival") <= cut).drop("_arrival"))
         start(read_arrivals(inbox.spark, inbox.path, inbox.schema)).awaitTermination()
         pending = pending.where(F.col("_arrival") > cut)
+
+
+def _undelivered(archive: DataFrame, arrival: Column, inbox: TableFolder) -> DataFrame:
+    """The rows that came after the last one delivered, or at the same moment without being delivered."""
+    last = inbox.read().agg(F.max(arrival)).first()[0] if inbox.exists() else None
+    if last is None:
+        return archive
+    stragglers = archive.where(arrival == last).exceptAll(inbox.read().where(arrival == last))
+    return archive.where(arrival > last).union(stragglers)

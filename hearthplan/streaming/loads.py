@@ -29,9 +29,9 @@ def load_first_seen(imports: DataFrame, warehouse: Warehouse, every: str | None
     def handle(batch: DataFrame, tag: str) -> None:
         seen = named_in(table.read().select(ID).union(quarantine.read().select(ID)), batch)
         unseen = first_occurrences(batch.where(has_id), "import_row").join(seen, ID, "anti")
-        judged = materialize(with_rejection_reason(unseen.unionByName(batch.where(~has_id))))
-        quarantine.append(rejected(judged), tag)
-        table.append(typed_rows(judged), tag)
+        checked = materialize(with_rejection_reason(unseen.unionByName(batch.where(~has_id))))
+        quarantine.append(rejected(checked), tag)
+        table.append(typed_rows(checked), tag)
 
     return each_batch(imports, handle, warehouse, _FIRST_SEEN, every)
 
@@ -56,9 +56,9 @@ def record_changes(feed: DataFrame, warehouse: Warehouse, every: str | None = No
     quarantine = warehouse.table("rejected_messages")
 
     def handle(batch: DataFrame, tag: str) -> None:
-        judged = with_rejection_reason(batch)
-        quarantine.append(rejected(judged), tag)
-        changes.record(accepted(judged), tag)
+        checked = with_rejection_reason(batch)
+        quarantine.append(rejected(checked), tag)
+        changes.record(accepted(checked), tag)
 
     return each_batch(feed, handle, warehouse, "changes", every)
 

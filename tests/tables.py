@@ -145,7 +145,7 @@ def write_tables(folder, **tables):
 
 
 class OddTables:
-    """Tables full of nulls, near-equal text, ties, repeats and dead references, each with a dominant key."""
+    """Tables full of nulls, near-equal text, ties, repeats and dead links, each with a dominant key."""
 
     IDS = [f"D{number:03}" for number in range(150)] + ["d001", "D001 ", "", "EN ATTENTE", "￮", "𝒟" * 50]
     NEW_IDS = [f"N{number:03}" for number in range(90)]

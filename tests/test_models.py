@@ -8,7 +8,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from hearthplan.models import consumption, linkage, risk, segments, suspects, works
+from hearthplan.models import consumption, effects, linkage, risk, segments, suspects, works
 from hearthplan.plans.common_sql import CERTIFICATES, LABELLED, converted
 from hearthplan.sources.warehouse import Warehouse
 from tests.support import assert_same_rows, run_sql, values
@@ -108,6 +108,12 @@ def test_effects_equal_the_closed_form_of_ridge_regression(result, data_dir):
     assert {(factor, value): tuple(rest) for factor, value, *rest in map(dict.values, result.to_pylist())} == expected
 
 
+def test_factors_that_are_free_text_are_refused(spark):
+    rows = [text_certificate(str(at), portal_row=at, isolation_murs=f"remark {at}") for at in range(9)]
+    with pytest.raises(ValueError, match="more than 8"):
+        effects.effects(frame(spark, "dpe_portal", rows), max_levels=8)
+
+
 def _least_absolute_error(x, y):
     """A best line passes through some point, and from there its slope is a weighted median."""
     best = np.abs(y - np.median(y)).mean()
@@ -203,12 +209,12 @@ def test_a_dwellings_own_label_does_not_inform_its_risk(spark):
     others = [text_certificate(str(at), label="GC"[at % 2], year=["1930", "2010"][at % 2]) for at in range(40)]
     dwellings = frame(spark, "dwellings", [{"dwelling_id": 1, "numero_dpe": "own", "annee_construction": 1930}])
 
-    def judged(own_label):
+    def rated(own_label):
         rows = [*others, text_certificate("own", label=own_label)]
         portal = frame(spark, "dpe_portal", [row | {"portal_row": at} for at, row in enumerate(rows)])
         return risk.poor_label_risk(portal, dwellings).first()
 
-    if_poor, if_fair = judged("G"), judged("A")
+    if_poor, if_fair = rated("G"), rated("A")
     assert (if_poor.known_poor, if_fair.known_poor) == (True, False)
     assert if_poor.poor_probability == pytest.approx(if_fair.poor_probability) and if_poor.poor_probability > 0.8
 

@@ -50,6 +50,14 @@ def test_batch_boundaries_and_stops_do_not_change_the_result(spark, warehouse, t
     assert_same_rows(result, run_sql(statement_of(job), data_dir))
 
 
+def test_a_resumed_replay_takes_a_message_sent_at_the_same_moment_as_its_last(spark, warehouse, tmp_path):
+    data_dir = write_tables(tmp_path, dpe_feed=[message(1, "a", 0, label="G")])
+    catch_up = partial(feed.stream_label_alerts, spark, data_dir, deliveries=1, output_dir=warehouse.folder)
+    assert catch_up().isEmpty()
+    pq.write_table(arrow_table("dpe_feed", [message(2, "a", 0, label="C")]), tmp_path / "dpe_feed.parquet" / "later")
+    assert values(catch_up(), "label_before", "label_after") == [("G", "C")]
+
+
 def test_unfit_rows_are_quarantined_with_their_reason(spark, warehouse, tmp_path):
     data_dir = write_tables(
         tmp_path,
