@@ -33,11 +33,11 @@ def refresh_reporting_copy(copy: ReportingCopy, feed: DataFrame, assumptions: As
     """
     shown = F.struct(*SCORED_SCHEMA.names)
     latest = with_figures(latest_messages(accepted(with_rejection_reason(feed))), assumptions)
-    after = latest.select(ID, F.when(~F.col("withdrawn") & is_scorable(), shown).alias("after"))
+    after = materialize(latest.select(ID, F.when(~F.col("withdrawn") & is_scorable(), shown).alias("after")))
     current = copy.read()
-    changes = materialize(
-        after.join(current.select(ID, shown.alias("before")), ID, "left").where("NOT before <=> after")
-    )
+    # Spark can broadcast a small feed to this join, but not to the outer join that follows.
+    before = current.join(after.select(ID), ID, "semi").select(ID, shown.alias("before"))
+    changes = materialize(after.join(before, ID, "left").where("NOT before <=> after"))
     if not changes.isEmpty():
         rewritten = changes.where("after IS NOT NULL").select("after.*")
         copy.replace(current.join(changes.select(ID), ID, "anti").unionByName(rewritten))
