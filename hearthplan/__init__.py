@@ -1,5 +1,5 @@
 """Spark jobs that decide which energy-inefficient homes to renovate first."""
 
-from hearthplan.policy import Assumptions, Scope
+from hearthplan.policy import Assumptions, Budget, Scope
 
-__all__ = ["Assumptions", "Scope"]
+__all__ = ["Assumptions", "Budget", "Scope"]

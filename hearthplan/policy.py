@@ -1,9 +1,10 @@
-"""Business rules, each stated once: model assumptions, scope, label grid and letting bans."""
+"""Business rules, each stated once: model assumptions, scope, budget, label grid and letting bans."""
 
 import math
 from collections.abc import Sequence
 from dataclasses import astuple, dataclass
 from datetime import date
+from decimal import Decimal
 
 LABELS = ("A", "B", "C", "D", "E", "F", "G")
 POOR_LABELS = ("F", "G")
@@ -44,5 +45,19 @@ class Scope:
     departments: Sequence[str] = ("75", "77", "78", "91", "92", "93", "94", "95")
 
 
+@dataclass(frozen=True)
+class Budget:
+    """The money for works: an amount in ``euros`` if one is given, otherwise a ``share`` of the cost of them all."""
+
+    share: float = 0.1
+    euros: float | None = None
+
+    def amount(self, whole_cost: Decimal | None) -> Decimal:
+        """The budget in whole cents, given the cost of all the works."""
+        exact = (whole_cost or 0) * Decimal(str(self.share)) if self.euros is None else Decimal(str(self.euros))
+        return Decimal(math.floor(exact * 100)).scaleb(-2)
+
+
 STANDARD = Assumptions()
 PARIS_REGION = Scope()
+ONE_TENTH = Budget()

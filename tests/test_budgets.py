@@ -9,6 +9,7 @@ from decimal import Decimal
 import numpy as np
 import pytest
 
+from hearthplan import Budget
 from hearthplan.analysis import budgets
 from hearthplan.analysis.programme import ProgrammeTerms, lots_with_losses, works_programme
 from hearthplan.operators.knapsack import best_within_budget
@@ -73,10 +74,13 @@ def test_knapsack_is_within_one_percent_where_value_for_money_misleads(spark, it
     assert sum(items[item][0] for item in picked) >= 0.99 * greatest_value(items, budget)
 
 
-@pytest.mark.parametrize(("share", "taken"), [(0.0, 0), (0.29999, 2), (0.3, 3), (1.0, 10)])
-def test_a_budget_is_met_to_the_cent(spark, share, taken):
+@pytest.mark.parametrize(
+    ("budget", "taken"),
+    [(Budget(0.0), 0), (Budget(0.29999), 2), (Budget(0.3), 3), (Budget(1.0), 10), (Budget(euros=0.7), 7)],
+)
+def test_a_budget_is_met_to_the_cent(spark, budget, taken):
     stock = frame(spark, "dpe_final", [certificate(str(at), label="F", area=0.0002) for at in range(10)])
-    assert values(budgets.select_by_score(stock, share), "numero_dpe") == [str(at) for at in range(taken)]
+    assert values(budgets.select_by_score(stock, budget), "numero_dpe") == [str(at) for at in range(taken)]
 
 
 @on_all_tables

@@ -5,7 +5,7 @@ from datetime import date
 
 import pytest
 
-from hearthplan import Assumptions, Scope, cli
+from hearthplan import Assumptions, Budget, Scope, cli
 from hearthplan.analysis.dashboard import Selection
 from hearthplan.jobs import all_jobs
 
@@ -35,6 +35,7 @@ def test_every_job_needs_only_a_session_and_a_folder():
             ["assumptions.rent=20", "assumptions.price=0.2", "scope.departments=02,2A"],
             {"assumptions": Assumptions(rent=20, price=0.2), "scope": Scope(departments=("02", "2A"))},
         ),
+        ("budget_max_dwellings", ["budget.euros=5e6"], {"budget": Budget(euros=5_000_000)}),
         ("load_typed_table", ["output_dir=out"], {"output_dir": "out"}),
         ("letting_ban_exposure", ["days=2030-06-01"], {"days": (date(2030, 6, 1),)}),
         ("sliced_priority_table", ["selection.departments="], {"selection": Selection(labels=("G",))}),
@@ -45,10 +46,10 @@ def test_settings_become_typed_arguments(job, settings, arguments):
     assert cli.job_arguments(all_jobs()[job], settings) == arguments
 
 
-@pytest.mark.parametrize("setting", ["budget=1", "share=much", "assumptions=1", "assumptions.tax=1", "share.x=1"])
+@pytest.mark.parametrize("setting", ["money=1", "share=much", "assumptions=1", "assumptions.tax=1", "share.x=1"])
 def test_a_bad_setting_is_explained_before_spark_starts(setting, capsys):
     with pytest.raises(SystemExit):
-        cli.main(["run", "budget_max_dwellings", setting, "--data", "unread"])
+        cli.main(["run", "landlord_budget_plans", setting, "--data", "unread"])
     assert "error:" in capsys.readouterr().err
 
 
