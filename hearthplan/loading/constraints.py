@@ -26,7 +26,8 @@ def accepted(checked: DataFrame) -> DataFrame:
 
 
 def rejected(checked: DataFrame) -> DataFrame:
-    return checked.where("reason IS NOT NULL")
+    """The rows for quarantine, evened out so that a few from every task do not each become a file."""
+    return checked.where("reason IS NOT NULL").hint("rebalance")
 
 
 def key_violations(rows: DataFrame, loaded: DataFrame) -> DataFrame:
