@@ -8,8 +8,10 @@ HOT_KEY_ROWS = "spark.hearthplan.hotKeyRows"
 TASK_EDGES = "spark.hearthplan.taskEdges"
 # A lookup table is broadcast whole only if it is measured to be no larger than this.
 BROADCAST_BYTES = "spark.hearthplan.broadcastBytes"
+# A streamed table is read in batches of up to this many bytes for each shuffle partition.
+BATCH_BYTES = "spark.hearthplan.batchBytesPerPartition"
 
-_TUNING_DEFAULTS = {HOT_KEY_ROWS: 50_000, TASK_EDGES: 250_000, BROADCAST_BYTES: 64 * 1024 * 1024}
+_TUNING_DEFAULTS = {HOT_KEY_ROWS: 50_000, TASK_EDGES: 250_000, BROADCAST_BYTES: 64 * 2**20, BATCH_BYTES: 128 * 2**20}
 
 _RECOMMENDED = {
     "spark.ui.enabled": "false",

@@ -4,9 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hearthplan.session import shuffle_partitions
-
-_BATCH_BYTES_PER_PARTITION = 128 * 1024 * 1024
+from hearthplan.session import BATCH_BYTES, shuffle_partitions, tuning
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -23,7 +21,7 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, schema: StructType) -> DataFrame:
     """Stream the table's files, present and future, in batches sized to the cluster and in no set order."""
-    batch_bytes = shuffle_partitions(spark) * _BATCH_BYTES_PER_PARTITION
+    batch_bytes = shuffle_partitions(spark) * tuning(spark, BATCH_BYTES)
     # A stream takes a plain path for a folder. In braces it is a pattern, which matches a file too.
     pattern = table_path(data_dir, "{" + name + "}")
     return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(pattern)

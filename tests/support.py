@@ -22,6 +22,7 @@ AS_IF_HUGE = {
     session.HOT_KEY_ROWS: "12",
     session.TASK_EDGES: "6",
     session.BROADCAST_BYTES: "0",
+    session.BATCH_BYTES: "1",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.shuffle.partitions": "4",

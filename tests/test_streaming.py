@@ -8,7 +8,8 @@ import pytest
 from hearthplan.plans import feed
 from hearthplan.schema import FEED_SCHEMA, ID
 from hearthplan.sources.arrivals import read_arrivals
-from hearthplan.streaming import figures
+from hearthplan.sources.warehouse import Warehouse
+from hearthplan.streaming import figures, monitors
 from hearthplan.streaming.batches import LatestPerCertificate
 from tests.support import assert_same_rows, run_sql, statement_of, stopped_at, values
 from tests.tables import OddTables, arrow_table, frame, message, write_tables
@@ -50,6 +51,13 @@ def test_batch_boundaries_and_stops_do_not_change_the_result(spark, warehouse, t
     assert_same_rows(result, run_sql(statement_of(job), data_dir))
 
 
+def test_a_backlog_is_worked_off_in_batches_of_limited_size(strained, tmp_path):
+    data_dir = write_tables(tmp_path, dpe_feed=[message(1, "a", 0), message(1, "a", 0), message(2, "b", 0)])
+    warehouse = Warehouse(strained)
+    assert values(feed.stream_score_messages(strained, data_dir, output_dir=warehouse.folder), "message_id") == [1, 2]
+    assert len(monitors.scored_messages(warehouse).folders()) == 2
+
+
 def test_a_resumed_replay_takes_a_message_sent_at_the_same_moment_as_its_last(spark, warehouse, tmp_path):
     data_dir = write_tables(tmp_path, dpe_feed=[message(1, "a", 0, label="G")])
     catch_up = partial(feed.stream_label_alerts, spark, data_dir, deliveries=1, output_dir=warehouse.folder)
