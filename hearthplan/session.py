@@ -1,5 +1,8 @@
 """A session with the settings the jobs run best under, and the library's own tuning settings."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 # A key with fewer rows than this is never spread over several tasks.
@@ -38,3 +41,14 @@ def tuning(spark: SparkSession, setting: str) -> int:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+@contextmanager
+def overridden(spark: SparkSession, setting: str, value: str) -> Iterator[None]:
+    """Change one of Spark's settings for a block. A stream started in it keeps the value."""
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)

@@ -12,6 +12,7 @@ from hearthplan.functions.scoring import is_poor
 from hearthplan.loading.cleaning import keep_scope
 from hearthplan.policy import PARIS_REGION, STANDARD, Assumptions, Scope
 from hearthplan.schema import DEPARTMENT, FIGURE_COLUMNS, ID, LABEL, feed_columns, layout
+from hearthplan.session import overridden
 from hearthplan.sources.warehouse import TableFolder, Warehouse
 from hearthplan.streaming.batches import each_batch
 
@@ -89,7 +90,9 @@ def count_weekly_intake(
         table.replace(batch)
         table.prune(keep=2)
 
-    return each_batch(counts, handle, warehouse, "weekly_intake", every, output_mode="complete")
+    # Old message ids can be forgotten with the next data, rather than in an extra batch after each one.
+    with overridden(feed.sparkSession, "spark.sql.streaming.noDataMicroBatches.enabled", "false"):
+        return each_batch(counts, handle, warehouse, "weekly_intake", every, output_mode="complete")
 
 
 def _once_each(messages: DataFrame, remember: str) -> DataFrame:
