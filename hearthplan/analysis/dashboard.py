@@ -112,10 +112,18 @@ def visuals(scored: DataFrame) -> DataFrame:
 
 def refresh(scored: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Write one Parquet table per visual and return their rows. They are published in one write, so they agree."""
-    figures = visuals(scored)
-    tables = warehouse.table("dashboard")
-    tables.replace(figures, partition_by=["visual"])
-    return tables.read().select(*figures.columns)
+    warehouse.table("dashboard").replace(visuals(scored), partition_by=["visual"])
+    return read_visuals(warehouse)
+
+
+def is_written(warehouse: Warehouse) -> bool:
+    return warehouse.table("dashboard").exists()
+
+
+def read_visuals(warehouse: Warehouse) -> DataFrame:
+    """The rows that the last :func:`refresh` wrote."""
+    rows = warehouse.table("dashboard").read()
+    return rows.select("visual", *rows.drop("visual").columns)
 
 
 def read_visual(warehouse: Warehouse, visual: str) -> DataFrame:

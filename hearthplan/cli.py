@@ -11,6 +11,7 @@ from typing import Any, get_args, get_origin, get_type_hints
 from hearthplan.jobs import all_jobs
 from hearthplan.session import build_session
 from hearthplan.sources.scratch import temporary_scratch
+from hearthplan.sources.tables import Inputs
 
 
 def _parse(text: str, kind: Any) -> Any:
@@ -24,6 +25,10 @@ def _parse(text: str, kind: Any) -> Any:
         return dict(part.split(":", 1) for part in text.split(","))
     if dataclasses.is_dataclass(kind):
         raise ValueError(f"Set one field at a time: {', '.join(get_type_hints(kind))}")
+    if kind is bool:
+        if text.lower() not in ("true", "false"):
+            raise ValueError(f"Expected true or false: {text!r}")
+        return text.lower() == "true"
     return date.fromisoformat(text) if kind is date else kind(text)
 
 
@@ -62,6 +67,10 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=all_jobs(), metavar="JOB")
     run.add_argument("settings", nargs="*", metavar="NAME=VALUE", help="a parameter of the job")
     run.add_argument("--data", required=True, help="folder of the input tables")
+    run.add_argument("--warehouse", help="take the typed table from this output_dir of an earlier job")
+    run.add_argument("--table", help="take the typed table from this catalog table")
+    run.add_argument("--view", help="let a dashboard job read this scored view")
+    run.add_argument("--copy", help="let a dashboard job read the reporting copy in this output_dir")
     run.add_argument("--save", help="new folder for the result as Parquet; without it, the first rows are shown")
     return parser
 
@@ -81,11 +90,14 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     try:
         arguments = job_arguments(job, options.settings)
-    except ValueError as problem:
+    except (ValueError, LookupError) as problem:
         parser.error(str(problem))
+    if "output_dir" in _parameters(job) and not arguments.get("output_dir"):
+        parser.error(f"{options.job} writes tables. Say where with output_dir=FOLDER")
+    inputs = Inputs(options.data, options.warehouse, options.table, options.view, options.copy)
     spark = build_session()
     with temporary_scratch(spark):
-        result = job(spark, options.data, **arguments)
+        result = job(spark, inputs, **arguments)
         if options.save:
             result.write.parquet(options.save)
         else:

@@ -7,9 +7,9 @@ from hearthplan.analysis.priorities import with_figures
 from hearthplan.functions.scoring import is_scorable
 from hearthplan.loading.constraints import accepted, with_rejection_reason
 from hearthplan.operators.ordered import accumulate, first_row, next_value
-from hearthplan.operators.skew import lookup
+from hearthplan.operators.skew import lookup, sieve
 from hearthplan.policy import STANDARD, Assumptions
-from hearthplan.schema import AREA, CERTIFICATE_COLUMNS, CONSUMPTION, ID, LABEL, SCORE, SCORED_SCHEMA
+from hearthplan.schema import AREA, CONSUMPTION, ID, LABEL, SCORE, SCORED_SCHEMA
 from hearthplan.sources.reporting_copy import ReportingCopy
 from hearthplan.sources.scratch import materialize
 from hearthplan.sources.warehouse import Warehouse
@@ -20,27 +20,18 @@ def latest_messages(messages: DataFrame) -> DataFrame:
     return first_row(messages, [ID], [F.desc("changed_at"), F.desc("message_id")])
 
 
-def apply_messages(certificates: DataFrame, latest: DataFrame) -> DataFrame:
-    """The typed table after one message per id has replaced, added or withdrawn its row."""
-    untouched = certificates.join(latest, ID, "anti")
-    return untouched.unionByName(latest.where("NOT withdrawn").select(*CERTIFICATE_COLUMNS))
-
-
 def refresh_reporting_copy(copy: ReportingCopy, feed: DataFrame, assumptions: Assumptions = STANDARD) -> DataFrame:
     """Apply the feed to the reporting copy, and list the dwellings added, removed or changed.
 
-    Only the certificates named in the feed are scored again. If none differs, nothing is written.
+    Only the certificates named in the feed are scored again, and only the departments in which one
+    differs are written.
     """
     shown = F.struct(*SCORED_SCHEMA.names)
     latest = with_figures(latest_messages(accepted(with_rejection_reason(feed))), assumptions)
     after = materialize(latest.select(ID, F.when(~F.col("withdrawn") & is_scorable(), shown).alias("after")))
-    current = copy.read()
-    # Spark can broadcast a small feed to this join, but not to the outer join that follows.
-    before = current.join(after.select(ID), ID, "semi").select(ID, shown.alias("before"))
+    before = sieve(copy.read(), after, ID)[0].select(ID, shown.alias("before"))
     changes = materialize(after.join(before, ID, "left").where("NOT before <=> after"))
-    if not changes.isEmpty():
-        rewritten = changes.where("after IS NOT NULL").select("after.*")
-        copy.replace(current.join(changes.select(ID), ID, "anti").unionByName(rewritten))
+    copy.exchange(*[changes.where(f"{side} IS NOT NULL").select(f"{side}.*") for side in ("before", "after")])
     kind = F.when(F.col("before").isNull(), "added").when(F.col("after").isNull(), "removed").otherwise("changed")
     return changes.select(
         ID,
@@ -53,25 +44,25 @@ def refresh_reporting_copy(copy: ReportingCopy, feed: DataFrame, assumptions: As
 def record_history(feed: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Add messages to the history table. Returns every state with the period in which it held.
 
-    The table also keeps withdrawals, so that a message arriving in a later run still splits the
-    right period. Only the certificates named in ``feed`` have their periods worked out again.
+    The table also keeps withdrawals and overruled messages, so that one arriving in a later run still splits
+    the right period. Only new messages are written, and the periods that they cut short.
     """
     states = feed.where(F.col(ID).isNotNull()).select(
-        ID, F.col("changed_at").alias("valid_from"), "message_id", "withdrawn", LABEL, AREA, CONSUMPTION
+        "message_id", ID, F.col("changed_at").alias("valid_from"), "withdrawn", LABEL, AREA, CONSUMPTION
     )
-    history = warehouse.table("history")
-    if history.exists():
-        stored, named = history.read(), materialize(states.select(ID).distinct())
-        affected = lookup(stored, named, [ID], "semi").drop("valid_to").unionByName(states)
-        history.replace(lookup(stored, named, [ID], "anti").unionByName(_with_periods(materialize(affected))))
-    else:
+    history = warehouse.keyed_table("history", states.withColumn("valid_to", F.col("valid_from")).schema, "message_id")
+    states = states.dropDuplicates(["message_id"])
+    if not history.exists():
         history.replace(_with_periods(states))
-    periods = history.read().where("NOT withdrawn")
+    elif not (new := materialize(states.join(history.of(states), "message_id", "anti"))).isEmpty():
+        related = lookup(history.read().select("message_id", ID), new.select(ID).distinct(), [ID], "semi")
+        stored = history.of(related).withColumn("stored", F.struct("valid_to")).drop("valid_to")
+        periods = _with_periods(materialize(stored.unionByName(new, allowMissingColumns=True)))
+        history.append(periods.where("NOT stored <=> struct(valid_to)"))
+    periods = history.read().where("NOT withdrawn AND NOT valid_to <=> valid_from")
     return periods.select(ID, "valid_from", "valid_to", "message_id", LABEL, AREA, CONSUMPTION)
 
 
 def _with_periods(states: DataFrame) -> DataFrame:
-    """End each state where the next begins. A repeated or overruled message gets no time and drops out."""
-    numbered = states.withColumn("copy", F.monotonically_increasing_id())
-    ended = accumulate(numbered, [ID], ["valid_from", "message_id", "copy"], valid_to=next_value("valid_from"))
-    return ended.where("NOT valid_to <=> valid_from").drop("copy")
+    """End each state where the next begins. An overruled message gets no time."""
+    return accumulate(states, [ID], ["valid_from", "message_id"], valid_to=next_value("valid_from"))

@@ -94,6 +94,20 @@ def lookup_small(
     return (join_groups if nulls_match else _join_equal)(rows, F.broadcast(table), keys, how)
 
 
+def sieve(rows: DataFrame, wanted: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Without shuffling them: the ``rows`` whose key may be among the ``wanted``, and those whose key is not.
+
+    Only the first part then needs a join. The wanted keys are broadcast as a Bloom filter of at most
+    2**20 rows, which lets through under one in a thousand other rows for up to a million keys.
+    """
+    digest = f"xxhash64({key})"
+    slot = F.expr(f"shiftrightunsigned({digest}, 44)")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({digest}, {shift}) & 63))" for shift in (0, 6, 12)))
+    bloom = F.broadcast(wanted.groupBy(slot.alias("_slot")).agg(F.bit_or(bits).alias("_bits")))
+    passes = (slot == F.col("_slot")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return rows.join(bloom, passes, "semi"), rows.join(bloom, passes, "anti")
+
+
 def join_many(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Inner join of distinct rows, where either side may repeat a key any number of times.
 

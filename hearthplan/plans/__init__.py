@@ -1,5 +1,6 @@
 """The named jobs. Each takes a session and the folder of input tables and returns a DataFrame.
 
+In place of the folder, :class:`hearthplan.sources.tables.Inputs` can point a job at the output of earlier ones.
 A job that writes takes an ``output_dir`` too; without one it writes to fresh scratch space.
 Beside each module, ``<module>_sql`` states the same results in plain DuckDB SQL, which the tests
 compare the jobs with.

@@ -1,83 +1,110 @@
-"""Jobs that feed the dashboard, each under a ``selection`` in its two filters."""
+"""Jobs that feed the dashboard, each under a ``selection`` in its two filters.
+
+They score the typed table under their ``assumptions``, unless their inputs name a view or a reporting copy.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hearthplan.analysis import dashboard, geography, priorities
+from hearthplan.analysis import dashboard, geography
 from hearthplan.analysis.dashboard import EVERYTHING, Selection
-from hearthplan.plans import scoring
-from hearthplan.policy import STANDARD, Assumptions
+from hearthplan.loading import reloads
+from hearthplan.plans.scoring import AMBITIOUS
+from hearthplan.policy import PARIS_REGION, STANDARD, Assumptions
 from hearthplan.schema import DEPARTMENT, DWELLINGS, LABEL, MEAN_SCORE, POSTCODE, TOTAL_COST, TOTAL_RENT, TOTAL_SAVING
-from hearthplan.sources.tables import read_table
+from hearthplan.sources.catalog import PRIORITY_VIEW
+from hearthplan.sources.scored import read_scored
+from hearthplan.sources.tables import DataDir, read_table
 from hearthplan.sources.warehouse import Warehouse
 
 BANNED_NOW = Selection(labels=("G",))
 INNER_DEPARTMENTS = Selection(departments=("75", "92", "93"))
 BANNED_IN_INNER_DEPARTMENTS = Selection(BANNED_NOW.labels, INNER_DEPARTMENTS.departments)
+POOR_IN_PARIS_REGION = Selection(PARIS_REGION.labels, PARIS_REGION.departments)
 
 
-def _selected(spark: SparkSession, data_dir: str, selection: Selection, assumptions: Assumptions) -> DataFrame:
-    return dashboard.sliced(priorities.scored(read_table(spark, data_dir, "dpe_final"), assumptions), selection)
+def _selected(spark: SparkSession, data_dir: DataDir, selection: Selection, assumptions: Assumptions) -> DataFrame:
+    return dashboard.sliced(read_scored(spark, data_dir, assumptions, selection.departments), selection)
 
 
 def refresh_dashboard(
-    spark: SparkSession, data_dir: str, assumptions: Assumptions = STANDARD, output_dir: str | None = None
+    spark: SparkSession, data_dir: DataDir, assumptions: Assumptions = STANDARD, output_dir: str | None = None
 ) -> DataFrame:
     """Write the data of the cards, the bar chart, the priority table and the map from one scan.
 
     ``visual`` tells the rows apart. Each has all five key figures, and null in the grouping columns that
     its visual does not use.
     """
-    return dashboard.refresh(scoring.publish_priority_view(spark, data_dir, assumptions), Warehouse(spark, output_dir))
+    return dashboard.refresh(read_scored(spark, data_dir, assumptions), Warehouse(spark, output_dir))
+
+
+def reload_to_dashboard(
+    spark: SparkSession,
+    data_dir: DataDir,
+    assumptions: Assumptions = AMBITIOUS,
+    selection: Selection = POOR_IN_PARIS_REGION,
+    view: str = PRIORITY_VIEW,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Merge a new import and change the assumptions, and show what each does to the dashboard.
+
+    ``stage`` is 'initial', 'merged' or 'rescored'. After each, the view is copied for reporting and the four
+    visuals are drawn from that copy alone. Table, view definition and copy stay in ``output_dir`` for next time.
+    """
+    loaded, imports = (read_table(spark, data_dir, name) for name in ("dpe_final", "dpe_staging"))
+    return reloads.reload(imports, Warehouse.starting_from(loaded, output_dir), assumptions, selection, view)
 
 
 def slice_by_label(
-    spark: SparkSession, data_dir: str, selection: Selection = BANNED_NOW, assumptions: Assumptions = STANDARD
+    spark: SparkSession, data_dir: DataDir, selection: Selection = BANNED_NOW, assumptions: Assumptions = STANDARD
 ) -> DataFrame:
     """The scored dwellings that the label filter lets through."""
     return _selected(spark, data_dir, selection, assumptions)
 
 
 def slice_by_department(
-    spark: SparkSession, data_dir: str, selection: Selection = INNER_DEPARTMENTS, assumptions: Assumptions = STANDARD
+    spark: SparkSession,
+    data_dir: DataDir,
+    selection: Selection = INNER_DEPARTMENTS,
+    assumptions: Assumptions = STANDARD,
 ) -> DataFrame:
     """The scored dwellings that the department filter lets through."""
     return _selected(spark, data_dir, selection, assumptions)
 
 
-def kpi_dwelling_count(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
+def kpi_dwelling_count(spark: SparkSession, data_dir: DataDir, selection: Selection = EVERYTHING) -> DataFrame:
     """The card with the number of dwellings to renovate."""
     return dashboard.figures_by(_selected(spark, data_dir, selection, STANDARD)).select(DWELLINGS)
 
 
 def kpi_total_budget(
-    spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING, assumptions: Assumptions = STANDARD
+    spark: SparkSession, data_dir: DataDir, selection: Selection = EVERYTHING, assumptions: Assumptions = STANDARD
 ) -> DataFrame:
     """The card with the estimated cost of all the works."""
     return dashboard.figures_by(_selected(spark, data_dir, selection, assumptions)).select(TOTAL_COST)
 
 
 def kpi_rental_gain(
-    spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING, assumptions: Assumptions = STANDARD
+    spark: SparkSession, data_dir: DataDir, selection: Selection = EVERYTHING, assumptions: Assumptions = STANDARD
 ) -> DataFrame:
     """The card with the yearly rent that the works preserve."""
     return dashboard.figures_by(_selected(spark, data_dir, selection, assumptions)).select(TOTAL_RENT)
 
 
 def kpi_energy_gain(
-    spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING, assumptions: Assumptions = STANDARD
+    spark: SparkSession, data_dir: DataDir, selection: Selection = EVERYTHING, assumptions: Assumptions = STANDARD
 ) -> DataFrame:
     """The card with the yearly value of the energy saved."""
     return dashboard.figures_by(_selected(spark, data_dir, selection, assumptions)).select(TOTAL_SAVING)
 
 
 def kpi_mean_score(
-    spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING, assumptions: Assumptions = STANDARD
+    spark: SparkSession, data_dir: DataDir, selection: Selection = EVERYTHING, assumptions: Assumptions = STANDARD
 ) -> DataFrame:
     """The card with the mean priority score."""
     return dashboard.figures_by(_selected(spark, data_dir, selection, assumptions)).select(MEAN_SCORE)
 
 
-def slicer_kpi_cube(spark: SparkSession, data_dir: str, assumptions: Assumptions = STANDARD) -> DataFrame:
+def slicer_kpi_cube(spark: SparkSession, data_dir: DataDir, assumptions: Assumptions = STANDARD) -> DataFrame:
     """Work out the five cards ahead, so that a click on a filter needs no scan.
 
     One row per label, per department, per pair of them, and overall. The two flags tell a filter that is
@@ -86,17 +113,17 @@ def slicer_kpi_cube(spark: SparkSession, data_dir: str, assumptions: Assumptions
     return dashboard.slicer_cube(_selected(spark, data_dir, EVERYTHING, assumptions))
 
 
-def count_by_department_label(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
+def count_by_department_label(spark: SparkSession, data_dir: DataDir, selection: Selection = EVERYTHING) -> DataFrame:
     """The bar chart: scored dwellings per department and label."""
     return dashboard.dwellings_by(_selected(spark, data_dir, selection, STANDARD), DEPARTMENT, LABEL)
 
 
-def count_by_postcode_label(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
+def count_by_postcode_label(spark: SparkSession, data_dir: DataDir, selection: Selection = EVERYTHING) -> DataFrame:
     """The sizes of the map's bubbles: scored dwellings per postcode and label."""
     return dashboard.dwellings_by(_selected(spark, data_dir, selection, STANDARD), POSTCODE, LABEL)
 
 
-def postcode_map_bubbles(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
+def postcode_map_bubbles(spark: SparkSession, data_dir: DataDir, selection: Selection = EVERYTHING) -> DataFrame:
     """The map's bubbles: scored dwellings per postcode and label, and where to draw them.
 
     A postcode lies at the mean centre of its municipalities in the register. One that the register cannot
@@ -107,20 +134,20 @@ def postcode_map_bubbles(spark: SparkSession, data_dir: str, selection: Selectio
 
 
 def priority_table(
-    spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING, assumptions: Assumptions = STANDARD
+    spark: SparkSession, data_dir: DataDir, selection: Selection = EVERYTHING, assumptions: Assumptions = STANDARD
 ) -> DataFrame:
     """Mean score, budget and preserved rent per municipality, postcode and label, in no order."""
     return dashboard.priority_table(_selected(spark, data_dir, selection, assumptions))
 
 
-def priority_table_by_gain(spark: SparkSession, data_dir: str, assumptions: Assumptions = STANDARD) -> DataFrame:
+def priority_table_by_gain(spark: SparkSession, data_dir: DataDir, assumptions: Assumptions = STANDARD) -> DataFrame:
     """The whole priority table, most preserved rent first."""
     return sliced_priority_table(spark, data_dir, EVERYTHING, assumptions)
 
 
 def sliced_priority_table(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: DataDir,
     selection: Selection = BANNED_IN_INNER_DEPARTMENTS,
     assumptions: Assumptions = STANDARD,
 ) -> DataFrame:
@@ -132,7 +159,7 @@ def sliced_priority_table(
 
 
 def priority_table_by_score(
-    spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING, assumptions: Assumptions = STANDARD
+    spark: SparkSession, data_dir: DataDir, selection: Selection = EVERYTHING, assumptions: Assumptions = STANDARD
 ) -> DataFrame:
     """The priority table by return on the works, beside each row's rank by preserved rent.
 

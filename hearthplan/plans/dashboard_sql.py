@@ -1,19 +1,41 @@
 """What the dashboard jobs return, in DuckDB SQL."""
 
-from hearthplan.plans.common_sql import FIGURES, KEY_FIGURES, REPORTED, SCORED, priority_table, ranked_by_gain
+from hearthplan.plans.common_sql import (
+    FIGURES,
+    IN_SCOPE,
+    KEY_FIGURES,
+    REPORTED,
+    SCORED,
+    priority_table,
+    ranked_by_gain,
+    scored,
+)
+from hearthplan.plans.loading_sql import MERGE_STAGING_INTO_FINAL
 
 _CARDS = f"(SELECT {KEY_FIGURES} FROM {SCORED})"
 _INNER = "code_departement_ban IN ('75', '92', '93')"
 
-REFRESH_DASHBOARD = f"""
+
+def _visuals(source: str) -> str:
+    return f"""
 SELECT CASE grouping(code_departement_ban, nom_commune_ban, code_postal_ban)
         WHEN 7 THEN 'cards' WHEN 3 THEN 'bars' WHEN 4 THEN 'table' WHEN 6 THEN 'map' END AS visual,
     code_departement_ban, nom_commune_ban, code_postal_ban, etiquette_dpe, {KEY_FIGURES}
-FROM {SCORED}
+FROM {source}
 GROUP BY GROUPING SETS ((), (code_departement_ban, etiquette_dpe),
     (nom_commune_ban, code_postal_ban, etiquette_dpe), (code_postal_ban, etiquette_dpe))
 """
 
+
+REFRESH_DASHBOARD = _visuals(SCORED)
+
+RELOAD_TO_DASHBOARD = f"""
+WITH merged AS (SELECT * FROM ({MERGE_STAGING_INTO_FINAL}) WHERE {IN_SCOPE})
+SELECT 'initial' AS stage, * FROM ({_visuals(f"{SCORED} WHERE {IN_SCOPE}")})
+UNION ALL SELECT 'merged', * FROM ({_visuals(scored("merged"))})
+UNION ALL SELECT 'rescored', * FROM ({_visuals(scored("merged", 700, 450, 20, 110, 0.2, 2))})
+"""
+
 SLICE_BY_LABEL = f"SELECT {REPORTED}, {FIGURES} FROM {SCORED} WHERE etiquette_dpe = 'G'"
 
 SLICE_BY_DEPARTMENT = f"SELECT {REPORTED}, {FIGURES} FROM {SCORED} WHERE {_INNER}"

@@ -16,18 +16,18 @@ from hearthplan.analysis import priorities, trends
 from hearthplan.loading import changes
 from hearthplan.policy import PARIS_REGION, STANDARD, Assumptions, Scope
 from hearthplan.schema import FEED_SCHEMA, FINISHED_WORKS_SCHEMA, STAGING_SCHEMA
-from hearthplan.sources.arrivals import replay_in_order
+from hearthplan.sources.arrivals import Inbox, replay_in_order
 from hearthplan.sources.reporting_copy import ReportingCopy
-from hearthplan.sources.tables import read_table, read_tables, stream_table
+from hearthplan.sources.tables import DataDir, read_table, read_tables, stream_table
 from hearthplan.sources.warehouse import Warehouse
 from hearthplan.streaming import alerts, confirmations, figures, loads, monitors
 
 
-def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
+def _feed(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     return stream_table(spark, data_dir, "dpe_feed", FEED_SCHEMA)
 
 
-def certificate_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def certificate_history(spark: SparkSession, data_dir: DataDir, output_dir: str | None = None) -> DataFrame:
     """Keep a record of what each certificate said and when, so that old reports can be explained.
 
     One row per state, valid until the next change or withdrawal. Run again on the same ``output_dir``, it
@@ -38,7 +38,7 @@ def certificate_history(spark: SparkSession, data_dir: str, output_dir: str | No
 
 def key_figures_by_month(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: DataDir,
     first_month: date = date(2024, 1, 1),
     months: int = 24,
     assumptions: Assumptions = STANDARD,
@@ -49,7 +49,7 @@ def key_figures_by_month(
 
 
 def snapshot_delta_refresh(
-    spark: SparkSession, data_dir: str, assumptions: Assumptions = STANDARD, output_dir: str | None = None
+    spark: SparkSession, data_dir: DataDir, assumptions: Assumptions = STANDARD, output_dir: str | None = None
 ) -> DataFrame:
     """Apply the change feed to the reporting copy without scoring the whole stock again.
 
@@ -64,7 +64,7 @@ def snapshot_delta_refresh(
 
 
 def stream_load_first_seen(
-    spark: SparkSession, data_dir: str, deliveries: int = 2, output_dir: str | None = None
+    spark: SparkSession, data_dir: DataDir, deliveries: int = 2, output_dir: str | None = None
 ) -> DataFrame:
     """Append arriving imports to the typed table, each id only the first time it is seen.
 
@@ -73,26 +73,26 @@ def stream_load_first_seen(
     """
     imports, loaded = read_tables(spark, data_dir, "dpe_staging", "dpe_final")
     warehouse = Warehouse.starting_from(loaded, output_dir)
-    inbox = warehouse.table("inbox/imports", STAGING_SCHEMA)
+    inbox = Inbox(spark, warehouse.path("inbox/imports"), STAGING_SCHEMA)
     start = partial(loads.load_first_seen, warehouse=warehouse)
-    replay_in_order(imports, F.col("import_row"), inbox, start, deliveries)
+    replay_in_order(imports, "import_row", F.col("import_row"), inbox, start, deliveries)
     return loads.first_seen_rows(warehouse)
 
 
-def stream_upsert_certificates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_upsert_certificates(spark: SparkSession, data_dir: DataDir, output_dir: str | None = None) -> DataFrame:
     """Apply the change feed to the typed table as it arrives, and return the table.
 
     The change that took effect last wins, in whatever order messages come. Those without an id or with
     overlong text go to quarantine.
     """
     warehouse = Warehouse.starting_from(read_table(spark, data_dir, "dpe_final"), output_dir)
-    loads.record_changes(_feed(spark, data_dir), warehouse).awaitTermination()
-    return loads.rewrite_certificates(warehouse)
+    loads.apply_changes(_feed(spark, data_dir), warehouse).awaitTermination()
+    return warehouse.certificates.read()
 
 
 def stream_score_messages(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: DataDir,
     scope: Scope = PARIS_REGION,
     assumptions: Assumptions = STANDARD,
     output_dir: str | None = None,
@@ -107,7 +107,7 @@ def stream_score_messages(
 
 
 def stream_dashboard_kpis(
-    spark: SparkSession, data_dir: str, assumptions: Assumptions = STANDARD, output_dir: str | None = None
+    spark: SparkSession, data_dir: DataDir, assumptions: Assumptions = STANDARD, output_dir: str | None = None
 ) -> DataFrame:
     """Maintain the five key figures of the feed's certificates per department and label.
 
@@ -120,7 +120,7 @@ def stream_dashboard_kpis(
 
 
 def stream_weekly_intake(
-    spark: SparkSession, data_dir: str, late_after_days: float = 7, output_dir: str | None = None
+    spark: SparkSession, data_dir: DataDir, late_after_days: float = 7, output_dir: str | None = None
 ) -> DataFrame:
     """Watch the feed's volume and punctuality.
 
@@ -133,7 +133,7 @@ def stream_weekly_intake(
 
 
 def stream_label_alerts(
-    spark: SparkSession, data_dir: str, deliveries: int = 2, output_dir: str | None = None
+    spark: SparkSession, data_dir: DataDir, deliveries: int = 2, output_dir: str | None = None
 ) -> DataFrame:
     """Warn a landlord when a new label changes whether, or until when, a dwelling may be let.
 
@@ -142,14 +142,14 @@ def stream_label_alerts(
     """
     feed, loaded = read_tables(spark, data_dir, "dpe_feed", "dpe_final")
     warehouse = Warehouse(spark, output_dir)
-    inbox = warehouse.table("inbox/feed", FEED_SCHEMA)
+    inbox = Inbox(spark, warehouse.path("inbox/feed"), FEED_SCHEMA)
     start = partial(alerts.raise_label_alerts, certificates=loaded, warehouse=warehouse)
-    replay_in_order(feed, F.unix_micros("sent_at"), inbox, start, deliveries)
+    replay_in_order(feed, "message_id", F.unix_micros("sent_at"), inbox, start, deliveries)
     return alerts.label_alerts(warehouse).read()
 
 
 def stream_works_confirmation(
-    spark: SparkSession, data_dir: str, within_days: int = 180, output_dir: str | None = None
+    spark: SparkSession, data_dir: DataDir, within_days: int = 180, output_dir: str | None = None
 ) -> DataFrame:
     """Check that finished works were followed by a new certificate, without which the ban still holds.
 

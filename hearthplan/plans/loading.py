@@ -1,7 +1,7 @@
 """Jobs that take certificates from a download, files or imports to the typed table."""
 
-import uuid
 from collections.abc import Mapping
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,29 +10,32 @@ from hearthplan.analysis import dashboard
 from hearthplan.functions.conversion import typed
 from hearthplan.loading import cleaning, constraints, loads
 from hearthplan.policy import PARIS_REGION, STANDARD, Assumptions, Scope
-from hearthplan.schema import AREA, BILL, CONSUMPTION, EXPIRY, ID, STAGING_SCHEMA, YEAR_BUILT
+from hearthplan.schema import AREA, BILL, CONSUMPTION, EXPIRY, STAGING_SCHEMA, YEAR_BUILT
 from hearthplan.sources import catalog
-from hearthplan.sources.extract_files import read_archived_extracts, read_extracts
+from hearthplan.sources.buckets import borrowed_name
+from hearthplan.sources.extract_files import SEMICOLONS, ExtractFormat, read_archived_extracts, read_extracts
 from hearthplan.sources.reporting_copy import ReportingCopy
-from hearthplan.sources.tables import read_table, read_tables
+from hearthplan.sources.tables import DataDir, read_table, read_tables
 from hearthplan.sources.warehouse import Warehouse
 
 
 def extract_to_priority_table(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: DataDir,
     scope: Scope = PARIS_REGION,
     assumptions: Assumptions = STANDARD,
     output_dir: str | None = None,
+    renames: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Go from the raw download to the ranked renovation table in one run.
 
     The rows in scope are staged, reduced to the first of each id, checked and converted. On the way the job
     writes the quarantine, the typed table and the reporting copy, and publishes the scored view. Each write
-    replaces its table whole, so after a stop the job is simply run again.
+    replaces its table whole, so after a stop the job is simply run again. ``renames`` maps columns that the
+    download calls otherwise to their usual names.
     """
     warehouse = Warehouse(spark, output_dir)
-    download = cleaning.prune_columns(read_table(spark, data_dir, "dpe_portal"), also=["portal_row"])
+    download = cleaning.prune_columns(read_table(spark, data_dir, "dpe_portal"), renames, also=["portal_row"])
     loads.load_table(cleaning.keep_scope(download, scope), "portal_row", warehouse)
     warehouse.certificates.register(catalog.CERTIFICATES_VIEW)
     copy = ReportingCopy(warehouse)
@@ -40,57 +43,73 @@ def extract_to_priority_table(
     return dashboard.priority_table_by_gain(copy.read())
 
 
-def filter_extract_scope(spark: SparkSession, data_dir: str, scope: Scope = PARIS_REGION) -> DataFrame:
+def filter_extract_scope(spark: SparkSession, data_dir: DataDir, scope: Scope = PARIS_REGION) -> DataFrame:
     """The downloaded rows with a wanted label in a wanted department, with all their columns."""
     return cleaning.keep_scope(read_table(spark, data_dir, "dpe_portal"), scope)
 
 
-def prune_extract_columns(spark: SparkSession, data_dir: str, renames: Mapping[str, str] | None = None) -> DataFrame:
+def prune_extract_columns(
+    spark: SparkSession, data_dir: DataDir, renames: Mapping[str, str] | None = None
+) -> DataFrame:
     """The download reduced to the eleven certificate columns."""
     return cleaning.prune_columns(read_table(spark, data_dir, "dpe_portal"), renames)
 
 
 def prepare_scoped_extract(
-    spark: SparkSession, data_dir: str, scope: Scope = PARIS_REGION, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: DataDir,
+    scope: Scope = PARIS_REGION,
+    output_dir: str | None = None,
+    renames: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Write the part of the download that is worth loading, still as text.
 
-    Rows are neither merged nor tidied. A source that lacks one of the eleven columns is refused.
+    Rows are neither merged nor tidied. A source that lacks one of the eleven columns, after any
+    ``renames``, is refused.
     """
-    return loads.write_scoped_extract(read_table(spark, data_dir, "dpe_portal"), Warehouse(spark, output_dir), scope)
+    download = read_table(spark, data_dir, "dpe_portal")
+    return loads.write_scoped_extract(download, Warehouse(spark, output_dir), scope, renames)
 
 
-def _delivered_records(spark: SparkSession, data_dir: str, files: str | None) -> DataFrame:
+def _delivered_records(spark: SparkSession, data_dir: DataDir, files: str | None, form: ExtractFormat) -> DataFrame:
     if files:
-        return read_extracts(spark, files)
-    return read_archived_extracts(read_table(spark, data_dir, "dpe_file_lines"))
+        return read_extracts(spark, files, form)
+    return read_archived_extracts(read_table(spark, data_dir, "dpe_file_lines"), form)
 
 
 def load_staging_text(
-    spark: SparkSession, data_dir: str, files: str | None = None, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: DataDir,
+    files: str | None = None,
+    output_dir: str | None = None,
+    form: ExtractFormat = SEMICOLONS,
 ) -> DataFrame:
     """Stage the delivered files as plain text, so that a bad value cannot stop an import.
 
     Columns are found by their header, and empty fields become null. A line with broken quoting or the wrong
-    number of fields goes to quarantine. ``files`` is a folder or pattern of semicolon-separated files;
-    without it, the archived ones are read.
+    number of fields goes to quarantine. ``files`` is a folder or pattern; without it, the archived files
+    are read. ``form`` gives their separator, their encoding and other names for their columns.
     """
-    return loads.stage_records(_delivered_records(spark, data_dir, files), Warehouse(spark, output_dir))
+    return loads.stage_records(_delivered_records(spark, data_dir, files, form), Warehouse(spark, output_dir))
 
 
 def load_delivered_files(
-    spark: SparkSession, data_dir: str, files: str | None = None, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: DataDir,
+    files: str | None = None,
+    output_dir: str | None = None,
+    form: ExtractFormat = SEMICOLONS,
 ) -> DataFrame:
     """Take the delivered extract files all the way to a new typed table.
 
-    ``files`` is as for :func:`load_staging_text`. An id's first line counts, going by file name.
+    ``files`` and ``form`` are as for :func:`load_staging_text`. An id's first line counts, going by file name.
     """
     warehouse = Warehouse(spark, output_dir)
-    records = loads.readable_records(_delivered_records(spark, data_dir, files), warehouse)
+    records = loads.readable_records(_delivered_records(spark, data_dir, files, form), warehouse)
     return loads.load_table(records, "arrival", warehouse)
 
 
-def number_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+def number_duplicates(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Show what deduplication would throw away, and whether it matters.
 
     Every staging row gets its place among the rows of its id, in order of arrival, and a flag if its text
@@ -99,12 +118,12 @@ def number_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.number_duplicates(read_table(spark, data_dir, "dpe_staging"))
 
 
-def deduplicate_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
+def deduplicate_by_key(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The first staging row of each id, whole and still as text."""
     return cleaning.first_occurrences(read_table(spark, data_dir, "dpe_staging"), "import_row")
 
 
-def convert_to_typed(spark: SparkSession, data_dir: str) -> DataFrame:
+def convert_to_typed(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Every staging row with its types, and how many of its values did not survive conversion.
 
     Dates are day/month/year, and amounts take a decimal comma or point. Only the form is checked, not
@@ -113,27 +132,27 @@ def convert_to_typed(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.convert_counting_losses(read_table(spark, data_dir, "dpe_staging"))
 
 
-def _beside_their_text(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+def _beside_their_text(spark: SparkSession, data_dir: DataDir, *columns: str) -> DataFrame:
     pairs = [column for name in columns for column in (F.col(name).alias(f"{name}_text"), typed(name))]
     return read_table(spark, data_dir, "dpe_staging").select("import_row", *pairs)
 
 
-def convert_expiry_date(spark: SparkSession, data_dir: str) -> DataFrame:
+def convert_expiry_date(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Each staged expiry beside the date it becomes."""
     return _beside_their_text(spark, data_dir, EXPIRY)
 
 
-def convert_construction_year(spark: SparkSession, data_dir: str) -> DataFrame:
+def convert_construction_year(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Each staged year of construction beside the number it becomes."""
     return _beside_their_text(spark, data_dir, YEAR_BUILT)
 
 
-def convert_decimal_comma(spark: SparkSession, data_dir: str) -> DataFrame:
+def convert_decimal_comma(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Each staged area, consumption and bill beside the number it becomes."""
     return _beside_their_text(spark, data_dir, AREA, CONSUMPTION, BILL)
 
 
-def check_primary_key(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_primary_key(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Count the null, repeated and already loaded ids in staging, as a dry run of a load.
 
     There is always one row for each of the three faults, and a staging row may show two of them.
@@ -141,7 +160,7 @@ def check_primary_key(spark: SparkSession, data_dir: str) -> DataFrame:
     return constraints.key_violations(*read_tables(spark, data_dir, "dpe_staging", "dpe_final"))
 
 
-def check_text_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_text_lengths(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Count the staged values that are too long for the typed table, as a dry run of a load.
 
     One row per text column. Lengths are in code points, spaces included.
@@ -149,33 +168,39 @@ def check_text_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
     return constraints.length_violations(read_table(spark, data_dir, "dpe_staging"))
 
 
-def _unused_table_name() -> str:
-    return f"certificates_{uuid.uuid4().hex[:12]}"
-
-
 def create_typed_table(
-    spark: SparkSession, data_dir: str, table: str | None = None, output_dir: str | None = None
+    spark: SparkSession, data_dir: DataDir, table: str | None = None, output_dir: str | None = None
 ) -> DataFrame:
-    """Create the typed table in the catalog, and move the certificates of earlier loads into it."""
-    table = table or _unused_table_name()
-    catalog.create_typed_table(spark, table, Warehouse(spark, output_dir).path(table))
-    loads.insert_rows(read_table(spark, data_dir, "dpe_final"), table)
-    return spark.table(table)
+    """Create the typed table in the catalog, and move the certificates of earlier loads into it.
+
+    Without a ``table`` name, the catalog keeps no entry afterwards.
+    """
+    with nullcontext(table) if table else borrowed_name(spark) as name:
+        catalog.create_typed_table(spark, name, Warehouse(spark, output_dir).path(name))
+        loads.insert_rows(read_table(spark, data_dir, "dpe_final"), name)
+        return spark.table(name)
 
 
 def insert_clean_rows(
-    spark: SparkSession, data_dir: str, table: str | None = None, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: DataDir,
+    table: str | None = None,
+    output_dir: str | None = None,
+    strict: bool = False,
 ) -> DataFrame:
-    """Append staging's new, sound certificates to a catalog table, which is first created if need be."""
-    table = table or _unused_table_name()
-    if not spark.catalog.tableExists(table):
-        create_typed_table(spark, data_dir, table, output_dir)
-    checked = loads.check_first_occurrences(read_table(spark, data_dir, "dpe_staging"), "import_row")
-    loads.insert_rows(loads.typed_rows(checked).join(spark.table(table), ID, "anti"), table)
-    return spark.table(table)
+    """Append staging's new, sound certificates to a catalog table, which is first created if need be.
+
+    An id's first row counts. If it has no id, overlong text or an id already loaded, it goes to quarantine
+    with that reason; or, if ``strict``, the whole load is refused.
+    """
+    with nullcontext(table) if table else borrowed_name(spark) as name:
+        if not spark.catalog.tableExists(name):
+            create_typed_table(spark, data_dir, name, output_dir)
+        loads.insert_imports(read_table(spark, data_dir, "dpe_staging"), name, Warehouse(spark, output_dir), strict)
+        return spark.table(name)
 
 
-def load_typed_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def load_typed_table(spark: SparkSession, data_dir: DataDir, output_dir: str | None = None) -> DataFrame:
     """Load the imports into a new typed table: one converted row per id.
 
     The row that arrived first wins. If it has no id or overlong text it goes to quarantine, and no later
@@ -184,7 +209,7 @@ def load_typed_table(spark: SparkSession, data_dir: str, output_dir: str | None
     return loads.load_table(read_table(spark, data_dir, "dpe_staging"), "import_row", Warehouse(spark, output_dir))
 
 
-def drop_staging(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def drop_staging(spark: SparkSession, data_dir: DataDir, output_dir: str | None = None) -> DataFrame:
     """Load the imports, then count the rows that each table is left with. Staging should have none."""
     warehouse = Warehouse(spark, output_dir)
     loaded = loads.load_table(read_table(spark, data_dir, "dpe_staging"), "import_row", warehouse)
@@ -200,19 +225,19 @@ def drop_staging(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
 
 def append_import_batches(
-    spark: SparkSession, data_dir: str, run: str = "initial", output_dir: str | None = None
+    spark: SparkSession, data_dir: DataDir, run: str | None = None, output_dir: str | None = None
 ) -> DataFrame:
     """Add each sound import file to the typed table, and hold back the others whole.
 
     One row per file gives the verdict and its grounds: a null id, an id already loaded or overlong text. An
-    id in several sound files is taken from where it came first. Give every new import its own ``run`` name;
-    repeating a name resumes that run.
+    id in several sound files is taken from where it came first. The same import run again resumes
+    where it stopped. ``run`` can give it a name, which no other import may then take.
     """
     imports, loaded = read_tables(spark, data_dir, "dpe_staging", "dpe_final")
     return loads.append_batches(imports, Warehouse.starting_from(loaded, output_dir), run)
 
 
-def merge_staging_into_final(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def merge_staging_into_final(spark: SparkSession, data_dir: DataDir, output_dir: str | None = None) -> DataFrame:
     """Load the imports over the typed table, letting a certificate that comes again replace its old row.
 
     Returns the whole new table. ``merge_action`` says whether a row was inserted, updated, imported

@@ -9,10 +9,10 @@ from hearthplan.analysis import geography
 from hearthplan.loading import constraints, quality
 from hearthplan.policy import PARIS_REGION, STANDARD, Assumptions, Scope
 from hearthplan.schema import LINKS
-from hearthplan.sources.tables import read_table, read_tables
+from hearthplan.sources.tables import DataDir, read_table, read_tables
 
 
-def conversion_failure_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def conversion_failure_report(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Find the import files and columns in which conversion loses values.
 
     Blank values count as missing, not as failed. The commonest failed text usually shows which format to
@@ -21,7 +21,7 @@ def conversion_failure_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.conversion_failures(read_table(spark, data_dir, "dpe_staging"))
 
 
-def conflicting_duplicates(spark: SparkSession, data_dir: str, assumptions: Assumptions = STANDARD) -> DataFrame:
+def conflicting_duplicates(spark: SparkSession, data_dir: DataDir, assumptions: Assumptions = STANDARD) -> DataFrame:
     """Find the ids for which it matters which staging row a load keeps.
 
     One row per id whose rows differ as text, with the columns concerned and the lowest and highest works
@@ -30,7 +30,7 @@ def conflicting_duplicates(spark: SparkSession, data_dir: str, assumptions: Assu
     return quality.conflicting_duplicates(read_table(spark, data_dir, "dpe_staging"), assumptions)
 
 
-def load_reconciliation(spark: SparkSession, data_dir: str, scope: Scope = PARIS_REGION) -> DataFrame:
+def load_reconciliation(spark: SparkSession, data_dir: DataDir, scope: Scope = PARIS_REGION) -> DataFrame:
     """Explain the gap between the size of the download and the count on the dashboard.
 
     Per department, each row is booked under the first step that loses it, or as scored. The counts add up
@@ -39,7 +39,7 @@ def load_reconciliation(spark: SparkSession, data_dir: str, scope: Scope = PARIS
     return quality.load_reconciliation(read_table(spark, data_dir, "dpe_portal"), scope)
 
 
-def profile_typed_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def profile_typed_table(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Check a load at a glance: nulls, distinct values, least, median and greatest value of each column.
 
     All figures are exact. Text is measured by its length, and dates in days since 1970.
@@ -47,7 +47,7 @@ def profile_typed_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.profile(read_table(spark, data_dir, "dpe_final"))
 
 
-def label_grid_check(spark: SparkSession, data_dir: str, assumptions: Assumptions = STANDARD) -> DataFrame:
+def label_grid_check(spark: SparkSession, data_dir: DataDir, assumptions: Assumptions = STANDARD) -> DataFrame:
     """Measure how often label and consumption disagree, and what that means for the budget.
 
     One row per stated label and label earned by the consumption, with the cost of works under each.
@@ -55,7 +55,7 @@ def label_grid_check(spark: SparkSession, data_dir: str, assumptions: Assumption
     return quality.label_grid(read_table(spark, data_dir, "dpe_final"), assumptions)
 
 
-def outlier_certificates(spark: SparkSession, data_dir: str, factor: float = 3.0) -> DataFrame:
+def outlier_certificates(spark: SparkSession, data_dir: DataDir, factor: float = 3.0) -> DataFrame:
     """Find the amounts that are well-formed but too extreme to trust.
 
     One row per area, consumption or bill that lies more than ``factor`` interquartile ranges outside the
@@ -64,7 +64,7 @@ def outlier_certificates(spark: SparkSession, data_dir: str, factor: float = 3.0
     return quality.outliers(read_table(spark, data_dir, "dpe_final"), factor)
 
 
-def location_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def location_audit(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Find the certificates that the dashboard files under a wrong or unknown place.
 
     Postcode, department and municipality are checked against the register in that order, and the first
@@ -73,7 +73,7 @@ def location_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return geography.location_faults(*read_tables(spark, data_dir, "dpe_final", "communes"))
 
 
-def resolve_commune_names(spark: SparkSession, data_dir: str, max_edits: int = 2) -> DataFrame:
+def resolve_commune_names(spark: SparkSession, data_dir: DataDir, max_edits: int = 2) -> DataFrame:
     """Give every spelling of a municipality its register code, so that reports can group by that.
 
     One row per name and postcode found. Among the municipalities with that postcode, the one whose name is
@@ -82,7 +82,7 @@ def resolve_commune_names(spark: SparkSession, data_dir: str, max_edits: int = 2
     return geography.resolve_names(*read_tables(spark, data_dir, "dpe_final", "communes"), max_edits)
 
 
-def dangling_links(spark: SparkSession, data_dir: str) -> DataFrame:
+def dangling_links(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """For each link between tables, the rows that lead nowhere and so drop out of every report that follows it."""
     reports = []
     for table, column, target, key in LINKS:

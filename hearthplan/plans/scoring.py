@@ -10,79 +10,89 @@ from hearthplan.policy import STANDARD, Assumptions
 from hearthplan.schema import AREA, CONSUMPTION, DEPARTMENT, ID, LABEL
 from hearthplan.sources import catalog
 from hearthplan.sources.reporting_copy import ReportingCopy
-from hearthplan.sources.tables import read_table, read_tables, table_path
+from hearthplan.sources.scored import publish_view, read_scored
+from hearthplan.sources.tables import DataDir, read_table, read_tables
 from hearthplan.sources.warehouse import Warehouse
 
 # A what-if: cheaper but deeper works, higher rents, cheaper energy and more urgency for G.
 AMBITIOUS = Assumptions(cost_g=700, cost_f=450, rent=20, target_conso=110, price=0.2, bonus_g=2)
 
 
-def filter_scorable(spark: SparkSession, data_dir: str) -> DataFrame:
+def filter_scorable(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The certificates that can be scored: positive area and known consumption."""
     return priorities.scorable(read_table(spark, data_dir, "dpe_final"))
 
 
-def project_reporting_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+def project_reporting_columns(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The seven certificate columns that reporting may see."""
     return priorities.reporting_columns(read_table(spark, data_dir, "dpe_final"))
 
 
-def renovation_cost(spark: SparkSession, data_dir: str, assumptions: Assumptions = STANDARD) -> DataFrame:
+def renovation_cost(spark: SparkSession, data_dir: DataDir, assumptions: Assumptions = STANDARD) -> DataFrame:
     """Each scorable dwelling's estimated works, beside what they rest on."""
     return filter_scorable(spark, data_dir).select(ID, LABEL, AREA, scoring.renovation_cost(assumptions))
 
 
-def rental_gain(spark: SparkSession, data_dir: str, assumptions: Assumptions = STANDARD) -> DataFrame:
+def rental_gain(spark: SparkSession, data_dir: DataDir, assumptions: Assumptions = STANDARD) -> DataFrame:
     """Each scorable dwelling's preserved yearly rent, beside its area."""
     return filter_scorable(spark, data_dir).select(ID, AREA, scoring.rental_gain(assumptions))
 
 
-def energy_gain(spark: SparkSession, data_dir: str, assumptions: Assumptions = STANDARD) -> DataFrame:
+def energy_gain(spark: SparkSession, data_dir: DataDir, assumptions: Assumptions = STANDARD) -> DataFrame:
     """Each scorable dwelling's yearly energy saving, beside what it rests on."""
     return filter_scorable(spark, data_dir).select(ID, AREA, CONSUMPTION, scoring.energy_gain(assumptions))
 
 
-def urgency_bonus(spark: SparkSession, data_dir: str, assumptions: Assumptions = STANDARD) -> DataFrame:
+def urgency_bonus(spark: SparkSession, data_dir: DataDir, assumptions: Assumptions = STANDARD) -> DataFrame:
     """Each scorable dwelling's urgency weight, beside its label."""
     return filter_scorable(spark, data_dir).select(ID, LABEL, scoring.urgency_bonus(assumptions))
 
 
-def priority_score(spark: SparkSession, data_dir: str, assumptions: Assumptions = STANDARD) -> DataFrame:
+def priority_score(spark: SparkSession, data_dir: DataDir, assumptions: Assumptions = STANDARD) -> DataFrame:
     """Each scorable dwelling's priority score, beside what it rests on."""
     return filter_scorable(spark, data_dir).select(ID, LABEL, CONSUMPTION, scoring.priority_score(assumptions))
 
 
 def publish_priority_view(
-    spark: SparkSession, data_dir: str, assumptions: Assumptions = STANDARD, view: str = catalog.PRIORITY_VIEW
+    spark: SparkSession,
+    data_dir: DataDir,
+    assumptions: Assumptions = STANDARD,
+    view: str = catalog.PRIORITY_VIEW,
+    permanent: bool = False,
 ) -> DataFrame:
     """Give SQL users a named view of what each renovation costs and brings, and of its score.
 
     It holds the certificates with a positive area and a known consumption, and reads the table anew each
-    time it is queried.
+    time it is queried. A ``permanent`` view outlives the session, in the catalog or with the warehouse whose
+    table it shows.
     """
-    return catalog.publish_priority_view(spark, ("parquet", table_path(data_dir, "dpe_final")), view, assumptions)
+    return publish_view(spark, data_dir, view, assumptions, permanent)
 
 
 def rescore_with_assumptions(
-    spark: SparkSession, data_dir: str, assumptions: Assumptions = AMBITIOUS, view: str = catalog.PRIORITY_VIEW
+    spark: SparkSession,
+    data_dir: DataDir,
+    assumptions: Assumptions = AMBITIOUS,
+    view: str = catalog.PRIORITY_VIEW,
+    permanent: bool = False,
 ) -> DataFrame:
     """Redefine the view under other assumptions. The typed table is not touched."""
-    return publish_priority_view(spark, data_dir, assumptions, view)
+    return publish_view(spark, data_dir, view, assumptions, permanent)
 
 
 def snapshot_priority_view(
-    spark: SparkSession, data_dir: str, assumptions: Assumptions = STANDARD, output_dir: str | None = None
+    spark: SparkSession, data_dir: DataDir, assumptions: Assumptions = STANDARD, output_dir: str | None = None
 ) -> DataFrame:
     """Write the view to files that a dashboard can import one department at a time.
 
     Returns each department's key figures as read back from those files, for checking the import against.
     """
     copy = ReportingCopy(Warehouse(spark, output_dir))
-    copy.replace(publish_priority_view(spark, data_dir, assumptions))
+    copy.replace(read_scored(spark, data_dir, assumptions))
     return dashboard.figures_by(copy.read(), DEPARTMENT)
 
 
-def rank_dwellings(spark: SparkSession, data_dir: str, assumptions: Assumptions = STANDARD) -> DataFrame:
+def rank_dwellings(spark: SparkSession, data_dir: DataDir, assumptions: Assumptions = STANDARD) -> DataFrame:
     """Tell each scored dwelling where it stands, overall and in its department.
 
     Equal scores share a rank. ``share_below`` is the part of the stock that scores strictly less.
@@ -91,7 +101,7 @@ def rank_dwellings(spark: SparkSession, data_dir: str, assumptions: Assumptions
 
 
 def top_dwellings_per_commune(
-    spark: SparkSession, data_dir: str, size: int = 10, assumptions: Assumptions = STANDARD
+    spark: SparkSession, data_dir: DataDir, size: int = 10, assumptions: Assumptions = STANDARD
 ) -> DataFrame:
     """A shortlist for each municipality: its ``size`` best-scoring F and G dwellings.
 
@@ -101,7 +111,7 @@ def top_dwellings_per_commune(
 
 
 def urgency_bonus_inversions(
-    spark: SparkSession, data_dir: str, bonuses_pct: Sequence[int] = (100, 150, 200)
+    spark: SparkSession, data_dir: DataDir, bonuses_pct: Sequence[int] = (100, 150, 200)
 ) -> DataFrame:
     """Show whether a given urgency bonus is enough to put G before F.
 
@@ -111,7 +121,7 @@ def urgency_bonus_inversions(
     return ranking.bonus_inversions(read_table(spark, data_dir, "dpe_final"), bonuses_pct)
 
 
-def scenario_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+def scenario_kpis(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Show how much the dashboard depends on its assumptions.
 
     The five key figures per department under every stored scenario. A value that a scenario leaves open
@@ -120,7 +130,7 @@ def scenario_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return scenarios.scenario_figures(*read_tables(spark, data_dir, "dpe_final", "assumption_sets"))
 
 
-def scenario_rank_stability(spark: SparkSession, data_dir: str) -> DataFrame:
+def scenario_rank_stability(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Tell the safe priorities from those that owe their place to one set of assumptions.
 
     Each F and G dwelling gets its best and worst rank over the stored scenarios, and the number in which it

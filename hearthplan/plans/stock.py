@@ -8,20 +8,20 @@ from pyspark.sql import DataFrame, SparkSession
 from hearthplan.analysis import dashboard, geography, homes, stock
 from hearthplan.policy import STANDARD, Assumptions
 from hearthplan.schema import LABEL
-from hearthplan.sources.tables import read_table, read_tables
+from hearthplan.sources.tables import DataDir, read_table, read_tables
 
 
-def count_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
+def count_by_label(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Loaded dwellings per energy label, scorable or not."""
     return dashboard.dwellings_by(read_table(spark, data_dir, "dpe_final"), LABEL)
 
 
-def communes_by_count(spark: SparkSession, data_dir: str) -> DataFrame:
+def communes_by_count(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Municipalities from most to fewest loaded dwellings."""
     return stock.communes_by_count(read_table(spark, data_dir, "dpe_final"))
 
 
-def count_by_commune(spark: SparkSession, data_dir: str) -> DataFrame:
+def count_by_commune(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Loaded dwellings per municipality name, with its rank, in rank order.
 
     Every certificate counts, scorable or not. Equal counts share a rank.
@@ -30,7 +30,7 @@ def count_by_commune(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def letting_ban_exposure(
-    spark: SparkSession, data_dir: str, days: Sequence[date] = stock.DEADLINES, assumptions: Assumptions = STANDARD
+    spark: SparkSession, data_dir: DataDir, days: Sequence[date] = stock.DEADLINES, assumptions: Assumptions = STANDARD
 ) -> DataFrame:
     """Show what the letting bans would cost if nothing were renovated.
 
@@ -40,7 +40,7 @@ def letting_ban_exposure(
     return stock.ban_exposure(read_table(spark, data_dir, "dpe_final"), days, assumptions)
 
 
-def certificate_expiry_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+def certificate_expiry_calendar(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Show when reassessments fall due.
 
     One row per department and month with expiries, with the running count and share. Certificates without
@@ -49,7 +49,7 @@ def certificate_expiry_calendar(spark: SparkSession, data_dir: str) -> DataFrame
     return stock.expiry_calendar(read_table(spark, data_dir, "dpe_final"))
 
 
-def stock_by_decade_and_type(spark: SparkSession, data_dir: str) -> DataFrame:
+def stock_by_decade_and_type(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Show which kinds of building the problem lies in.
 
     Per building type and decade built: the share of G, exact median consumption and bill, and consumption
@@ -58,7 +58,7 @@ def stock_by_decade_and_type(spark: SparkSession, data_dir: str) -> DataFrame:
     return stock.by_decade_and_type(read_table(spark, data_dir, "dpe_final"))
 
 
-def poor_share_by_commune(spark: SparkSession, data_dir: str) -> DataFrame:
+def poor_share_by_commune(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Find where F and G are common, and not merely where there are many homes.
 
     One row per municipality of the register, with the share among its own certificates and among those of
@@ -67,7 +67,7 @@ def poor_share_by_commune(spark: SparkSession, data_dir: str) -> DataFrame:
     return geography.poor_shares(*read_tables(spark, data_dir, "dpe_portal", "communes"))
 
 
-def renovation_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+def renovation_zones(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Outline areas for joint renovation programmes.
 
     A zone is a connected set of bordering municipalities that each have more than the overall share of F
@@ -76,7 +76,7 @@ def renovation_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     return geography.renovation_zones(*read_tables(spark, data_dir, "dpe_portal", "communes"))
 
 
-def current_certificate_per_home(spark: SparkSession, data_dir: str) -> DataFrame:
+def current_certificate_per_home(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Avoid budgeting a home twice because it was assessed twice.
 
     One row per municipality, street and door, with the certificate issued last. Case and outer spaces are
@@ -85,7 +85,7 @@ def current_certificate_per_home(spark: SparkSession, data_dir: str) -> DataFram
     return homes.current_certificates(read_table(spark, data_dir, "dpe_portal"))
 
 
-def label_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+def label_transitions(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Show what reassessment does to a home's result.
 
     One row per label before and after a replacement, with the mean time between the two certificates and
@@ -94,7 +94,7 @@ def label_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return homes.label_transitions(read_table(spark, data_dir, "dpe_portal"))
 
 
-def replacement_chains(spark: SparkSession, data_dir: str) -> DataFrame:
+def replacement_chains(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Find each certificate's original, and whether it has itself been replaced.
 
     Links to unknown ids or to oneself are ignored. A certificate whose links end in a loop has no original.
@@ -102,7 +102,7 @@ def replacement_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     return homes.replacement_chains(read_table(spark, data_dir, "dpe_portal"))
 
 
-def same_home_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def same_home_clusters(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Supply the home identifier that the open data lacks.
 
     Certificates belong together if a chain of replacements and equal addresses connects them. Each gets the
@@ -111,7 +111,7 @@ def same_home_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return homes.home_clusters(read_table(spark, data_dir, "dpe_portal"))
 
 
-def worksite_clusters(spark: SparkSession, data_dir: str, reach_m: float = 150.0) -> DataFrame:
+def worksite_clusters(spark: SparkSession, data_dir: DataDir, reach_m: float = 150.0) -> DataFrame:
     """Find the F and G dwellings that one contractor could take on as a single site.
 
     Located certificates belong together if steps of at most ``reach_m`` metres connect them. Each gets the

@@ -13,15 +13,29 @@ TASK_EDGES = "spark.hearthplan.taskEdges"
 BROADCAST_BYTES = "spark.hearthplan.broadcastBytes"
 # A streamed table is read in batches of up to this many bytes for each shuffle partition.
 BATCH_BYTES = "spark.hearthplan.batchBytesPerPartition"
+# A table that is replayed in order is delivered in batches of about this many rows for each shuffle partition.
+REPLAY_ROWS = "spark.hearthplan.replayRowsPerPartition"
+# A table that is appended to is folded into one folder again when it has this many.
+TABLE_FOLDERS = "spark.hearthplan.tableFolders"
+# Linear equations are solved in one task if they have no more unknowns than this, and otherwise across the cluster.
+TASK_UNKNOWNS = "spark.hearthplan.taskUnknowns"
 
-_TUNING_DEFAULTS = {HOT_KEY_ROWS: 50_000, TASK_EDGES: 250_000, BROADCAST_BYTES: 64 * 2**20, BATCH_BYTES: 128 * 2**20}
+_TUNING_DEFAULTS = {
+    HOT_KEY_ROWS: 50_000,
+    TASK_EDGES: 250_000,
+    BROADCAST_BYTES: 64 * 2**20,
+    BATCH_BYTES: 128 * 2**20,
+    REPLAY_ROWS: 1_000_000,
+    TABLE_FOLDERS: 30,
+    TASK_UNKNOWNS: 3000,
+}
 
 _RECOMMENDED = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # Streams remember message ids for months, so their state belongs on disk.
+    # Streams remember message ids for good, so their state belongs on disk.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),

@@ -2,15 +2,26 @@
 
 import math
 from collections.abc import Callable
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from hearthplan.operators.skew import lookup
+from hearthplan.session import REPLAY_ROWS, shuffle_partitions, tuning
+from hearthplan.sources.scratch import materialize
 from hearthplan.sources.warehouse import TableFolder
 
 
+class Inbox(TableFolder):
+    """Deliveries for a stream to read. They are never folded, since the stream would take the result for new."""
+
+    def is_crowded(self) -> bool:
+        return False
+
+
 def read_arrivals(spark: SparkSession, inbox: str, schema: StructType) -> DataFrame:
     """Stream the Parquet files that appear in the subfolders of ``inbox``, one subfolder per delivery.
 
@@ -21,30 +32,34 @@ def read_arrivals(spark: SparkSession, inbox: str, schema: StructType) -> DataFr
 
 def replay_in_order(
     archive: DataFrame,
+    key: str,
     arrival: Column,
-    inbox: TableFolder,
+    inbox: Inbox,
     start: Callable[[DataFrame], StreamingQuery],
     deliveries: int,
 ) -> None:
     """Backfill a streaming job that needs its rows in order from a table whose files are in none.
 
-    The rows that the inbox lacks are cut by ``arrival``, a whole number that grows with time, into
-    ``deliveries`` of about equal size. After each one, ``start`` resumes the job from its checkpoint
-    and the job catches up.
+    The rows whose ``key`` the inbox lacks, however old, are cut by ``arrival``, a whole number that grows
+    with time, into ``deliveries`` of about equal size, or more if ``spark.hearthplan.replayRowsPerPartition``
+    calls for it. After each one, ``start`` resumes the job from its checkpoint and the job catches up.
     """
-    pending = _undelivered(archive.select(*inbox.schema.names), arrival, inbox).withColumn("_arrival", arrival)
+    spark, pending = inbox.spark, archive.select(*inbox.schema.names, arrival.alias("_arrival"))
+
+    def catch_up() -> None:
+        start(read_arrivals(spark, inbox.path, inbox.schema)).awaitTermination()
+
+    if inbox.exists():
+        catch_up()
+        pending = materialize(lookup(pending, inbox.read().select(key).distinct(), [key], "anti"))
+    needed = math.ceil(pending.count() / shuffle_partitions(spark) / tuning(spark, REPLAY_ROWS))
+    if not needed:
+        return
+    if needed > deliveries:
+        # Written in order, so that each delivery reads only its own stretch.
+        pending, deliveries = materialize(pending.orderBy("_arrival")), needed
     fractions = [step / deliveries for step in range(1, deliveries)]
-    cuts = pending.approxQuantile("_arrival", fractions, 0.01) if fractions else []
-    for cut in [*cuts, math.inf]:
-        inbox.append(pending.where(F.col("_arrival") <= cut).drop("_arrival"))
-        start(read_arrivals(inbox.spark, inbox.path, inbox.schema)).awaitTermination()
-        pending = pending.where(F.col("_arrival") > cut)
-
-
-def _undelivered(archive: DataFrame, arrival: Column, inbox: TableFolder) -> DataFrame:
-    """The rows that came after the last one delivered, or at the same moment without being delivered."""
-    last = inbox.read().agg(F.max(arrival)).first()[0] if inbox.exists() else None
-    if last is None:
-        return archive
-    stragglers = archive.where(arrival == last).exceptAll(inbox.read().where(arrival == last))
-    return archive.where(arrival > last).union(stragglers)
+    cuts = pending.approxQuantile("_arrival", fractions, 0.02 / deliveries) if fractions else []
+    for low, high in pairwise([-math.inf, *sorted(set(cuts)), math.inf]):
+        inbox.append(pending.where((F.col("_arrival") > low) & (F.col("_arrival") <= high)).drop("_arrival"))
+        catch_up()

@@ -1,13 +1,16 @@
 """The typed table and the scored view as named objects, for SQL users and dashboard tools."""
 
+from dataclasses import asdict
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hearthplan.functions.scoring import SCORABLE, formulas
 from hearthplan.policy import STANDARD, Assumptions
 from hearthplan.schema import FIGURE_COLUMNS, ID, REPORTING_COLUMNS, TYPED_SCHEMA
 from hearthplan.session import shuffle_partitions
 from hearthplan.sources import filesystem
-from hearthplan.sources.tables import empty_table
+from hearthplan.sources.warehouse import Warehouse, empty_table
 
 CERTIFICATES_VIEW = "loaded_certificates"
 PRIORITY_VIEW = "renovation_priorities"
@@ -32,7 +35,7 @@ def create_typed_table(spark: SparkSession, name: str, path: str, buckets: int |
     spark.sql(
         f"CREATE TABLE {_quoted(name)} ({TYPED_SCHEMA.toDDL()}) USING parquet"
         f" CLUSTERED BY ({ID}) INTO {buckets or shuffle_partitions(spark)} BUCKETS LOCATION {{path}}",
-        path=path,
+        path=filesystem.absolute(spark, path),
     )
     empty_table(spark, TYPED_SCHEMA).write.insertInto(_quoted(name))
     return spark.table(_quoted(name))
@@ -59,10 +62,42 @@ def publish_priority_view(
     without rewriting anything. It shows only the reporting columns, so it is the one object that a
     dashboard account needs to read. A permanent view needs a permanent table.
     """
-    figures = formulas(assumptions)
-    columns = ", ".join([*REPORTING_COLUMNS, *(f"{figures[name]} AS {name}" for name in FIGURE_COLUMNS)])
-    spark.sql(
-        f"CREATE OR REPLACE {'' if permanent else 'TEMPORARY'} VIEW {_quoted(view)}"
-        f" AS SELECT {columns} FROM {_quoted(table)} WHERE {SCORABLE}"
-    )
+    kind = "VIEW" if permanent else "TEMPORARY VIEW"
+    columns = ", ".join(_view_columns(assumptions))
+    spark.sql(f"CREATE OR REPLACE {kind} {_quoted(view)} AS SELECT {columns} FROM {_quoted(table)} WHERE {SCORABLE}")
+    if permanent:
+        # A temporary view of the same name would hide it.
+        spark.catalog.dropTempView(view)
     return spark.table(_quoted(view))
+
+
+def unnamed_priority_view(certificates: DataFrame, assumptions: Assumptions = STANDARD) -> DataFrame:
+    """The view's definition for one reader's own use, which leaves the published view as it is."""
+    return certificates.where(SCORABLE).selectExpr(*_view_columns(assumptions))
+
+
+def _view_columns(assumptions: Assumptions) -> list[str]:
+    figures = formulas(assumptions)
+    return [*REPORTING_COLUMNS, *(f"{figures[name]} AS {name}" for name in FIGURE_COLUMNS)]
+
+
+def save_priority_view(warehouse: Warehouse, assumptions: Assumptions) -> None:
+    """Keep the scored view's definition beside the warehouse's typed table, for sessions that share no catalog."""
+    values = [F.lit(float(value)).alias(name) for name, value in asdict(assumptions).items()]
+    warehouse.table("priority_view").replace(warehouse.spark.range(1, numPartitions=1).select(*values))
+
+
+def saved_assumptions(warehouse: Warehouse) -> Assumptions | None:
+    saved = warehouse.table("priority_view")
+    return Assumptions(**saved.read().first().asDict()) if saved.exists() else None
+
+
+def open_priority_view(warehouse: Warehouse, view: str = PRIORITY_VIEW) -> DataFrame:
+    """Publish the view as last saved, or else under the standard assumptions. It follows writes by ``warehouse``."""
+    warehouse.certificates.register(source_of(view))
+    return publish_priority_view(warehouse.spark, source_of(view), view, saved_assumptions(warehouse) or STANDARD)
+
+
+def source_of(view: str) -> str:
+    """The name under which a warehouse's typed table is known to a temporary view of it."""
+    return CERTIFICATES_VIEW if view == PRIORITY_VIEW else f"{view}_certificates"

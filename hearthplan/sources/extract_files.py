@@ -1,10 +1,15 @@
-"""Delivered extract files: UTF-8, one record per line, fields separated by semicolons.
+"""Delivered extract files: one record per line, by default in UTF-8 with fields separated by semicolons.
 
 Spark's CSV reader applies one header to all files and repairs broken quoting without saying so.
 These files each have their own column order, and a damaged line must be set aside, so they are
 read as splittable text and taken apart with built-in expressions.
 """
 
+import codecs
+import re
+from collections.abc import Mapping
+from dataclasses import dataclass, field
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,33 +17,57 @@ from hearthplan.operators.skew import lookup_small
 from hearthplan.schema import BILL, CERTIFICATE_COLUMNS
 from hearthplan.sources.scratch import scratch_folder
 
-# Other header names under which a column is delivered.
-HEADER_ALIASES = {"cout_annuel": BILL}
+_UTF_8 = "utf-8"
+
+
+@dataclass(frozen=True)
+class ExtractFormat:
+    separator: str = ";"
+    encoding: str = _UTF_8  # or one with a byte per character, such as latin-1 or cp1252
+    # Other header names under which a column is delivered.
+    renames: Mapping[str, str] = field(default_factory=lambda: {"cout_annuel": BILL})
+
+    def __post_init__(self) -> None:
+        if len(self.separator) != 1 or self.separator in '"\r\n':
+            raise ValueError(f"A separator is one character, but no quote or line break: {self.separator!r}")
+        self.decoded_bytes()
+
+    def decoded_bytes(self) -> str | None:
+        """The character that each of the 256 bytes stands for; None for UTF-8."""
+        if codecs.lookup(self.encoding).name == _UTF_8:
+            return None
+        characters = bytes(range(256)).decode(self.encoding, "replace")
+        if len(characters) != 256 or characters[:128].encode() != bytes(range(128)):
+            raise ValueError(f"Lines cannot be split safely in the encoding {self.encoding!r}")
+        return characters
+
 
-# A field is wholly in double quotes, inner ones doubled, or has none. The pattern never backtracks,
-# so a line of any length is matched in one sweep.
-_FIELD = '"(?:[^"]++|"")*+"|[^";]*+'
-_RECORD = rf"\A(?:{_FIELD})(?:;(?:{_FIELD}))*+\z"
+SEMICOLONS = ExtractFormat()
 
 
-def read_extracts(spark: SparkSession, path: str) -> DataFrame:
+def read_extracts(spark: SparkSession, path: str, form: ExtractFormat = SEMICOLONS) -> DataFrame:
     """Every record of the files at ``path`` as ``file_name`` and the eleven columns, all text.
 
     Headers, repeated headers and empty lines are skipped. A line that cannot be read comes with a
     ``reason`` and its ``line_text``; both are null for a good record. ``arrival`` sorts the
     records by file name and then by their place in the file.
     """
-    text = spark.read.text(path)
+    text = spark.read.text(path).select("value", "_metadata")
+    if characters := form.decoded_bytes():
+        as_latin = F.decode(F.col("value").cast("binary"), "ISO-8859-1")
+        text = text.withColumn("value", F.translate(as_latin, "".join(map(chr, range(128, 256))), characters[128:]))
     encoded_name = F.replace(F.substring_index("path", "/", -1), F.lit("+"), F.lit("%2B"))
-    return _records(_located(text), _headers(text).withColumn("file_name", F.url_decode(encoded_name)))
+    return _records(_located(text), _headers(text, form).withColumn("file_name", F.url_decode(encoded_name)), form)
 
 
-def read_archived_extracts(lines: DataFrame, lines_per_file: int = 200_000) -> DataFrame:
+def read_archived_extracts(
+    lines: DataFrame, form: ExtractFormat = SEMICOLONS, lines_per_file: int = 200_000
+) -> DataFrame:
     """:func:`read_extracts` for files archived as rows of ``file_name``, ``line_no`` and ``line_text``.
 
     The files are restored to scratch space first, under a digest of their name, which need not be
     a valid path. A long one is restored as several parts, each with the header, so that no task
-    has to write it alone.
+    has to write it alone. The lines are text already, so the encoding plays no part.
     """
     spark = lines.sparkSession
     lines = lines.withColumn("digest", F.sha2("file_name", 256))
@@ -62,8 +91,8 @@ def read_archived_extracts(lines: DataFrame, lines_per_file: int = 200_000) -> D
     )
 
     text = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
-    headers = _headers(text).withColumn("digest", F.regexp_extract("path", r".*/digest=(\w+)/", 1))
-    return _records(_located(text), headers.join(lines.select("digest", "file_name").distinct(), "digest"))
+    headers = _headers(text, form).withColumn("digest", F.regexp_extract("path", r".*/digest=(\w+)/", 1))
+    return _records(_located(text), headers.join(lines.select("digest", "file_name").distinct(), "digest"), form)
 
 
 def _located(text: DataFrame) -> DataFrame:
@@ -76,34 +105,39 @@ def _located(text: DataFrame) -> DataFrame:
     )
 
 
-def _fields(line: Column) -> Column:
+def _fields(line: Column, separator: str) -> Column:
     """The line's values without their quoting; null if the quoting is broken."""
+    between = re.escape(separator)
+    # A value is wholly in double quotes, inner ones doubled, or has none. The pattern never backtracks,
+    # so a line of any length is matched in one sweep.
+    one = f'"(?:[^"]++|"")*+"|[^"{between}]*+'
 
-    def unquoted(field: Column) -> Column:
-        inner = F.substr(field, F.lit(2), F.length(field) - 2)
-        return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+    def unquoted(value: Column) -> Column:
+        inner = F.substr(value, F.lit(2), F.length(value) - 2)
+        return F.when(value.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(value)
 
-    quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(";")), F.lit(f"({_FIELD});"))
-    plain = F.when(~line.contains('"'), F.split(line, ";"))
-    return plain.when(line.rlike(_RECORD), F.transform(quoted_fields, unquoted))
+    quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(separator)), F.lit(f"({one}){between}"))
+    plain = F.when(~line.contains('"'), F.split(line, between))
+    return plain.when(line.rlike(rf"\A(?:{one})(?:{between}(?:{one}))*+\z"), F.transform(quoted_fields, unquoted))
 
 
-def _headers(text: DataFrame) -> DataFrame:
+def _headers(text: DataFrame, form: ExtractFormat) -> DataFrame:
     """Each file's first line, its number of fields and where in it the eleven columns stand.
 
     Spark's text reader has already dropped a leading byte-order mark.
     """
     first_splits = _located(text.where("_metadata.file_block_start = 0"))
     first_lines = first_splits.groupBy("path").agg(F.min_by("line", "at").alias("header"))
-    aliases = F.create_map(*[F.lit(name) for pair in HEADER_ALIASES.items() for name in pair])
-    names = F.transform(_fields(F.nullif("header", F.lit(""))), lambda name: F.coalesce(aliases[name], name))
+    aliases = F.create_map(*[F.lit(name) for pair in form.renames.items() for name in pair]).cast("map<string,string>")
+    delivered = _fields(F.nullif("header", F.lit("")), form.separator)
+    names = F.transform(delivered, lambda name: F.coalesce(aliases[name], name))
     places = [(F.array_position("names", name) - 1).cast("int") for name in CERTIFICATE_COLUMNS]
     return first_lines.withColumn("names", names).select(
         "path", "header", F.array_size("names").alias("width"), F.array(*places).alias("places")
     )
 
 
-def _records(lines: DataFrame, headers: DataFrame) -> DataFrame:
+def _records(lines: DataFrame, headers: DataFrame, form: ExtractFormat) -> DataFrame:
     reason = (
         F.when(F.col("width").isNull(), "unreadable_header")
         .when(F.col("fields").isNull(), "broken_quoting")
@@ -116,7 +150,8 @@ def _records(lines: DataFrame, headers: DataFrame) -> DataFrame:
     return (
         lookup_small(lines, headers, ["path"])
         .where("line != header AND line != ''")
-        .withColumn("fields", _fields(F.col("line")))
+        # A generator keeps filters on the reason from being pushed down, where they would split the line again.
+        .withColumn("fields", F.explode(F.array(_fields(F.col("line"), form.separator))))
         .withColumn("reason", reason)
         .select(
             "file_name",

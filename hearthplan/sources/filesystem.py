@@ -15,12 +15,24 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(located)
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """The path in full. The catalog would take a relative one to lie in its own folder."""
+    files, located = _locate(spark, path)
+    return path if located.isAbsolute() else files.makeQualified(located).toString()
+
+
 def finished_folders(spark: SparkSession, parent: str) -> list[str]:
     """Sorted names of the subfolders in which a Spark write has completed."""
     files, markers = _locate(spark, f"{parent}/*/_SUCCESS")
     return sorted(marker.getPath().getParent().getName() for marker in files.globStatus(markers) or [])
 
 
+def subfolders(spark: SparkSession, parent: str, prefix: str) -> list[str]:
+    """What follows ``prefix`` in the names of the subfolders that start with it."""
+    files, pattern = _locate(spark, f"{parent}/{prefix}*")
+    return [found.getPath().getName().removeprefix(prefix) for found in files.globStatus(pattern) or []]
+
+
 def remove(spark: SparkSession, folder: str) -> None:
     """Delete a folder. Only for folders that this process has named and made itself."""
     files, located = _locate(spark, folder)

@@ -1,11 +1,14 @@
 """The written copy of the scored view that dashboards import, divided by department."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearthplan.schema import DEPARTMENT, SCORED_SCHEMA, with_text_column
+from hearthplan.operators.skew import sieve
+from hearthplan.schema import DEPARTMENT, ID, SCORED_SCHEMA, with_text_column
+from hearthplan.sources import filesystem
 from hearthplan.sources.warehouse import Warehouse
 
 _FOLDER = "department"
@@ -20,7 +23,19 @@ def _folder_name(code: Column) -> Column:
     )
 
 
+def _filed(scored: DataFrame) -> DataFrame:
+    """The rows with their folder, ready to write.
+
+    Rebalancing spreads a large department over many tasks and gathers a small one into one, so
+    the number of files follows the size of the data and not tasks times departments.
+    """
+    balanced = scored.select(*SCORED_SCHEMA.names).hint("rebalance", DEPARTMENT)
+    return balanced.withColumn(_FOLDER, _folder_name(F.col(DEPARTMENT)))
+
+
 class ReportingCopy:
+    """A department is read from the last write that has a folder for it."""
+
     def __init__(self, warehouse: Warehouse):
         self._table = warehouse.table("reporting_copy", with_text_column(SCORED_SCHEMA, _FOLDER))
 
@@ -28,18 +43,38 @@ class ReportingCopy:
         return self._table.exists()
 
     def replace(self, scored: DataFrame) -> None:
-        """Write a new copy.
+        """Write a new copy."""
+        self._table.replace(_filed(scored), partition_by=[_FOLDER])
+
+    def exchange(self, leaving: DataFrame, entering: DataFrame) -> None:
+        """Take rows out and put others in, in one write of only the departments that they leave or enter.
 
-        Rebalancing spreads a large department over many tasks and gathers a small one into one, so
-        the number of files follows the size of the data and not tasks times departments.
+        The other rows of those departments are copied without a shuffle.
         """
-        balanced = scored.select(*SCORED_SCHEMA.names).hint("rebalance", DEPARTMENT)
-        self._table.replace(balanced.withColumn(_FOLDER, _folder_name(F.col(DEPARTMENT))), partition_by=[_FOLDER])
+        touched = leaving.select(DEPARTMENT).union(entering.select(DEPARTMENT)).distinct()
+        # One per folder, and Spark lists the folders here anyway.
+        departments = [code for (code,) in touched.collect()]
+        if not departments:
+            return
+        whole = self._table.is_crowded()
+        doubtful, staying = sieve(self._read_filed(() if whole else departments), leaving, ID)
+        # A row without an id gives even an emptied department a folder.
+        filed = _filed(entering.unionByName(touched, allowMissingColumns=True))
+        rows = staying.unionByName(doubtful.join(leaving.select(ID), ID, "anti")).unionByName(filed)
+        (self._table.replace if whole else self._table.append)(rows, partition_by=[_FOLDER])
 
     def read(self, departments: Sequence[str | None] = ()) -> DataFrame:
         """The view's rows and columns. Given departments, only their files are opened."""
-        rows = self._table.read()
+        return self._read_filed(departments).drop(_FOLDER)
+
+    def _read_filed(self, departments: Sequence[str | None]) -> DataFrame:
+        if not self.exists():
+            raise FileNotFoundError(f"No table has been written to {self._table.path}")
+        spark, parts, rewritten = self._table.spark, [], []
+        for folder in reversed(self._table.folders()):
+            parts.append(spark.read.schema(self._table.schema).parquet(folder).where(~F.col(_FOLDER).isin(rewritten)))
+            rewritten += filesystem.subfolders(spark, folder, f"{_FOLDER}=")
+        rows = reduce(DataFrame.union, parts).where(F.col(ID).isNotNull())
         if departments:
-            folders = [_folder_name(F.lit(code).cast("string")) for code in departments]
-            rows = rows.where(F.col(_FOLDER).isin(folders))
-        return rows.drop(_FOLDER)
+            rows = rows.where(F.col(_FOLDER).isin([_folder_name(F.lit(code).cast("string")) for code in departments]))
+        return rows

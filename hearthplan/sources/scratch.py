@@ -22,7 +22,7 @@ def _shared_folder(spark: SparkSession) -> str:
         return configured.rstrip("/")
     if context.master.split("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="hearthplan-"))
+    context.setCheckpointDir(filesystem.make_temporary_folder(spark, tempfile.gettempdir(), "hearthplan-"))
     return context.getCheckpointDir()
 
 

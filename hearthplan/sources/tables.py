@@ -1,33 +1,57 @@
 """The input tables. Each is ``<data_dir>/<name>.parquet``, which may be one file or a folder of them."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hearthplan.session import BATCH_BYTES, shuffle_partitions, tuning
+from hearthplan.sources.warehouse import Warehouse
+
+TYPED_TABLE = "dpe_final"
+
+
+@dataclass(frozen=True)
+class Inputs:
+    """Give this to any job in place of its ``data_dir``, to have it read what earlier jobs have written."""
+
+    folder: str  # the input tables
+    warehouse: str | None = None  # take the typed table from this ``output_dir`` of a load, merge or stream
+    table: str | None = None  # or from this catalog table
+    view: str | None = None  # let the dashboard show this scored view, under the view's own assumptions
+    copy: str | None = None  # or the reporting copy in this ``output_dir``
+
 
+DataDir = str | Inputs
 
-def table_path(data_dir: str, name: str) -> str:
-    return f"{data_dir}/{name}.parquet"
 
+def inputs_of(data_dir: DataDir) -> Inputs:
+    return data_dir if isinstance(data_dir, Inputs) else Inputs(data_dir)
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(data_dir, name))
 
+def table_path(data_dir: DataDir, name: str) -> str:
+    return f"{inputs_of(data_dir).folder}/{name}.parquet"
 
-def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+
+def read_table(spark: SparkSession, data_dir: DataDir, name: str) -> DataFrame:
+    inputs = inputs_of(data_dir)
+    if name == TYPED_TABLE and inputs.table:
+        return spark.table(inputs.table)
+    if name == TYPED_TABLE and inputs.warehouse:
+        certificates = Warehouse(spark, inputs.warehouse).certificates
+        if not certificates.exists():
+            raise FileNotFoundError(f"No table has been written to {certificates.path}")
+        return certificates.read()
+    return spark.read.parquet(table_path(inputs, name))
+
+
+def read_tables(spark: SparkSession, data_dir: DataDir, *names: str) -> list[DataFrame]:
     return [read_table(spark, data_dir, name) for name in names]
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, schema: StructType) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: DataDir, name: str, schema: StructType) -> DataFrame:
     """Stream the table's files, present and future, in batches sized to the cluster and in no set order."""
     batch_bytes = shuffle_partitions(spark) * tuning(spark, BATCH_BYTES)
     # A stream takes a plain path for a folder. In braces it is a pattern, which matches a file too.
     pattern = table_path(data_dir, "{" + name + "}")
     return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(pattern)
-
-
-def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
-    """No rows, in a form that the optimizer knows to be empty, so that joins with it cost nothing."""
-    blanks = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-    return spark.range(1).select(*blanks).limit(0)

@@ -5,18 +5,26 @@ import uuid
 from collections.abc import Sequence
 from typing import NamedTuple, Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hearthplan.schema import TYPED_SCHEMA
+from hearthplan.schema import ID, TYPED_SCHEMA
+from hearthplan.session import TABLE_FOLDERS, shuffle_partitions, tuning
 from hearthplan.sources import filesystem
+from hearthplan.sources.buckets import read_buckets, write_buckets
 from hearthplan.sources.scratch import scratch_folder
-from hearthplan.sources.tables import empty_table
 
 _TAG = r"[A-Za-z0-9_-]*"
 _SUBFOLDER = re.compile(rf"(\d+)\.(replace|append)\.({_TAG})\.(\w+)")
 
 
+def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
+    """No rows, in a form that the optimizer knows to be empty, so that joins with it cost nothing."""
+    blanks = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+    return spark.range(1).select(*blanks).limit(0)
+
+
 class _Write(NamedTuple):
     """The parts of a subfolder's name."""
 
@@ -33,6 +41,7 @@ class TableFolder:
     plus every ``append`` since. Nothing is overwritten, so a failed write leaves the table as it
     was and readers are never disturbed. A write may carry a ``tag``; repeating a tag does nothing,
     which makes a restarted job or replayed batch harmless. One job writes at a time.
+    An append that finds ``spark.hearthplan.tableFolders`` subfolders in use folds them into one.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | None = None):
@@ -52,19 +61,21 @@ class TableFolder:
         """The plain Parquet folders that make up the table now, for tools that read files."""
         return [self._folder(write) for write in self._recent_writes()]
 
-    def read(self, schema: StructType | None = None) -> DataFrame:
+    def read(self) -> DataFrame:
         """The table as it is now; empty if its columns are declared and nothing is written yet."""
-        return self._scan(self._recent_writes(), schema or self.schema)
+        return self._scan(self._recent_writes(), self.schema)
 
-    def read_tagged(self, prefix: str) -> DataFrame:
-        """The rows of the writes whose tag starts with ``prefix``."""
-        return self._scan([write for write in self._writes() if write.tag.startswith(prefix)], self.schema)
+    def is_crowded(self) -> bool:
+        return len(self._recent_writes()) >= tuning(self.spark, TABLE_FOLDERS)
 
     def replace(self, rows: DataFrame, tag: str = "", partition_by: Sequence[str] = ()) -> None:
         self._write(rows, "replace", tag, partition_by)
 
-    def append(self, rows: DataFrame, tag: str = "") -> None:
-        self._write(rows, "append", tag, ())
+    def append(self, rows: DataFrame, tag: str = "", partition_by: Sequence[str] = ()) -> None:
+        if self.is_crowded():
+            self._fold(self.read().unionByName(rows, allowMissingColumns=True), tag)
+        else:
+            self._write(rows, "append", tag, partition_by)
 
     def register(self, view: str) -> None:
         """Make the table known to SQL as ``view``, and keep that name current as this object writes."""
@@ -90,6 +101,10 @@ class TableFolder:
             self.replace(self.read().limit(0))
             self.prune()
 
+    def _fold(self, everything: DataFrame, tag: str) -> None:
+        self.replace(everything, tag)
+        self.prune(keep=2)
+
     def _write(self, rows: DataFrame, kind: str, tag: str, partition_by: Sequence[str]) -> None:
         if not re.fullmatch(_TAG, tag):
             raise ValueError(f"A tag holds only letters, digits, '_' and '-': {tag!r}")
@@ -101,16 +116,20 @@ class TableFolder:
         if tag and any(write.tag == tag for write in earlier):
             return
         number = int(earlier[-1].number) + 1 if earlier else 1
-        write = _Write(f"{number:09d}", kind, tag, uuid.uuid4().hex[:12])
-        self._own_writes.append(write)
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(self._folder(write), partitionBy=list(partition_by) or None)
+        self._save(rows, _Write(f"{number:09d}", kind, tag, uuid.uuid4().hex[:12]), partition_by)
         if self._view:
             self.register(self._view)
 
+    def _save(self, rows: DataFrame, write: _Write, partition_by: Sequence[str]) -> None:
+        self._begin(rows, write).parquet(self._folder(write), partitionBy=list(partition_by) or None)
+
+    def _begin(self, rows: DataFrame, write: _Write) -> DataFrameWriter:
+        self._own_writes.append(write)
+        return rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+
     def _scan(self, writes: list[_Write], schema: StructType | None) -> DataFrame:
         if writes:
-            reader = self.spark.read.schema(schema) if schema else self.spark.read
+            reader = self.spark.read.schema(schema) if schema else self.spark.read.option("mergeSchema", True)
             return reader.parquet(*map(self._folder, writes))
         if schema is None:
             raise FileNotFoundError(f"No table has been written to {self.path}")
@@ -129,13 +148,71 @@ class TableFolder:
         return f"{self.path}/{'.'.join(write)}"
 
 
+class KeyedTable(TableFolder):
+    """A table with one row per ``key``, in which an appended row takes the place of the earlier one.
+
+    So a change writes only its own rows. All subfolders are bucketed alike by the key, and neither
+    reading the table nor picking rows by key shuffles it. A ``replace`` takes the session's number of
+    shuffle partitions as the number of buckets, and leaves one folder of plain rows for other tools.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, key: str):
+        super().__init__(spark, filesystem.absolute(spark, path), schema)
+        self.key = key
+
+    def read(self) -> DataFrame:
+        writes = self._recent_writes()
+        base = [write for write in writes if write.kind == "replace"]
+        rows = self._scan(base, self.schema)
+        if writes == base:
+            return rows
+        changes = self._scan(writes[len(base) :], StructType([*self.schema]).add("_gone", "boolean").add("_at", "long"))
+        newest_first = F.row_number().over(Window.partitionBy(self.key).orderBy(F.desc("_at")))
+        return self._changed(rows, changes.withColumn("_at", newest_first).where("_at = 1"))
+
+    def of(self, others: DataFrame) -> DataFrame:
+        """The rows whose key occurs in ``others``. Only those keys are shuffled."""
+        return self.read().join(others.select(self.key).distinct().hint("shuffle_hash"), self.key, "semi")
+
+    def append(self, rows: DataFrame, tag: str = "", gone: Column | None = None) -> None:
+        """Insert or update ``rows``, of distinct keys. Where ``gone`` is true, the key's row is deleted instead."""
+        changes = rows.select(*self.schema.names, F.lit(False if gone is None else gone).alias("_gone"))
+        if self.is_crowded():
+            self._fold(self._changed(self.read(), changes), tag)
+        else:
+            self._write(changes, "append", tag, ())
+
+    def _changed(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
+        untouched = rows.join(changes.select(self.key).hint("shuffle_hash"), self.key, "anti")
+        return untouched.select(*self.schema.names).union(changes.where("NOT _gone").select(*self.schema.names))
+
+    def _save(self, rows: DataFrame, write: _Write, partition_by: Sequence[str]) -> None:
+        buckets = shuffle_partitions(self.spark)
+        if write.kind == "append":
+            buckets = next(map(self._buckets, self._recent_writes()), buckets)
+            rows = rows.withColumn("_at", F.lit(int(write.number)).cast("long"))
+        write = write._replace(attempt=f"{write.attempt}_{buckets}")
+        writer = self._begin(rows.repartition(buckets, self.key), write)
+        write_buckets(rows.sparkSession, writer, self._folder(write), self.key, buckets)
+
+    def _scan(self, writes: list[_Write], schema: StructType | None) -> DataFrame:
+        if not writes:
+            return empty_table(self.spark, schema)
+        folders = self.path + "/{" + ",".join(map(".".join, writes)) + "}"
+        return read_buckets(self.spark, folders, schema, self.key, self._buckets(writes[0]))
+
+    @staticmethod
+    def _buckets(write: _Write) -> int:
+        return int(write.attempt.rpartition("_")[2])
+
+
 class Warehouse:
     """An output folder and the tables in it. Without a folder, it lives in fresh scratch space."""
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         self.spark = spark
         self.folder = folder or scratch_folder(spark, "warehouse")
-        self.certificates = self.table("certificates", TYPED_SCHEMA)
+        self.certificates = self.keyed_table("certificates", TYPED_SCHEMA)
 
     @classmethod
     def starting_from(cls, certificates: DataFrame, folder: str | None = None) -> Self:
@@ -150,3 +227,6 @@ class Warehouse:
 
     def table(self, name: str, schema: StructType | None = None) -> TableFolder:
         return TableFolder(self.spark, self.path(name), schema)
+
+    def keyed_table(self, name: str, schema: StructType, key: str = ID) -> KeyedTable:
+        return KeyedTable(self.spark, self.path(name), schema, key)

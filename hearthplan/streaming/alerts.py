@@ -6,12 +6,12 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StringType
 
 from hearthplan.functions.scoring import is_poor
-from hearthplan.operators.ordered import accumulate, greatest_before
+from hearthplan.operators.ordered import accumulate, first_row, greatest_before
 from hearthplan.policy import LABELS
 from hearthplan.schema import ID, LABEL, feed_columns, layout
 from hearthplan.sources.scratch import materialize
 from hearthplan.sources.warehouse import TableFolder, Warehouse
-from hearthplan.streaming.batches import LatestPerCertificate, each_batch, named_in
+from hearthplan.streaming.batches import each_batch
 
 _STAMP = ["changed_at", "sent_at", "message_id"]
 _KNOWN_LABEL = layout(feed_columns(ID, *_STAMP, LABEL))
@@ -27,23 +27,24 @@ def label_alerts(warehouse: Warehouse) -> TableFolder:
 def raise_label_alerts(
     feed: DataFrame, certificates: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
-    """Append to :func:`label_alerts`. The loaded ``certificates`` give the starting labels.
+    """Append to :func:`label_alerts`. The ``certificates`` loaded when the job first runs give the starting labels.
 
-    Messages must arrive in ``sent_at`` order. One that took effect before an accepted message is
-    stale and ignored. So the label known when a message arrives is that of the earlier message with
-    the greatest stamp, a running maximum that needs no message-by-message loop.
+    Messages count in order of arrival: by batch, and within one by ``sent_at``. One that took effect
+    before an accepted message is stale and ignored. So the label known when a message arrives is that
+    of the earlier message with the greatest stamp, a running maximum that needs no loop over messages.
     """
-    known = LatestPerCertificate(warehouse.table("known_labels", _KNOWN_LABEL), _STAMP)
-    alerts = label_alerts(warehouse)
+    known, alerts = warehouse.keyed_table("known_labels", _KNOWN_LABEL), label_alerts(warehouse)
     labelled = F.col(ID).isNotNull() & F.col(LABEL).isin(*LABELS)
+    if not known.exists():
+        loaded = certificates.where(labelled).select(ID, LABEL)
+        known.replace(known.read().unionByName(loaded, allowMissingColumns=True))
 
     def handle(batch: DataFrame, tag: str) -> None:
         messages = batch.where(labelled & ~F.col("withdrawn")).select(*_KNOWN_LABEL.names).distinct()
-        loaded = named_in(certificates.where(labelled).select(ID, LABEL), batch)
-        past = known.of(batch).unionByName(loaded, allowMissingColumns=True)
-        labels = materialize(past.withColumn("new", F.lit(False)).unionByName(messages.withColumn("new", F.lit(True))))
+        past = known.of(batch).withColumn("new", F.lit(False))
+        labels = materialize(past.unionByName(messages.withColumn("new", F.lit(True))))
         alerts.append(_alerts(labels), tag)
-        known.record(labels.where("new"), tag)
+        known.append(first_row(labels, [ID], [*map(F.desc, _STAMP), "new"]).where("new"), tag)
 
     return each_batch(feed, handle, warehouse, "label_alerts", every)
 

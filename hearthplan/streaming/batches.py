@@ -1,15 +1,12 @@
-"""What the streaming jobs share: starting a query, and per-certificate state that outlives it."""
+"""What the streaming jobs share: starting a query whose batches can be replayed without harm."""
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hearthplan.operators.ordered import first_row
-from hearthplan.schema import ID
 from hearthplan.sources.scratch import temporary_scratch
-from hearthplan.sources.warehouse import TableFolder, Warehouse
+from hearthplan.sources.warehouse import Warehouse
 
 
 def each_batch(
@@ -40,43 +37,3 @@ def each_batch(
         .foreachBatch(run)
         .start()
     )
-
-
-def named_in(table: DataFrame, batch: DataFrame) -> DataFrame:
-    """The table's rows whose id occurs in the batch.
-
-    Spark knows a batch's size from its files, so for a small one the table is filtered without a shuffle.
-    """
-    return table.join(batch.select(ID).distinct(), ID, "semi")
-
-
-class LatestPerCertificate:
-    """The newest row of each certificate, by the ``stamp`` columns, kept in a table.
-
-    A correction may come years later, so this state never expires and is too large for a state
-    store. A batch appends only its own rows, already reduced to one per id. Every ``max_pieces``
-    batches the superseded rows are cleared out.
-    """
-
-    def __init__(self, table: TableFolder, stamp: list[str], max_pieces: int = 50):
-        self._table = table
-        self._newest_first = [F.desc(name) for name in stamp]
-        self._max_pieces = max_pieces
-
-    def all(self) -> DataFrame:
-        return self._newest(self._table.read())
-
-    def of(self, batch: DataFrame) -> DataFrame:
-        """The rows of the batch's certificates only."""
-        return self._newest(named_in(self._table.read(), batch))
-
-    def record(self, rows: DataFrame, tag: str) -> None:
-        rows = rows.select(*self._table.schema.names)
-        if len(self._table.folders()) < self._max_pieces:
-            self._table.append(self._newest(rows), tag)
-        else:
-            self._table.replace(self._newest(self._table.read().union(rows)), tag)
-            self._table.prune(keep=2)
-
-    def _newest(self, rows: DataFrame) -> DataFrame:
-        return first_row(rows, [ID], self._newest_first)

@@ -1,6 +1,6 @@
 """Live key figures of the feed's certificates, through corrections and withdrawals."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DecimalType, DoubleType, LongType
@@ -24,19 +24,25 @@ from hearthplan.schema import (
 )
 from hearthplan.sources.scratch import materialize
 from hearthplan.sources.warehouse import Warehouse
-from hearthplan.streaming.batches import LatestPerCertificate, each_batch
+from hearthplan.streaming.batches import each_batch
 
 _STAMP = ["changed_at", "message_id"]
 _COUNTED_STATE = layout(feed_columns(*_STAMP, ID, "withdrawn", DEPARTMENT, LABEL, AREA, CONSUMPTION))
 
 # Balances are kept in exact millionths, so that taking an amount back leaves no rounding residue.
 _EXACT = DecimalType(38, 6)
-_BALANCES = {name: f"exact_{name}" for name in FIGURE_COLUMNS}
+# Greater amounts are not added up, but counted by value in rows of their own, which is just as reversible.
+_OUTSIZED = 1e18
+_LEDGER_KEYS = [DEPARTMENT, LABEL, "outsized"]
+_LEDGER = layout(
+    feed_columns(DEPARTMENT, LABEL)
+    | {"outsized": layout(dict.fromkeys(FIGURE_COLUMNS, DoubleType())), DWELLINGS: LongType()}
+    | dict.fromkeys(FIGURE_COLUMNS, _EXACT)
+)
 _FIGURES = layout(
     feed_columns(DEPARTMENT, LABEL)
     | {DWELLINGS: LongType()}
     | dict.fromkeys([*TOTALS.values(), MEAN_SCORE], DoubleType())
-    | dict.fromkeys(_BALANCES.values(), _EXACT)
 )
 
 
@@ -48,40 +54,49 @@ def track_key_figures(
     A message that supersedes another adds its own amounts and takes back the other's, so only the
     batch's certificates are scored.
     """
-    states = LatestPerCertificate(warehouse.table("counted_states", _COUNTED_STATE), _STAMP)
-    figures = warehouse.table("live_figures", _FIGURES)
+    states = warehouse.keyed_table("counted_states", _COUNTED_STATE)
+    ledger, figures = warehouse.table("ledger", _LEDGER), warehouse.table("live_figures", _FIGURES)
     state = F.struct(*_COUNTED_STATE.names)
 
     def handle(batch: DataFrame, tag: str) -> None:
         incoming = latest_messages(batch.where(F.col(ID).isNotNull())).select(ID, state.alias("new"))
         counted = states.of(batch).select(ID, state.alias("old"))
         moves = materialize(incoming.join(counted, ID, "left").where("old IS NULL OR new > old"))
-        entries = _entries(moves, assumptions)
-        figures.replace(_balanced(entries.union(figures.read().select(*entries.columns))), tag)
-        states.record(moves.select("new.*"), tag)
+        ledger.replace(_balanced(_entries(moves, assumptions).union(ledger.read())), tag)
+        figures.replace(_figures_of(ledger.read()), tag)
+        states.append(moves.select("new.*"), tag)
+        ledger.prune(keep=2)
         figures.prune(keep=2)
 
     return each_batch(feed, handle, warehouse, "live_figures", every)
 
 
 def live_figures(warehouse: Warehouse) -> DataFrame:
-    return warehouse.table("live_figures", _FIGURES).read().drop(*_BALANCES.values())
+    return warehouse.table("live_figures", _FIGURES).read()
 
 
 def _entries(moves: DataFrame, assumptions: Assumptions) -> DataFrame:
     """A credit for each new state and a debit for each old one, as far as they count at all."""
     signed = moves.selectExpr("stack(2, 1, new, -1, old) AS (sign, state)").select("sign", "state.*")
     sign = F.col("sign")
-    amounts = [(sign * F.col(name)).cast(_EXACT).alias(balance) for name, balance in _BALANCES.items()]
+    outsized = F.struct(*[F.when(F.abs(name) >= _OUTSIZED, F.col(name)).alias(name) for name in FIGURE_COLUMNS])
+    exact = [F.when(F.abs(name) < _OUTSIZED, (sign * F.col(name)).cast(_EXACT)) for name in FIGURE_COLUMNS]
     counting = with_figures(scorable(signed.where("NOT withdrawn")), assumptions)
-    return counting.select(DEPARTMENT, LABEL, sign.alias(DWELLINGS), *amounts)
+    return counting.select(DEPARTMENT, LABEL, outsized, sign, *exact).toDF(*_LEDGER.names)
 
 
 def _balanced(entries: DataFrame) -> DataFrame:
-    shown = {name: F.col(_BALANCES[amount]).cast("double") for amount, name in TOTALS.items()}
-    return (
-        entries.groupBy(DEPARTMENT, LABEL)
-        .agg(*[F.sum(name).alias(name) for name in (DWELLINGS, *_BALANCES.values())])
-        .where(F.col(DWELLINGS) > 0)
-        .withColumns({**shown, MEAN_SCORE: F.col(_BALANCES[SCORE]).cast("double") / F.col(DWELLINGS)})
+    sums = [F.sum(name).alias(name) for name in (DWELLINGS, *FIGURE_COLUMNS)]
+    return entries.groupBy(*_LEDGER_KEYS).agg(*sums).where(F.col(DWELLINGS) > 0)
+
+
+def _figures_of(ledger: DataFrame) -> DataFrame:
+    def whole(amount: str) -> Column:
+        exact, outsized = F.sum(amount).cast("double"), F.sum(F.col("outsized")[amount] * F.col(DWELLINGS))
+        return F.coalesce(exact + outsized, exact, outsized)
+
+    return ledger.groupBy(DEPARTMENT, LABEL).agg(
+        F.sum(DWELLINGS).alias(DWELLINGS),
+        *[whole(amount).alias(name) for amount, name in TOTALS.items()],
+        (whole(SCORE) / F.sum(DWELLINGS)).alias(MEAN_SCORE),
     )

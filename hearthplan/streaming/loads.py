@@ -4,71 +4,74 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hearthplan.loading.changes import apply_messages
-from hearthplan.loading.cleaning import first_occurrences
+from hearthplan.loading.changes import latest_messages
+from hearthplan.loading.cleaning import convert, first_occurrences
 from hearthplan.loading.constraints import accepted, rejected, with_rejection_reason
 from hearthplan.loading.loads import typed_rows
-from hearthplan.schema import FEED_SCHEMA, ID, STAGING_SCHEMA, with_text_column
+from hearthplan.schema import ID, STAGING_SCHEMA, feed_columns, layout, with_text_column
 from hearthplan.sources.scratch import materialize
-from hearthplan.sources.warehouse import Warehouse
-from hearthplan.streaming.batches import LatestPerCertificate, each_batch, named_in
+from hearthplan.sources.warehouse import KeyedTable, Warehouse
+from hearthplan.streaming.batches import each_batch
 
-_FIRST_SEEN = "first_seen"
+_CHECKED_IMPORT = with_text_column(STAGING_SCHEMA, "reason")
+
+
+def _first_imports(warehouse: Warehouse) -> KeyedTable:
+    """The first row of each id that the stream has met, and the batch that brought it."""
+    return warehouse.keyed_table("first_imports", with_text_column(_CHECKED_IMPORT, "batch"))
 
 
 def load_first_seen(imports: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
-    """Append each new id's first row to the typed table. Imports must arrive in ``import_row`` order.
+    """Add each new id's first row, by ``import_row``, to the typed table.
 
-    The table and the quarantine are the record of ids already seen, so a repeat is recognised
-    however much later it comes and the stream holds no state of its own.
+    A repeat is recognised however much later it comes. A row that comes out of order, and is earlier
+    than the one taken for its id, takes that one's place.
     """
-    table = warehouse.certificates
-    quarantine = warehouse.table("rejected_arrivals", with_text_column(STAGING_SCHEMA, "reason"))
+    table, firsts = warehouse.certificates, _first_imports(warehouse)
+    quarantine = warehouse.table("rejected_arrivals", _CHECKED_IMPORT)
     has_id = F.col(ID).isNotNull()
 
     def handle(batch: DataFrame, tag: str) -> None:
-        seen = named_in(table.read().select(ID).union(quarantine.read().select(ID)), batch)
-        unseen = first_occurrences(batch.where(has_id), "import_row").join(seen, ID, "anti")
-        checked = materialize(with_rejection_reason(unseen.unionByName(batch.where(~has_id))))
+        seen = firsts.of(batch).select(ID, F.struct("import_row", "batch").alias("seen"))
+        loaded = table.of(batch).select(ID, F.lit(True).alias("loaded"))
+        # A replayed batch finds its own rows among the seen ones, and takes them again.
+        comes_first = (F.col("import_row") < F.col("seen.import_row")) | (F.col("seen.batch") == tag)
+        taken = (
+            first_occurrences(batch.where(has_id), "import_row")
+            .join(seen, ID, "left")
+            .join(loaded, ID, "left")
+            .where(F.coalesce(comes_first, F.col("loaded").isNull()))
+            .drop("seen", "loaded")
+        )
+        checked = materialize(with_rejection_reason(taken.unionByName(batch.where(~has_id))))
         quarantine.append(rejected(checked), tag)
-        table.append(typed_rows(checked), tag)
+        firsts.append(checked.where(has_id).withColumn("batch", F.lit(tag)), tag)
+        table.append(convert(checked.where(has_id)), tag, gone=F.col("reason").isNotNull())
 
-    return each_batch(imports, handle, warehouse, _FIRST_SEEN, every)
+    return each_batch(imports, handle, warehouse, "first_seen", every)
 
 
 def first_seen_rows(warehouse: Warehouse) -> DataFrame:
-    """The rows that :func:`load_first_seen` has appended."""
-    return warehouse.certificates.read_tagged(_FIRST_SEEN)
-
-
-def _accepted_changes(warehouse: Warehouse) -> LatestPerCertificate:
-    return LatestPerCertificate(warehouse.table("accepted_changes", FEED_SCHEMA), ["changed_at", "message_id"])
+    """The rows that :func:`load_first_seen` has added."""
+    return typed_rows(_first_imports(warehouse).read())
 
 
-def record_changes(feed: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
-    """Keep each certificate's latest message beside the typed table, and quarantine unfit messages.
+def apply_changes(feed: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+    """Insert, update and delete certificates in the typed table, and quarantine unfit messages.
 
-    A batch costs only its own size, since the table is not rewritten for it: readers see every
-    change at once through :func:`current_certificates`, and :func:`rewrite_certificates` folds
-    the changes in when convenient. Withdrawals are kept, so an older message cannot undo one.
+    A batch writes only the rows that it changes. When each certificate last changed is kept beside
+    the table, withdrawn ones included, so that an older message cannot undo a newer one.
     """
-    changes = _accepted_changes(warehouse)
+    stamps = warehouse.keyed_table("accepted_changes", layout(feed_columns(ID, "changed_at", "message_id")))
     quarantine = warehouse.table("rejected_messages")
+    stamp = F.struct("changed_at", "message_id")
 
     def handle(batch: DataFrame, tag: str) -> None:
         checked = with_rejection_reason(batch)
+        latest = latest_messages(accepted(checked)).join(stamps.of(batch).select(ID, stamp.alias("known")), ID, "left")
+        newer = materialize(latest.where(F.col("known").isNull() | (stamp > F.col("known"))))
         quarantine.append(rejected(checked), tag)
-        changes.record(accepted(checked), tag)
+        warehouse.certificates.append(newer, tag, gone=F.col("withdrawn"))
+        stamps.append(newer, tag)
 
     return each_batch(feed, handle, warehouse, "changes", every)
-
-
-def current_certificates(warehouse: Warehouse) -> DataFrame:
-    """The typed table with every recorded change applied."""
-    return apply_messages(warehouse.certificates.read(), _accepted_changes(warehouse).all())
-
-
-def rewrite_certificates(warehouse: Warehouse) -> DataFrame:
-    """Write the recorded inserts, updates and deletions into the typed table, and return it."""
-    warehouse.certificates.replace(current_certificates(warehouse))
-    return warehouse.certificates.read()

@@ -12,7 +12,6 @@ from hearthplan.functions.scoring import is_poor
 from hearthplan.loading.cleaning import keep_scope
 from hearthplan.policy import PARIS_REGION, STANDARD, Assumptions, Scope
 from hearthplan.schema import DEPARTMENT, FIGURE_COLUMNS, ID, LABEL, feed_columns, layout
-from hearthplan.session import overridden
 from hearthplan.sources.warehouse import TableFolder, Warehouse
 from hearthplan.streaming.batches import each_batch
 
@@ -37,17 +36,18 @@ def score_messages(
 ) -> StreamingQuery:
     """Score each message in scope once, and append it to :func:`scored_messages`.
 
-    A second delivery may come at any time, so the output itself is the record of what was scored.
-    A batch reads only the part of it that lies in the batch's own range of message ids.
+    A second delivery may come at any time, so Spark's state keeps the id of every message scored.
     """
     output = scored_messages(warehouse)
     wanted = scorable(keep_scope(feed, scope)).where(~F.col("withdrawn") & F.col(ID).isNotNull())
-    scored = with_figures(wanted, assumptions).select(*_SCORED_MESSAGE.names)
+    scored = _once_each(with_figures(wanted, assumptions).select(*_SCORED_MESSAGE.names))
 
     def handle(batch: DataFrame, tag: str) -> None:
-        least, greatest = batch.agg(F.min("message_id"), F.max("message_id")).first()
-        earlier = output.read().where(F.col("message_id").between(least, greatest))
-        output.append(batch.distinct().join(earlier, "message_id", "anti"), tag)
+        if output.has(tag):
+            # Spark commits the state only as the batch is read.
+            batch.write.format("noop").mode("append").save()
+        else:
+            output.append(batch, tag)
 
     return each_batch(scored, handle, warehouse, "scored_messages", every)
 
@@ -57,16 +57,12 @@ def weekly_intake(warehouse: Warehouse) -> TableFolder:
 
 
 def count_weekly_intake(
-    feed: DataFrame,
-    warehouse: Warehouse,
-    late_after_days: float = 7,
-    remember: str = "90 days",
-    every: str | None = None,
+    feed: DataFrame, warehouse: Warehouse, late_after_days: float = 7, every: str | None = None
 ) -> StreamingQuery:
     """Keep :func:`weekly_intake`: per department and UTC week, the messages on time, their F and G, and the late ones.
 
     A late message is counted as late, not dropped, so no week is ever closed. The state is one row
-    per week and department, plus the message ids read in the last ``remember``.
+    per week and department, plus the id of every message.
     """
     late = micros_between("changed_at", "sent_at") > round(late_after_days * MICROS_PER_DAY)
     week_start = F.trunc(utc_date("changed_at"), "week")
@@ -74,7 +70,7 @@ def count_weekly_intake(
         "message_id", week_start.alias("week_start"), DEPARTMENT, is_poor().alias("poor"), late.alias("late")
     )
     counts = (
-        _once_each(messages, remember)
+        _once_each(messages)
         .groupBy("week_start", DEPARTMENT)
         .agg(
             F.count_if(~F.col("late")).alias("n_on_time"),
@@ -90,13 +86,11 @@ def count_weekly_intake(
         table.replace(batch)
         table.prune(keep=2)
 
-    # Old message ids can be forgotten with the next data, rather than in an extra batch after each one.
-    with overridden(feed.sparkSession, "spark.sql.streaming.noDataMicroBatches.enabled", "false"):
-        return each_batch(counts, handle, warehouse, "weekly_intake", every, output_mode="complete")
+    return each_batch(counts, handle, warehouse, "weekly_intake", every, output_mode="complete")
 
 
-def _once_each(messages: DataFrame, remember: str) -> DataFrame:
-    """Drop repeated deliveries. The watermark follows the time of reading, so it never discards a late message.
+def _once_each(messages: DataFrame) -> DataFrame:
+    """Drop repeated deliveries, however late. There is no watermark, so no id is ever forgotten.
 
     Spark would send all copies of a message to one task, so they are thinned out before the shuffle.
     """
@@ -106,9 +100,4 @@ def _once_each(messages: DataFrame, remember: str) -> DataFrame:
             _, first_copies = np.unique(batch["message_id"].to_numpy(), return_index=True)
             yield batch.take(first_copies)
 
-    return (
-        messages.mapInArrow(thin, messages.schema)
-        .withColumn("read_at", F.current_timestamp())
-        .withWatermark("read_at", remember)
-        .dropDuplicatesWithinWatermark(["message_id"])
-    )
+    return messages.mapInArrow(thin, messages.schema).dropDuplicates(["message_id"])

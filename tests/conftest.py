@@ -55,6 +55,8 @@ def warehouse(spark, tmp_path):
 @pytest.fixture(scope="session")
 def folders(tmp_path_factory):
     """The input tables on which whole jobs are run, by name."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
     return {
         "supplied": os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"),
         "odd": write_tables(tmp_path_factory.mktemp("odd"), **OddTables(seed=1).all()),

@@ -4,6 +4,7 @@ import importlib
 import io
 import itertools
 import math
+import re
 from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 from unittest import mock
@@ -12,6 +13,7 @@ import duckdb
 import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 
 from hearthplan import session
 from hearthplan.sources.warehouse import TableFolder
@@ -96,6 +98,39 @@ def physical_plan(frame):
     return printed.getvalue()
 
 
+def shuffled_tables(frame):
+    """The names of the tables whose rows the plan shuffles as they are, before any join has thinned them."""
+
+    def walk(node, shuffled):
+        name = node.nodeName()
+        if name.startswith("Scan parquet") and shuffled:
+            yield from re.findall(r"(\w+)/\d+\.(?:replace|append)", node.relation().location().rootPaths().toString())
+        for at in range(node.children().size()):
+            yield from walk(node.children().apply(at), name == "Exchange" or (shuffled and "Join" not in name))
+
+    plan = frame._jdf.queryExecution().executedPlan()
+    return set(walk(plan.executedPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan, False))
+
+
+@contextmanager
+def watching_shuffles(spark):
+    """Gather :func:`shuffled_tables` of everything that the session, or a stream of it, writes in the block."""
+    spark.conf.set("test.watched", "true")
+    found, write = set(), ClassicDataFrame.write
+
+    def watched(frame):
+        if frame.sparkSession.conf.get("test.watched", None):
+            found.update(shuffled_tables(frame))
+        return write.fget(frame)
+
+    with mock.patch.object(ClassicDataFrame, "write", property(watched)):
+        yield found
+
+
+def files_in(folder):
+    return set(Path(folder).rglob("*.parquet"))
+
+
 @contextmanager
 def stopped_at(table, skip=0, written=False):
     """Expect the block to stop at a write to the table at that path, after letting ``skip`` such writes pass.

@@ -36,6 +36,7 @@ def test_every_job_needs_only_a_session_and_a_folder():
             {"assumptions": Assumptions(rent=20, price=0.2), "scope": Scope(departments=("02", "2A"))},
         ),
         ("budget_max_dwellings", ["budget.euros=5e6"], {"budget": Budget(euros=5_000_000)}),
+        ("insert_clean_rows", ["strict=false"], {"strict": False}),
         ("load_typed_table", ["output_dir=out"], {"output_dir": "out"}),
         ("letting_ban_exposure", ["days=2030-06-01"], {"days": (date(2030, 6, 1),)}),
         ("sliced_priority_table", ["selection.departments="], {"selection": Selection(labels=("G",))}),
@@ -53,10 +54,16 @@ def test_a_bad_setting_is_explained_before_spark_starts(setting, capsys):
     assert "error:" in capsys.readouterr().err
 
 
+def test_a_job_that_writes_must_be_told_where(capsys):
+    with pytest.raises(SystemExit):
+        cli.main(["run", "load_typed_table", "--data", "unread"])
+    assert "output_dir=" in capsys.readouterr().err
+
+
 def test_from_a_delivered_file_to_a_dashboard_card(spark, tmp_path, capsys):
     header = "numero_dpe;etiquette_dpe;surface_habitable_logement;conso_5_usages_par_m2_ep"
     (tmp_path / "extract.csv").write_text(f"{header}\na;F;45,5;400\na;F;99;400\nb;G;50;450\n")
-    data, typed_table = ["--data", str(tmp_path)], f"{tmp_path}/dpe_final.parquet"
-    cli.main(["run", "load_delivered_files", f"files={tmp_path}/*.csv", *data, "--save", typed_table])
-    cli.main(["run", "kpi_total_budget", "selection.labels=F", *data])
+    data, out = ["--data", str(tmp_path)], f"{tmp_path}/out"
+    cli.main(["run", "load_delivered_files", f"files={tmp_path}/*.csv", f"output_dir={out}", *data])
+    cli.main(["run", "kpi_total_budget", "selection.labels=F", *data, "--warehouse", out])
     assert "|22750.0" in capsys.readouterr().out

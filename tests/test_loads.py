@@ -7,12 +7,13 @@ from hearthplan import Scope
 from hearthplan.analysis import priorities
 from hearthplan.loading import changes, cleaning, loads
 from hearthplan.loading.constraints import ConstraintViolation
-from hearthplan.plans.loading import extract_to_priority_table
+from hearthplan.plans.dashboard import reload_to_dashboard
+from hearthplan.plans.loading import extract_to_priority_table, insert_clean_rows
 from hearthplan.schema import AREA, CERTIFICATE_COLUMNS, ID, LABEL, STAGING_SCHEMA
 from hearthplan.sources import catalog
 from hearthplan.sources.reporting_copy import ReportingCopy
 from hearthplan.sources.warehouse import Warehouse
-from tests.support import assert_same_rows, stopped_at, values
+from tests.support import assert_same_rows, files_in, shuffled_tables, stopped_at, values, watching_shuffles
 from tests.tables import certificate, frame, message, text_certificate, write_tables
 
 
@@ -56,6 +57,7 @@ def test_an_extract_replaces_the_earlier_one_and_needs_all_its_columns(spark, wa
     with pytest.raises(ValueError, match=LABEL):
         loads.write_scoped_extract(renamed, warehouse)
     assert cleaning.prune_columns(renamed, {"classe": LABEL}).columns == CERTIFICATE_COLUMNS
+    assert values(loads.write_scoped_extract(renamed, warehouse, renames={"classe": LABEL}), ID) == ["a"]
 
 
 def test_an_insert_that_breaks_a_constraint_writes_nothing(spark, tmp_path):
@@ -128,3 +130,84 @@ def test_a_message_that_comes_in_a_later_run_splits_its_period(spark, warehouse)
 
     assert periods(message(1, "a", 0), message(2, "a", 9, withdrawn=True)) == [(1, 10, "G")]
     assert periods(message(3, "a", 4, label="F"), message(1, "a", 0)) == [(1, 5, "G"), (5, 10, "F")]
+
+
+def test_an_insert_accounts_for_every_row_or_refuses_them_all(spark, warehouse, tmp_path):
+    names = ["new", "new", "loaded", None, None, "x" * 51]
+    staged = [text_certificate(name, import_row=at, source_file="f") for at, name in enumerate(names)]
+    data_dir = write_tables(tmp_path, dpe_final=[certificate("loaded")], dpe_staging=staged)
+    with pytest.raises(ConstraintViolation, match="already_loaded: 1 rows, null_id: 2 rows, too_long: 1 rows"):
+        insert_clean_rows(spark, data_dir, "accounted", warehouse.folder, strict=True)
+    assert values(spark.table("accounted"), ID) == ["loaded"]
+
+    assert values(insert_clean_rows(spark, data_dir, "accounted", warehouse.folder), ID) == ["loaded", "new"]
+    quarantined = [(2, "already_loaded"), (3, "null_id"), (4, "null_id"), (5, "too_long")]
+    assert values(warehouse.table("rejected_rows").read(), "import_row", "reason") == quarantined
+
+
+def test_a_second_import_is_loaded_unless_it_takes_the_name_of_the_first(spark, warehouse):
+    first, second, third = (imports(spark, **{name: [text_certificate(name)]}) for name in "abc")
+    loads.append_batches(first, warehouse)
+    assert values(loads.append_batches(second, warehouse), "source_file", "rows_inserted") == [("b", 1)]
+    loads.append_batches(third, warehouse, "monday")
+    with pytest.raises(ValueError, match="monday"):
+        loads.append_batches(first, warehouse, "monday")
+    assert values(warehouse.certificates.read(), ID) == ["a", "b", "c"]
+
+
+def test_a_reload_resumes_after_a_stop_and_the_next_one_starts_where_it_ended(spark, warehouse, tmp_path):
+    def rents(day, name):
+        tables = {"dpe_final": [certificate("a")], "dpe_staging": [text_certificate(name, import_row=1)]}
+        figures = reload_to_dashboard(spark, write_tables(tmp_path / day, **tables), output_dir=warehouse.folder)
+        return dict(values(figures.where("visual = 'cards'"), "stage", "gain_financier_total"))
+
+    with stopped_at(warehouse.path("reporting_copy"), skip=1):
+        rents("stopped", "b")
+    assert rents("monday", "b") == {"initial": 10_800, "merged": 21_600, "rescored": 24_000}
+    assert rents("tuesday", "c") == {"initial": 24_000, "merged": 36_000, "rescored": 36_000}
+
+
+def new_rows(spark, folder, earlier_files):
+    return spark.read.parquet(*map(str, files_in(folder) - earlier_files))
+
+
+def test_a_merge_writes_only_what_differs_and_shuffles_no_loaded_row(strained, tmp_path):
+    stock = frame(strained, "dpe_final", [certificate(str(at)) for at in range(40)])
+    warehouse = Warehouse.starting_from(stock, str(tmp_path))
+    for at in "12":
+        incoming = imports(strained, only=[text_certificate(at, area="7"), *map(text_certificate, ["9", at * 51])])
+        before = files_in(tmp_path)
+        with watching_shuffles(strained) as shuffled:
+            merged = loads.merge_import(incoming, warehouse)
+        assert "certificates" not in shuffled | shuffled_tables(merged)
+        assert values(new_rows(strained, warehouse.certificates.path, before), ID) == [at]
+    assert warehouse.table("rejected_rows").read().count() == 2
+    assert shuffled_tables(warehouse.certificates.read().repartition(LABEL)) == {"certificates"}
+    before = files_in(tmp_path)
+    loads.merge_import(incoming, warehouse)
+    assert files_in(tmp_path) == before
+
+
+def test_a_refresh_rewrites_only_the_departments_that_a_dwelling_leaves_or_enters(strained, tmp_path):
+    copy = ReportingCopy(Warehouse(strained, str(tmp_path)))
+    stock = [certificate(name, department=code) for name, code in zip("abcd", ["75", "92", "93", "93"])]
+    copy.replace(priorities.scored(frame(strained, "dpe_final", stock)))
+    before, feed = files_in(tmp_path), frame(strained, "dpe_feed", [message(1, "a", 0, department="92")])
+    with watching_shuffles(strained) as shuffled:
+        changes.refresh_reporting_copy(copy, feed)
+    assert not shuffled and before < files_in(tmp_path)
+    assert {file.parent.name for file in files_in(tmp_path) - before} == {"department=is-75", "department=is-92"}
+    assert values(copy.read(["75", "92"]), ID, "code_departement_ban") == [("a", "92"), ("b", "92")]
+    before = files_in(tmp_path)
+    changes.refresh_reporting_copy(copy, feed)
+    assert files_in(tmp_path) == before and copy.read().count() == 4
+
+
+def test_history_grows_only_by_new_messages_and_the_periods_they_cut_short(spark, warehouse):
+    messages = [message(at, "ab"[at % 2], 10 * at) for at in range(8)]
+    changes.record_history(frame(spark, "dpe_feed", messages), warehouse)
+    before = files_in(warehouse.folder)
+    changes.record_history(frame(spark, "dpe_feed", messages), warehouse)
+    assert files_in(warehouse.folder) == before
+    changes.record_history(frame(spark, "dpe_feed", [*messages, message(99, "a", 25)]), warehouse)
+    assert values(new_rows(spark, warehouse.folder, before), "message_id") == [2, 99]

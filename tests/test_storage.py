@@ -12,15 +12,19 @@ from hearthplan import Assumptions
 from hearthplan.analysis import dashboard, priorities
 from hearthplan.loading import loads
 from hearthplan.loading.constraints import key_violations
+from hearthplan.plans import loading, scoring
+from hearthplan.plans.dashboard import kpi_rental_gain, refresh_dashboard
 from hearthplan.plans.scoring import publish_priority_view
 from hearthplan.schema import DEPARTMENT, ID, LABEL, RENT, SCORED_SCHEMA, TYPED_SCHEMA
+from hearthplan.session import TABLE_FOLDERS
 from hearthplan.sources import catalog
-from hearthplan.sources.extract_files import read_archived_extracts, read_extracts
+from hearthplan.sources.extract_files import ExtractFormat, read_archived_extracts, read_extracts
 from hearthplan.sources.reporting_copy import ReportingCopy
 from hearthplan.sources.scratch import materialize, scratch_folder, temporary_scratch
+from hearthplan.sources.tables import Inputs
 from hearthplan.sources.warehouse import Warehouse
 from tests.support import assert_same_rows, new_session, physical_plan, values
-from tests.tables import arrow_table, certificate, frame, write_tables
+from tests.tables import arrow_table, certificate, frame, text_certificate, write_tables
 
 
 def test_a_table_is_its_last_replacement_and_the_appends_since(spark, warehouse):
@@ -32,6 +36,22 @@ def test_a_table_is_its_last_replacement_and_the_appends_since(spark, warehouse)
     assert values(warehouse.table("numbers").read(), "id") == [2, 3, 4]
 
 
+def test_a_keyed_table_takes_updates_and_deletions_and_folds_them_in(spark, tmp_path):
+    session = new_session(spark, {TABLE_FOLDERS: "3"})
+    table = Warehouse(session, str(tmp_path / "it's, here")).certificates
+
+    def change(gone=None, **labels):
+        rows = frame(session, "dpe_final", [certificate(name, label=label) for name, label in labels.items()])
+        table.append(rows, gone=gone)
+        return len(table.folders()), dict(values(table.read(), ID, LABEL))
+
+    assert change(a="G", b="G") == (1, {"a": "G", "b": "G"})
+    session.conf.set("spark.sql.shuffle.partitions", "3")
+    assert change(F.col(ID) == "a", a="G", b="F", c="F") == (2, {"b": "F", "c": "F"})
+    assert change(a="C") == (3, {"a": "C", "b": "F", "c": "F"})
+    assert change(F.lit(True), b="F") == (1, {"a": "C", "c": "F"})
+
+
 def test_rows_that_do_not_fit_the_declared_columns_are_refused(spark, warehouse):
     with pytest.raises(ValueError, match="annee_construction"):
         warehouse.certificates.append(frame(spark, "dpe_staging", []))
@@ -115,6 +135,47 @@ def test_the_view_follows_files_added_to_an_input_table(spark, tmp_path):
     assert values(spark.table("over_files"), ID) == ["a", "b"]
 
 
+def test_reports_follow_a_load_a_merge_and_a_rescoring_without_a_copied_table(spark, warehouse, tmp_path):
+    def staged(folder, name):
+        return write_tables(tmp_path / folder, dpe_staging=[text_certificate(name, import_row=1, source_file="f")])
+
+    def rent(session, **sources):
+        return kpi_rental_gain(session, Inputs("unread", **sources)).first()[0]
+
+    session, out = new_session(spark), warehouse.folder
+    loading.load_typed_table(session, staged("monday", "a"), out)
+    assert rent(session, warehouse=out) == 10_800
+    loading.merge_staging_into_final(session, staged("tuesday", "b"), out)
+    scoring.rescore_with_assumptions(session, Inputs("unread", out), Assumptions(rent=20), permanent=True)
+    refresh_dashboard(session, Inputs("unread", out), output_dir=out)
+    scoring.snapshot_priority_view(session, Inputs("unread", out), output_dir=out)
+    assert (rent(session, view=catalog.PRIORITY_VIEW), rent(session, copy=out)) == (24_000, 21_600)
+    assert rent(new_session(spark), warehouse=out, view=catalog.PRIORITY_VIEW) == 24_000
+    with pytest.raises(FileNotFoundError):
+        rent(session, warehouse=str(tmp_path / "mistyped"))
+
+
+def test_a_permanent_view_of_a_catalog_table_outlives_its_session(spark, warehouse, tmp_path):
+    data_dir = write_tables(tmp_path, dpe_final=[certificate("a")])
+    unnamed = Path(loading.create_typed_table(spark, data_dir).inputFiles()[0]).parent.name
+    assert not spark.catalog.tableExists(unnamed)
+    loading.create_typed_table(spark, data_dir, "lasting", warehouse.folder)
+    publish_priority_view(new_session(spark), Inputs("unread", table="lasting"), view="lasting_view", permanent=True)
+    for sources in ({"view": "lasting_view"}, {"table": "lasting"}):
+        assert kpi_rental_gain(new_session(spark), Inputs("unread", **sources)).first()[0] == 10_800
+
+
+@pytest.mark.parametrize(("separator", "encoding"), [(",", "cp1252"), ("\t", "iso-8859-15"), ("|", "UTF8")])
+def test_extract_files_may_have_another_separator_encoding_and_header(spark, tmp_path, separator, encoding):
+    lines = ["n°;nom_commune_ban", "a;Œuilly", 'b;"Évry;€"']
+    (tmp_path / "extract.txt").write_bytes("\n".join(lines).replace(";", separator).encode(encoding))
+    form = ExtractFormat(separator, encoding, {"n°": ID})
+    staged = loading.load_staging_text(spark, "unread", str(tmp_path), form=form)
+    assert values(staged, ID, "nom_commune_ban") == [("a", "Œuilly"), ("b", f"Évry{separator}€")]
+    with pytest.raises(ValueError, match="utf-16"):
+        ExtractFormat(encoding="utf-16")
+
+
 def test_extract_files_are_read_by_their_own_headers_across_splits(spark, tmp_path):
     # Made-up files with deliberately damaged lines.
     many = [f"G;{number:04}" for number in range(500)]

@@ -7,12 +7,21 @@ import pytest
 
 from hearthplan.plans import feed
 from hearthplan.schema import FEED_SCHEMA, ID
+from hearthplan.session import REPLAY_ROWS, TABLE_FOLDERS
 from hearthplan.sources.arrivals import read_arrivals
 from hearthplan.sources.warehouse import Warehouse
 from hearthplan.streaming import figures, monitors
-from hearthplan.streaming.batches import LatestPerCertificate
-from tests.support import assert_same_rows, run_sql, statement_of, stopped_at, values
-from tests.tables import OddTables, arrow_table, frame, message, write_tables
+from tests.support import (
+    assert_same_rows,
+    files_in,
+    new_session,
+    run_sql,
+    statement_of,
+    stopped_at,
+    values,
+    watching_shuffles,
+)
+from tests.tables import OddTables, arrow_table, certificate, frame, message, text_certificate, write_tables
 
 # For each job: its streamed tables with the column in whose order they arrive, if any, and the last table it writes.
 STREAMS = [
@@ -99,10 +108,66 @@ def test_a_running_query_updates_its_figures_after_every_batch(spark, warehouse)
         query.stop()
 
 
-def test_superseded_state_is_cleared_out(spark, warehouse):
-    table = warehouse.table("state", FEED_SCHEMA)
-    state = LatestPerCertificate(table, ["changed_at"], max_pieces=2)
-    for number, day in enumerate([5, 9, 1]):
-        state.record(frame(spark, "dpe_feed", [message(number, "a", day)]), f"batch-{number}")
-    assert len(table.folders()) == 1
-    assert values(table.read(), "message_id") == [1]
+@pytest.mark.parametrize("job", [feed.stream_load_first_seen, feed.stream_label_alerts, feed.stream_weekly_intake])
+def test_a_resumed_stream_takes_older_unseen_rows_and_no_late_copy(spark, warehouse, tmp_path, job):
+    def imported(import_row, numero_dpe, **values):
+        return text_certificate(numero_dpe, area=str(import_row), import_row=import_row, source_file="f", **values)
+
+    first = {
+        "dpe_staging": [imported(1, "a"), imported(10, "b"), imported(12, "c")],
+        "dpe_feed": [message(1, "x", 1, label="C"), message(2, "y", 300, label="D")],
+    }
+    later = {
+        "dpe_staging": [imported(5, "new"), imported(6, "b"), imported(7, "c", label="x" * 11), imported(1, "a")],
+        "dpe_feed": [message(3, "z", 5, label="B"), message(1, "x", 1, label="C")],
+    }
+    data_dir = write_tables(tmp_path, dpe_final=[certificate(name) for name in "xyz"], **first)
+    job(spark, data_dir, output_dir=warehouse.folder)
+    for name, rows in later.items():
+        pq.write_table(arrow_table(name, rows), tmp_path / f"{name}.parquet" / "later.parquet")
+    assert_same_rows(job(spark, data_dir, output_dir=warehouse.folder), run_sql(statement_of(job), data_dir))
+
+
+def test_the_weekly_counts_never_forget_a_message(spark, warehouse):
+    inbox = warehouse.table("inbox")
+    inbox.append(frame(spark, "dpe_feed", [message(1, "a", 0)]))
+    query = monitors.count_weekly_intake(read_arrivals(spark, inbox.path, FEED_SCHEMA), warehouse)
+    query.awaitTermination()
+    assert "watermark" not in query.lastProgress.eventTime
+    assert "dedupe" in [state.operatorName for state in query.lastProgress.stateOperators]
+
+
+def test_a_long_replay_is_cut_into_small_batches_whose_output_is_folded(spark, tmp_path):
+    session = new_session(spark, {REPLAY_ROWS: "1", TABLE_FOLDERS: "2", "spark.sql.shuffle.partitions": "2"})
+    messages = [message(at, "a", at, label="GC"[at % 2]) for at in range(8)]
+    data_dir, warehouse = write_tables(tmp_path, dpe_feed=messages), Warehouse(session)
+    raised = feed.stream_label_alerts(session, data_dir, output_dir=warehouse.folder)
+    assert values(raised, "message_id") == list(range(1, 8))
+    assert len(warehouse.table("inbox/feed").folders()) == 4
+    assert all(len(warehouse.table(name).folders()) <= 2 for name in ("label_alerts", "known_labels"))
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        partial(feed.stream_load_first_seen, deliveries=1),
+        partial(feed.stream_label_alerts, deliveries=1),
+        feed.stream_upsert_certificates,
+        feed.stream_score_messages,
+        feed.stream_dashboard_kpis,
+    ],
+)
+def test_a_batch_shuffles_no_stored_state_and_an_idle_run_writes_nothing(spark, warehouse, tmp_path, job):
+    session = new_session(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "3"})
+    tables = {"dpe_feed": [message(1, "a", 0)], "dpe_staging": [text_certificate("a", import_row=1)]}
+    data_dir = write_tables(tmp_path, dpe_final=[certificate("loaded")], **tables)
+    job(session, data_dir, output_dir=warehouse.folder)
+    for name, row in {"dpe_feed": message(2, "a", 1), "dpe_staging": text_certificate("b", import_row=2)}.items():
+        pq.write_table(arrow_table(name, [row]), tmp_path / f"{name}.parquet" / "later.parquet")
+    with watching_shuffles(session) as shuffled:
+        job(session, data_dir, output_dir=warehouse.folder)
+    # The inbox's keys are compared with the archive's once per run, and the ledger has a row per department and label.
+    assert shuffled <= {"imports", "feed", "ledger"}
+    written = files_in(warehouse.folder)
+    job(session, data_dir, output_dir=warehouse.folder)
+    assert files_in(warehouse.folder) == written
