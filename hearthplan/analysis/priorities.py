@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthplan.functions.numbers import to_the_cent
+from hearthplan.functions.money import OUTSIZED_UNIT, money
 from hearthplan.functions.scoring import formulas, is_poor, is_scorable
 from hearthplan.policy import STANDARD, Assumptions
-from hearthplan.schema import COST, FIGURE_COLUMNS, REPORTING_COLUMNS
+from hearthplan.schema import AREA, COST, FIGURE_COLUMNS, REPORTING_COLUMNS
 
 
 def scorable(certificates: DataFrame) -> DataFrame:
@@ -35,5 +35,6 @@ def candidates(certificates: DataFrame, assumptions: Assumptions = STANDARD) ->
 
 
 def budget_candidates(certificates: DataFrame, assumptions: Assumptions = STANDARD) -> DataFrame:
-    """:func:`candidates` with their cost in exact cents, for deciding what fits a budget."""
-    return candidates(certificates, assumptions).withColumn(COST, to_the_cent(COST))
+    """:func:`candidates` with their cost as :mod:`~hearthplan.functions.money`, for deciding what fits a budget."""
+    in_units = formulas(assumptions, area=f"({AREA} / {OUTSIZED_UNIT!r}D)")[COST]
+    return candidates(certificates, assumptions).withColumn(COST, money(COST, in_units))

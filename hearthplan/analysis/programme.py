@@ -12,16 +12,18 @@ The rules of the plan:
 
 from dataclasses import dataclass
 from datetime import date
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthplan.analysis.landlords import occupancy
 from hearthplan.analysis.priorities import budget_candidates
-from hearthplan.functions.numbers import MONEY, share_of, total
+from hearthplan.functions.money import LONG_RANGE, PRICE, in_euros, price, share_of, summed
+from hearthplan.functions.numbers import total
 from hearthplan.functions.scoring import ban_start, is_g
 from hearthplan.operators.greedy import fill_budgets
-from hearthplan.operators.skew import lookup
+from hearthplan.operators.skew import lookup, with_group_figures
 from hearthplan.policy import PLANNING_DATE, STANDARD, Assumptions
 from hearthplan.schema import COST, ID, LABEL, RENT
 from hearthplan.sources.scratch import materialize
@@ -53,12 +55,22 @@ def works_programme(
     to leave; its money stays set aside, so no budget is exceeded. This is a heuristic: the exact
     problem is a knapsack for every year.
     """
-    lots = lots_with_losses(dwellings, certificates, leases, terms, assumptions)
-    lots = materialize(lots.withColumn("funded_in", F.lit(None).cast("int")))
+    lots = materialize(lots_with_losses(dwellings, certificates, leases, terms, assumptions))
+    waiting = materialize(
+        with_group_figures(lots, ["landlord_id"], summed("cost").alias("whole_cost")).select(
+            "landlord_id",
+            "first_dwelling_id",
+            "losses",
+            "lot_cost",
+            price("cost", "whole_cost", LONG_RANGE).alias("price"),
+            price("whole_cost", "whole_cost", LONG_RANGE).alias("whole_price"),
+        )
+    )
+    funded = waiting.select("landlord_id", "first_dwelling_id", "price", F.lit(0).alias("funded_in")).limit(0)
     for year in range(terms.years):
-        funded = _fund(lots, year, terms).select("first_dwelling_id", F.lit(year).alias("now"))
-        lots = lots.join(funded, "first_dwelling_id", "left")
-        lots = materialize(lots.withColumn("funded_in", F.coalesce("funded_in", "now")).drop("now"))
+        now = _fund(waiting, funded, year, terms).withColumn("funded_in", F.lit(year))
+        funded = funded.union(materialize(now.select(*funded.columns)))
+    lots = lots.join(funded.select("first_dwelling_id", "funded_in"), "first_dwelling_id", "left")
 
     options = f"slice(losses, funded_in + 1, {terms.years} - funded_in)"
     scheduled = lots.withColumn("year", F.expr(f"funded_in + int(array_position({options}, array_min({options}))) - 1"))
@@ -68,7 +80,7 @@ def works_programme(
         "first_dwelling_id",
         "n_dwellings",
         "n_g",
-        F.col("lot_cost").cast("double"),
+        "lot_cost",
         F.add_months(F.lit(terms.start), F.col("year") * 12).alias("works_date"),
         F.expr(f"losses[coalesce(year, {terms.years})] AS rent_lost"),
         F.expr(f"losses[{terms.years}] AS rent_lost_without_works"),
@@ -105,24 +117,27 @@ def lots_with_losses(
             F.min("dwelling_id").alias("first_dwelling_id"),
             F.count("*").alias("n_dwellings"),
             F.count_if(is_g()).alias("n_g"),
-            F.sum(COST).cast(MONEY).alias("lot_cost"),
+            summed(COST).alias("cost"),
             F.array(*map(loss, range(terms.years + 1))).alias("losses"),
         )
+        .withColumn("lot_cost", in_euros("cost"))
         .drop("lone_dwelling")
     )
 
 
-def _fund(lots: DataFrame, year: int, terms: ProgrammeTerms) -> DataFrame:
-    """The lots that get their money in plan year ``year``, counted from 0."""
-    granted = share_of(F.sum("lot_cost") * (year + 1), terms.yearly_share)
-    committed = F.sum(F.when(F.col("funded_in").isNull(), 0).otherwise(F.col("lot_cost")))
-    budgets = lots.groupBy("landlord_id").agg((granted - committed).cast(MONEY).alias("budget"))
-
+def _fund(lots: DataFrame, funded: DataFrame, year: int, terms: ProgrammeTerms) -> DataFrame:
+    """The lots that get their money in plan year ``year``, counted from 0, given those ``funded`` before."""
     losses = F.col("losses")
     worthwhile = F.array_min(F.slice(losses, year + 1, terms.years)) < losses[terms.years]
     growth = [(losses[later] - losses[year]) / (later - year) for later in range(year + 1, terms.years + 1)]
-    urgency = F.array_max(F.array(*growth)) / F.greatest(F.col("lot_cost").cast("double"), F.lit(0.01))
-    waiting = lots.where(F.col("funded_in").isNull() & worthwhile).select(
-        "landlord_id", "first_dwelling_id", "lot_cost", urgency.alias("urgency")
+    urgency = F.array_max(F.array(*growth)) / F.greatest("lot_cost", F.lit(0.01))
+    granted = share_of(F.col("whole_price"), Decimal(str(terms.yearly_share)) * (year + 1))
+
+    committed = funded.groupBy("landlord_id").agg(F.sum("price").alias("committed"))
+    budget = (granted - F.zeroifnull("committed")).cast(PRICE)
+    waiting = (
+        lookup(lots.where(worthwhile), committed, ["landlord_id"], "left")
+        .select("landlord_id", "first_dwelling_id", "price", urgency.alias("urgency"), budget.alias("budget"))
+        .join(funded.select("first_dwelling_id"), "first_dwelling_id", "anti")
     )
-    return fill_budgets(waiting, budgets, "landlord_id", [F.desc("urgency"), "first_dwelling_id"], "lot_cost")
+    return fill_budgets(waiting, "landlord_id", [F.desc("urgency"), "first_dwelling_id"], "price")

@@ -1,13 +1,8 @@
 """Rounding and adding up, in ways that do not depend on floating-point noise or row order."""
 
-from decimal import Decimal
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Euros and cents. Sums of this type keep every cent, also where whole cents would overflow a long.
-MONEY = "decimal(28,2)"
-
 
 def rounded_sql(value: str, places: int) -> str:
     """SQL text that rounds a double to ``places`` decimals, halves away from zero.
@@ -24,24 +19,14 @@ def rounded(value: str, places: int) -> Column:
     return F.expr(rounded_sql(value, places))
 
 
-def to_the_cent(euros: str) -> Column:
-    """An amount rounded to cents, as a decimal that can be added and compared exactly."""
-    return rounded(euros, 2).cast(MONEY)
-
-
-def share_of(amount: Column, share: float) -> Column:
-    """The whole cents that fit in ``share`` of an exact amount."""
-    return F.floor(amount * F.lit(Decimal(str(share))), 2).cast(MONEY)
-
-
 def total(amount: Column | str) -> Column:
-    """Sum of an amount to the millionth; null over nothing.
+    """Sum of an amount rounded to millionths, halves away from zero; null over nothing.
 
     Adding whole millionths is exact up to nine billion, so such a total is the same in any row
     order. A greater total is as accurate as an ordinary sum of doubles and cannot overflow.
     """
     amount = F.col(amount) if isinstance(amount, str) else amount
-    return F.sum(F.rint(amount * 1e6)) / 1e6
+    return F.sum(F.rint(amount * 1e6 + F.signum(amount) * 5e-7)) / 1e6
 
 
 def total_or_zero(amount: Column | str) -> Column:

@@ -2,8 +2,9 @@
 
 from functools import reduce
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthplan.operators.ordered import Order, accumulate, position, running_total
@@ -11,70 +12,79 @@ from hearthplan.operators.skew import hot_key_filter, join_groups
 from hearthplan.sources.scratch import materialize
 
 
-def fill_budgets(items: DataFrame, budgets: DataFrame, by: str, order: Order, cost: str) -> DataFrame:
+def fill_budgets(items: DataFrame, by: str, order: Order, cost: str) -> DataFrame:
     """The items each group takes when it goes through them in ``order`` and buys whatever still fits.
 
-    ``items`` have a non-negative exact ``cost`` and are scanned more than once. ``budgets`` has each
-    group's ``budget``. The walk is sequential by nature. Ordinary groups stream through a task; a
-    hot group is first worked down across the cluster, in passes that each at least halve what it has left.
+    ``items`` have a non-negative ``cost`` and their group's ``budget``, both in euros and whole cents, and
+    are scanned more than once. The walk is sequential by nature, so it is made in passes that each at
+    least halve what a group has left: within a task for ordinary groups, across the cluster for a hot one.
     """
-    budgets = budgets.select(F.col(by).cast(items.schema[by].dataType), "budget")
-    chosen = []
+    items, chosen = items.where(F.col(cost) <= F.col("budget")), []
     while (hot := hot_key_filter(items, [by])) is not None:
-        chosen.append(_walk(items.where(~hot), budgets, by, order, cost))
-        taken, items, budgets = _spend_half(items.where(hot), budgets.where(hot), by, order, cost)
+        chosen.append(_walk(items.where(~hot), by, order, cost))
+        taken, items = _spend_half(items.where(hot), by, order, cost)
         chosen.append(taken)
-    return reduce(DataFrame.unionByName, chosen, _walk(items, budgets, by, order, cost))
+    return reduce(DataFrame.unionByName, chosen, _walk(items, by, order, cost)).drop("budget")
 
 
-def _affordable(items: DataFrame, budgets: DataFrame, by: str, cost: str) -> DataFrame:
-    return join_groups(items, budgets, [by]).where(F.col(cost) <= F.col("budget"))
+def _walk(items: DataFrame, by: str, order: Order, cost: str) -> DataFrame:
+    """The passes of :func:`_spend_half` over all the groups of an Arrow batch at once."""
 
+    def running(values: np.ndarray, group: np.ndarray) -> np.ndarray:
+        # Should the sum wrap around, the difference is still right as far as a group's turning point.
+        totals = np.cumsum(values)
+        return totals - (totals - values)[np.searchsorted(group, group)]
 
-def _walk(items: DataFrame, budgets: DataFrame, by: str, order: Order, cost: str) -> DataFrame:
     def walk(batches):
-        current, left = object(), 0
+        carried = 0
         for batch in batches:
-            taken = []
-            for row, (group, price) in enumerate(zip(batch[by].to_pylist(), batch[cost].to_pylist())):
-                if group != current:
-                    current, left = group, batch["budget"][row].as_py()
-                taken.append(price <= left)
-                if taken[-1]:
-                    left -= price
-            yield batch.filter(pa.array(taken, pa.bool_()))
-
-    queued = _affordable(items, budgets, by, cost).repartition(by).sortWithinPartitions(by, *order)
-    return queued.mapInArrow(walk, queued.schema).drop("budget")
-
-
-def _spend_half(
-    items: DataFrame, budgets: DataFrame, by: str, order: Order, cost: str
-) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Decide each hot group's items up to its turning point. Returns those taken, those still open, and the money left.
+            opens, cents = batch["_opens"].to_numpy(zero_copy_only=False), batch["_cents"].to_numpy()
+            group, left = np.cumsum(opens), np.append(carried, batch["_budget_cents"].to_numpy()[opens])
+            taken, waiting = np.zeros(len(batch), bool), np.arange(len(batch))
+            while len(waiting := waiting[cents[waiting] <= left[group[waiting]]]):
+                price, own = cents[waiting], group[waiting]
+                cheap = price * 2 <= left[own]
+                spent = running(price * cheap, own)
+                turns = np.where(cheap, spent > left[own], spent + price <= left[own])
+                decided = running(turns, own) == turns
+                bought = decided & (cheap != turns)
+                np.subtract.at(left, own[bought], price[bought])
+                taken[waiting[bought]], waiting = True, waiting[~decided]
+            carried = left[-1]
+            yield batch.filter(pa.array(taken))
+
+    added = {
+        "_opens": F.row_number().over(Window.partitionBy(by).orderBy(*order)) == 1,
+        "_cents": (F.col(cost) * 100).cast("long"),
+        "_budget_cents": (F.col("budget") * 100).cast("long"),
+    }
+    queued = items.withColumns(added).sortWithinPartitions(by, *order)
+    return queued.mapInArrow(walk, queued.schema).drop(*added)
+
+
+def _spend_half(items: DataFrame, by: str, order: Order, cost: str) -> tuple[DataFrame, DataFrame]:
+    """Decide each hot group's items up to its turning point. Returns those taken, and the rest with the money left.
 
     An item is cheap if it costs at most half the budget. Until a cheap item fails to fit or a dear
     one does fit, exactly the cheap ones are bought, so a running total tells what is left at every
     item. Either event is the turning point, and leaves less than half the budget.
 
-    Both broadcasts hold one row per hot group, of which there are at most two per shuffle partition.
+    The broadcast holds one row per hot group, of which there are at most two per shuffle partition.
     """
     price, available, spent = F.col(cost), F.col("budget"), F.col("_spent")
     cheap = price * 2 <= available
     cheap_total = running_total(F.when(cheap, price).otherwise(0))
-    affordable = _affordable(items, F.broadcast(budgets), by, cost)
-    scanned = materialize(accumulate(affordable, [by], order, _place=position(), _spent=cheap_total))
+    scanned = materialize(accumulate(items, [by], order, _place=position(), _spent=cheap_total))
 
     turns = scanned.where(F.when(cheap, spent > available).otherwise(spent + price <= available))
     left_after = available - spent + F.when(cheap, price).otherwise(-price)
     first_turns = turns.groupBy(by).agg(
         F.min("_place").alias("_turn"),
-        F.min_by(left_after, "_place").cast(budgets.schema["budget"].dataType).alias("_left"),
+        F.min_by(left_after, "_place").cast(items.schema["budget"].dataType).alias("_left"),
     )
     decided = join_groups(scanned, F.broadcast(first_turns), [by], "left")
 
     place, turn = F.col("_place"), F.col("_turn")
     taken = decided.where(F.when(cheap, turn.isNull() | (place < turn)).otherwise(place == turn))
-    still_open = decided.where((place > turn) & (price <= F.col("_left")))
-    money_left = first_turns.select(by, F.col("_left").alias("budget"))
-    return taken.select(*items.columns), still_open.select(*items.columns), money_left
+    still_open = decided.where((place > turn) & (price <= F.col("_left"))).withColumn("budget", F.col("_left"))
+    return taken.select(*items.columns), still_open.select(*items.columns)

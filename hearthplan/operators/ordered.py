@@ -53,6 +53,11 @@ def running_total(value: Column | str) -> Running:
     return _framed(F.sum, value, _THROUGH, lambda own, earlier: own + F.coalesce(earlier, F.lit(0)))
 
 
+def total_before(value: Column | str) -> Running:
+    """Sum of a non-null value over the earlier rows of the group; null for its first row."""
+    return _framed(F.sum, value, _BEFORE, lambda own, earlier: F.coalesce(own + earlier, own, earlier))
+
+
 def position() -> Running:
     """The row's place in its group, from 1."""
     return running_total(F.lit(1))
@@ -76,6 +81,11 @@ def least_before(value: Column | str) -> Running:
     return _framed(F.min, value, _BEFORE, F.least)
 
 
+def bits_before(value: Column | str) -> Running:
+    """The bits that are set in some earlier row of the group; none, or null, for its first row."""
+    return _framed(F.bit_or, value, _BEFORE, lambda own, earlier: F.zeroifnull(own).bitwiseOR(F.zeroifnull(earlier)))
+
+
 def next_value(column: str) -> Running:
     """The next non-null value in the group of a column that never falls along the order; null if there is none."""
     return Running(

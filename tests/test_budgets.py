@@ -5,6 +5,7 @@ import random
 from collections import defaultdict
 from datetime import date
 from decimal import Decimal
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -12,6 +13,7 @@ import pytest
 from hearthplan import Budget
 from hearthplan.analysis import budgets
 from hearthplan.analysis.programme import ProgrammeTerms, lots_with_losses, works_programme
+from hearthplan.models import overruns
 from hearthplan.operators.knapsack import best_within_budget
 from hearthplan.plans.common_sql import CANDIDATES
 from hearthplan.sources.tables import read_tables
@@ -83,6 +85,35 @@ def test_a_budget_is_met_to_the_cent(spark, budget, taken):
     assert values(budgets.select_by_score(stock, budget), "numero_dpe") == [str(at) for at in range(taken)]
 
 
+@pytest.mark.parametrize("area", [1e30, 1e308])
+def test_an_absurd_area_stays_a_candidate_and_ordinary_amounts_stay_exact(spark, area):
+    # The absurd dwelling is the only G, and second by score. Each of the others costs ten cents.
+    ordinary = [certificate(name, label="F", area=0.0002, conso=400.0 - at) for at, name in enumerate("abc")]
+    stock = frame(spark, "dpe_final", [*ordinary, certificate("absurd", area=area, conso=473.7)])
+    owners = [(1, "absurd"), (1, "a"), (1, "b"), *[(2, "c")] * 10]
+    rows = [{"dwelling_id": at, "landlord_id": owner, "numero_dpe": name} for at, (owner, name) in enumerate(owners)]
+    dwellings, cost = frame(spark, "dwellings", rows), area * 800
+
+    def spending(chosen, key="numero_dpe"):
+        return values(chosen, key, "cumulative_cost")
+
+    assert spending(budgets.select_by_score(stock)) == [("a", 0.1)]
+    assert spending(budgets.select_by_score(stock, Budget(1.0)))[:2] == [("a", 0.1), ("absurd", cost)]
+    assert spending(budgets.select_most_dwellings(stock)) == [("a", 0.1), ("b", 0.2), ("c", 0.3)]
+    assert spending(budgets.select_most_dwellings(stock, Budget(euros=0.29))) == [("a", 0.1), ("b", 0.2)]
+    assert spending(budgets.landlord_plans(dwellings, stock), "dwelling_id") == [(1, 0.1), (2, 0.2), (3, 0.1)]
+    schedule = values(budgets.quarterly_schedule(stock), "cumulative_cost", "quarter_start")
+    assert schedule == [(cost, date(2027, 10, 1))] * 4
+    curve = budgets.return_curve(stock).where("strategy = 'cheapest' AND budget_pct >= 99")
+    assert values(curve, "nombre_logements", "budget_total") == [(3, 0.3), (4, cost)]
+    for budget, affordable in ((Budget(), False), (Budget(1.0), True)):
+        lots = budgets.select_buildings(dwellings, stock, budget)
+        assert values(lots.where("n_g = 1"), "lot_cost", "chosen") == [(cost, affordable)]
+    plan = works_programme(dwellings, stock, frame(spark, "leases", []), ProgrammeTerms(years=3))
+    funded = values(plan.where("landlord_id = 1"), "lot_cost", plan.works_date.isNotNull())
+    assert funded == [(0.1, True), (0.1, True), (cost, False)]
+
+
 @on_all_tables
 @pytest.mark.parametrize("job", ["constrained_works_programme"])
 def test_the_programme_keeps_buildings_whole_and_within_each_years_money(result, data_dir):
@@ -134,3 +165,24 @@ def test_the_programme_finds_the_best_order_of_a_small_portfolio(spark):
     )
     expected = [(at, day, 0.0) for at, day in enumerate(free_from)]
     assert values(plan, "first_dwelling_id", "works_date", "rent_lost") == expected
+
+
+@pytest.mark.parametrize("part_dwellings", [2000, 2])
+def test_overrun_risk_is_near_that_of_listing_every_outcome(spark, part_dwellings):
+    rates, areas = [400.0, 700.0, 700.0, 850.0, 7000.0], [20.0, 35.0, 50.0, 64.0, 90.0]
+    stock = [certificate(str(at), area=area) for at, area in enumerate(areas)] + [certificate("5", label="F")]
+    owned = [{"dwelling_id": at - 2, "landlord_id": 1, "numero_dpe": str(at)} for at in range(6)]
+    finished = [
+        {"work_id": at, "etiquette_avant": "G", "surface": 2.0, "invoiced_eur": 2 * rates[at]} for at in range(5)
+    ]
+    tables = {"dwellings": owned, "dpe_final": stock, "renovations": finished + finished[-1:]}
+    with mock.patch.object(overruns, "_PART_DWELLINGS", part_dwellings):
+        risk, from_reversed_rows = (
+            overruns.overrun_risk(*[frame(spark, name, rows[::step]) for name, rows in tables.items()]).first()
+            for step in (1, -1)
+        )
+    outcomes = np.array(list(itertools.product(rates, repeat=5))) @ areas + 25_000
+    assert risk == from_reversed_rows and risk[:3] == (1, 6, 800 * sum(areas) + 25_000)
+    assert risk.overrun_probability == pytest.approx((outcomes > risk.budget_total + 0.01).mean(), abs=0.03)
+    for share, cost in ((0.5, risk.cost_p50), (0.9, risk.cost_p90)):
+        assert np.quantile(outcomes, share - 0.03) <= cost <= np.quantile(outcomes, share + 0.03)
