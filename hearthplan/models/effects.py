@@ -1,48 +1,38 @@
 """How area, building type, heating energy and wall insulation go with consumption."""
 
-from pyspark.ml import Pipeline
-from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthplan.loading.cleaning import convert, portal_certificates
+from hearthplan.operators.linear_systems import normal_cells, solve
 from hearthplan.schema import AREA, BUILDING_TYPE, CONSUMPTION, HEATING, INSULATION
 from hearthplan.sources.scratch import materialize
 
 FACTORS = [BUILDING_TYPE, HEATING, INSULATION]
 
-# A factor and one of its levels. A level is '=' and the value, or 'null', as Spark ML takes no nulls.
-Term = tuple[str, str]
 
-_INTERCEPT = ("intercept", "null")
-_LN_AREA = ("ln_area", "null")
-
-
-def effects(portal: DataFrame, penalty: float = 0.001, max_levels: int = 1_000_000) -> DataFrame:
+def effects(portal: DataFrame, penalty: float = 0.001) -> DataFrame:
     """Ridge coefficients of ln(consumption) on ln(area) and on each building type, energy and insulation.
 
-    They minimise the mean squared error plus ``penalty`` times their sum of squares, the intercept
-    aside. Every value has a coefficient, null included. Only the model itself, one row per
-    coefficient, leaves the executors. Factors with more than ``max_levels`` values are free text
-    rather than categories, and are refused.
+    They minimise the mean squared error plus a positive ``penalty`` times their sum of squares, the intercept
+    aside. Every value has a coefficient, null included, however many there are; none leaves the executors.
     """
-    examples = materialize(_stand_ins(portal))
-    levels = examples.unpivot("weight", FACTORS, "factor", "level").groupBy("factor", "level").sum("weight")
-    if levels.count() > max_levels:
-        raise ValueError(f"{', '.join(FACTORS)} have more than {max_levels} different values")
-    counts = {(factor, level): round(weight) for factor, level, weight in sorted(levels.collect())}
-
-    rows = []
-    if counts:
-        everyone = sum(counts.values()) // len(FACTORS)
-        coefficients = _ridge(examples, [term for term, n_rows in counts.items() if n_rows < everyone], penalty)
-        rows = [
-            (factor, None if level == "null" else level[1:], n_rows, coefficients.get((factor, level), 0.0))
-            for (factor, level), n_rows in {_INTERCEPT: everyone, _LN_AREA: everyone, **counts}.items()
-        ]
-    columns = "factor string, factor_value string, n_rows long, coefficient double"
-    return portal.sparkSession.createDataFrame(rows, columns)
+    if penalty <= 0:
+        raise ValueError("Without a penalty the coefficients are not determined, since no value is left out as a base.")
+    # A term is named after its factor, followed by '=' and the value unless that is null.
+    levels = [part for name in FACTORS for part in (F.concat_ws("=", F.lit(name), name), F.lit(1.0))]
+    terms = F.create_map(F.lit("intercept"), F.lit(1.0), F.lit("ln_area"), "ln_area", *levels)
+    examples = materialize(_stand_ins(portal)).withColumns({"system": F.lit(0), "terms": terms})
+    counts = examples.select(F.explode(F.map_keys("terms")).alias("term"), "weight").groupBy("term").sum("weight")
+    everyone = examples.agg(F.sum("weight")).scalar()
+    penalties = counts.where("term != 'intercept'").select(F.lit(0), "term", "term", penalty * everyone)
+    name_parts = F.split("term", "=", 2)
+    return counts.join(solve(normal_cells(examples).union(penalties)), "term").select(
+        name_parts[0].alias("factor"),
+        F.get(name_parts, 1).alias("factor_value"),
+        F.col("sum(weight)").cast("long").alias("n_rows"),
+        "coefficient",
+    )
 
 
 def _stand_ins(portal: DataFrame) -> DataFrame:
@@ -51,10 +41,9 @@ def _stand_ins(portal: DataFrame) -> DataFrame:
     They lie on the group's own regression line, one standard deviation to either side of its mean.
     So they have its count, means and covariance, which is all that least squares sees of it.
     """
-    levels = [F.coalesce(F.concat(F.lit("="), name), F.lit("null")).alias(name) for name in FACTORS]
     groups = (
         convert(portal_certificates(portal))
-        .select(*levels, F.log(AREA).alias("x"), F.log(CONSUMPTION).alias("y"))
+        .select(*FACTORS, F.log(AREA).alias("x"), F.log(CONSUMPTION).alias("y"))
         .groupBy(*FACTORS)
         .agg(
             F.regr_count("y", "x").alias("n"),
@@ -69,30 +58,5 @@ def _stand_ins(portal: DataFrame) -> DataFrame:
         *FACTORS,
         "n / 2 AS weight",
         "mean_x + step AS ln_area",
-        "mean_y + step * coalesce(try_divide(sxy, sxx), 0) AS ln_consumption",
+        "mean_y + step * coalesce(try_divide(sxy, sxx), 0) AS target",
     )
-
-
-def _ridge(examples: DataFrame, varying: list[Term], penalty: float) -> dict[Term, float]:
-    """Coefficients by term. A term that is the same on all rows is left out: its best value is 0."""
-    mean, area_varies = examples.selectExpr(
-        "sum(weight * ln_consumption) / sum(weight)", "max(ln_area) - min(ln_area) > 1e-9"
-    ).first()
-    centred = examples.withColumn("excess", F.col("ln_consumption") - mean)
-    spread = centred.selectExpr("sqrt(sum(weight * excess * excess) / sum(weight))").first()[0]
-    terms = [*varying, _LN_AREA] if area_varies else varying
-    if not terms or spread < 1e-9:
-        return {_INTERCEPT: mean}
-
-    stages, inputs = [], []
-    for factor in dict(varying):
-        labels = [level for name, level in varying if name == factor]
-        stages.append(StringIndexerModel.from_labels(labels, factor, f"{factor}_index"))
-        stages.append(OneHotEncoder(inputCol=f"{factor}_index", outputCol=f"{factor}_flags", dropLast=False))
-        inputs.append(f"{factor}_flags")
-    stages.append(VectorAssembler(inputCols=[*inputs, "ln_area"] if area_varies else inputs, outputCol="features"))
-    stages.append(LinearRegression(weightCol="weight", regParam=penalty, standardization=False, tol=1e-12, maxIter=999))
-    # Spark divides the penalty by the spread of the label, so it is given a label whose spread is 1.
-    model = Pipeline(stages=stages).fit(centred.withColumn("label", F.col("excess") / spread)).stages[-1]
-    slopes = {term: float(value) * spread for term, value in zip(terms, model.coefficients.toArray(), strict=True)}
-    return {_INTERCEPT: mean + model.intercept * spread, **slopes}

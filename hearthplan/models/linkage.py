@@ -1,10 +1,12 @@
 """Finding a dwelling's certificate from its address and description, without using its id.
 
+First the spellings of each street are unified, and the certificates are grouped into homes, each of which
+knows its earliest certificate. Then a dwelling is matched to a home, through any of its certificates.
+
 A rule is a set of fields that must agree, and each rule survives a different kind of mistake. Among
-all the certificates that agree with a dwelling under a rule, sorting by area finds exactly the
-nearest smaller, the nearest larger and the earliest one, without forming pairs. So the work stays
-linear even for an estate with a third of all homes at one address. What the rules find is then
-weighed field by field, in the manner of Fellegi and Sunter (1969).
+all the certificates that agree with a dwelling under a rule, sorting by area finds the nearest ones
+without forming pairs. So the work stays linear even for an estate with a third of all homes at one
+address. What the rules find is then weighed field by field, in the manner of Fellegi and Sunter (1969).
 """
 
 import math
@@ -12,12 +14,13 @@ import operator
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthplan.functions.text import folded, tidied
 from hearthplan.loading.cleaning import convert, portal_certificates
 from hearthplan.models.features import PLAUSIBLE_YEARS, plausible
+from hearthplan.operators.graphs import connected_components
 from hearthplan.operators.ordered import accumulate, group_least, least_before, next_value
 from hearthplan.operators.skew import lookup
 from hearthplan.schema import AREA, BUILDING_TYPE, DOOR, ID, ISSUED, POSTCODE, STREET, YEAR_BUILT
@@ -49,8 +52,9 @@ ABBREVIATIONS = {
 
 # The fields that must agree under each rule, and the mistake or gap that it survives.
 _RULES = [
-    ("postcode", "number", "street", "door"),  # year or area
-    ("postcode", "number", "street"),  # door
+    ("address", "door"),  # year or area
+    ("address", "year"),  # door
+    ("address",),  # door and year
     ("postcode", "number", "door"),  # street name
     ("postcode", "number", "year"),  # street name and door
     ("number", "street", "door"),  # postcode
@@ -75,6 +79,8 @@ _PRIOR = -13.0
 _FAR_BEHIND = 1000
 # Two measures of one home's area differ by no more than this ratio.
 _AREA_TOLERANCE = 0.04
+# When certificates are grouped into homes, that tolerance is measured in this many steps.
+_AREA_STEPS = 8
 
 
 def link_dwellings(dwellings: DataFrame, portal: DataFrame) -> DataFrame:
@@ -85,13 +91,15 @@ def link_dwellings(dwellings: DataFrame, portal: DataFrame) -> DataFrame:
     """
     assessed = _with_home(convert(portal_certificates(portal)), STREET, DOOR, POSTCODE, AREA)
     issued = F.coalesce(ISSUED, F.lit(date.max)).alias("issued")
-    certificates = materialize(assessed.select(ID, "portal_row", issued, "home"))
-    owned = _with_home(dwellings, "adresse", "complement", "code_postal", "surface")
-    homes = materialize(owned.select("dwelling_id", "home"))
+    owned = _with_home(dwellings, "adresse", "complement", "code_postal", "surface").select("dwelling_id", "home")
+    records = assessed.select(ID, "portal_row", issued, "home").unionByName(owned, allowMissingColumns=True)
+    records = materialize(_with_address(materialize(records)))
+    certificates = materialize(_with_first_of_home(records.where("portal_row IS NOT NULL").drop("dwelling_id")))
+    homes = records.where("portal_row IS NULL").select("dwelling_id", "home", "address")
 
     weighed = (
         lookup(materialize(_found_by_rules(homes, certificates)), certificates, ["portal_row"])
-        .join(homes.withColumnRenamed("home", "own"), "dwelling_id")
+        .join(homes.select("dwelling_id", F.col("home").alias("own")), "dwelling_id")
         .withColumn("odds", F.exp(_log_odds(F.col("own"), F.col("home"))))
     )
     matches = _best_matches(weighed.where("odds > 1"))
@@ -123,6 +131,44 @@ def _with_home(records: DataFrame, street: str, door: str, postcode: str, area:
     return spelt_out.withColumn("home", home)
 
 
+def _with_address(records: DataFrame) -> DataFrame:
+    """Add ``address``: a key for postcode, number and street that is the same under a typing error in the street.
+
+    Two spellings are linked if dropping at most one letter from each makes them equal. That needs no
+    comparison, so no other street can come between them.
+    """
+    home = F.col("home")
+
+    def key(street: Column) -> Column:
+        known = home["postcode"].isNotNull() & street.isNotNull()
+        return F.when(known, F.xxhash64(home["postcode"], F.coalesce(home["number"], F.lit("")), street))
+
+    def without_letter(place: Column) -> Column:
+        return key(F.overlay(home["street"], F.lit(""), place, 1))
+
+    records = records.withColumn("address", key(home["street"]))
+    spellings = records.select("address", F.struct("home.postcode", "home.number", "home.street").alias("home"))
+    shortened = F.transform(F.sequence(F.lit(1), F.length(home["street"]) + 1), without_letter)
+    variants = spellings.dropna(subset="address").distinct().select("address", F.explode(shortened).alias("variant"))
+    # A variant has no more spellings than there are letters to put back into it.
+    links = variants.select("address", F.min("address").over(Window.partitionBy("variant")))
+    unified = lookup(records, connected_components(links).toDF("address", "unified"), ["address"], "left")
+    return unified.withColumn("address", F.coalesce("unified", "address")).drop("unified")
+
+
+def _with_first_of_home(certificates: DataFrame) -> DataFrame:
+    """Add ``first``: the earliest certificate with the same address, door, kind and year, and about the same area."""
+    home, own = F.col("home"), F.struct("issued", "portal_row", ID)
+    described = F.to_json(F.struct("address", "home.door", "home.kind", "home.year"))
+    place = F.xxhash64(described, F.when(F.col("address").isNull(), F.col("portal_row")))
+    step = F.floor(home["size"] / _AREA_TOLERANCE * _AREA_STEPS)
+    placed = certificates.withColumns({"place": place, "step": F.coalesce(step, F.lit(-(2**31)))})
+    # A place has at most one row per step of area, however many certificates it has.
+    similar = Window.partitionBy("place").orderBy("step").rangeBetween(-_AREA_STEPS, _AREA_STEPS)
+    firsts = placed.groupBy("place", "step").agg(F.min(own).alias("first"))
+    return lookup(placed, firsts.withColumn("first", F.min("first").over(similar)), ["place", "step"])
+
+
 def _each_block() -> Column:
     """One row per rule, with a key that records agreeing under it share; null if a field is missing."""
     home = F.col("home")
@@ -130,7 +176,7 @@ def _each_block() -> Column:
     number = F.when(home["street"].isNotNull(), F.coalesce(home["number"], F.lit("")))
     keys = []
     for place, rule in enumerate(_RULES):
-        parts = [number if name == "number" else home[name] for name in rule]
+        parts = [{"number": number, "address": F.col("address")}.get(name, home[name]) for name in rule]
         known = reduce(operator.and_, [part.isNotNull() for part in parts])
         keys.append(F.when(known, F.xxhash64(F.lit(place), *parts)))
     return F.explode(F.array(*keys)).alias("block")
@@ -190,12 +236,12 @@ def _best_matches(weighed: DataFrame) -> DataFrame:
     # A dwelling's list holds the answers of its rules, so it is short whatever the data.
     return (
         weighed.groupBy("dwelling_id")
-        .agg(F.sort_array(F.collect_list(F.struct("issued", "portal_row", ID, "odds", "home"))).alias("found"))
+        .agg(F.sort_array(F.collect_list(F.struct("issued", "portal_row", "first", "odds", "home"))).alias("found"))
         .withColumn("best", F.expr("found[array_position(found.odds, array_max(found.odds)) - 1]"))
         .withColumn("alike", F.filter("found", same_home))
         .select(
             "dwelling_id",
-            F.col("alike")[0][ID].alias("matched_dpe"),
+            F.array_min("alike.first")[ID].alias("matched_dpe"),
             (best["odds"] / (1 + best["odds"] + rival_odds)).alias("confidence"),
         )
     )

@@ -22,34 +22,30 @@ from hearthplan.schema import AREA, BUILDING_TYPE, CONSUMPTION, ID, LABEL, YEAR_
 from hearthplan.sources.scratch import materialize
 from hearthplan.sources.warehouse import Warehouse
 
-# The most frequent trades get a coefficient each; rarer ones count through the number of trades.
-_NAMED_TRADES = 24
-_COUNTED_TRADES = 8
 
-
-def _distinct_trades() -> Column:
-    return F.array_distinct(F.array_compact("trades"))
-
-
-def _common_trades(works: DataFrame) -> list[str]:
-    counts = works.select(F.explode(_distinct_trades()).alias("trade")).groupBy("trade").count()
-    return sorted(row.trade for row in counts.orderBy(F.desc("count"), "trade").take(_NAMED_TRADES))
+def _trade_terms() -> Column:
+    """A term for the number of trades, and two for each trade: that it is done, and what part of the job it is."""
+    trades = "coalesce(array_distinct(array_compact(trades)), array())"
+    return F.expr(
+        f"""map_from_entries(concat(
+            array(('count=' || coalesce(string(n_trades), 'unknown') AS term, 1D AS x)),
+            transform({trades}, trade -> ('done=' || trade AS term, 1D AS x)),
+            transform({trades}, trade -> ('part=' || trade AS term, 1D / (n_trades + 1) AS x))
+        ))"""
+    )
 
 
 def _described(works: DataFrame, area: str) -> DataFrame:
-    return with_building(works, area).withColumn("n_trades", F.array_size(_distinct_trades()))
+    return with_building(works, area).withColumn("n_trades", F.array_size(F.array_distinct(F.array_compact("trades"))))
 
 
-def _features(trades: list[str]) -> list[Column]:
-    """The building, how many trades there are, which ones, and what part of the job each is."""
-    count = F.col("n_trades")
-    done = [F.array_contains("trades", trade).cast("int") for trade in trades]
-    steps = [count > fewer for fewer in range(_COUNTED_TRADES)]
-    return [*building_features(), count.isNull(), *steps, *done, *[flag / (count + 1) for flag in done]]
+def _features() -> list[Column]:
+    """The building, and a trend in the number of trades, for numbers too rare to have a term worth much."""
+    return [*building_features(), F.log1p("n_trades")]
 
 
-def _cost_features(trades: list[str]) -> list[Column]:
-    return [F.col("etiquette_avant") == "G", *_features(trades)]
+def _cost_features() -> list[Column]:
+    return [F.col("etiquette_avant") == "G", *_features()]
 
 
 def _flat_cost() -> Column:
@@ -60,22 +56,18 @@ def _flat_cost() -> Column:
 class CostModel:
     """How the flat rate per m² must be corrected for the building and the trades."""
 
-    trades: list[str]
-    coefficients: list[float]
+    coefficients: DataFrame  # one row per term
 
     def save(self, warehouse: Warehouse) -> None:
-        one_row = warehouse.spark.range(1, numPartitions=1).select(
-            F.lit(self.trades).cast("array<string>").alias("trades"), F.lit(self.coefficients).alias("coefficients")
-        )
-        warehouse.table("cost_model").replace(one_row)
+        warehouse.table("cost_model").replace(self.coefficients)
 
     @classmethod
     def load(cls, warehouse: Warehouse) -> Self:
-        return cls(**warehouse.table("cost_model").read().first().asDict())
+        return cls(warehouse.table("cost_model").read())
 
     def price(self, planned: DataFrame) -> DataFrame:
         """Add ``predicted_cost`` to planned works on F and G dwellings, laid out like finished ones."""
-        priced = predict(_described(planned, "surface"), _cost_features(self.trades), self.coefficients)
+        priced = predict(_described(planned, "surface"), _cost_features(), _trade_terms(), self.coefficients)
         return priced.select(*planned.columns, corrected(_flat_cost()).alias("predicted_cost"))
 
 
@@ -86,11 +78,10 @@ def learn_costs(renovations: DataFrame) -> tuple[CostModel, DataFrame]:
         .select("work_id", "etiquette_avant", BUILDING_TYPE, YEAR_BUILT, "surface", "trades", "invoiced_eur")
         .distinct()
     )
-    trades = _common_trades(works)
     examples = works.withColumns({"target": log_ratio("invoiced_eur", _flat_cost()), "fold": fold_of("work_id")})
-    fit = cross_fit(_described(examples, "surface"), _cost_features(trades))
+    fit = cross_fit(_described(examples, "surface"), _cost_features(), _trade_terms())
     predicted = corrected(_flat_cost()).alias("predicted_cost")
-    return CostModel(trades, fit.coefficients), fit.held_out.select("work_id", _flat_cost(), "invoiced_eur", predicted)
+    return CostModel(fit.coefficients), fit.held_out.select("work_id", _flat_cost(), "invoiced_eur", predicted)
 
 
 def consumption_after(renovations: DataFrame, certificates: DataFrame) -> DataFrame:
@@ -98,9 +89,9 @@ def consumption_after(renovations: DataFrame, certificates: DataFrame) -> DataFr
     before = certificates.where(F.col(CONSUMPTION) > 0).select(ID, LABEL, BUILDING_TYPE, YEAR_BUILT, AREA, CONSUMPTION)
     works = materialize(lookup(renovations.select("work_id", ID, "trades", "conso_apres"), before, [ID]).distinct())
     start = plausible(CONSUMPTION, PLAUSIBLE_CONSUMPTIONS)
-    features = [F.log(start / LABEL_CEILINGS["F"]), start.isNull(), is_g(), *_features(_common_trades(works))]
+    features = [F.log(start / LABEL_CEILINGS["F"]), start.isNull(), is_g(), *_features()]
     assumed = F.lit(STANDARD.target_conso)
     examples = works.withColumns({"target": log_ratio("conso_apres", assumed), "fold": fold_of(ID)})
-    return cross_fit(_described(examples, AREA), features).held_out.select(
+    return cross_fit(_described(examples, AREA), features, _trade_terms()).held_out.select(
         "work_id", F.col(CONSUMPTION).alias("conso_before"), "conso_apres", corrected(assumed).alias("predicted_after")
     )

@@ -3,15 +3,18 @@
 import itertools
 import random
 from datetime import date
+from unittest import mock
 
 import numpy as np
 import pandas as pd
 import pytest
 
 from hearthplan.models import consumption, effects, linkage, risk, segments, suspects, works
-from hearthplan.plans.common_sql import CERTIFICATES, LABELLED, converted
+from hearthplan.operators import regression
+from hearthplan.plans.common_sql import CANDIDATES, CERTIFICATES, LABELLED, converted
+from hearthplan.session import TASK_UNKNOWNS
 from hearthplan.sources.warehouse import Warehouse
-from tests.support import assert_same_rows, run_sql, values
+from tests.support import assert_same_rows, new_session, run_sql, values
 from tests.tables import certificate, frame, text_certificate
 
 on_all_tables = pytest.mark.parametrize("tables", ["supplied", "odd", "empty"])
@@ -43,6 +46,11 @@ FIXED_COLUMNS = {
         FROM dwellings LEFT JOIN {CERTIFICATES} known USING (numero_dpe)""",
         "if(matched_dpe IS NULL, confidence IS NULL, confidence BETWEEN 0 AND 1)",
     ),
+    "budget_overrun_risk": (
+        f"""SELECT landlord_id, count(*) AS nombre_logements, sum(cout_travaux) AS budget_total
+        FROM dwellings JOIN {CANDIDATES} USING (numero_dpe) GROUP BY ALL""",
+        "overrun_probability BETWEEN 0 AND 1 AND cost_p50 BETWEEN 0 AND cost_p90",
+    ),
     "suspect_certificates": (
         f"""SELECT numero_dpe, etiquette_dpe, conso_5_usages_par_m2_ep FROM {converted(CERTIFICATES)}
         WHERE {LABELLED} AND etiquette_dpe <> 'G' AND conso_5_usages_par_m2_ep > 0""",
@@ -108,10 +116,17 @@ def test_effects_equal_the_closed_form_of_ridge_regression(result, data_dir):
     assert {(factor, value): tuple(rest) for factor, value, *rest in map(dict.values, result.to_pylist())} == expected
 
 
-def test_factors_that_are_free_text_are_refused(spark):
-    rows = [text_certificate(str(at), portal_row=at, isolation_murs=f"remark {at}") for at in range(9)]
-    with pytest.raises(ValueError, match="more than 8"):
-        effects.effects(frame(spark, "dpe_portal", rows), max_levels=8)
+def test_effects_are_the_same_when_there_are_too_many_values_for_one_task(spark):
+    rows = [
+        text_certificate(str(at), portal_row=at, isolation_murs=f"remark={at}", area=str(9 + at % 2), conso=str(at + 1))
+        for at in range(12)
+    ]
+    cramped = new_session(spark, {TASK_UNKNOWNS: "8"})
+    in_one_task, across = (
+        {tuple(row[:3]): row.coefficient for row in effects.effects(frame(session, "dpe_portal", rows)).collect()}
+        for session in (spark, cramped)
+    )
+    assert ("isolation_murs", "remark=11", 1) in across and across == pytest.approx(in_one_task, abs=1e-7)
 
 
 def _least_absolute_error(x, y):
@@ -205,6 +220,49 @@ def test_a_saved_cost_model_prices_planned_works_despite_wild_invoices(spark, tm
     assert priced.first().predicted_cost == pytest.approx(25_000, rel=0.03)
 
 
+def test_the_rarest_of_many_trades_is_learnt_and_sparse_equations_give_the_same_model(spark):
+    trades = [trade for trade in range(30) for _ in range(60 - trade)]
+    rates = [100 + 370 * trade % 900 for trade in range(30)]
+    finished = [
+        {"work_id": at, "etiquette_avant": "F", "surface": 50.0, "trades": [f"t{n}"], "invoiced_eur": 50.0 * rates[n]}
+        for at, n in enumerate(trades)
+    ]
+    dense_model, dense = works.learn_costs(frame(spark, "renovations", finished))
+    assert all(row.predicted_cost == pytest.approx(row.invoiced_eur, rel=0.02) for row in dense.collect())
+    with mock.patch.object(regression, "_DENSE_WIDTH", 20):
+        sparse_model, sparse = works.learn_costs(frame(spark, "renovations", finished))
+    assert_same_rows(sparse, dense)
+    coefficients = dict(dense_model.coefficients.collect())
+    assert dict(sparse_model.coefficients.collect()) == pytest.approx(coefficients, abs=1e-7)
+
+
+def test_the_rarest_of_many_heating_energies_has_an_expectation_of_its_own(spark):
+    energies = [energy for energy in range(30) for _ in range(50 - energy)]
+    rows = [
+        text_certificate(str(at), portal_row=at, label="C", energie_chauffage=f"e{n}", conso=str(60 + 70 * n % 250))
+        for at, n in enumerate(energies)
+    ]
+    found = suspects.suspect_certificates(frame(spark, "dpe_portal", rows)).collect()
+    assert all(row.expected_conso == pytest.approx(row.conso_5_usages_par_m2_ep, rel=0.03) for row in found)
+
+
+def test_unrelated_certificates_do_not_hide_a_homes_earliest(spark):
+    def assessed(numero_dpe, number, street, year, area="50"):
+        place = {"adresse_ban": f"{number} {street}", "complement_adresse": "Porte 1"}
+        return text_certificate(f"{numero_dpe} {number}", area=area, date_etablissement_dpe=date(year, 1, 1), **place)
+
+    def home(number):
+        return [assessed("typo", number, "rue des Lilaz", 2015, "49"), assessed("clean", number, "rue des Lilas", 2020)]
+
+    unrelated = [assessed(f"other {area}", 2, "quai du Port", 2010, area) for area in ("49,5", "50", "50,5")]
+    rows = [row | {"portal_row": at} for at, row in enumerate([*home(1), *home(2), *unrelated])]
+    usual = {"complement": "porte 1", "code_postal": "75011", "annee_construction": 1930, "surface": 50.0}
+    addresses = ["1 rue des Lilas", "2 rue des Lilas", "2 rue des Lillas"]
+    dwellings = [usual | {"dwelling_id": at, "adresse": address} for at, address in enumerate(addresses)]
+    links = linkage.link_dwellings(frame(spark, "dwellings", dwellings), frame(spark, "dpe_portal", rows))
+    assert values(links, "dwelling_id", "matched_dpe") == [(0, "typo 1"), (1, "typo 2"), (2, "typo 2")]
+
+
 def test_a_dwellings_own_label_does_not_inform_its_risk(spark):
     others = [text_certificate(str(at), label="GC"[at % 2], year=["1930", "2010"][at % 2]) for at in range(40)]
     dwellings = frame(spark, "dwellings", [{"dwelling_id": 1, "numero_dpe": "own", "annee_construction": 1930}])
