@@ -15,7 +15,7 @@ from hearthplan.functions.dates import lease_runs_on
 from hearthplan.functions.figures import key_figures
 from hearthplan.functions.numbers import rounded, total
 from hearthplan.functions.scoring import ban_start, is_g, is_poor, is_scorable, urgency_bonus
-from hearthplan.operators.ordered import accumulate, position, with_rank
+from hearthplan.operators.ordered import accumulate, bits_before, position, with_rank
 from hearthplan.operators.skew import lookup
 from hearthplan.policy import LETTING_BANS, PLANNING_DATE, STANDARD, Assumptions
 from hearthplan.schema import AREA, COST, FIGURE_COLUMNS, ID, LABEL, RENT, SAVING, SCORE, TOTAL_COST
@@ -153,3 +153,57 @@ def leases_under_ban(
         .select("lease_id", "dwelling_id", "landlord_id", "start_date", "monthly_rent", "renovated_on")
         .distinct()
     )
+
+
+def rent_after_works(
+    dwellings: DataFrame,
+    certificates: DataFrame,
+    renovations: DataFrame,
+    leases: DataFrame,
+    day: date = PLANNING_DATE,
+    assumptions: Assumptions = STANDARD,
+) -> DataFrame:
+    """For each renovated F or G dwelling: its lettings and rent strictly between its first works and ``day``.
+
+    Where leases overlap, the one that started last counts. Days are the bits of a number for every 64 of
+    them, so a lease's own days are its bits less those of the leases that outrank it.
+    """
+    poor = certificates.where(is_poor() & (F.col(AREA) > 0)).select(ID, AREA)
+    done = poor.join(first_completions(renovations).where(F.col("renovated_on") < day), ID)
+    renovated = materialize(lookup(dwellings.select("dwelling_id", "landlord_id", ID), done, [ID]))
+
+    observed = {
+        "first": F.unix_date(F.greatest("start_date", F.date_add("renovated_on", 1))),
+        "last": F.unix_date(F.least("end_date", F.date_sub(F.lit(day), 1))),
+    }
+    let = lookup(leases.dropna(subset="start_date"), renovated.select("dwelling_id", "renovated_on"), ["dwelling_id"])
+    days = "shiftleft(-1L, greatest(first - origin, 0)) & shiftrightunsigned(-1L, 63 - least(last - origin, 63))"
+    blocks = materialize(
+        let.distinct()
+        .withColumns(observed)
+        .where("first <= last")
+        .withColumn("origin", F.expr("explode(sequence(first - pmod(first, 64), last, 64))"))
+        .select("dwelling_id", "origin", "start_date", "lease_id", "monthly_rent", F.expr(days).alias("days"))
+    )
+    ranking = [F.desc("start_date"), F.desc("lease_id")]
+    own_days = F.expr("bit_count(days & ~zeroifnull(taken))")
+    earned = (
+        accumulate(blocks, ["dwelling_id", "origin"], ranking, taken=bits_before("days"))
+        .groupBy("dwelling_id")
+        .agg(
+            F.sum(own_days).alias("let_days"),
+            F.min("start_date").alias("first_start"),
+            (total(own_days * F.greatest("monthly_rent", F.lit(0.0))) * 12 / 365).alias("rent_earned"),
+        )
+    )
+    observed_days = F.datediff(F.lit(day), "renovated_on").cast("long") - 1
+    return renovated.join(earned, "dwelling_id", "left").select(
+        "dwelling_id",
+        "landlord_id",
+        "renovated_on",
+        observed_days.alias("observed_days"),
+        F.zeroifnull("let_days").alias("let_days"),
+        F.when(F.col("let_days") > 0, F.greatest("first_start", F.date_add("renovated_on", 1))).alias("first_let_on"),
+        F.zeroifnull("rent_earned").alias("rent_earned"),
+        (F.col(AREA) * assumptions.rent * 12 * observed_days / 365).alias("rent_expected"),
+    )

@@ -123,3 +123,37 @@ def _jump_among_themselves(walking: DataFrame) -> DataFrame:
         yield nodes.assign(origin=origin, depth=depth)
 
     return walking.repartition(1).mapInPandas(jump, walking.schema)
+
+
+def gather_from_below(nodes: DataFrame) -> DataFrame:
+    """(node, count, least) over each node and all that lead to it, given rows of (node, parent, value).
+
+    A parent need not have a row. At each step a node hands what it has gathered to the ancestor it can see,
+    and then sees twice as far. Once the receivers get no fewer they all lie on loops, and the nodes of
+    a loop share everything that leads into it. ``nodes`` are scanned more than once.
+    """
+    nodes = nodes.toDF("node", "ahead", "value").withColumn("ahead", F.nullif("ahead", "node"))
+    sums = [F.sum("count").alias("count"), F.min("least").alias("least")]
+    own = {"count": F.lit(1).cast("long"), "least": F.col("value")}
+    parts, walking = [nodes.withColumns(own).select("node", *own)], nodes.dropna(subset="ahead").withColumns(own)
+    n_receivers = None
+    while True:
+        gifts = materialize(walking.groupBy(F.col("ahead").alias("node")).agg(*sums))
+        n_receivers, n_before = gifts.count(), n_receivers
+        if n_receivers in (0, n_before):
+            break
+        parts.append(gifts)
+        walking = materialize(
+            lookup(walking, walking.select("node", "ahead").toDF("ahead", "further"), ["ahead"])
+            .join(gifts.toDF("node", "more", "lesser"), "node", "left")
+            .selectExpr("node", "further", "value", "count + zeroifnull(more)", "least(least, lesser)")
+            .toDF(*walking.columns)
+        )
+    gathered = reduce(DataFrame.union, parts).groupBy("node").agg(*sums)
+    if not n_receivers:
+        return gathered
+
+    on_loops = nodes.join(gifts, "node", "semi").select("node", "ahead")
+    loops = connected_components(on_loops)
+    shared = lookup(walking.withColumns(own), loops.toDF("ahead", "component"), ["ahead"]).groupBy("component")
+    return gathered.join(loops, "node", "anti").union(lookup(loops, shared.agg(*sums), ["component"]).drop("component"))

@@ -4,12 +4,12 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hearthplan.analysis import calibration, landlords, works
+from hearthplan.analysis import calibration, landlords, register, works
 from hearthplan.policy import LETTING_BANS, PLANNING_DATE, STANDARD, Assumptions
-from hearthplan.sources.tables import read_table, read_tables
+from hearthplan.sources.tables import DataDir, read_table, read_tables
 
 
-def landlord_portfolio_kpis(spark: SparkSession, data_dir: str, assumptions: Assumptions = STANDARD) -> DataFrame:
+def landlord_portfolio_kpis(spark: SparkSession, data_dir: DataDir, assumptions: Assumptions = STANDARD) -> DataFrame:
     """The dashboard's cards for each landlord's own dwellings.
 
     ``n_matched`` against ``n_owned`` shows how much of the portfolio has a loaded certificate, and so how
@@ -18,7 +18,7 @@ def landlord_portfolio_kpis(spark: SparkSession, data_dir: str, assumptions: Ass
     return landlords.portfolio_figures(*read_tables(spark, data_dir, "dwellings", "dpe_final"), assumptions)
 
 
-def building_priorities(spark: SparkSession, data_dir: str, assumptions: Assumptions = STANDARD) -> DataFrame:
+def building_priorities(spark: SparkSession, data_dir: DataDir, assumptions: Assumptions = STANDARD) -> DataFrame:
     """Rank each landlord's buildings, which is how works are really ordered.
 
     A building's score is the weighted gains of its F and G dwellings over their cost. Buildings with
@@ -28,7 +28,7 @@ def building_priorities(spark: SparkSession, data_dir: str, assumptions: Assumpt
 
 
 def vacancy_roadmap(
-    spark: SparkSession, data_dir: str, day: date = PLANNING_DATE, assumptions: Assumptions = STANDARD
+    spark: SparkSession, data_dir: DataDir, day: date = PLANNING_DATE, assumptions: Assumptions = STANDARD
 ) -> DataFrame:
     """Put first the works that disturb no tenant.
 
@@ -40,7 +40,7 @@ def vacancy_roadmap(
 
 
 def stranded_rent_by_month(
-    spark: SparkSession, data_dir: str, year: int = LETTING_BANS["G"].year, assumptions: Assumptions = STANDARD
+    spark: SparkSession, data_dir: DataDir, year: int = LETTING_BANS["G"].year, assumptions: Assumptions = STANDARD
 ) -> DataFrame:
     """Show what unrenovated G dwellings already cost their landlords.
 
@@ -51,7 +51,7 @@ def stranded_rent_by_month(
     return landlords.stranded_rent(*tables, year, assumptions)
 
 
-def leases_started_under_ban(spark: SparkSession, data_dir: str) -> DataFrame:
+def leases_started_under_ban(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Find the lettings that may be unlawful.
 
     One row per lease that began once its dwelling was banned and before any works on it were finished, with
@@ -60,7 +60,7 @@ def leases_started_under_ban(spark: SparkSession, data_dir: str) -> DataFrame:
     return landlords.leases_under_ban(*read_tables(spark, data_dir, "leases", "dwellings", "dpe_final", "renovations"))
 
 
-def calibrate_works_cost(spark: SparkSession, data_dir: str, assumptions: Assumptions = STANDARD) -> DataFrame:
+def calibrate_works_cost(spark: SparkSession, data_dir: DataDir, assumptions: Assumptions = STANDARD) -> DataFrame:
     """Check the assumed cost of works against invoices.
 
     Per label and building type: the median invoiced rate per m², and the budget at that rate and at the
@@ -70,7 +70,7 @@ def calibrate_works_cost(spark: SparkSession, data_dir: str, assumptions: Assump
 
 
 def calibrate_rent(
-    spark: SparkSession, data_dir: str, day: date = PLANNING_DATE, assumptions: Assumptions = STANDARD
+    spark: SparkSession, data_dir: DataDir, day: date = PLANNING_DATE, assumptions: Assumptions = STANDARD
 ) -> DataFrame:
     """Check the assumed rent against the leases running on ``day``.
 
@@ -81,7 +81,7 @@ def calibrate_rent(
 
 
 def calibrated_priorities(
-    spark: SparkSession, data_dir: str, day: date = PLANNING_DATE, assumptions: Assumptions = STANDARD
+    spark: SparkSession, data_dir: DataDir, day: date = PLANNING_DATE, assumptions: Assumptions = STANDARD
 ) -> DataFrame:
     """Each F and G dwelling scored with real invoice rates and local rents, beside its assumed score."""
     rates = calibration.invoiced_rates(read_table(spark, data_dir, "renovations"))
@@ -89,7 +89,7 @@ def calibrated_priorities(
     return calibration.restated_priorities(read_table(spark, data_dir, "dpe_final"), rates, rents, assumptions)
 
 
-def renovation_outcomes(spark: SparkSession, data_dir: str, assumptions: Assumptions = STANDARD) -> DataFrame:
+def renovation_outcomes(spark: SparkSession, data_dir: DataDir, assumptions: Assumptions = STANDARD) -> DataFrame:
     """Check the estimates against what finished works cost and achieved.
 
     One row per renovated F or G certificate. Its invoices are added up, and the last consumption measured
@@ -100,7 +100,7 @@ def renovation_outcomes(spark: SparkSession, data_dir: str, assumptions: Assumpt
 
 def backlog_by_month(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: DataDir,
     first_month: date = date(2023, 1, 1),
     last_month: date = date(2025, 12, 1),
     assumptions: Assumptions = STANDARD,
@@ -112,3 +112,23 @@ def backlog_by_month(
     """
     tables = read_tables(spark, data_dir, "dpe_final", "renovations")
     return works.backlog(*tables, first_month, last_month, assumptions)
+
+
+def portfolio_letting_register(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """Tell landlords which certificate is now in force for each dwelling, and from when it may not be let.
+
+    The landlord's record may name a certificate that has since been corrected, withdrawn or replaced, even
+    many times over. The feed overrules the typed table, and that the download.
+    """
+    return register.letting_register(*read_tables(spark, data_dir, "dwellings", "dpe_final", "dpe_portal", "dpe_feed"))
+
+
+def rent_after_works(
+    spark: SparkSession, data_dir: DataDir, day: date = PLANNING_DATE, assumptions: Assumptions = STANDARD
+) -> DataFrame:
+    """Check whether renovated dwellings were let again, how soon, and whether they earn the rent assumed.
+
+    One row per F or G dwelling with works finished before ``day``. A null or negative rent earns nothing.
+    """
+    tables = read_tables(spark, data_dir, "dwellings", "dpe_final", "renovations", "leases")
+    return landlords.rent_after_works(*tables, day, assumptions)

@@ -1,6 +1,15 @@
 """What the jobs on landlords' records return, in DuckDB SQL."""
 
-from hearthplan.plans.common_sql import CANDIDATES, KEY_FIGURES, SCORED, four_places, scored, total
+from hearthplan.plans.common_sql import (
+    CANDIDATES,
+    CERTIFICATES,
+    KEY_FIGURES,
+    SCORED,
+    converted,
+    four_places,
+    scored,
+    total,
+)
 
 _RUNNING = """(SELECT * FROM leases
     WHERE start_date <= DATE '2026-01-01' AND (end_date IS NULL OR end_date >= DATE '2026-01-01'))"""
@@ -125,3 +134,46 @@ SELECT code_departement_ban, month_start,
 FROM {CANDIDATES} LEFT JOIN {_FIRST_WORKS} USING (numero_dpe), months
 GROUP BY ALL
 """
+
+PORTFOLIO_LETTING_REGISTER = f"""
+WITH RECURSIVE fed AS (
+    SELECT * FROM dpe_feed WHERE numero_dpe IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY numero_dpe ORDER BY changed_at DESC, message_id DESC) = 1
+), known(id, label, expiry, replaces) AS (
+    SELECT numero_dpe, etiquette_dpe, date_fin_validite_dpe, numero_dpe_remplace FROM fed WHERE NOT withdrawn
+    UNION ALL
+    SELECT numero_dpe, etiquette_dpe, date_fin_validite_dpe, NULL FROM dpe_final ANTI JOIN fed USING (numero_dpe)
+    UNION ALL
+    SELECT numero_dpe, etiquette_dpe, date_fin_validite_dpe, numero_dpe_remplace
+    FROM {converted(CERTIFICATES)} ANTI JOIN fed USING (numero_dpe) ANTI JOIN dpe_final USING (numero_dpe)
+), reached(numero_dpe, id) AS (
+    SELECT numero_dpe, numero_dpe FROM dwellings
+    UNION
+    SELECT numero_dpe, known.id FROM reached JOIN known ON replaces = reached.id
+), ranked AS (
+    SELECT *, count(*) OVER (PARTITION BY numero_dpe) AS n FROM reached JOIN known USING (id)
+    QUALIFY row_number() OVER (PARTITION BY numero_dpe
+        ORDER BY id IN (SELECT replaces FROM known WHERE replaces <> id), expiry DESC NULLS LAST, id) = 1
+)
+SELECT dwelling_id, landlord_id, coalesce(n, 0) AS n_certificates, id AS current_dpe, label AS etiquette_dpe,
+    expiry AS date_fin_validite_dpe,
+    CASE label WHEN 'G' THEN DATE '2025-01-01' WHEN 'F' THEN DATE '2028-01-01' END AS banned_from
+FROM dwellings LEFT JOIN ranked USING (numero_dpe)
+"""
+
+RENT_AFTER_WORKS = f"""
+WITH renovated AS (
+    SELECT dwelling_id, landlord_id, renovated_on, DATE '2026-01-01' - renovated_on - 1 AS observed_days,
+        surface_habitable_logement * 18 * 12 * observed_days / 365 AS rent_expected
+    FROM dwellings JOIN dpe_final USING (numero_dpe) JOIN {_FIRST_WORKS} USING (numero_dpe)
+    WHERE etiquette_dpe IN ('F', 'G') AND surface_habitable_logement > 0 AND renovated_on < DATE '2026-01-01'
+), let AS (
+    SELECT days.dwelling_id, day, greatest(monthly_rent, 0) AS rent
+    FROM (SELECT dwelling_id, renovated_on + unnest(range(1, observed_days + 1))::INT AS day FROM renovated) days
+    JOIN leases ON days.dwelling_id = leases.dwelling_id AND day BETWEEN start_date AND coalesce(end_date, day)
+    QUALIFY row_number() OVER (PARTITION BY days.dwelling_id, day ORDER BY start_date DESC, lease_id DESC) = 1
+)
+SELECT dwelling_id, landlord_id, renovated_on, observed_days, count(day) AS let_days, min(day) AS first_let_on,
+    coalesce(sum(rent * 12 / 365), 0) AS rent_earned, rent_expected
+FROM renovated LEFT JOIN let USING (dwelling_id) GROUP BY ALL
+"""

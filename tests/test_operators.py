@@ -142,8 +142,7 @@ def test_salted_join_meets_every_pair_once(strained):
 
 def test_budgets_pass_over_what_no_longer_fits(either_spark):
     rows = skewed_rows(9, count=300)
-    items = skewed_frame(either_spark, rows)
-    budgets = items.select("group", F.lit(113).alias("budget")).distinct()
+    items = skewed_frame(either_spark, rows).withColumn("budget", F.lit(113))
     expected = []
     for members in by_group(rows).values():
         left = 113
@@ -151,7 +150,7 @@ def test_budgets_pass_over_what_no_longer_fits(either_spark):
             if cost <= left:
                 left -= cost
                 expected.append(key)
-    assert values(greedy.fill_budgets(items, budgets, "group", ["key"], "amount"), "key") == sorted(expected)
+    assert values(greedy.fill_budgets(items, "group", ["key"], "amount"), "key") == sorted(expected)
 
 
 def merged_sets(nodes, links):
@@ -181,6 +180,20 @@ def test_origins_of_chains_forks_and_loops(either_spark):
     assert values(traced, "node", "origin", "depth") == expected
 
 
+def test_each_node_gathers_what_leads_to_it_once_even_round_a_loop(spark):
+    parents = {node: node - 1 for node in range(1, 12)} | {20: 3, 21: 3, 30: 30, 31: None}
+    parents |= {90: 91, 91: 92, 92: 90, 93: 91, 94: 93, 70: 71, 71: 70}
+    below = {node: set() for node in [0, *parents]}
+    for node in parents:
+        ancestor = node
+        while ancestor is not None and node not in below[ancestor]:
+            below[ancestor].add(node)
+            ancestor = parents.get(ancestor)
+    nodes = spark.createDataFrame(parents.items(), "node int, parent int").withColumn("value", -F.col("node"))
+    expected = sorted((node, len(reached), -max(reached)) for node, reached in below.items())
+    assert values(graphs.gather_from_below(nodes), "node", "count", "least") == expected
+
+
 def test_a_loop_too_large_for_one_task_still_ends(strained):
     ring = strained.range(20).selectExpr("id", "(id + 1) % 20")
     assert values(graphs.trace_to_origin(ring), "node", "origin") == [(node, None) for node in range(20)]
