@@ -256,4 +256,5 @@ def _train_step(
             for channel in (0, _EMBEDDING_SIZE)
         )
         model.word_embeddings[:, column] -= np.bincount(word_rows, d_word, n_rows)
-        model.gram_embeddings[:, column] -= np.bincount(gram_rows, np.repeat(d_spelling / grams.lengths, grams.lengths), n_rows)
+        d_grams = np.repeat(d_spelling / grams.lengths, grams.lengths)
+        model.gram_embeddings[:, column] -= np.bincount(gram_rows, d_grams, n_rows)
