@@ -180,7 +180,7 @@ def test_origins_of_chains_forks_and_loops(either_spark):
     assert values(traced, "node", "origin", "depth") == expected
 
 
-def test_each_node_gathers_what_leads_to_it_once_even_round_a_loop(spark):
+def test_each_node_gathers_what_leads_to_it_once_even_on_a_loop(spark):
     parents = {node: node - 1 for node in range(1, 12)} | {20: 3, 21: 3, 30: 30, 31: None}
     parents |= {90: 91, 91: 92, 92: 90, 93: 91, 94: 93, 70: 71, 71: 70}
     below = {node: set() for node in [0, *parents]}

@@ -1,5 +1,6 @@
 """The streaming jobs over several batches, stopped in the middle of one, against their SQL over all the rows."""
 
+import math
 from functools import partial
 
 import pyarrow.parquet as pq
@@ -8,7 +9,7 @@ import pytest
 from hearthplan.plans import feed
 from hearthplan.schema import FEED_SCHEMA, ID
 from hearthplan.session import REPLAY_ROWS, TABLE_FOLDERS
-from hearthplan.sources.arrivals import read_arrivals
+from hearthplan.sources.arrivals import Inbox, read_arrivals
 from hearthplan.sources.warehouse import Warehouse
 from hearthplan.streaming import figures, monitors
 from tests.support import (
@@ -89,8 +90,8 @@ def test_unfit_rows_are_quarantined_with_their_reason(spark, warehouse, tmp_path
     assert values(rejected, "message_id", "reason") == [(1, "null_id"), (2, "too_long")]
 
 
-def test_a_running_query_updates_its_figures_after_every_batch(spark, warehouse):
-    inbox = warehouse.table("inbox")
+def test_a_running_query_updates_its_figures_after_every_batch_and_gets_over_an_absurd_area(spark, warehouse):
+    inbox = Inbox(spark, warehouse.path("inbox"))
     arrivals = read_arrivals(spark, inbox.path, FEED_SCHEMA)
     query = figures.track_key_figures(arrivals, warehouse, every="100 milliseconds")
 
@@ -104,6 +105,11 @@ def test_a_running_query_updates_its_figures_after_every_batch(spark, warehouse)
         assert after(message(2, "a", 2, label="F")) == [("F", 25_000)]
         assert after(message(3, "a", 4, withdrawn=True)) == []
         assert after(message(4, "a", 3)) == []
+        assert after(message(5, "b", 0, area=0.0001)) == [("G", 0.08)]
+        assert after(message(6, "absurd", 0, area=1e30)) == [("G", 8e32)]
+        assert after(message(7, "worse", 0, area=1e308)) == [("G", math.inf)]
+        assert after(message(8, "worse", 1, withdrawn=True)) == [("G", 8e32)]
+        assert after(message(9, "absurd", 1, withdrawn=True)) == [("G", 0.08)]
     finally:
         query.stop()
 
@@ -129,7 +135,7 @@ def test_a_resumed_stream_takes_older_unseen_rows_and_no_late_copy(spark, wareho
 
 
 def test_the_weekly_counts_never_forget_a_message(spark, warehouse):
-    inbox = warehouse.table("inbox")
+    inbox = Inbox(spark, warehouse.path("inbox"))
     inbox.append(frame(spark, "dpe_feed", [message(1, "a", 0)]))
     query = monitors.count_weekly_intake(read_arrivals(spark, inbox.path, FEED_SCHEMA), warehouse)
     query.awaitTermination()
