@@ -262,16 +262,20 @@ def _split_off_copies(pieces: pa.RecordBatch) -> tuple[pa.RecordBatch, pa.Record
 
 
 def _search_shards(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterator[pa.RecordBatch]:
-    """Cut pieces that arrive sorted by anchor into shards of whole anchors, and search each."""
-    unfinished = []
-    for batch in gathered(batches, _SHARD_BYTES):
+    """Gather pieces that arrive sorted by anchor into shards of whole anchors, and search each."""
+    shard, unfinished = [], []
+    for batch in gathered(batches, _COMBINED_BYTES):
         firsts, repeats = _split_off_copies(pa.concat_batches([*unfinished, batch]))
-        shard, *unfinished = split_last_group(firsts, "anchor")
         yield repeats
-        if len(shard):
-            yield _search_shard(shard, min_bytes)
-    for last in unfinished:
-        yield _search_shard(last, min_bytes)
+        complete, *unfinished = split_last_group(firsts, "anchor")
+        # A piece that is left alone with its anchor has nothing earlier to repeat.
+        company = np.diff(run_offsets(complete["anchor"].to_numpy()))
+        shard.append(complete.filter((company > 1).repeat(company)))
+        if sum(part["piece"].nbytes for part in shard) >= _SHARD_BYTES:
+            yield _search_shard(pa.concat_batches(shard), min_bytes)
+            shard = []
+    if unfinished:
+        yield _search_shard(pa.concat_batches([*shard, *unfinished]), min_bytes)
 
 
 def _search_shard(pieces: pa.RecordBatch, min_bytes: int) -> pa.RecordBatch:
