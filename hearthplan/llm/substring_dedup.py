@@ -39,8 +39,8 @@ from hearthplan.session import shuffle_partitions
 
 # A piece while its anchor is counted. There is one per 14 bytes of text, so they are shuffled packed.
 _ENTRY = np.dtype([("hash", "<u4"), ("windows", "<u2"), ("start", "<i4"), ("shared", "?"), ("text_id", "<i8")])
-# A piece with its bytes. ``piece`` is null once all of the stretch is known to repeat.
-_PIECES = "text_id long, rank long, start int, length int, anchor long, piece binary"
+# A piece with its bytes, which are null once all of it is known to repeat, and where else it starts in its text.
+_PIECES = "text_id long, rank long, start int, length int, anchor long, piece binary, again array<int>"
 
 _TEXT_BYTES_PER_BUCKET = 2**25
 _COMBINED_BYTES = 2**23
@@ -191,17 +191,18 @@ def _cut_pieces(texts: DataFrame, shared: DataFrame, min_bytes: int) -> DataFram
                 start, length, anchor, crowded = wanted.flatten().flatten()
                 piece = block.cut(block.offsets[owner] + start.to_numpy(), length.to_numpy()).to_binary()
                 owners = {name: batch[name][rows].take(owner) for name in ("text_id", "rank")}
-                columns = dict(owners, start=start, length=length, anchor=anchor, piece=piece, crowded=crowded)
-                yield pa.record_batch(columns)
+                columns = dict(owners, start=start, length=length, anchor=anchor, piece=piece)
+                yield pa.record_batch(dict(columns, again=_nowhere(len(piece)), crowded=crowded))
 
     def cut_and_combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for pieces in gathered(cut_out(batches), _COMBINED_BYTES):
             firsts, repeats = _split_off_copies(pieces)
             crowded, firsts = firsts["crowded"], firsts.drop_columns("crowded")
             yield repeats
-            yield firsts.filter(pc.invert(crowded))
+            yield _once_per_text(firsts.filter(pc.invert(crowded)))
             for windows in gathered(_single_windows(firsts.filter(crowded), min_bytes), _COMBINED_BYTES):
-                yield from _split_off_copies(windows)
+                first_windows, repeats = _split_off_copies(windows)
+                yield from (_once_per_text(first_windows), repeats)
 
     in_order = F.sort_array(F.collect_list(F.struct("start", "length", "anchor", "crowded")))
     wanted = shared.repartition("text_id").groupBy("text_id").agg(in_order.alias("wanted"))
@@ -224,11 +225,33 @@ def _parts_of(
     """New pieces that begin ``skip`` bytes into the pieces numbered ``owner``."""
     owners = {name: pieces[name].take(owner) for name in ("text_id", "rank")}
     starts = (pieces["start"].to_numpy()[owner] + skip).astype(np.int32)
-    return pa.record_batch(dict(owners, start=starts, length=lengths.astype(np.int32), anchor=anchors, piece=data))
+    columns = dict(owners, start=starts, length=lengths.astype(np.int32), anchor=anchors, piece=data)
+    return pa.record_batch(dict(columns, again=_nowhere(len(owner))))
 
 
-def _repeats(pieces: pa.RecordBatch, owner: np.ndarray, skip: np.ndarray | int, lengths: np.ndarray) -> pa.RecordBatch:
-    """Stretches of the pieces that are known to repeat, joined where they touch in a text."""
+def _nowhere(n_pieces: int) -> pa.Array:
+    return pa.nulls(n_pieces, pa.list_(pa.int32()))
+
+
+def _once_per_text(pieces: pa.RecordBatch) -> pa.RecordBatch:
+    """One row for all the places of a piece in one text, of which a text that stutters has very many."""
+    _, text = np.unique(pieces["text_id"].to_numpy(), return_inverse=True)
+    keys = text << 32 | pieces["piece"].dictionary_encode().indices.to_numpy()
+    order = np.argsort(keys, kind="stable")
+    edges = run_offsets(keys[order])
+    others = np.delete(pieces["start"].to_numpy()[order], edges[:-1])
+    offsets = pa.array(edges - np.arange(len(edges)), pa.int32())
+    again = pa.ListArray.from_arrays(offsets, others, mask=pa.array(np.diff(edges) == 1))
+    return pieces.drop_columns("again").take(order[edges[:-1]]).append_column("again", again)
+
+
+def _repeats(pieces: pa.RecordBatch, owner: np.ndarray, skip: np.ndarray, lengths: np.ndarray) -> pa.RecordBatch:
+    """Stretches of the pieces that are known to repeat, at all their places, joined where they touch in a text."""
+    again = pieces["again"].take(owner)
+    of = pc.list_parent_indices(again).to_numpy()
+    shifts = again.flatten().to_numpy() - pieces["start"].to_numpy()[owner[of]]
+    skip = np.append(skip, skip[of] + shifts)
+    owner, lengths = np.append(owner, owner[of]), np.append(lengths, lengths[of])
     _, text = np.unique(pieces["text_id"].to_numpy()[owner], return_inverse=True)
     origins = (text << 32) + pieces["start"].to_numpy()[owner]
     first, starts, ends = _join_runs(origins + skip, origins + skip + lengths)
@@ -258,7 +281,7 @@ def _split_off_copies(pieces: pa.RecordBatch) -> tuple[pa.RecordBatch, pa.Record
     _, first_rank, code = _distinct_pieces(pieces)
     is_first = pieces["rank"].to_numpy() == first_rank[code]
     copies = np.flatnonzero(~is_first)
-    return pieces.filter(is_first), _repeats(pieces, copies, 0, pieces["length"].to_numpy()[copies])
+    return pieces.filter(is_first), _repeats(pieces, copies, np.zeros_like(copies), pieces["length"].to_numpy()[copies])
 
 
 def _search_shards(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterator[pa.RecordBatch]:
