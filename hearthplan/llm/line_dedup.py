@@ -86,8 +86,10 @@ def drop_repeated_chunks(docs: DataFrame, window: int = 2, radius: int = 1) -> D
 def _with_remainder(docs: DataFrame, window: int, radius: int, name: str) -> DataFrame:
     """Add a struct ``name`` of the remaining text and the number of chunks removed, or null if nothing repeats."""
     own_chunks = line_chunks(text_or_empty(), window, radius)
+    # The document is named before it is exploded, or its text would be hashed again for every chunk.
     chunks = (
-        docs.select(identity().alias("document"), F.posexplode(own_chunks).alias("nth", "chunk"))
+        docs.select(identity().alias("document"), "text")
+        .select("document", F.posexplode(own_chunks).alias("nth", "chunk"))
         .where(F.btrim("chunk", F.lit(" \t\r\n")).contains("\n"))
         .select(F.struct("document", "nth").alias("place"), F.xxhash64("chunk").alias("chunk_hash"), "chunk")
     )

@@ -51,6 +51,11 @@ def test_a_passage_goes_wherever_it_starts_and_own_lines_stay(spark):
         assert len(gone) >= 30 if row.doc_id > 100 else not gone
 
 
+def test_a_text_of_very_many_chunks_is_worked_through(spark):
+    cleaned = remove_repeated_chunks(frame(spark, [(1, "x\ny\n" * 200_000)])).first()
+    assert cleaned.n_chunks_removed > 199_990 and len(cleaned.text) < 20
+
+
 def test_a_single_common_line_is_not_a_chunk(spark):
     rows = [(n, "\n".join([*lines(n, 4), "a common line", *lines(-n, 4)])) for n in range(1, 9)] + [(9, "x"), (10, "x")]
     assert bag(drop_repeated_chunks(frame(spark, rows))) == Counter(rows)
