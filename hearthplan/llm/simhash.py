@@ -66,10 +66,13 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
     A tie goes by a hash of the text and then by the other columns, so that reruns keep the same row.
     """
     _, members = _grouped_fingerprints(docs, shingle_words, max_distance)
-    key = unused_name(docs)
-    keepers = members.groupBy("component").agg(F.min("document").alias(key)).select(key)
+    # Two plain keys rather than one struct, which Spark would cast, and so shuffle the texts again for the join.
+    fields = {unused_name(docs, field): field for field in ("rank", "text_hash")}
+    keys = list(fields)
+    keepers = members.groupBy("component").agg(F.min("document").alias("first")).select("first.*").toDF(*keys)
+    keyed = docs.withColumns({key: identity()[field] for key, field in fields.items()})
     other_columns = F.struct(docs["*"]).dropFields("text").cast("string")
-    return first_row(docs.withColumn(key, identity()), [key], [other_columns]).join(keepers, key).drop(key)
+    return first_row(keyed, keys, [other_columns]).join(keepers, keys).drop(*keys)
 
 
 def _grouped_fingerprints(docs: DataFrame, shingle_words: int, max_distance: int) -> tuple[DataFrame, DataFrame]:
