@@ -10,7 +10,7 @@ from hearthplan.llm.toxicity_model import ToxicityModel, fit_model
 
 THRESHOLD = 0.3
 # A block's distinct words are embedded once, so larger blocks cost less per word.
-_BLOCK_BYTES = 2**22
+_BLOCK_BYTES = 2**21
 
 
 def train_toxicity(

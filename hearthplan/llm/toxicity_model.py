@@ -103,26 +103,28 @@ class Leans:
     @classmethod
     def from_counts(cls, vocabulary: Vocabulary, clean: np.ndarray, toxic: np.ndarray) -> "Leans":
         """From the number of clean and of toxic documents that have each word."""
-        rate = (toxic.sum() + 1) / (toxic.sum() + clean.sum() + 2)
+        rate = float((toxic.sum() + 1) / (toxic.sum() + clean.sum() + 2))
         smoothing = _LEAN_SMOOTHING / rate**0.5
+        grams = vocabulary.gram_features
 
-        def leans(features: np.ndarray, per_word: np.ndarray | int, bits: int) -> np.ndarray:
-            against, towards = (np.bincount(features, counts.repeat(per_word), 2**bits) for counts in (clean, toxic))
-            ratio = (towards / rate + smoothing) / (against / (1 - rate) + smoothing)
-            return np.maximum(np.log(ratio), 0).astype(np.float32)
+        def per_feature(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            of_grams = np.zeros(2**_GRAM_BITS, np.float32)
+            for words, block in grams.blocks():
+                np.add.at(of_grams, block.values, counts[words].astype(np.float32).repeat(block.lengths))
+            return np.bincount(vocabulary.word_features, counts, 2**_WORD_BITS).astype(np.float32), of_grams
 
-        grams = vocabulary.gram_features
-        seen = np.bincount(vocabulary.word_features, clean + toxic, 2**_WORD_BITS).astype(np.float32)
-        return cls(
-            leans(vocabulary.word_features, 1, _WORD_BITS),
-            leans(grams.values, grams.lengths, _GRAM_BITS),
-            seen / (seen + 1),
-        )
+        def lean(against: np.ndarray, towards: np.ndarray) -> np.ndarray:
+            return np.maximum(np.log((towards / rate + smoothing) / (against / (1 - rate) + smoothing)), 0)
+
+        of_words, of_grams = zip(per_feature(clean), per_feature(toxic))
+        return cls(lean(*of_words), lean(*of_grams), sum(of_words) / (sum(of_words) + 1))
 
     def per_word(self, vocabulary: Vocabulary) -> np.ndarray:
         """Each distinct word's own lean and familiarity, and the strongest lean among its n-grams."""
         words, grams = vocabulary.word_features, vocabulary.gram_features
-        strongest = np.maximum.reduceat(self.of_grams.take(grams.values), grams.offsets[:-1])
+        strongest = np.empty(len(words), np.float32)
+        for some, block in grams.blocks():
+            strongest[some] = np.maximum.reduceat(self.of_grams.take(block.values), block.offsets[:-1])
         return np.column_stack([self.of_words.take(words), self.familiarity.take(words), strongest])
 
 
