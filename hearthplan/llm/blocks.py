@@ -197,8 +197,8 @@ def gathered(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.Record
         waiting.append(batch)
         waiting_bytes += batch.nbytes
         if waiting_bytes >= size:
-            yield pa.concat_batches(waiting)
-            waiting, waiting_bytes = [], 0
+            batch, waiting, waiting_bytes = pa.concat_batches(waiting) if len(waiting) > 1 else batch, [], 0
+            yield batch
     if waiting:
         yield pa.concat_batches(waiting)
 

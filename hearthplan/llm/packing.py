@@ -67,7 +67,7 @@ def pack_documents(
     capacity: int = 2048,
     end_id: int = 0,
     open_bins: int = 4096,
-    lookahead_tokens: int = 2**23,
+    lookahead_tokens: int = 2**22,
 ) -> DataFrame:
     """(doc_id, piece, start, length, ids, sequence_id, offset) for every piece of every row of ``docs``.
 
@@ -99,6 +99,7 @@ def pack_documents(
             number, offset = np.empty((2, len(pieces)), np.int64)
             number[order], offset[order] = zip(*map(bins.place, lengths[order].tolist()))
             yield pieces.append_column("sequence_id", pa.array(first_id + number)).append_column("offset", offset)
+            pa.default_memory_pool().release_unused()
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.make_valid_utf8(text_or_empty()).alias("text"))
     return texts.mapInArrow(pack, _PIECES)

@@ -1,6 +1,7 @@
 """Token ids of texts, by a tokenizer file of the ``tokenizers`` library."""
 
 import json
+import re
 from itertools import batched, chain
 from pathlib import Path
 
@@ -11,7 +12,7 @@ from tokenizers import Tokenizer
 
 from hearthplan.llm.blocks import Ragged, offsets_of
 
-_REMEMBERED_WORDS = 2**21
+_REMEMBERED_WORDS, _REMEMBERED_IDS = 750_000, 5_000_000
 _WORDS_PER_CALL = 256
 
 
@@ -32,7 +33,7 @@ class Encoder:
         # In a byte-level vocabulary, each character stands for one byte.
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
-        self._forget()
+        self._words, self._ids = pa.array([], pa.binary()), Ragged(np.zeros(0, "<u4"), np.zeros(1, np.int64))
 
     def encode(self, texts: Ragged) -> Ragged:
         """A row of unsigned 32-bit ids for each UTF-8 text, with no special tokens added."""
@@ -47,11 +48,14 @@ class Encoder:
         return Ragged(ids.values, ids.offsets[np.searchsorted(edges, texts.offsets)])
 
     def _forget(self) -> None:
-        self._words, self._ids = pa.array([], pa.binary()), Ragged(np.zeros(0, "<u4"), np.zeros(1, np.int64))
+        """Keep half of what may be remembered: the words met first, among which are the common ones."""
+        kept = min(_REMEMBERED_WORDS // 2, np.searchsorted(self._ids.offsets, _REMEMBERED_IDS // 2) - 1)
+        offsets = self._ids.offsets[: kept + 1]
+        self._words, self._ids = self._words[:kept], Ragged(self._ids.values[: offsets[-1]], offsets)
 
     def _entries_of(self, words: pa.Array) -> np.ndarray:
         """The row of each distinct word among the remembered ones, after tokenizing those that are new."""
-        if len(self._words) > _REMEMBERED_WORDS:
+        if len(self._words) > _REMEMBERED_WORDS or len(self._ids.values) > _REMEMBERED_IDS:
             self._forget()
         place = pc.index_in(self._words, words).fill_null(-1).to_numpy()
         entries = np.full(len(words), -1)
@@ -59,7 +63,7 @@ class Encoder:
         new = words.filter(entries < 0)
         entries[entries < 0] = len(self._words) + np.arange(len(new))
 
-        calls = batched(new.view(pa.string()).to_pylist(), _WORDS_PER_CALL)
+        calls = batched(new.view(pa.string()).to_numpy(zero_copy_only=False), _WORDS_PER_CALL)
         encode = self._tokenizer.encode_batch_fast
         encodings = (encode([some], is_pretokenized=True, add_special_tokens=False)[0] for some in calls)
         ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), "<u4")
@@ -70,12 +74,11 @@ class Encoder:
 
 
 def _keeps_words_apart(definition: dict) -> bool:
-    """Whether this is a plain byte-level BPE, whose special tokens neither hold nor swallow spaces."""
+    """Whether this is a plain byte-level BPE, whose special tokens hold no word edge and swallow no spaces."""
     splitter, model = definition.get("pre_tokenizer") or {}, definition["model"]
     plain_specials = all(
-        token["content"].isascii()
-        and token["content"].startswith("<")
-        and not (" " in token["content"] or token["lstrip"] or token["rstrip"])
+        re.fullmatch(r"<[|/\w]+>", token["content"], re.ASCII)
+        and not (token["lstrip"] or token["rstrip"] or token["single_word"])
         for token in definition.get("added_tokens", [])
     )
     marks_words = model.get("end_of_word_suffix") or model.get("continuing_subword_prefix")
@@ -90,12 +93,19 @@ def _keeps_words_apart(definition: dict) -> bool:
 
 
 def _word_edges(texts: Ragged) -> np.ndarray:
-    """Where the texts start and end, and every space that is sure to begin a token.
+    """Where the texts start and end, and the commonest places that are sure to begin a token.
 
-    Such a space follows a visible ASCII character, or leads an ASCII letter.
+    Those are: white space after a visible character; a space before a letter; a full stop or comma after
+    a letter; and a letter after a lone line break. Only ASCII counts, since other bytes may be of any kind.
     """
     data, is_edge = texts.values, np.zeros(len(texts.values) + 1, bool)
-    is_visible, is_letter = data - np.uint8(33) < 94, (data | 32) - np.uint8(ord("a")) < 26
-    is_edge[1:-2] = (data[1:-1] == ord(" ")) & (is_visible[:-2] | is_letter[2:])
     is_edge[texts.offsets] = True
+    is_visible = data - np.uint8(33) < 94
+    # A text's first letter says nothing about the end of the text before it.
+    is_letter = ((data | 32) - np.uint8(ord("a")) < 26) & ~is_edge[:-1]
+    is_space, is_break = data == ord(" "), data == ord("\n")
+    is_edge[1:-1] |= is_visible[:-1] & (is_space | is_break)[1:]
+    is_edge[:-2] |= is_space[:-1] & is_letter[1:]
+    is_edge[1:-1] |= is_letter[:-1] & ((data == ord(".")) | (data == ord(",")))[1:]
+    is_edge[2:-1] |= is_visible[:-2] & is_break[1:-1] & is_letter[2:]
     return np.flatnonzero(is_edge)

@@ -18,7 +18,8 @@ from hearthplan.llm.queries import best_fit_packing, default_tokenizer_file
 from tests.llm.corpora import bag, frame, odd_rows, prose
 from tests.support import physical_plan
 
-AWKWARD = [" ", "  ", "\n", "\t", "a", "the", "'s", "'", "é", " ", "　", "\x1f", "1", ".", "<", "<|endoftext|>", "🙂"]
+AWKWARD = [" ", "  ", "\n", "\t", "a", "the", "'s", "'", "é", " ", "　", "\x1f", "1", ".", ",", "<", "🙂"]
+AWKWARD += ["<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
