@@ -59,10 +59,18 @@ def _character_grams(spelled: Ragged) -> np.ndarray:
     """The n-grams from the space before each word and from each of its bytes, cut short at the space after it."""
     rolling = RollingHash(np.append(np.uint8(ord(" ")), spelled.values))
     starts, word_ends = np.arange(len(spelled.values)), np.repeat(spelled.offsets[1:] + 1, spelled.lengths)
-    hashes = [rolling.spans(starts, np.minimum(starts + size, word_ends)) >> (64 - _GRAM_BITS) for size in _GRAM_BYTES]
+    # A stub of one or two last letters would tie a word to every insult that ends in them.
+    word_starts = np.repeat(spelled.offsets[:-1], spelled.lengths)
+    starts = np.maximum(np.minimum(starts, word_ends - min(_GRAM_BYTES)), word_starts)
+    hashes = [rolling.spans(starts, np.minimum(starts + size, word_ends)) >> 33 for size in _GRAM_BYTES]
     return np.stack(hashes, axis=1, dtype=np.int32, casting="unsafe").ravel()
 
 
+def _gram_slots(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A slot in each of two tables. The lesser lean counts, so that one collision cannot make a word look toxic."""
+    return grams & (2**_GRAM_BITS - 1), grams >> (31 - _GRAM_BITS)
+
+
 @dataclass(frozen=True)
 class Windows:
     """Overlapping windows that cover every word of every text. A text's last window ends where the text does."""
@@ -108,9 +116,10 @@ class Leans:
         grams = vocabulary.gram_features
 
         def per_feature(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            of_grams = np.zeros(2**_GRAM_BITS, np.float32)
+            of_grams = np.zeros((2, 2**_GRAM_BITS), np.float32)
             for words, block in grams.blocks():
-                np.add.at(of_grams, block.values, counts[words].astype(np.float32).repeat(block.lengths))
+                for table, slots in zip(of_grams, _gram_slots(block.values)):
+                    np.add.at(table, slots, counts[words].astype(np.float32).repeat(block.lengths))
             return np.bincount(vocabulary.word_features, counts, 2**_WORD_BITS).astype(np.float32), of_grams
 
         def lean(against: np.ndarray, towards: np.ndarray) -> np.ndarray:
@@ -124,13 +133,14 @@ class Leans:
         words, grams = vocabulary.word_features, vocabulary.gram_features
         strongest = np.empty(len(words), np.float32)
         for some, block in grams.blocks():
-            strongest[some] = np.maximum.reduceat(self.of_grams.take(block.values), block.offsets[:-1])
+            leans = np.minimum(*map(np.take, self.of_grams, _gram_slots(block.values)))
+            strongest[some] = np.maximum.reduceat(leans, block.offsets[:-1])
         return np.column_stack([self.of_words.take(words), self.familiarity.take(words), strongest])
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """About 14 MB, whatever it was trained on."""
+    """About 18 MB, whatever it was trained on."""
 
     window_words: int
     stride_words: int
