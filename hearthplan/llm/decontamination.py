@@ -9,14 +9,17 @@ A *seed* is the hash of ``min_tile_words`` consecutive words, and every tile is
 Steps 1 and 2 lose no match. The benchmark may have any size: only the filter, at most 16 MB, is broadcast.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from hearthplan.llm.blocks import Ragged, RollingHash, Words, lists, map_texts, structs
 from hearthplan.llm.corpus import attach, identity, settle, share, text_or_empty, unused_name
-from hearthplan.llm.tiling import greedy_tiles
+from hearthplan.llm.tiling import IndexedText
 from hearthplan.operators.skew import join_many, lookup
 
 MIN_TILE_WORDS = 4
@@ -81,20 +84,40 @@ def _matches(docs: DataFrame, benchmark: DataFrame, seed_words: int, min_coverag
     at_most_covered = (F.sum("reach") + F.first("stock_reach")) / F.first("n_words")
     pairs = join_many(doc_seeds, item_seeds, ["seed"]).groupBy("document", "item").agg(at_most_covered.alias("bound"))
     pairs = settle(pairs.where(F.col("bound") >= min_coverage).drop("bound"))
-    pairs = lookup(pairs, items.drop("seeds"), ["item"]).join(excerpts.drop("seeds"), "document")
+    suspects = excerpts.drop("seeds").join(pairs.select("document").distinct(), "document", "semi")
+    tiled = _tiled(suspects, lookup(pairs, items.drop("seeds"), ["item"]), seed_words)
+    coverage = F.aggregate("tiles", F.lit(0), lambda total, one: total + one["n_words"]) / F.col("n_item_words")
+    tiled = tiled.select("document", "item", "doc_id", "item_id", coverage.alias("coverage"), "tiles")
+    return settle(tiled.where(F.col("coverage") >= min_coverage))
 
-    def tile(item_words: pa.Array, words: pa.Array, places: pa.Array) -> pa.Array:
-        def tiles_of(item: pa.ListScalar, excerpt: pa.ListScalar, place: pa.ListScalar) -> list[tuple]:
-            tiles = greedy_tiles(item.as_py(), excerpt.as_py(), seed_words)
-            return [(item_start, place[text_start].as_py(), length) for item_start, text_start, length in tiles]
 
-        return pa.array(map(tiles_of, item_words, words, places), _TILES)
+def _tiled(excerpts: DataFrame, pairs: DataFrame, seed_words: int) -> DataFrame:
+    """The ``tiles`` of each pair. An excerpt is sent and indexed once, and then its items stream past it.
 
-    tiles = F.arrow_udf(tile, "array<struct<item_word: int, doc_word: int, n_words: int>>")
-    coverage = F.aggregate("tiles", F.lit(0), lambda total, one: total + one["n_words"]) / F.size("item_words")
-    tiled = pairs.withColumn("tiles", tiles("item_words", "words", "places"))
-    tiled = settle(tiled.select("document", "item", "doc_id", "item_id", coverage.alias("coverage"), "tiles"))
-    return tiled.where(F.col("coverage") >= min_coverage)
+    A join would copy it for each item, which is quadratic for a page that holds a whole benchmark.
+    """
+    carried = ["document", "item", "item_id", "n_item_words"]
+
+    def tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            doc_ids, tiles = [], []
+            for row in batch.select(["doc_id", "words", "places", "item_words"]).to_struct_array():
+                if row["words"].is_valid:
+                    doc_id, places = row["doc_id"].as_py(), row["places"].values.to_numpy()
+                    excerpt = IndexedText(row["words"].as_py(), seed_words)
+                else:
+                    found = excerpt.tiles(row["item_words"].as_py())
+                    tiles.append([(one.item_start, places[one.text_start], one.length) for one in found])
+                    doc_ids.append(doc_id)
+            done = batch.select(carried).filter(batch["words"].is_null())
+            done = done.append_column("doc_id", pa.array(doc_ids, batch["doc_id"].type))
+            yield done.append_column("tiles", pa.array(tiles, _TILES))
+
+    pairs = pairs.withColumn("n_item_words", F.size("item_words"))
+    rows = excerpts.unionByName(pairs, allowMissingColumns=True)
+    schema = rows.select(*carried, "doc_id").schema.toNullable().add("tiles", from_arrow_type(_TILES))
+    in_order = rows.repartition("document").sortWithinPartitions("document", F.col("words").isNull())
+    return in_order.mapInArrow(tile, schema)
 
 
 def _seeds_of(words: Ragged, seed_words: int) -> tuple[np.ndarray, np.ndarray]:

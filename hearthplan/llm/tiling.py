@@ -1,4 +1,4 @@
-"""Greedy string tiling of one pair of token lists, by running Karp-Rabin matching (Wise, 1993)."""
+"""Greedy string tiling of token lists, by running Karp-Rabin matching (Wise, 1993)."""
 
 import heapq
 from collections import defaultdict
@@ -44,6 +44,34 @@ def greedy_tiles(item: Sequence[int], text: Sequence[int | None], min_length: in
     return tiles
 
 
+class IndexedText:
+    """A text that is hashed once, so that tiling an item with it costs only as much as the two share."""
+
+    def __init__(self, text: Sequence[int | None], min_length: int):
+        self._text, self._min_length = text, min_length
+        self._starts = _starts_by_hash(text, min_length)
+
+    def tiles(self, item: Sequence[int]) -> list[Tile]:
+        """The :func:`greedy_tiles` of ``item`` and the text."""
+        seeds = _starts_by_hash(item, self._min_length)
+        places, reached = [], 0
+        for start in sorted(start for seed in seeds for start in self._starts.get(seed, ())):
+            if start > reached:
+                places.append(None)
+            places.extend(range(max(start, reached), start + self._min_length))
+            reached = start + self._min_length
+        shared = [None if place is None else self._text[place] for place in places]
+        tiles = greedy_tiles(item, shared, self._min_length)
+        return [tile._replace(text_start=places[tile.text_start]) for tile in tiles]
+
+
+def _starts_by_hash(tokens: _Tokens, length: int) -> dict[int, list[int]]:
+    starts = defaultdict(list)
+    for start, rolled in _window_hashes(tokens, length):
+        starts[rolled].append(start)
+    return starts
+
+
 def _window_hashes(tokens: _Tokens, length: int) -> Iterator[tuple[int, int]]:
     """(start, rolling hash) of every ``length`` consecutive unmarked tokens."""
     leaving, rolled, run = pow(_BASE, length, _MODULUS), 0, 0
@@ -63,9 +91,7 @@ def _maximal_matches(item: _Tokens, text: _Tokens, length: int) -> Iterator[Tile
     def agree(i: int, t: int) -> bool:
         return 0 <= i < len(item) and 0 <= t < len(text) and item[i] is not None and item[i] == text[t]
 
-    item_starts = defaultdict(list)
-    for start, rolled in _window_hashes(item, length):
-        item_starts[rolled].append(start)
+    item_starts = _starts_by_hash(item, length)
     if not item_starts:
         return
     for text_start, rolled in _window_hashes(text, length):

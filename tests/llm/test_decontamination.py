@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from hearthplan.llm.decontamination import benchmark_matches, drop_contaminated, with_contamination
-from hearthplan.llm.tiling import greedy_tiles
+from hearthplan.llm.tiling import IndexedText, greedy_tiles
 from tests.llm.corpora import bag, benchmark_frame, frame, odd_rows, prose
 
 TOKENS = st.lists(st.integers(-1, 1), max_size=30)
@@ -36,6 +36,14 @@ def test_tiles_are_those_of_taking_the_longest_run_again_and_again(item, text, m
     assert tuple(greedy_tiles(item, text, min_length)) == plain_tiles(item, text, min_length)
 
 
+@given(st.lists(TOKENS, max_size=3), st.lists(st.sampled_from([-1, 0, 1, 2, None]), max_size=40), st.integers(1, 4))
+@settings(deadline=None, database=None, max_examples=300)
+def test_an_indexed_text_with_gaps_gives_each_item_the_tiles_of_the_whole_text(items, text, min_length):
+    indexed = IndexedText(text, min_length)
+    for item in items:
+        assert tuple(indexed.tiles(item)) == plain_tiles(item, text, min_length)
+
+
 def words_of(text):
     return re.findall(rb"[a-z0-9\x80-\xff]+", (text or "").encode().lower())
 
@@ -74,3 +82,10 @@ def test_a_reordered_item_is_caught_at_the_end_of_a_long_text_and_a_short_quote_
 
 def test_an_empty_benchmark_keeps_every_row(spark):
     assert bag(drop_contaminated(frame(spark, odd_rows()), benchmark_frame(spark, []))) == Counter(odd_rows())
+
+
+def test_a_document_that_holds_the_whole_benchmark_matches_every_item_in_its_place(spark):
+    items = [(n, prose(f"item {n}", 30)) for n in range(5000)]
+    docs = frame(spark, [(1, "\n".join(text for _, text in items))])
+    found = benchmark_matches(docs, benchmark_frame(spark, items)).collect()
+    assert {row.item_id: row.tiles for row in found} == {n: [(0, 30 * n, 30)] for n, _ in items}
