@@ -85,10 +85,13 @@ def home_clusters(portal: DataFrame) -> DataFrame:
     certificates = materialize(portal_certificates(portal).select(ID, REPLACES, _place()))
     replaced = certificates.select(ID, "place").toDF(REPLACES, "earlier_place")
     moves = lookup(certificates, replaced, [REPLACES]).select("place", "earlier_place")
-    joined = lookup(certificates, connected_components(moves).toDF("place", "component"), ["place"], "left")
-    homes = materialize(joined.select(ID, F.coalesce("component", "place").alias("home")))
-    figures = F.min(ID).alias("home_id"), F.count("*").alias("n_certificates")
-    return with_group_figures(homes, ["home"], *figures).drop("home")
+    linked = connected_components(moves).toDF("place", "component")
+    places = certificates.groupBy("place").agg(F.min(ID).alias("home_id"), F.count("*").alias("n_certificates"))
+    figures = F.min("home_id").alias("home_id"), F.sum("n_certificates").alias("n_certificates")
+    merged = linked.join(places, "place").groupBy("component").agg(F.struct(*figures).alias("merged"))
+    homes = places.join(lookup(linked, merged, ["component"]), "place", "left")
+    homes = homes.select("place", F.coalesce("merged", F.struct("home_id", "n_certificates")).alias("home"))
+    return lookup(certificates.select(ID, "place"), homes, ["place"]).select(ID, "home.*")
 
 
 def worksites(portal: DataFrame, reach_m: float = 150.0) -> DataFrame:
