@@ -1,8 +1,12 @@
-"""Removing runs of lines that the corpus repeats, found by content-defined chunking.
+"""Removing runs of lines that the corpus repeats: content-defined chunks, and every long run wherever it starts.
 
 A hash rolls over the hashes of a text's lines, and the text is cut wherever it is lower than at the lines
 around. A cut depends on a few neighbouring lines only, so a repeated passage is cut at the same places
-wherever it stands. Chunks at its ends may take in other lines, and then they stay. All of it is Spark SQL.
+wherever it stands. But chunks at its ends may take in other lines, and a passage of a few lines is all ends.
+
+So the shortest long run that starts at each line is looked up too, and the shortest that ends there. Those
+inside a repeated long run cover all of it. Hashes only pick what is then compared by its bytes. All of it is
+Spark SQL.
 """
 
 from collections.abc import Callable
@@ -12,10 +16,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthplan.llm.corpus import attach, identity, settle, text_or_empty, unused_name
-from hearthplan.operators.skew import lookup
+from hearthplan.operators.skew import lookup, sieve
 
 # Empty lines stay with the line before them.
 _LINE_BREAK = r"\n(?!\n)"
+_WHITESPACE = " \t\n\x0b\f\r"
 
 
 def line_chunks(text: Column | str, window: int = 2, radius: int = 1) -> Column:
@@ -26,6 +31,99 @@ def line_chunks(text: Column | str, window: int = 2, radius: int = 1) -> Column:
     Only a text of one line has a chunk of one line.
     """
 
+    def chunks(lines: Column) -> Column:
+        return F.transform(_chunk_spans(lines, window, radius), lambda span: _passage(lines, span))
+
+    return _let(F.split(text, _LINE_BREAK), chunks)
+
+
+def remove_repeated_chunks(docs: DataFrame, window: int = 2, radius: int = 1, over_words: int = 50) -> DataFrame:
+    """Take out of ``text`` every chunk, and every long run of lines, whose very bytes stand earlier in the corpus.
+
+    Earlier means in a document with a smaller id, or starting higher up in the same one; different texts
+    with one id are ordered by their hash. A chunk or run needs two lines that are not blank, and a run is
+    long if it has more than ``over_words`` words. Every row is returned, with ``n_chars_removed`` and
+    ``n_chunks_removed``, the chunks that lost some or all of their lines. A text that loses all its lines
+    becomes empty, a null text stays null, and repeated rows are one document, which does not repeat itself.
+    """
+    name = unused_name(docs)
+    kept_text, n_removed = F.col(name)["text"], F.col(name)["n_removed"]
+    results = {
+        "text": F.coalesce(kept_text, "text"),
+        "n_chunks_removed": F.coalesce(n_removed, F.lit(0)).cast("long"),
+        "n_chars_removed": F.coalesce(F.length("text") - F.length(kept_text), F.lit(0)).cast("long"),
+    }
+    return _with_remainder(docs, window, radius, over_words, name).withColumns(results).drop(name)
+
+
+def drop_repeated_chunks(docs: DataFrame, window: int = 2, radius: int = 1, over_words: int = 50) -> DataFrame:
+    """:func:`remove_repeated_chunks` as a filter: it adds no column, and drops the rows that lose all their text."""
+    name = unused_name(docs)
+    kept_text = F.col(name)["text"]
+    # Exploding none or one text filters without computing the remainder a second time.
+    texts = F.when(kept_text == "", F.array()).otherwise(F.array(F.coalesce(kept_text, "text")))
+    return _with_remainder(docs, window, radius, over_words, name).withColumn("text", F.explode(texts)).drop(name)
+
+
+def _with_remainder(docs: DataFrame, window: int, radius: int, over_words: int, name: str) -> DataFrame:
+    """Add a struct ``name`` of the remaining text and the number of chunks cut into, or null if nothing repeats."""
+    if over_words < 1:
+        raise ValueError(f"over_words must be at least 1, which takes in every run of two lines: {over_words}")
+
+    def subtract(lines: Column) -> Column:
+        def outcome(gone: Column) -> Column:
+            kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), gone)
+            sizes = F.transform(_chunk_spans(lines, window, radius), lambda span: span["stop"] - span["first"])
+            touched = _let(_owners(sizes), lambda chunk_of: F.transform(gone, lambda line: chunk_of[line]))
+            return F.struct(_joined(lines, kept).alias("text"), F.size(F.array_distinct(touched)).alias("n_removed"))
+
+        return _let(_covered_lines(F.col(name)), outcome)
+
+    # The document is named before it is exploded, or its text would be hashed again for every span.
+    texts = docs.select(identity().alias("document"), text_or_empty().alias("text"))
+    repeats = _repeated_spans(texts, window, radius, over_words)
+    remainder = F.when(F.col(name).isNotNull(), _let(F.split(text_or_empty(), _LINE_BREAK), subtract))
+    # Most documents repeat nothing, and need not be shuffled.
+    rows = docs.select(identity().alias("document"), F.struct("*").alias("row"))
+    suspected, others = sieve(rows, repeats, "document")
+    shortened = attach(suspected.select("row.*"), identity(), repeats, name).withColumn(name, remainder)
+    return shortened.union(others.select("row.*", F.lit(None)))
+
+
+def _repeated_spans(texts: DataFrame, window: int, radius: int, over_words: int) -> DataFrame:
+    """Each document that has chunks or long runs standing earlier in the corpus, with their spans in order."""
+    own_lines = F.split("text", _LINE_BREAK)
+
+    def with_hashes(lines: Column) -> Column:
+        def hashed_span(span: Column) -> Column:
+            return F.struct(span.alias("span"), _digest(_passage(lines, span), span["is_run"]).alias("digest"))
+
+        return F.transform(F.concat(_chunk_spans(lines, window, radius), _run_spans(lines, over_words)), hashed_span)
+
+    def with_bytes(lines: Column) -> Column:
+        return F.transform("spans", lambda span: F.struct(span.alias("span"), _passage(lines, span).alias("passage")))
+
+    # Runs overlap, so bytes are shuffled only for the spans whose hash occurs again.
+    hashed = settle(texts.select("document", F.inline(_let(own_lines, with_hashes))))
+    recurring = settle(hashed.groupBy("digest").count().where("count > 1").select("digest"))
+    suspects = lookup(hashed, recurring, ["digest"], "semi")
+    suspects = settle(suspects.groupBy("document").agg(F.collect_set("span").alias("spans")))
+    suspected, _ = sieve(texts, suspects, "document")
+    passages = settle(
+        lookup(suspected, suspects, ["document"])
+        .select("document", F.inline(_let(own_lines, with_bytes)))
+        .where(F.btrim("passage", F.lit(" \t\r\n")).contains("\n"))
+        .select(F.struct("document", "span").alias("place"), "passage", "span.is_run")
+    )
+    ends = passages.groupBy("passage", "is_run").agg(F.min("place").alias("first"), F.max("place").alias("last"))
+    repeated = settle(ends.where(F.col("first") != F.col("last")).drop("last"))
+    later = lookup(passages, repeated, ["passage", "is_run"]).where("place > first")
+    return settle(later.groupBy("place.document").agg(F.sort_array(F.collect_set("place.span")).alias("spans")))
+
+
+def _chunk_spans(lines: Column, window: int, radius: int) -> Column:
+    """The span of each content-defined chunk."""
+
     def rolling(hashes: Column) -> Column:
         def at(_: Column, line: Column) -> Column:
             terms = [_rotated(F.coalesce(F.get(hashes, line - back), F.lit(0)), back) for back in range(window)]
@@ -43,71 +141,74 @@ def line_chunks(text: Column | str, window: int = 2, radius: int = 1) -> Column:
 
         return F.filter(F.sequence(F.lit(0), n_lines), is_cut)
 
-    def chunks(lines: Column) -> Column:
-        def joined(first: Column, stop: Column) -> Column:
-            return F.array_join(F.transform(F.sequence(first, stop - 1), lambda line: lines[line]), "\n")
+    def between(edges: Column) -> Column:
+        return F.transform(F.slice(edges, 2, F.size(edges)), lambda stop, nth: _span(edges[nth], stop, is_run=False))
 
-        def between(edges: Column) -> Column:
-            return F.transform(F.slice(edges, 2, F.size(edges)), lambda stop, nth: joined(edges[nth], stop))
+    hashes = F.transform(lines, lambda line: F.xxhash64(line))
+    return _let(_let(_let(hashes, rolling), cuts), between)
 
-        hashes = F.transform(lines, lambda line: F.xxhash64(line))
-        return _let(_let(_let(hashes, rolling), cuts), between)
 
-    return _let(F.split(text, _LINE_BREAK), chunks)
+def _run_spans(lines: Column, over_words: int) -> Column:
+    """The spans of the shortest long runs that start, and that end, at each line that is not blank."""
 
+    # A line counts for at most ``over_words`` words, so that it takes a second line to have more.
+    def n_words(line: Column) -> Column:
+        trimmed = F.trim(line, F.lit(_WHITESPACE))
+        return F.when(line.rlike(r"\S"), F.size(F.split(trimmed, r"\s+", over_words))).otherwise(0)
 
-def remove_repeated_chunks(docs: DataFrame, window: int = 2, radius: int = 1) -> DataFrame:
-    """Take out of ``text`` every multi-line chunk whose very bytes stand earlier in the corpus.
+    def runs(line_of: Column) -> Column:
+        def is_edge(word: Column) -> Column:
+            return ~F.get(line_of, word).eqNullSafe(F.get(line_of, word - 1))
 
-    Earlier means in a document with a smaller id, or higher up in the same one; different texts with
-    one id are ordered by their hash. A chunk needs two lines that are not blank. Every row is returned,
-    with ``n_chunks_removed`` and ``n_chars_removed``. A text that loses all its chunks becomes empty,
-    a null text stays null, and repeated rows are one document, which does not repeat itself.
-    """
-    name = unused_name(docs)
-    kept_text, n_removed = F.col(name)["text"], F.col(name)["n_removed"]
-    results = {
-        "text": F.coalesce(kept_text, "text"),
-        "n_chunks_removed": F.coalesce(n_removed, F.lit(0)).cast("long"),
-        "n_chars_removed": F.coalesce(F.length("text") - F.length(kept_text), F.lit(0)).cast("long"),
-    }
-    return _with_remainder(docs, window, radius, name).withColumns(results).drop(name)
+        # Start and length as one number, since Spark finds an array's distinct numbers in linear time, but not structs.
+        def run_from(word: Column) -> Column:
+            first, last = F.get(line_of, word), F.get(line_of, word + over_words)
+            return F.shiftleft(first.cast("long"), 32) + (last - first + 1)
 
+        edges = F.filter(F.sequence(F.lit(0), F.size(line_of)), is_edge)
+        around = F.transform(edges, lambda word: F.array(run_from(word), run_from(word - over_words - 1)))
+        return F.array_compact(F.array_distinct(F.flatten(around)))
 
-def drop_repeated_chunks(docs: DataFrame, window: int = 2, radius: int = 1) -> DataFrame:
-    """:func:`remove_repeated_chunks` as a filter: it adds no column, and drops the rows that lose all their text."""
-    name = unused_name(docs)
-    kept_text = F.col(name)["text"]
-    # Exploding none or one text filters without computing the remainder a second time.
-    texts = F.when(kept_text == "", F.array()).otherwise(F.array(F.coalesce(kept_text, "text")))
-    return _with_remainder(docs, window, radius, name).withColumn("text", F.explode(texts)).drop(name)
-
-
-def _with_remainder(docs: DataFrame, window: int, radius: int, name: str) -> DataFrame:
-    """Add a struct ``name`` of the remaining text and the number of chunks removed, or null if nothing repeats."""
-    own_chunks = line_chunks(text_or_empty(), window, radius)
-    # The document is named before it is exploded, or its text would be hashed again for every chunk.
-    chunks = (
-        docs.select(identity().alias("document"), "text")
-        .select("document", F.posexplode(own_chunks).alias("nth", "chunk"))
-        .where(F.btrim("chunk", F.lit(" \t\r\n")).contains("\n"))
-        .select(F.struct("document", "nth").alias("place"), F.xxhash64("chunk").alias("chunk_hash"), "chunk")
-    )
-    ends = chunks.groupBy("chunk_hash", "chunk").agg(F.min("place").alias("first"), F.max("place").alias("last"))
-    repeated = settle(ends.where(F.col("first") != F.col("last")).drop("last"))
-    later = lookup(settle(chunks.drop("chunk").distinct()), repeated, ["chunk_hash"]).where("place > first")
-    suspects = later.groupBy("place.document").agg(F.collect_list(_numbered(F.col("chunk"), F.col("place.nth"))))
+    def unpacked(run: Column) -> Column:
+        first = F.shiftright(run, 32).cast("int")
+        return _span(first, first + (run % 2**32).cast("int"), is_run=True)
 
-    # Equal hashes brought the earlier chunk here. It is subtracted only if its bytes are equal too.
-    def subtract(numbered: Column) -> Column:
-        def outcome(kept: Column) -> Column:
-            text = F.array_join(F.transform(kept, lambda chunk: F.substr(chunk, F.instr(chunk, ":") + 1)), "\n")
-            return F.struct(text.alias("text"), (F.size(numbered) - F.size(kept)).alias("n_removed"))
+    return F.transform(_let(_owners(F.transform(lines, n_words)), runs), unpacked)
 
-        return _let(F.array_except(numbered, name), outcome)
 
-    remainder = F.when(F.col(name).isNotNull(), _let(F.transform(own_chunks, _numbered), subtract))
-    return attach(docs, identity(), settle(suspects), name).withColumn(name, remainder)
+def _span(first: Column, stop: Column, is_run: bool) -> Column:
+    return F.struct(first.alias("first"), stop.alias("stop"), F.lit(is_run).alias("is_run"))
+
+
+def _passage(lines: Column, span: Column) -> Column:
+    """The text of a span. A run is the same whatever line breaks follow it."""
+    text = _joined(lines, F.sequence(span["first"], span["stop"] - 1))
+    last = lines[span["stop"] - 1]
+    has_break = span["is_run"] & (last.endswith("\n") | last.endswith("\r"))
+    return F.when(has_break, F.rtrim(text, F.lit("\r\n"))).otherwise(text)
+
+
+def _covered_lines(spans: Column) -> Column:
+    """The numbers of the lines in sorted ``spans``. What a span shares with the one before is mostly left out."""
+
+    def added(span: Column, nth: Column) -> Column:
+        last = span["stop"] - 1
+        return F.sequence(F.least(F.greatest(span["first"], F.get(spans, nth - 1)["stop"]), last), last)
+
+    return F.flatten(F.transform(spans, added))
+
+
+def _owners(sizes: Column) -> Column:
+    """For groups of these sizes, end to end: the number of each member's group."""
+    return F.flatten(F.transform(sizes, lambda size, nth: F.array_repeat(nth, size)))
+
+
+def _joined(lines: Column, numbers: Column) -> Column:
+    return F.array_join(F.transform(numbers, lambda line: lines[line]), "\n")
+
+
+def _digest(passage: Column, is_run: Column) -> Column:
+    return F.xxhash64(passage, is_run)
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -117,8 +218,3 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 def _rotated(value: Column, bits: int) -> Column:
     return F.shiftleft(value, bits).bitwiseOR(F.shiftrightunsigned(value, 64 - bits)) if bits else value
-
-
-def _numbered(chunk: Column, nth: Column) -> Column:
-    """Place and bytes as one string, since Spark subtracts arrays of strings in linear time, but not of structs."""
-    return F.concat(nth.cast("string"), F.lit(":"), chunk)

@@ -1,10 +1,13 @@
+import re
 from collections import Counter
 from unittest import mock
 
+import pytest
 from pyspark.sql import functions as F
 
+from hearthplan.llm import line_dedup
 from hearthplan.llm.line_dedup import drop_repeated_chunks, line_chunks, remove_repeated_chunks
-from tests.llm.corpora import bag, frame, lines, odd_rows, rank
+from tests.llm.corpora import bag, frame, lines, odd_rows, prose, rank
 from tests.support import physical_plan
 
 PASSAGE = lines("passage", 40)
@@ -14,23 +17,52 @@ def shifted_copies():
     return [(100 + shift, "\n".join(lines(shift, shift) + PASSAGE + lines(-shift - 1, 3))) for shift in range(30)]
 
 
+def split_lines(text):
+    return re.split(r"\n(?!\n)", text)
+
+
+def lines_of_long_repeats(own, places):
+    """Follow each line as far as it goes from every earlier place of it, and add its own to ``places``."""
+    gone = set()
+    for first, line in enumerate(own):
+        earlier = places.setdefault(line, [])
+        for other, start in earlier:
+            run = []
+            for mine, theirs in zip(own[first:], other[start:]):
+                run += [mine] * (mine.rstrip("\r\n") == theirs.rstrip("\r\n"))
+                if mine != theirs:
+                    break
+            filled = [first + nth for nth, mine in enumerate(run) if mine.strip()]
+            if len(filled) > 1 and len(" ".join(run).split()) > 50:
+                gone.update(range(filled[0], filled[-1] + 1))
+        earlier.append((own, first))
+    return gone
+
+
 def plain_removal(docs):
-    """Walk the documents in order with a set of the chunks seen so far."""
+    """Walk the documents in order with the chunks and the lines seen so far."""
     chunked = docs.select("*", F.xxhash64("text"), line_chunks("text"))
     rows = [(*row[:3], tuple(row[3] or ())) for row in chunked.collect()]
-    seen, expected = set(), Counter()
+    seen, places, expected = set(), {}, Counter()
     for row, copies in sorted(Counter(rows).items(), key=lambda entry: (rank(entry[0][0]), entry[0][2])):
         doc_id, text, _, chunks = row
-        kept = []
+        own = split_lines(text or "")
+        gone, first, n_touched = lines_of_long_repeats(own, places), 0, 0
         for chunk in chunks:
-            if chunk not in seen or "\n" not in chunk.strip(" \t\r\n"):
-                kept.append(chunk)
+            stop = next(stop for stop in range(first + 1, len(own) + 1) if "\n".join(own[first:stop]) == chunk)
+            if chunk in seen and "\n" in chunk.strip(" \t\r\n"):
+                gone.update(range(first, stop))
             seen.add(chunk)
-        rest = "\n".join(kept)
-        expected[doc_id, text and rest, len(chunks) - len(kept), len(text or "") - len(rest)] += copies
+            first, n_touched = stop, n_touched + (not gone.isdisjoint(range(first, stop)))
+        rest = "\n".join(line for nth, line in enumerate(own) if nth not in gone)
+        expected[doc_id, text and rest, n_touched, len(text or "") - len(rest)] += copies
     return expected
 
 
+def passage_of(seed, *n_words):
+    return [prose(f"{seed}/{n_words}/{nth}", n) for nth, n in enumerate(n_words)]
+
+
 def test_chunks_give_back_the_text_and_have_several_lines(spark):
     for text, chunks in frame(spark, odd_rows() + shifted_copies()).select("text", line_chunks("text")).collect():
         assert (chunks and "\n".join(chunks)) == text
@@ -51,6 +83,28 @@ def test_a_passage_goes_wherever_it_starts_and_own_lines_stay(spark):
         assert len(gone) >= 30 if row.doc_id > 100 else not gone
 
 
+@pytest.mark.parametrize("line_break", ["\n", "\n\n"])
+def test_a_long_passage_of_a_few_lines_goes_whole_between_any_lines(spark, line_break):
+    shapes = [(25, 26), (200, 1), (17, 17, 17), (60, 2, 2), (2, 2, 60, 2), (30, 1, 1, 1, 30), (9, 9, 9, 9, 9, 9)]
+    rows, expected = [], {}
+    for shape in shapes:
+        for nth, (n_before, n_after) in enumerate([(2, 2), (0, 0), (0, 1), (1, 0), (1, 1), (3, 4)]):
+            doc_id, passage = len(rows), passage_of("shared", *shape)
+            before, after = lines(f"before {doc_id}", n_before), lines(f"after {doc_id}", n_after)
+            rows.append((doc_id, line_break.join(before + passage + after)))
+            expected[doc_id] = before + passage * (nth == 0) + after
+    cleaned = remove_repeated_chunks(frame(spark, rows)).collect()
+    assert {row.doc_id: list(filter(None, row.text.split("\n"))) for row in cleaned} == expected
+
+
+def test_a_run_stays_unless_over_fifty_of_its_words_stood_together(spark):
+    one, two, three = passage_of("pieced", 25, 25, 25)
+    rows = [(1, f"{one}\n{two}"), (2, f"{two}\n{three}"), (3, f"{one}\n{two}\n{three}")]
+    rows += [(n, f"{prose('lone', 80)}\n \n{prose(n, 5)}") for n in (4, 5)]
+    assert bag(drop_repeated_chunks(frame(spark, rows))) == Counter(rows)
+    assert bag(drop_repeated_chunks(frame(spark, rows), over_words=1)) == Counter(rows[:2] + rows[3:])
+
+
 def test_a_text_of_very_many_chunks_is_worked_through(spark):
     cleaned = remove_repeated_chunks(frame(spark, [(1, "x\ny\n" * 200_000)])).first()
     assert cleaned.n_chunks_removed > 199_990 and len(cleaned.text) < 20
@@ -62,12 +116,8 @@ def test_a_single_common_line_is_not_a_chunk(spark):
 
 
 def test_equal_hashes_remove_nothing_unless_the_bytes_are_equal(spark):
-    docs, real_hash = frame(spark, shifted_copies()[:5]), F.xxhash64
-
-    def colliding(column):
-        return real_hash(column) % 2 if isinstance(column, str) and column == "chunk" else real_hash(column)
-
-    with mock.patch.object(F, "xxhash64", colliding):
+    docs = frame(spark, shifted_copies()[:5])
+    with mock.patch.object(line_dedup, "_digest", lambda *parts: F.xxhash64(*parts) % 2):
         cleaned = remove_repeated_chunks(docs)
     assert bag(cleaned) == plain_removal(docs)
 
