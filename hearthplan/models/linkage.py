@@ -3,16 +3,16 @@
 First the spellings of each street are unified, and the certificates are grouped into homes, each of which
 knows its earliest certificate. Then a dwelling is matched to a home, through any of its certificates.
 
-A rule is a set of fields that must agree, and each rule survives a different kind of mistake. Among
-all the certificates that agree with a dwelling under a rule, sorting by area finds the nearest ones
-without forming pairs. So the work stays linear even for an estate with a third of all homes at one
-address. What the rules find is then weighed field by field, in the manner of Fellegi and Sunter (1969).
+A rule is a set of fields that must agree, and each rule survives a different kind of mistake. Every
+certificate that agrees with a dwelling under a rule, and could reach odds above 1, is weighed field by
+field, in the manner of Fellegi and Sunter (1969). Records with the same description are weighed once, and
+the pairs of an estate with very many homes at one address are spread over tasks.
 """
 
-import math
 import operator
 from datetime import date
 from functools import reduce
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,8 +21,7 @@ from hearthplan.functions.text import folded, tidied
 from hearthplan.loading.cleaning import convert, portal_certificates
 from hearthplan.models.features import PLAUSIBLE_YEARS, plausible
 from hearthplan.operators.graphs import connected_components
-from hearthplan.operators.ordered import accumulate, group_least, least_before, next_value
-from hearthplan.operators.skew import lookup
+from hearthplan.operators.skew import join_many, lookup
 from hearthplan.schema import AREA, BUILDING_TYPE, DOOR, ID, ISSUED, POSTCODE, STREET, YEAR_BUILT
 from hearthplan.sources.scratch import materialize
 
@@ -53,8 +52,7 @@ ABBREVIATIONS = {
 # The fields that must agree under each rule, and the mistake or gap that it survives.
 _RULES = [
     ("address", "door"),  # year or area
-    ("address", "year"),  # door
-    ("address",),  # door and year
+    ("address",),  # door, or door and year
     ("postcode", "number", "door"),  # street name
     ("postcode", "number", "year"),  # street name and door
     ("number", "street", "door"),  # postcode
@@ -62,6 +60,7 @@ _RULES = [
 ]
 
 # Evidence, as log odds, when a field agrees and when it differs. A missing field gives none.
+# ``_each_block`` relies on nothing outweighing different doors, nor, without a door, areas far apart.
 _EVIDENCE = {
     "postcode": (4.0, -4.0),
     "number": (4.0, -7.0),
@@ -91,20 +90,16 @@ def link_dwellings(dwellings: DataFrame, portal: DataFrame) -> DataFrame:
     """
     assessed = _with_home(convert(portal_certificates(portal)), STREET, DOOR, POSTCODE, AREA)
     issued = F.coalesce(ISSUED, F.lit(date.max)).alias("issued")
-    owned = _with_home(dwellings, "adresse", "complement", "code_postal", "surface").select("dwelling_id", "home")
-    records = assessed.select(ID, "portal_row", issued, "home").unionByName(owned, allowMissingColumns=True)
+    owned = _with_home(dwellings, "adresse", "complement", "code_postal", "surface")
+    owned = materialize(owned.select("dwelling_id", ID, "home"))
+    records = assessed.select(ID, "portal_row", issued, "home")
+    records = records.unionByName(owned.select("home").distinct(), allowMissingColumns=True)
     records = materialize(_with_address(materialize(records)))
-    certificates = materialize(_with_first_of_home(records.where("portal_row IS NOT NULL").drop("dwelling_id")))
-    homes = records.where("portal_row IS NULL").select("dwelling_id", "home", "address")
+    certificates = materialize(_with_first_of_home(records.where("portal_row IS NOT NULL")))
 
-    weighed = (
-        lookup(materialize(_found_by_rules(homes, certificates)), certificates, ["portal_row"])
-        .join(homes.select("dwelling_id", F.col("home").alias("own")), "dwelling_id")
-        .withColumn("odds", F.exp(_log_odds(F.col("own"), F.col("home"))))
-    )
-    matches = _best_matches(weighed.where("odds > 1"))
-    named = lookup(dwellings, certificates.select(ID, F.col(ID).alias("known_dpe")), [ID], "left")
-    return named.join(matches, "dwelling_id", "left").select("dwelling_id", "matched_dpe", "confidence", "known_dpe")
+    matches = _best_matches(materialize(_likely_pairs(records.where("portal_row IS NULL"), certificates)))
+    named = lookup(owned, certificates.select(ID, F.col(ID).alias("known_dpe")), [ID], "left")
+    return lookup(named, matches, ["home"], "left").select("dwelling_id", "matched_dpe", "confidence", "known_dpe")
 
 
 def _address_words(text: str) -> Column:
@@ -169,43 +164,60 @@ def _with_first_of_home(certificates: DataFrame) -> DataFrame:
     return lookup(placed, firsts.withColumn("first", F.min("first").over(similar)), ["place", "step"])
 
 
-def _each_block() -> Column:
-    """One row per rule, with a key that records agreeing under it share; null if a field is missing."""
+def _with_fits_several(certificates: DataFrame) -> DataFrame:
+    """Add ``fits_several``: whether a certificate has no door, and several doors at its address have about its area."""
+    doors = certificates.dropna(subset="address").groupBy("address", "step")
+    doors = doors.agg(F.min("home.door").alias("least"), F.max("home.door").alias("greatest"))
+    similar = Window.partitionBy("address").orderBy("step").rangeBetween(-_AREA_STEPS, _AREA_STEPS)
+    several = (F.min("least").over(similar) != F.max("greatest").over(similar)).alias("fits_several")
+    marked = lookup(certificates, doors.select("address", "step", several), ["address", "step"], "left")
+    return marked.withColumn("fits_several", F.col("home.door").isNull() & F.col("fits_several").eqNullSafe(True))
+
+
+def _each_block(searching: bool) -> Column:
+    """Rows with the keys that a ``searching`` dwelling shares with every certificate it could match under a rule.
+
+    Different doors never reach odds above 1, and equal ones meet under the rules with a door. So the other
+    rules pair only records of which one has no door. These fall short too if their areas are far apart.
+    """
     home = F.col("home")
+    band = F.floor(home["size"] / (2 * _AREA_TOLERANCE))
+    anything, missing = F.lit("any"), F.lit("missing")
+    if searching:
+        doors = [F.when(home["door"].isNull(), anything).otherwise(missing)]
+        areas = [F.when(band.isNull(), anything).otherwise(missing), band - 1, band, band + 1]
+    else:
+        doors = [anything, F.when(home["door"].isNull(), missing)]
+        areas = [anything, F.when(band.isNull(), missing), band]
+
+    def key(*parts: Column) -> Column:
+        return F.when(reduce(operator.and_, [part.isNotNull() for part in parts]), F.xxhash64(*parts))
+
     # In a known street, having no number is a way to agree too.
     number = F.when(home["street"].isNotNull(), F.coalesce(home["number"], F.lit("")))
     keys = []
     for place, rule in enumerate(_RULES):
         parts = [{"number": number, "address": F.col("address")}.get(name, home[name]) for name in rule]
-        known = reduce(operator.and_, [part.isNotNull() for part in parts])
-        keys.append(F.when(known, F.xxhash64(F.lit(place), *parts)))
-    return F.explode(F.array(*keys)).alias("block")
+        sections = [()] if "door" in rule else product(doors, areas)
+        keys += [key(F.lit(place), *parts, *section) for section in sections]
+    return F.explode(F.array_compact(F.array(*keys))).alias("block")
 
 
-def _found_by_rules(homes: DataFrame, certificates: DataFrame) -> DataFrame:
-    """Each dwelling with the next smaller, the next larger and the earliest certificate under each rule."""
-
-    def certificate(*first_by: Column) -> Column:
-        return F.when(F.col("portal_row").isNotNull(), F.struct(*first_by, "issued", "portal_row"))
-
-    filed = (
-        certificates.unionByName(homes, allowMissingColumns=True)
-        .select("dwelling_id", "issued", "portal_row", "home.size", _each_block())
-        .where("block IS NOT NULL")
-        .withColumn("by_size", certificate(F.col("size")))
+def _likely_pairs(homes: DataFrame, certificates: DataFrame) -> DataFrame:
+    """Each description ``own`` of a dwelling, with all that certificates give under its rules at odds above 1."""
+    described = _with_fits_several(certificates).groupBy("home", "address", "fits_several").agg(
+        F.min(F.struct("issued", "portal_row")).alias("earliest"),
+        F.min("first").alias("first"),
+        F.count("*").alias("n_certificates"),
     )
-    # Nulls sort first: unknown sizes before known ones, and certificates before the dwellings of their size.
-    neighbours = accumulate(
-        filed,
-        ["block"],
-        ["size", "dwelling_id", "issued", "portal_row"],
-        smaller=least_before(certificate(F.coalesce(-F.col("size"), F.lit(math.inf)))),
-        larger=next_value("by_size"),
-        earliest=group_least(certificate()),
+    sought = materialize(homes.select(F.col("home").alias("own"), _each_block(searching=True)))
+    filed = materialize(described.select("*", _each_block(searching=False)))
+    return (
+        join_many(sought, filed, ["block"])
+        .withColumn("odds", F.exp(_log_odds(F.col("own"), F.col("home"))))
+        .where("odds > 1")
+        .select("own", "odds", "home.door", "home.size", "earliest", "first", "n_certificates", "fits_several")
     )
-    found = F.array_distinct(F.array("smaller.portal_row", "larger.portal_row", "earliest.portal_row"))
-    searching = neighbours.where("dwelling_id IS NOT NULL")
-    return searching.select("dwelling_id", F.explode(found).alias("portal_row")).dropna().distinct()
 
 
 def _log_odds(one: Column, other: Column) -> Column:
@@ -223,25 +235,28 @@ def _log_odds(one: Column, other: Column) -> Column:
 
 
 def _best_matches(weighed: DataFrame) -> DataFrame:
-    """The earliest certificate of each dwelling's likeliest home. The likeliest other home lowers the confidence."""
-    best = F.col("best")
-
-    def same_home(other: Column) -> Column:
-        same_door = other["home"]["door"] == best["home"]["door"]
-        same_size = F.abs(other["home"]["size"] - best["home"]["size"]) <= _AREA_TOLERANCE
-        alike = F.coalesce(same_door, same_size) & (other["odds"] * _FAR_BEHIND >= best["odds"])
-        return alike | (other["portal_row"] == best["portal_row"])
+    """The earliest certificate of each description's likeliest home. The likeliest other home lowers the confidence.
 
-    rival_odds = F.zeroifnull(F.array_max(F.array_except("found", "alike")["odds"]))
-    # A dwelling's list holds the answers of its rules, so it is short whatever the data.
+    Of equally likely homes, that nearest in area is taken, and then the earliest. A pair may come more than once.
+    """
+    best, odds, size = F.col("best"), F.col("odds"), F.col("size")
+    gap = F.abs(size - F.col("own.size"))
+    standing = F.struct(-odds, gap.isNull(), gap, "earliest", "odds", "door", "size")
+    likeliest = weighed.groupBy("own").agg(F.min(standing).alias("best"))
+
+    same_place = F.coalesce(F.col("door") == best["door"], F.abs(size - best["size"]) <= _AREA_TOLERANCE, F.lit(False))
+    # An area that fits the neighbours too does not put a certificate behind this door.
+    may_be_next_door = F.col("fits_several") & (best["door"] == F.col("own.door")).eqNullSafe(True)
+    same_home = same_place & ~may_be_next_door & (odds * _FAR_BEHIND >= best["odds"])
+    is_best = F.col("earliest") == best["earliest"]
+    # With neither door nor area, even certificates of one description may be of different homes.
+    is_rival = ~same_home & (~is_best | (F.col("n_certificates") > 1))
+    rival_odds = F.zeroifnull(F.max(F.when(is_rival, odds)))
     return (
-        weighed.groupBy("dwelling_id")
-        .agg(F.sort_array(F.collect_list(F.struct("issued", "portal_row", "first", "odds", "home"))).alias("found"))
-        .withColumn("best", F.expr("found[array_position(found.odds, array_max(found.odds)) - 1]"))
-        .withColumn("alike", F.filter("found", same_home))
-        .select(
-            "dwelling_id",
-            F.array_min("alike.first")[ID].alias("matched_dpe"),
-            (best["odds"] / (1 + best["odds"] + rival_odds)).alias("confidence"),
+        lookup(weighed, likeliest, ["own"])
+        .groupBy(F.col("own").alias("home"))
+        .agg(
+            F.min(F.when(same_home | is_best, F.col("first")))[ID].alias("matched_dpe"),
+            (F.max(odds) / (1 + F.max(odds) + rival_odds)).alias("confidence"),
         )
     )

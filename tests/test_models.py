@@ -263,6 +263,43 @@ def test_unrelated_certificates_do_not_hide_a_homes_earliest(spark):
     assert values(links, "dwelling_id", "matched_dpe") == [(0, "typo 1"), (1, "typo 2"), (2, "typo 2")]
 
 
+def test_nearer_rivals_do_not_hide_the_certificate_of_a_dwelling_without_a_postcode(either_spark):
+    # The address and its certificates are made up for the test.
+    def assessed(numero_dpe, postcode, area, built, issued):
+        place = {"adresse_ban": "12 rue Victor Hugo", "complement_adresse": "Étage 1", "code_postal_ban": postcode}
+        return text_certificate(numero_dpe, area=area, year=built, date_etablissement_dpe=date(issued, 1, 1)) | place
+
+    rivals = [assessed(f"rival {area}", "93100", area, "1990", 2015) for area in ("49,7", "50,3", "50,6")]
+    rows = [row | {"portal_row": at} for at, row in enumerate([*rivals, assessed("own", "75011", "51", "1960", 2020)])]
+    dwelling = {"adresse": "12 rue Victor Hugo", "complement": "etage 1", "annee_construction": 1960}
+    dwellings = [dwelling | {"dwelling_id": at, "surface": area} for at, area in enumerate([50.0, 50.0, None])]
+    links = linkage.link_dwellings(frame(either_spark, "dwellings", dwellings), frame(either_spark, "dpe_portal", rows))
+    assert values(links, "dwelling_id", "matched_dpe") == [(0, "own"), (1, "own"), (2, "own")]
+
+
+def test_a_certificate_without_a_door_joins_a_home_only_if_it_fits_no_neighbour(spark):
+    # The address and its certificates are made up for the test.
+    def assessed(numero_dpe, door, area, year):
+        place = {"adresse_ban": "3 rue des Lilas", "complement_adresse": door}
+        return text_certificate(numero_dpe, area=str(area), date_etablissement_dpe=date(year, 1, 1), **place)
+
+    flats = {"porte 1": 50.0, "porte 2": 50.5, "porte 3": 80.0}
+    rows = [assessed(door, door, area, 2020) for door, area in flats.items()]
+    rows += [assessed("either small flat", None, 50.2, 2015), assessed("the large flat", None, 81, 2015)]
+    usual = {"adresse": "3 rue des Lilas", "code_postal": "75011", "annee_construction": 1930}
+    owned = [usual | {"dwelling_id": at, "complement": door, "surface": flats[door]} for at, door in enumerate(flats)]
+    portal = frame(spark, "dpe_portal", [row | {"portal_row": at} for at, row in enumerate(rows)])
+    links = linkage.link_dwellings(frame(spark, "dwellings", owned), portal)
+    assert values(links, "dwelling_id", "matched_dpe") == [(0, "porte 1"), (1, "porte 2"), (2, "the large flat")]
+
+
+def test_pairs_that_are_not_weighed_cannot_reach_odds_above_one():
+    others = [max(evidence) for name, evidence in linkage._EVIDENCE.items() if name != "door"]
+    at_most = linkage._PRIOR + sum(others) + max(linkage._STREET_EVIDENCE.values())
+    assert at_most + min(linkage._EVIDENCE["door"]) + max(linkage._AREA_EVIDENCE) <= 0
+    assert at_most + min(linkage._AREA_EVIDENCE) <= 0
+
+
 def test_a_dwellings_own_label_does_not_inform_its_risk(spark):
     others = [text_certificate(str(at), label="GC"[at % 2], year=["1930", "2010"][at % 2]) for at in range(40)]
     dwellings = frame(spark, "dwellings", [{"dwelling_id": 1, "numero_dpe": "own", "annee_construction": 1930}])
