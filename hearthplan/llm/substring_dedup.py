@@ -6,11 +6,12 @@ Consecutive windows with one anchor travel together as a *piece*.
 
 1. Anchors are counted without their text. A piece whose anchor no other text has cannot repeat.
 2. The other pieces are cut out and dealt to shards by anchor. A crowded anchor is dealt window by window.
-3. Each shard is suffix-sorted. Equal windows are then neighbours with a long common prefix, and all but
-   those of the earliest document are marked.
+3. Pieces are trimmed of the windows that cannot repeat, and each shard is suffix-sorted. Equal windows are
+   then neighbours with a long common prefix, and all but those of the earliest document are marked.
+
+There is a piece for every 14 bytes or so, so pieces are shuffled in parcels and never as rows of their own.
 """
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,33 +21,39 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthplan.llm.blocks import (
+    BLOCK_BYTES,
     Ragged,
-    RollingHash,
     gathered,
     lists,
     offsets_of,
     ranges,
     run_offsets,
     scramble,
-    split_last_group,
+    slices_of,
     structs,
     window_minima,
 )
 from hearthplan.llm.corpus import LAST_RANK, attach, rank_of, settle, text_or_empty, unused_name, with_fields
+from hearthplan.llm.parcels import PARCELS, buckets_for, map_buckets, pack, unpack
 from hearthplan.llm.suffix_array import permuted_common_prefixes, suffix_array
-from hearthplan.operators.skew import lookup_small
-from hearthplan.session import shuffle_partitions
 
-# A piece while its anchor is counted. There is one per 14 bytes of text, so they are shuffled packed.
-_ENTRY = np.dtype([("hash", "<u4"), ("windows", "<u2"), ("start", "<i4"), ("shared", "?"), ("text_id", "<i8")])
+# A stretch of a text.
+_RUNS = pa.schema({"text_id": pa.int64(), "start": pa.int32(), "length": pa.int32()})
+# Where a piece is, and while its anchor is counted, whether that is known to be in two texts.
+_PLACES = pa.schema([*_RUNS, ("anchor", pa.uint32())])
+_ENTRIES = pa.schema([*_PLACES, ("shared", pa.bool_())])
 # A piece with its bytes, which are null once all of it is known to repeat, and where else it starts in its text.
-_PIECES = "text_id long, rank long, start int, length int, anchor long, piece binary, again array<int>"
+_PIECES = pa.schema([*_PLACES, ("rank", pa.int64()), ("piece", pa.binary()), ("again", pa.list_(pa.int32()))])
 
-_TEXT_BYTES_PER_BUCKET = 2**25
+# What a piece takes in memory besides its bytes.
+_PIECE_OVERHEAD = 36
+_HASHED_BYTES = 2**16
 _COMBINED_BYTES = 2**23
 _SHARD_BYTES = 2**21
 # Expected number of sampled pieces of an anchor that is just crowded.
 _SAMPLED_WHEN_CROWDED = 16
+# The least part of a bucket's pieces that a crowded anchor has. This bounds the number of such anchors.
+_CROWDED_SHARE = 1 / 8
 
 
 def remove_repeated_substrings(docs: DataFrame, min_bytes: int = 50, crowded_pieces: int = 1024) -> DataFrame:
@@ -57,20 +64,15 @@ def remove_repeated_substrings(docs: DataFrame, min_bytes: int = 50, crowded_pie
     Repeats are judged on the input and never cross documents. Rows with the same id take nothing from
     each other, and a row without an id loses to all that have one. Null and short texts lose nothing.
 
-    ``crowded_pieces`` is about the most pieces that one anchor may bring to a shard. It changes no result.
+    An anchor with fewer than about ``crowded_pieces`` pieces is never spread over shards. That changes no result.
     """
     if not 2 <= min_bytes < 2**16:
         raise ValueError("min_bytes must be from 2 to 65535.")
     texts = _distinct_texts(docs, min_bytes)
-    shared = settle(_pieces_with_shared_anchors(texts, min_bytes))
-    pieces = settle(_cut_pieces(texts, _mark_crowded(shared, crowded_pieces), min_bytes))
-    shards = pieces.where("piece IS NOT NULL").repartition("anchor").sortWithinPartitions("anchor")
-    repeats = shards.mapInArrow(lambda batches: _search_shards(batches, min_bytes), _PIECES)
-    runs = (
-        repeats.union(pieces.where("piece IS NULL"))
-        .groupBy("text_id")
-        .agg(F.collect_list(F.struct("start", "length")).alias("runs"))
-    )
+    n_buckets = buckets_for(docs.sparkSession, texts.agg(F.sum("size")).first()[0] or 0)
+    shared = settle(_pieces_with_shared_anchors(texts, min_bytes, n_buckets))
+    pieces = _cut_pieces(texts, shared, min_bytes, n_buckets, crowded_pieces)
+    runs = _repeated_runs(pieces, min_bytes, n_buckets)
     findings = texts.join(runs, "text_id", "left").select("digest", F.struct("rank", "runs").alias("finding"))
 
     found = unused_name(docs)
@@ -93,120 +95,165 @@ def _distinct_texts(docs: DataFrame, min_bytes: int) -> DataFrame:
     return settle(firsts.withColumns(added))
 
 
-def _pieces_with_shared_anchors(texts: DataFrame, min_bytes: int) -> DataFrame:
-    """(text_id, start, length, anchor) for every piece whose anchor another text has too."""
-    partitions = shuffle_partitions(texts.sparkSession)
-    total_bytes = texts.agg(F.sum("size")).first()[0] or 1
-    n_buckets = partitions * math.ceil(total_bytes / partitions / _TEXT_BYTES_PER_BUCKET)
+def _bucket_of(text_id: Column | np.ndarray, n_buckets: int) -> Column | np.ndarray:
+    """Where a text meets what was found in it. The prime brings in the upper bits of the id."""
+    return text_id % 1_000_000_007 % n_buckets
+
+
+def _to_their_texts(rows: pa.RecordBatch, n_buckets: int) -> pa.RecordBatch:
+    return pack(rows, _bucket_of(rows["text_id"].to_numpy(), n_buckets))
+
+
+def _pieces_with_shared_anchors(texts: DataFrame, min_bytes: int, n_buckets: int) -> DataFrame:
+    """Parcels for the texts' buckets, with the place of every piece whose anchor another text has too."""
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in gathered(batches, _COMBINED_BYTES):
-            for rows, block in Ragged.of_bytes(batch["text"]).blocks(_COMBINED_BYTES):
-                yield _deal_entries(block, batch["text_id"].to_numpy()[rows], min_bytes, n_buckets)
-
-    def keep_shared(bucket: pa.Table) -> pa.Table:
-        parcels = Ragged.of_bytes(bucket["entries"])
-        entries = parcels.values.view(_ENTRY)
-        anchors = np.repeat(bucket["home"].to_numpy(), parcels.lengths // _ENTRY.itemsize) << 32 | entries["hash"]
-        kept = _in_several_texts(anchors, entries)[0]
-        entries = entries[kept]
-        lengths = entries["windows"].astype(np.int32) + (min_bytes - 1)
-        columns = [entries["text_id"].copy(), entries["start"].copy(), lengths, anchors[kept]]
-        return pa.table(columns, ["text_id", "start", "length", "anchor"])
-
-    return (
-        texts.select("text_id", "text")
-        .mapInArrow(deal, "bucket int, home long, entries binary")
-        .repartitionById(partitions, "bucket")
-        .groupBy("bucket")
-        .applyInArrow(keep_shared, "text_id long, start int, length int, anchor long")
-    )
-
-
-def _anchor_entries(texts: Ragged, text_ids: np.ndarray, min_bytes: int) -> tuple[np.ndarray, np.ndarray]:
-    """An entry for every piece of the texts, and its anchor's whole hash."""
+        entries = (
+            _anchor_entries(block, batch["text_id"].to_numpy()[rows], min_bytes, n_buckets)
+            for batch in batches
+            for rows, block in Ragged.of_bytes(batch["text"]).blocks(_HASHED_BYTES)
+        )
+        return (_deal_entries(some, n_buckets) for some in gathered(entries, 2 * _COMBINED_BYTES))
+
+    def keep_shared(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        entries = unpack(parcels, _ENTRIES)
+        shared, _ = _in_several_texts(entries)
+        yield _to_their_texts(entries.select(_PLACES.names).filter(shared), n_buckets)
+
+    return map_buckets(texts.select("text_id", "text").mapInArrow(deal, PARCELS), keep_shared, PARCELS)
+
+
+def _gram_hashes(data: np.ndarray, length: int) -> np.ndarray:
+    """A hash at every position that has ``length`` bytes left. Each step joins two hashes of half the reach."""
+    reach = min(8, 1 << length.bit_length() - 1)
+    hashes = scramble(np.ndarray(len(data) - reach + 1, f"<u{reach}", data, strides=(1,)).astype(np.uint64))
+    while reach < length:
+        step = min(reach, length - reach)
+        joined = hashes[:-step] * np.uint64(pow(0xD6E8FEB86659FD93, reach, 2**64))
+        joined += hashes[step:]
+        hashes, reach = joined, reach + step
+    return hashes
+
+
+def _anchor_entries(texts: Ragged, text_ids: np.ndarray, min_bytes: int, n_buckets: int) -> pa.RecordBatch:
+    """An entry for every piece of the texts, with the ``home`` bucket in which its anchor is counted."""
     gram = min_bytes // 2
-    hashes = RollingHash(texts.values).grams(gram)
+    hashes = _gram_hashes(texts.values, gram)
     chosen = window_minima(hashes, min_bytes - gram + 1)
     chosen[~texts.fits(min_bytes)[: len(chosen)]] = -1
     edges = run_offsets(chosen)
     inside = chosen[edges[:-1]] >= 0
     starts = edges[:-1][inside]
     n_pieces = np.diff(np.searchsorted(starts, texts.offsets))
-    anchors = hashes[chosen[starts]]
-    entries = np.zeros(len(starts), _ENTRY)
-    entries["hash"], entries["windows"] = anchors, np.diff(edges)[inside]
-    entries["start"], entries["text_id"] = starts - texts.offsets[:-1].repeat(n_pieces), text_ids.repeat(n_pieces)
-    return entries, anchors
-
-
-def _in_several_texts(anchors: np.ndarray, entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each entry, whether its anchor is known to be in two texts; and the index of one entry per anchor."""
-    order = np.argsort(anchors)
-    edges = run_offsets(anchors[order])
-    leaders, sizes = order[edges[:-1]], np.diff(edges)
-    text_ids = entries["text_id"].copy()
-    telling = (text_ids[order] != text_ids[leaders].repeat(sizes)) | entries["shared"][order]
-    shared = np.empty(len(entries), bool)
+    anchors = scramble(hashes[chosen[starts]])
+    columns = {
+        "text_id": text_ids.repeat(n_pieces),
+        "start": (starts - texts.offsets[:-1].repeat(n_pieces)).astype(np.int32),
+        "length": (np.diff(edges)[inside] + (min_bytes - 1)).astype(np.int32),
+        "anchor": anchors.astype(np.uint32),
+        "home": ((anchors >> 32) * n_buckets >> 32).astype(np.int32),
+    }
+    return pa.record_batch(columns)
+
+
+def _with_equals(keys: np.ndarray) -> np.ndarray:
+    """The positions of the 32-bit keys that come more than once, in order of key."""
+    packed = keys.astype(np.uint64)
+    packed <<= 32
+    packed |= np.arange(len(keys), dtype=np.uint32)
+    packed.sort()
+    follows_equal = np.zeros(len(keys) + 1, bool)
+    follows_equal[1:-1] = packed[1:] ^ packed[:-1] < 2**32
+    return packed[follows_equal[1:] | follows_equal[:-1]].astype(np.uint32).astype(np.intp)
+
+
+def _in_several_texts(entries: pa.RecordBatch, homes: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """For each entry, whether its anchor is known to be in two texts; and an entry for each anchor that has several."""
+    anchors, shared = entries["anchor"].to_numpy(), entries["shared"].to_numpy(zero_copy_only=False, writable=True)
+    order = _with_equals(anchors)
+    edges = run_offsets(anchors[order] if homes is None else homes[order].astype(np.int64) << 32 | anchors[order])
+    sizes, text_ids = np.diff(edges), entries["text_id"].to_numpy()[order]
+    telling = (text_ids != text_ids[edges[:-1]].repeat(sizes)) | shared[order]
     shared[order] = (np.diff(offsets_of(telling)[edges]) > 0).repeat(sizes)
-    return shared, leaders
+    return shared, order[edges[:-1]]
 
 
-def _deal_entries(texts: Ragged, text_ids: np.ndarray, min_bytes: int, n_buckets: int) -> pa.RecordBatch:
-    """Parcels of entries for the buckets. Each anchor has a home bucket, where it is counted.
+def _deal_entries(entries: pa.RecordBatch, n_buckets: int) -> pa.RecordBatch:
+    """Parcels of entries for the buckets.
 
     Of an anchor already seen in two of these texts, one entry goes home to say so. The rest pass through
-    a bucket chosen by these texts, so a passage that fills the corpus does not fill a bucket.
+    the buckets of their texts, so a passage that fills the corpus does not fill a bucket.
     """
-    parts = [_anchor_entries(block, text_ids[rows], min_bytes) for rows, block in texts.blocks()]
-    entries, anchors = (np.concatenate(arrays) for arrays in zip(*parts))
-    passing, leaders = _in_several_texts(anchors, entries)
-    entries["shared"] = passing
-    passing[leaders] = False
-    parcel = (scramble(anchors) % np.uint64(n_buckets) * 2 + passing).astype(np.min_scalar_type(2 * n_buckets))
-    order = np.argsort(parcel, kind="stable")
-    edges = run_offsets(parcel[order])
-    home, passes = np.divmod(parcel[order[edges[:-1]]].astype(np.int64), 2)
-    detour = int(scramble(text_ids[:1].astype(np.uint64))[0]) % n_buckets
-    bucket = ((home + passes * detour) % n_buckets).astype(np.int32)
-    return pa.record_batch({"bucket": bucket, "home": home, "entries": Ragged(entries.take(order), edges).to_binary()})
-
-
-def _mark_crowded(shared: DataFrame, crowded_pieces: int) -> DataFrame:
-    """Add ``crowded``, alike for all pieces of an anchor. It is estimated from a sample, and only picks a route."""
-    fraction = min(1.0, _SAMPLED_WHEN_CROWDED / crowded_pieces)
-    counts = shared.sample(fraction, seed=1).groupBy("anchor").count()
-    marked = lookup_small(shared, counts.where(F.col("count") >= fraction * crowded_pieces), ["anchor"], "left")
-    return marked.withColumn("crowded", F.col("count").isNotNull()).drop("count")
-
-
-def _cut_pieces(texts: DataFrame, shared: DataFrame, min_bytes: int) -> DataFrame:
-    """The shared pieces with their bytes. Copies of a piece that meet in a task are combined before the shuffle."""
-
-    def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    homes, places = entries["home"].to_numpy(), entries.select(_PLACES.names)
+    shared, leaders = _in_several_texts(places.append_column("shared", pa.repeat(False, len(places))), homes)
+    buckets = homes.copy()
+    buckets[shared] = _bucket_of(places["text_id"].to_numpy()[shared], n_buckets)
+    buckets[leaders] = homes[leaders]
+    return pack(places.append_column("shared", pa.array(shared)), buckets)
+
+
+def _plan_search(shared: DataFrame, min_bytes: int, crowded_pieces: int) -> tuple[np.ndarray, int]:
+    """The crowded anchors, and how many buckets the pieces need. Both are estimates, and only pick a route."""
+    spark = shared.sparkSession
+    n_pieces = shared.agg(F.sum("n_rows")).first()[0] or 0
+    n_windows = min_bytes // 4 + 1
+    total_bytes = n_pieces * (min_bytes + n_windows + _PIECE_OVERHEAD)
+    least = max(crowded_pieces, _CROWDED_SHARE * n_pieces / buckets_for(spark, total_bytes))
+    fraction = min(1.0, _SAMPLED_WHEN_CROWDED / least)
+
+    def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows, block in Ragged.of_bytes(batch["text"]).blocks():
-                wanted = batch["wanted"][rows]
-                owner = np.repeat(np.arange(len(block)), pc.list_value_length(wanted).to_numpy())
-                start, length, anchor, crowded = wanted.flatten().flatten()
-                piece = block.cut(block.offsets[owner] + start.to_numpy(), length.to_numpy()).to_binary()
-                owners = {name: batch[name][rows].take(owner) for name in ("text_id", "rank")}
-                columns = dict(owners, start=start, length=length, anchor=anchor, piece=piece)
-                yield pa.record_batch(dict(columns, again=_nowhere(len(piece)), crowded=crowded))
-
-    def cut_and_combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for pieces in gathered(cut_out(batches), _COMBINED_BYTES):
+            anchors = unpack([batch], _PLACES)["anchor"].to_numpy()
+            drawn = np.random.default_rng(anchors[:8]).random(len(anchors)) < fraction
+            yield pa.record_batch({"anchor": anchors[drawn].astype(np.int64)})
+
+    counts = shared.select("parcel").mapInArrow(sample, "anchor long").groupBy("anchor").count()
+    crowded = counts.where(F.col("count") >= fraction * least).collect()
+    total_bytes += sum(row["count"] for row in crowded) / fraction * n_windows * (min_bytes + _PIECE_OVERHEAD)
+    return np.array([row["anchor"] for row in crowded], np.uint32), buckets_for(spark, int(total_bytes))
+
+
+def _cut_pieces(texts: DataFrame, shared: DataFrame, min_bytes: int, n_buckets: int, crowded_pieces: int) -> DataFrame:
+    """Parcels of the shared pieces with their bytes, by anchor. Copies that meet in a task are combined first."""
+    crowded_anchors, n_searches = _plan_search(shared, min_bytes, crowded_pieces)
+
+    def cut_out(batches: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        places = unpack(batches, _PLACES)
+        owners = pa.Table.from_batches(batches).select(["text_id", "rank", "text"])
+        block, ranks = Ragged.of_bytes(owners["text"]), owners["rank"].combine_chunks()
+        owner = pc.index_in(places["text_id"], owners["text_id"].combine_chunks()).to_numpy()
+        starts, lengths = block.offsets[owner] + places["start"].to_numpy(), places["length"].to_numpy()
+        order = np.argsort(starts)
+        for some in slices_of(offsets_of(lengths[order]), BLOCK_BYTES):
+            rows = order[some]
+            piece = block.cut(starts[rows], lengths[rows]).to_binary()
+            columns = [*places.take(rows).columns, ranks.take(owner[rows]), piece, _nowhere(len(rows))]
+            yield pa.record_batch(columns, schema=_PIECES)
+
+    def combined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for pieces in gathered(batches, 2 * _COMBINED_BYTES):
             firsts, repeats = _split_off_copies(pieces)
-            crowded, firsts = firsts["crowded"], firsts.drop_columns("crowded")
-            yield repeats
-            yield _once_per_text(firsts.filter(pc.invert(crowded)))
+            crowded = np.isin(firsts["anchor"].to_numpy(), crowded_anchors)
+            yield from (_once_per_text(firsts.filter(~crowded)), repeats)
             for windows in gathered(_single_windows(firsts.filter(crowded), min_bytes), _COMBINED_BYTES):
                 first_windows, repeats = _split_off_copies(windows)
                 yield from (_once_per_text(first_windows), repeats)
 
-    in_order = F.sort_array(F.collect_list(F.struct("start", "length", "anchor", "crowded")))
-    wanted = shared.repartition("text_id").groupBy("text_id").agg(in_order.alias("wanted"))
-    return texts.select("text_id", "rank", "text").join(wanted, "text_id").mapInArrow(cut_and_combine, _PIECES)
+    def cut_and_deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for pieces in gathered(combined(cut_out(list(batches))), _COMBINED_BYTES):
+            # Known repeats have no anchor, and only pass through a search.
+            keys = pc.coalesce(pieces["anchor"].cast(pa.int64()), pieces["text_id"]).to_numpy()
+            yield pack(pieces, _bucket_of(keys, n_searches))
+
+    bucket = _bucket_of(F.col("text_id"), n_buckets).cast("int")
+    placed = texts.select(bucket.alias("bucket"), "text_id", "rank", "text")
+    return map_buckets(placed.unionByName(shared.drop("n_rows"), allowMissingColumns=True), cut_and_deal, PARCELS)
+
+
+def _window_hashes(pieces: Ragged, min_bytes: int) -> np.ndarray:
+    """A 32-bit hash for each window of the pieces."""
+    hashes = _gram_hashes(pieces.values, min_bytes)
+    return (hashes[pieces.fits(min_bytes)[: len(hashes)]] >> 32).astype(np.uint32)
 
 
 def _single_windows(pieces: pa.RecordBatch, min_bytes: int) -> Iterator[pa.RecordBatch]:
@@ -214,8 +261,7 @@ def _single_windows(pieces: pa.RecordBatch, min_bytes: int) -> Iterator[pa.Recor
     for rows, block in Ragged.of_bytes(pieces["piece"]).blocks():
         starts = np.flatnonzero(block.fits(min_bytes))
         owner, lengths = block.row_at(starts), np.full(len(starts), min_bytes)
-        anchors = RollingHash(block.values).spans(starts, starts + min_bytes).view(np.int64)
-        windows = block.cut(starts, lengths).to_binary()
+        anchors, windows = _window_hashes(block, min_bytes), block.cut(starts, lengths).to_binary()
         yield _parts_of(pieces[rows], owner, starts - block.offsets[owner], lengths, pa.array(anchors), windows)
 
 
@@ -223,20 +269,24 @@ def _parts_of(
     pieces: pa.RecordBatch, owner: np.ndarray, skip: np.ndarray, lengths: np.ndarray, anchors: pa.Array, data: pa.Array
 ) -> pa.RecordBatch:
     """New pieces that begin ``skip`` bytes into the pieces numbered ``owner``."""
-    owners = {name: pieces[name].take(owner) for name in ("text_id", "rank")}
+    text_ids, ranks = pieces["text_id"].take(owner), pieces["rank"].take(owner)
     starts = (pieces["start"].to_numpy()[owner] + skip).astype(np.int32)
-    columns = dict(owners, start=starts, length=lengths.astype(np.int32), anchor=anchors, piece=data)
-    return pa.record_batch(dict(columns, again=_nowhere(len(owner))))
+    columns = [text_ids, starts, lengths.astype(np.int32), anchors, ranks, data, _nowhere(len(owner))]
+    return pa.record_batch(columns, schema=_PIECES)
 
 
 def _nowhere(n_pieces: int) -> pa.Array:
     return pa.nulls(n_pieces, pa.list_(pa.int32()))
 
 
+def _numbered(values: pa.Array) -> np.ndarray:
+    """A small number for each value, the same for equal ones."""
+    return values.dictionary_encode().indices.to_numpy().astype(np.int64)
+
+
 def _once_per_text(pieces: pa.RecordBatch) -> pa.RecordBatch:
     """One row for all the places of a piece in one text, of which a text that stutters has very many."""
-    _, text = np.unique(pieces["text_id"].to_numpy(), return_inverse=True)
-    keys = text << 32 | pieces["piece"].dictionary_encode().indices.to_numpy()
+    keys = _numbered(pieces["text_id"]) << 32 | _numbered(pieces["piece"])
     order = np.argsort(keys, kind="stable")
     edges = run_offsets(keys[order])
     others = np.delete(pieces["start"].to_numpy()[order], edges[:-1])
@@ -252,10 +302,9 @@ def _repeats(pieces: pa.RecordBatch, owner: np.ndarray, skip: np.ndarray, length
     shifts = again.flatten().to_numpy() - pieces["start"].to_numpy()[owner[of]]
     skip = np.append(skip, skip[of] + shifts)
     owner, lengths = np.append(owner, owner[of]), np.append(lengths, lengths[of])
-    _, text = np.unique(pieces["text_id"].to_numpy()[owner], return_inverse=True)
-    origins = (text << 32) + pieces["start"].to_numpy()[owner]
+    origins = (_numbered(pieces["text_id"].take(owner)) << 32) + pieces["start"].to_numpy()[owner]
     first, starts, ends = _join_runs(origins + skip, origins + skip + lengths)
-    nothing = [pa.nulls(len(first), kind) for kind in (pa.int64(), pa.binary())]
+    nothing = [pa.nulls(len(first), kind) for kind in (pa.uint32(), pa.binary())]
     return _parts_of(pieces, owner[first], starts - origins[first], ends - starts, *nothing)
 
 
@@ -284,25 +333,64 @@ def _split_off_copies(pieces: pa.RecordBatch) -> tuple[pa.RecordBatch, pa.Record
     return pieces.filter(is_first), _repeats(pieces, copies, np.zeros_like(copies), pieces["length"].to_numpy()[copies])
 
 
-def _search_shards(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterator[pa.RecordBatch]:
-    """Gather pieces that arrive sorted by anchor into shards of whole anchors, and search each."""
-    shard, unfinished = [], []
-    for batch in gathered(batches, _COMBINED_BYTES):
-        firsts, repeats = _split_off_copies(pa.concat_batches([*unfinished, batch]))
+def _repeated_runs(pieces: DataFrame, min_bytes: int, n_buckets: int) -> DataFrame:
+    """(text_id, runs) for each text that loses any bytes, from the parcels of ``pieces``."""
+
+    def search(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = (repeats.select(_RUNS.names) for repeats in _search_shards(parcels, min_bytes))
+        return (_to_their_texts(runs, n_buckets) for runs in gathered(found, _COMBINED_BYTES))
+
+    def join(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        runs = unpack(parcels, _RUNS)
+        starts = (_numbered(runs["text_id"]) << 32) + runs["start"].to_numpy()
+        first, starts, ends = _join_runs(starts, starts + runs["length"].to_numpy())
+        edges = run_offsets(starts >> 32)
+        joined = structs(start=starts.astype(np.int32), length=(ends - starts).astype(np.int32))
+        yield pa.record_batch({"text_id": runs["text_id"].take(first[edges[:-1]]), "runs": lists(edges, joined)})
+
+    repeats = map_buckets(pieces, search, PARCELS)
+    return map_buckets(repeats, join, "text_id long, runs array<struct<start: int, length: int>>")
+
+
+def _search_shards(parcels: Iterator[pa.RecordBatch], min_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Divide the pieces of a bucket into shards of whole anchors, and search each."""
+    pieces = unpack(parcels, _PIECES)
+    yield pieces.filter(pieces["piece"].is_null())
+    pieces = pieces.filter(pieces["piece"].is_valid())
+    pieces, repeats = _split_off_copies(pieces)
+    yield repeats
+    # A piece that is left alone with its anchor has nothing earlier to repeat.
+    pieces = pieces.take(_with_equals(pieces["anchor"].to_numpy()))
+    edges = run_offsets(pieces["anchor"].to_numpy())
+    parts = []
+    for anchors in slices_of(offsets_of(pieces["length"].to_numpy())[edges], _SHARD_BYTES):
+        part, repeats = _split_off_copies(_trimmed(pieces[edges[anchors.start] : edges[anchors.stop]], min_bytes))
+        parts.append(part)
         yield repeats
-        complete, *unfinished = split_last_group(firsts, "anchor")
-        # A piece that is left alone with its anchor has nothing earlier to repeat.
-        company = np.diff(run_offsets(complete["anchor"].to_numpy()))
-        shard.append(complete.filter((company > 1).repeat(company)))
-        if sum(part["piece"].nbytes for part in shard) >= _SHARD_BYTES:
-            yield _search_shard(pa.concat_batches(shard), min_bytes)
-            shard = []
-    if unfinished:
-        yield _search_shard(pa.concat_batches([*shard, *unfinished]), min_bytes)
+    for shard in gathered(parts, _SHARD_BYTES):
+        yield _search_shard(shard, min_bytes)
+
+
+def _trimmed(pieces: pa.RecordBatch, min_bytes: int) -> pa.RecordBatch:
+    """Each piece from its first to its last window whose hash comes twice. No other window can have an equal."""
+    shard = Ragged.of_bytes(pieces["piece"])
+    hashes = np.concatenate([_window_hashes(block, min_bytes) for _, block in shard.blocks(_HASHED_BYTES)])
+    windows, first_window = np.sort(_with_equals(hashes)), offsets_of(shard.lengths - min_bytes + 1)
+    edges = np.searchsorted(windows, first_window)
+    owner = np.flatnonzero(np.diff(edges))
+    first, last = windows[edges[owner]], windows[edges[owner + 1] - 1]
+    skip, lengths = first - first_window[owner], last - first + min_bytes
+    data = shard.cut(shard.offsets[owner] + skip, lengths).to_binary()
+    parts = _parts_of(pieces, owner, skip, lengths, pieces["anchor"].take(owner), data)
+
+    again = pieces["again"].take(owner)
+    n_again = pc.list_value_length(again).fill_null(0).to_numpy()
+    moved = (again.flatten().to_numpy() + skip.repeat(n_again)).astype(np.int32)
+    return parts.drop_columns("again").append_column("again", lists(offsets_of(n_again), moved))
 
 
 def _search_shard(pieces: pa.RecordBatch, min_bytes: int) -> pa.RecordBatch:
-    """The stretches of the pieces that are covered by a window of an earlier piece."""
+    """The stretches of the pieces that are covered by a window of an earlier piece. Equal pieces must rank alike."""
     shard, first_rank, code = _distinct_pieces(pieces)
     suffixes = suffix_array(shard.values)
     agrees = permuted_common_prefixes(shard.values, suffixes) >= min_bytes

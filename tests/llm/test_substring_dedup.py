@@ -13,7 +13,7 @@ from hearthplan.llm.queries_sql import REPEATED_BYTES
 from hearthplan.llm.substring_dedup import remove_repeated_substrings
 from hearthplan.llm.suffix_array import permuted_common_prefixes, suffix_array
 from tests.llm.corpora import frame, odd_rows, prose, rank
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, run_sql, shuffled_rows
 
 
 @given(st.binary(max_size=80) | st.lists(st.sampled_from([b"\0", b"ab", b"a", b"aab", b"\xff"])).map(b"".join))
@@ -77,6 +77,21 @@ def test_a_repeat_needs_fifty_bytes_within_one_earlier_document(spark):
     assert {doc_id: runs for doc_id, _, runs in removal(spark, rows)} == {1: (), 2: (), 3: (), 4: (), 5: ((1, 51),)}
 
 
+def test_a_repeat_is_removed_at_each_of_its_places_whatever_surrounds_it(spark):
+    passages = [prose(f"passage {nth}", 20)[: 48 + nth] for nth in range(20)]
+    rows = [(1, "".join(f"<{passage}>" for passage in passages))]
+    rows += [(2 + nth, f"[{passage}]" * 4) for nth, passage in enumerate(passages)]
+    assert removal(spark, rows) == plain_removal(rows, 50)
+
+
+def test_the_rows_shuffled_do_not_grow_with_the_length_of_the_repeats(spark):
+    def shuffled(n_words):
+        rows = [(doc_id, f"{doc_id} {prose(doc_id % 5, n_words)}") for doc_id in range(20)]
+        return shuffled_rows(spark, lambda session: remove_repeated_substrings(frame(session, rows)))
+
+    assert 0 < shuffled(3000) < 2 * shuffled(300)
+
+
 def test_the_query_counts_what_its_sql_counts(spark, folders):
     counted = suffix_array_dedup(spark, folders["supplied"]).drop("kept_sha256")
     assert_same_rows(counted, run_sql(REPEATED_BYTES, folders["supplied"]))

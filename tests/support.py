@@ -127,6 +127,29 @@ def watching_shuffles(spark):
         yield found
 
 
+def shuffled_rows(spark, job):
+    """How many rows ``job(session)`` shuffles, for its scratch tables and its result, if Spark broadcasts nothing."""
+    counting = new_session(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    counts, write = [], ClassicDataFrame.write
+
+    def walk(node):
+        if node.nodeName() == "Exchange":
+            yield node.metrics().apply("shuffleRecordsWritten").value()
+        for at in range(node.children().size()):
+            yield from walk(node.children().apply(at))
+
+    def counted(frame):
+        if frame.sparkSession is counting:
+            execution = frame._jdf.queryExecution()
+            execution.toRdd().count()
+            counts.extend(walk(execution.executedPlan()))
+        return write.fget(frame)
+
+    with mock.patch.object(ClassicDataFrame, "write", property(counted)):
+        counted(job(counting))
+    return sum(counts)
+
+
 def files_in(folder):
     return set(Path(folder).rglob("*.parquet"))
 
