@@ -7,6 +7,9 @@ A rule is a set of fields that must agree, and each rule survives a different ki
 certificate that agrees with a dwelling under a rule, and could reach odds above 1, is weighed field by
 field, in the manner of Fellegi and Sunter (1969). Records with the same description are weighed once, and
 the pairs of an estate with very many homes at one address are spread over tasks.
+
+A *site* is a postcode and a house number. Most keys pair records of one site only, so a record is shuffled
+once, to its site, and gets those keys there. Only a hot site is shuffled key by key.
 """
 
 import operator
@@ -21,8 +24,9 @@ from hearthplan.functions.text import folded, tidied
 from hearthplan.loading.cleaning import convert, portal_certificates
 from hearthplan.models.features import PLAUSIBLE_YEARS, plausible
 from hearthplan.operators.graphs import connected_components
-from hearthplan.operators.skew import join_many, lookup
+from hearthplan.operators.skew import hot_key_filter, join_many, lookup
 from hearthplan.schema import AREA, BUILDING_TYPE, DOOR, ID, ISSUED, POSTCODE, STREET, YEAR_BUILT
+from hearthplan.session import overridden, shuffle_partitions
 from hearthplan.sources.scratch import materialize
 
 # Usual short forms in French addresses.
@@ -50,11 +54,12 @@ ABBREVIATIONS = {
 }
 
 # The fields that must agree under each rule, and the mistake or gap that it survives.
-_RULES = [
-    ("address", "door"),  # year or area
+_RULES_WITHIN_SITE = [
+    ("door",),  # street name, year or area
     ("address",),  # door, or door and year
-    ("postcode", "number", "door"),  # street name
-    ("postcode", "number", "year"),  # street name and door
+    ("year",),  # street name and door
+]
+_RULES_ACROSS_SITES = [
     ("number", "street", "door"),  # postcode
     ("postcode", "year", "door"),  # the whole street address
 ]
@@ -80,6 +85,8 @@ _FAR_BEHIND = 1000
 _AREA_TOLERANCE = 0.04
 # When certificates are grouped into homes, that tolerance is measured in this many steps.
 _AREA_STEPS = 8
+# So many records can still be sorted in a task's memory once each has a row per key.
+_RECORDS_PER_TASK = 100_000
 
 
 def link_dwellings(dwellings: DataFrame, portal: DataFrame) -> DataFrame:
@@ -93,12 +100,13 @@ def link_dwellings(dwellings: DataFrame, portal: DataFrame) -> DataFrame:
     owned = _with_home(dwellings, "adresse", "complement", "code_postal", "surface")
     owned = materialize(owned.select("dwelling_id", ID, "home"))
     records = assessed.select(ID, "portal_row", issued, "home")
-    records = records.unionByName(owned.select("home").distinct(), allowMissingColumns=True)
-    records = materialize(_with_address(materialize(records)))
-    certificates = materialize(_with_first_of_home(records.where("portal_row IS NOT NULL")))
+    records = materialize(records.unionByName(owned.select("home"), allowMissingColumns=True))
+    descriptions = materialize(_descriptions(_with_address(records)))
+    certified = _with_fits_several(materialize(_with_first_of_home(descriptions.where("n_certificates > 0"))))
 
-    matches = _best_matches(materialize(_likely_pairs(records.where("portal_row IS NULL"), certificates)))
-    named = lookup(owned, certificates.select(ID, F.col(ID).alias("known_dpe")), [ID], "left")
+    matches = _best_matches(_likely_pairs(descriptions.where("is_owned"), certified))
+    known = records.where("portal_row IS NOT NULL").select(ID, F.col(ID).alias("known_dpe"))
+    named = lookup(owned, known, [ID], "left")
     return lookup(named, matches, ["home"], "left").select("dwelling_id", "matched_dpe", "confidence", "known_dpe")
 
 
@@ -126,55 +134,100 @@ def _with_home(records: DataFrame, street: str, door: str, postcode: str, area:
     return spelt_out.withColumn("home", home)
 
 
+def _key(*parts: Column) -> Column:
+    """A hash of the parts, or null if any is missing."""
+    return F.when(reduce(operator.and_, [part.isNotNull() for part in parts]), F.xxhash64(*parts))
+
+
+def _number(home: Column) -> Column:
+    """In a known street, having no number is a way to agree too."""
+    return F.when(home["street"].isNotNull(), F.coalesce(home["number"], F.lit("")))
+
+
+def _site(home: Column) -> Column:
+    return _key(home["postcode"], _number(home))
+
+
+def _split_by_site(*tables: DataFrame) -> tuple[list[DataFrame], list[DataFrame]]:
+    """The tables' rows at ordinary sites, partitioned alike by ``site``; and their rows at hot sites, if any."""
+    sites = reduce(DataFrame.union, [table.select("site") for table in tables])
+    n_tasks = max(shuffle_partitions(sites.sparkSession), sites.count() // _RECORDS_PER_TASK)
+    hot = hot_key_filter(sites, ["site"])
+    if hot is None:
+        return [table.repartition(n_tasks, "site") for table in tables], []
+    return [table.where(~hot).repartition(n_tasks, "site") for table in tables], [table.where(hot) for table in tables]
+
+
 def _with_address(records: DataFrame) -> DataFrame:
     """Add ``address``: a key for postcode, number and street that is the same under a typing error in the street.
 
     Two spellings are linked if dropping at most one letter from each makes them equal. That needs no
-    comparison, so no other street can come between them.
+    comparison, so no other street can come between them. ``spelling`` is the key before that, and is never null.
     """
     home = F.col("home")
 
     def key(street: Column) -> Column:
-        known = home["postcode"].isNotNull() & street.isNotNull()
-        return F.when(known, F.xxhash64(home["postcode"], F.coalesce(home["number"], F.lit("")), street))
+        return F.xxhash64(home["postcode"], _number(home), street)
 
     def without_letter(place: Column) -> Column:
         return key(F.overlay(home["street"], F.lit(""), place, 1))
 
-    records = records.withColumn("address", key(home["street"]))
-    spellings = records.select("address", F.struct("home.postcode", "home.number", "home.street").alias("home"))
-    shortened = F.transform(F.sequence(F.lit(1), F.length(home["street"]) + 1), without_letter)
-    variants = spellings.dropna(subset="address").distinct().select("address", F.explode(shortened).alias("variant"))
-    # A variant has no more spellings than there are letters to put back into it.
-    links = variants.select("address", F.min("address").over(Window.partitionBy("variant")))
-    unified = lookup(records, connected_components(links).toDF("address", "unified"), ["address"], "left")
-    return unified.withColumn("address", F.coalesce("unified", "address")).drop("unified")
+    def links(spellings: DataFrame) -> DataFrame:
+        shortened = F.transform(F.sequence(F.lit(1), F.length(home["street"]) + 1), without_letter)
+        variants = spellings.distinct().select("site", key(home["street"]).alias("spelling"), F.explode(shortened))
+        # A variant has no more spellings than there are letters to put back into it.
+        least = F.min("spelling").over(Window.partitionBy("variant", "site"))
+        return variants.toDF("site", "spelling", "variant").select("spelling", least)
+
+    located = _site(home).isNotNull()
+    written = F.struct("home.postcode", "home.number", "home.street").alias("home")
+    ordinary, hot = _split_by_site(records.where(located).select(_site(home).alias("site"), written))
+    addresses = connected_components(reduce(DataFrame.union, map(links, ordinary + hot))).toDF("spelling", "address")
+    records = records.withColumn("spelling", F.when(located, key(home["street"])).otherwise(F.xxhash64(home)))
+    unified = lookup(records, addresses, ["spelling"], "left")
+    return unified.withColumn("address", F.when(located, F.coalesce("address", "spelling")))
+
+
+def _descriptions(records: DataFrame) -> DataFrame:
+    """Each ``home`` once: its address, whether a dwelling has it, and the number and earliest of its certificates."""
+    is_certificate = F.col("portal_row").isNotNull()
+    figures = [
+        F.bool_or(~is_certificate).alias("is_owned"),
+        F.count("portal_row").alias("n_certificates"),
+        F.min(F.when(is_certificate, F.struct("issued", "portal_row", ID))).alias("earliest"),
+    ]
+    # The spelling splits no group. It lets the rows stay where the lookup of their address has put them.
+    return records.groupBy("spelling", "address", "home").agg(*figures).drop("spelling")
 
 
-def _with_first_of_home(certificates: DataFrame) -> DataFrame:
+def _with_first_of_home(certified: DataFrame) -> DataFrame:
     """Add ``first``: the earliest certificate with the same address, door, kind and year, and about the same area."""
-    home, own = F.col("home"), F.struct("issued", "portal_row", ID)
+    home = F.col("home")
     described = F.to_json(F.struct("address", "home.door", "home.kind", "home.year"))
-    place = F.xxhash64(described, F.when(F.col("address").isNull(), F.col("portal_row")))
+    place = F.xxhash64(described, F.when(F.col("address").isNull(), F.col("earliest.portal_row")))
     step = F.floor(home["size"] / _AREA_TOLERANCE * _AREA_STEPS)
-    placed = certificates.withColumns({"place": place, "step": F.coalesce(step, F.lit(-(2**31)))})
+    placed = certified.withColumns({"place": place, "step": F.coalesce(step, F.lit(-(2**31)))})
     # A place has at most one row per step of area, however many certificates it has.
     similar = Window.partitionBy("place").orderBy("step").rangeBetween(-_AREA_STEPS, _AREA_STEPS)
-    firsts = placed.groupBy("place", "step").agg(F.min(own).alias("first"))
-    return lookup(placed, firsts.withColumn("first", F.min("first").over(similar)), ["place", "step"])
+    steps = placed.groupBy("place", "step").agg(F.min("earliest").alias("first"), F.count("*").alias("n_similar"))
+    firsts = steps.withColumns({"first": F.min("first").over(similar), "n_similar": F.sum("n_similar").over(similar)})
+    found = lookup(placed, firsts.where("n_similar > 1").drop("n_similar"), ["place", "step"], "left")
+    return found.withColumn("first", F.coalesce("first", "earliest")).drop("place")
 
 
-def _with_fits_several(certificates: DataFrame) -> DataFrame:
+def _with_fits_several(certified: DataFrame) -> DataFrame:
     """Add ``fits_several``: whether a certificate has no door, and several doors at its address have about its area."""
-    doors = certificates.dropna(subset="address").groupBy("address", "step")
+    no_door = F.col("home.door").isNull()
+    doors = certified.dropna(subset="address").groupBy("address", "step")
     doors = doors.agg(F.min("home.door").alias("least"), F.max("home.door").alias("greatest"))
     similar = Window.partitionBy("address").orderBy("step").rangeBetween(-_AREA_STEPS, _AREA_STEPS)
     several = (F.min("least").over(similar) != F.max("greatest").over(similar)).alias("fits_several")
-    marked = lookup(certificates, doors.select("address", "step", several), ["address", "step"], "left")
-    return marked.withColumn("fits_several", F.col("home.door").isNull() & F.col("fits_several").eqNullSafe(True))
+    crowded = doors.select("address", "step", several).where("fits_several")
+    marked = materialize(lookup(certified.where(no_door), crowded, ["address", "step"], "left"))
+    return marked.unionByName(certified.where(~no_door), allowMissingColumns=True).fillna(False, "fits_several")
 
 
-def _each_block(searching: bool) -> Column:
+def _each_block(rules: list[tuple[str, ...]], searching: bool) -> Column:
     """Rows with the keys that a ``searching`` dwelling shares with every certificate it could match under a rule.
 
     Different doors never reach odds above 1, and equal ones meet under the rules with a door. So the other
@@ -190,34 +243,47 @@ def _each_block(searching: bool) -> Column:
         doors = [anything, F.when(home["door"].isNull(), missing)]
         areas = [anything, F.when(band.isNull(), missing), band]
 
-    def key(*parts: Column) -> Column:
-        return F.when(reduce(operator.and_, [part.isNotNull() for part in parts]), F.xxhash64(*parts))
-
-    # In a known street, having no number is a way to agree too.
-    number = F.when(home["street"].isNotNull(), F.coalesce(home["number"], F.lit("")))
     keys = []
-    for place, rule in enumerate(_RULES):
-        parts = [{"number": number, "address": F.col("address")}.get(name, home[name]) for name in rule]
+    for place, rule in enumerate(rules):
+        parts = [{"number": _number(home), "address": F.col("address")}.get(name, home[name]) for name in rule]
         sections = [()] if "door" in rule else product(doors, areas)
-        keys += [key(F.lit(place), *parts, *section) for section in sections]
+        keys += [_key(F.lit(place), *parts, *section) for section in sections]
     return F.explode(F.array_compact(F.array(*keys))).alias("block")
 
 
-def _likely_pairs(homes: DataFrame, certificates: DataFrame) -> DataFrame:
+def _likely_pairs(homes: DataFrame, certified: DataFrame) -> DataFrame:
     """Each description ``own`` of a dwelling, with all that certificates give under its rules at odds above 1."""
-    described = _with_fits_several(certificates).groupBy("home", "address", "fits_several").agg(
-        F.min(F.struct("issued", "portal_row")).alias("earliest"),
-        F.min("first").alias("first"),
-        F.count("*").alias("n_certificates"),
-    )
-    sought = materialize(homes.select(F.col("home").alias("own"), _each_block(searching=True)))
-    filed = materialize(described.select("*", _each_block(searching=False)))
-    return (
-        join_many(sought, filed, ["block"])
-        .withColumn("odds", F.exp(_log_odds(F.col("own"), F.col("home"))))
+    own, home = F.col("own"), F.col("home")
+    # Most certificates are the first of their home, which then need not be shuffled twice.
+    earlier = F.nullif("first", "earliest").alias("earlier")
+    filed = certified.select("home", "address", "earliest", earlier, "n_certificates", "fits_several")
+    tables = [homes.select("home", "address"), filed]
+
+    def in_blocks(rules: list[tuple[str, ...]], sought: DataFrame, filed: DataFrame) -> tuple[DataFrame, DataFrame]:
+        sought = sought.select("*", _each_block(rules, searching=True)).withColumnRenamed("home", "own")
+        filed = filed.select("*", _each_block(rules, searching=False))
+        # Spark would size a broadcast by the records, not by their rows for every key.
+        return sought.drop("address").hint("merge"), filed.drop("address")
+
+    # Equal doors at one site meet under the rules within it.
+    apart = F.coalesce(_site(own) != _site(home), F.lit(True))
+    pairs = [join_many(*in_blocks(_RULES_ACROSS_SITES, *tables), ["block"]).where(apart)]
+    ordinary, hot = _split_by_site(*[rows.dropna(subset="address").withColumn("site", _site(home)) for rows in tables])
+    sought, filed = in_blocks(_RULES_WITHIN_SITE, *ordinary)
+    pairs.append(sought.join(filed, ["block", "site"]).drop("site"))
+    if hot:
+        pairs.append(join_many(*in_blocks(_RULES_WITHIN_SITE, *hot), ["block", "site"]).drop("site"))
+
+    likely = (
+        reduce(DataFrame.unionByName, pairs)
+        .withColumns({"odds": F.exp(_log_odds(own, home)), "first": F.coalesce("earlier", "earliest")})
+        .withColumn("earliest", F.col("earliest").dropFields(ID))
         .where("odds > 1")
         .select("own", "odds", "home.door", "home.size", "earliest", "first", "n_certificates", "fits_several")
     )
+    # Otherwise Spark shuffles again by block what is already together by site.
+    with overridden(homes.sparkSession, "spark.sql.requireAllClusterKeysForCoPartition", "false"):
+        return materialize(likely)
 
 
 def _log_odds(one: Column, other: Column) -> Column:

@@ -14,7 +14,7 @@ from hearthplan.operators import regression
 from hearthplan.plans.common_sql import CANDIDATES, CERTIFICATES, LABELLED, converted
 from hearthplan.session import TASK_UNKNOWNS
 from hearthplan.sources.warehouse import Warehouse
-from tests.support import assert_same_rows, new_session, run_sql, values
+from tests.support import assert_same_rows, new_session, run_sql, shuffled_rows, values
 from tests.tables import certificate, frame, text_certificate
 
 on_all_tables = pytest.mark.parametrize("tables", ["supplied", "odd", "empty"])
@@ -300,6 +300,23 @@ def test_pairs_that_are_not_weighed_cannot_reach_odds_above_one():
     assert at_most + min(linkage._AREA_EVIDENCE) <= 0
 
 
+def test_linking_does_not_shuffle_a_record_for_each_of_its_keys(spark):
+    # The addresses and their certificates are made up for the test.
+    addresses = [f"{number} boulevard des Anciens Combattants" for number in range(1, 101)]
+    usual = {"complement": "porte 1", "code_postal": "75011", "annee_construction": 1930, "surface": 50.0}
+    dwellings = [usual | {"dwelling_id": at, "adresse": address} for at, address in enumerate(addresses)]
+    rows = [
+        text_certificate(str(at), area="50", adresse_ban=address, complement_adresse="Porte 1") | {"portal_row": at}
+        for at, address in enumerate(addresses)
+    ]
+
+    def link(session):
+        return linkage.link_dwellings(frame(session, "dwellings", dwellings), frame(session, "dpe_portal", rows))
+
+    assert values(link(spark), "dwelling_id", "matched_dpe") == [(at, str(at)) for at in range(len(addresses))]
+    assert 0 < shuffled_rows(spark, link) < 20 * (len(dwellings) + len(rows))
+
+
 def test_a_dwellings_own_label_does_not_inform_its_risk(spark):
     others = [text_certificate(str(at), label="GC"[at % 2], year=["1930", "2010"][at % 2]) for at in range(40)]
     dwellings = frame(spark, "dwellings", [{"dwelling_id": 1, "numero_dpe": "own", "annee_construction": 1930}])
